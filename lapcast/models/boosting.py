@@ -12,13 +12,13 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapcast.models import on_cluster
-from lapcast.models.in_task import Summary, fit_partition
+from lapcast.models.in_task import FitOptions, fit_partition
+from lapcast.models.on_cluster import fit_on_cluster
+from lapcast.models.points import MAX_BINS
 from lapcast.operators.skew import Groups, join_lookup
 from lapcast.session import checkpoint, max_model_rows
 
@@ -52,7 +52,8 @@ def boosting_settings(
         F.lit(learning_rate).cast("double").alias("learning_rate"),
         F.lit(max_depth).alias("max_depth"),
         F.when(signs.isNull(), 0.0).otherwise(MONOTONE_LEAF_PENALTY).alias("penalty"),
-        signs.alias("signs"),
+        # Spark converts a long run of null arrays to Arrow twenty times slower than empty ones.
+        F.coalesce(signs, F.array()).alias("signs"),
     )
 
 
@@ -84,65 +85,58 @@ def fit_and_score(
     it is only scored. Every model needs a row that trains.
 
     ``stages`` lists tree counts after which ``staged_s`` also notes the prediction. Without
-    ``keep_nodes``, only tree 0 is kept. Models beyond the row limit are cut at quantiles of their
-    features, unless ``always_exact`` asks for a much slower search of every cut.
+    ``keep_nodes``, only tree 0 is kept. Models with thousands of points are cut only at quantiles
+    of their features, unless ``always_exact`` asks for a much slower search of every cut, which
+    is for models without ``signs``.
     """
+    options = FitOptions(tuple(stages), keep_nodes, always_exact)
     limit = max_model_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).count()
     n_models, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    # Fitting costs far more per byte than adaptive execution assumes, so the task count is set.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(math.ceil((n_rows or 0) / _ROWS_PER_TASK), cores), _MAX_TASKS)
     if not n_models or largest <= limit:
-        return Fit(*_fit_small(rows, keys, n_rows or 0, stages, keep_nodes), n_models)
+        return Fit(*_fit_small(rows, keys, n_tasks, options), n_models)
 
     rows = checkpoint(rows)
     large = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    small_rows = join_lookup(rows, large, keys, "left_anti")
-    parts = [_fit_small(small_rows, keys, n_rows, stages, keep_nodes)]
-    for batch in _batches_of_large_models(rows, large, keys):
-        parts.append(_fit_large(batch, stages, keep_nodes, always_exact))
+    parts = [_fit_small(join_lookup(rows, large, keys, "left_anti"), keys, n_tasks, options)]
+    for batch in _batches_of_large_models(rows, large, n_tasks):
+        parts.append(_fit_large(batch, options))
     scored, models = (reduce(DataFrame.unionByName, frames) for frames in zip(*parts))
     return Fit(scored, models, n_models)
 
 
 def _fit_small(
-    rows: DataFrame, keys: Sequence[str], n_rows: int, stages: Sequence[int], keep_nodes: bool
+    rows: DataFrame, keys: Sequence[str], n_tasks: int, options: FitOptions
 ) -> tuple[DataFrame, DataFrame]:
-    # Fitting costs far more per byte than adaptive execution assumes, so the task count is set.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(max(math.ceil(n_rows / _ROWS_PER_TASK), cores), _MAX_TASKS)
-    fit = partial(fit_partition, keys=list(keys), stages=list(stages), keep_nodes=keep_nodes)
+    fit = partial(fit_partition, keys=tuple(keys), options=options)
     arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
     fitted = checkpoint(arranged.mapInArrow(fit, _extended(rows, _SCORE_FIELDS, _SUMMARY_FIELD)))
     models = fitted.where(F.col("model").isNotNull()).select(*rows.columns, "model.*")
     return fitted.drop("model"), models
 
 
-def _fit_large(
-    rows: DataFrame, stages: Sequence[int], keep_nodes: bool, always_exact: bool
-) -> tuple[DataFrame, DataFrame]:
-    trees, n_features = on_cluster.grow_on_cluster(rows, binned=not always_exact)
-    payload = rows.drop("model_no")
-    scored = on_cluster.score_with_trees(rows, trees, stages, _extended(payload, _SCORE_FIELDS))
-
-    model_numbers = trees[0].model
-    summary = Summary(len(model_numbers), n_features, keep_nodes)
-    for tree_no, nodes in enumerate(trees):
-        summary.add(tree_no, nodes)
-    summaries = pa.table({"model_no": model_numbers, "model": summary.to_arrow()})
-    summaries = rows.sparkSession.createDataFrame(summaries, f"model_no bigint, {_SUMMARY_FIELD}")
+def _fit_large(rows: DataFrame, options: FitOptions) -> tuple[DataFrame, DataFrame]:
+    fitted, payload = fit_on_cluster(rows, options.always_exact), rows.drop("model_no")
+    score = partial(fitted.scored, stages=options.stages)
+    scored = rows.mapInArrow(score, _extended(payload, _SCORE_FIELDS))
+    summaries = rows.sparkSession.createDataFrame(
+        fitted.summaries(options.keep_nodes), f"model_no bigint, {_SUMMARY_FIELD}"
+    )
     models = rows.dropDuplicates(["model_no"]).join(summaries, "model_no")
     return checkpoint(scored), models.select(*payload.columns, "model.*")
 
 
-def _batches_of_large_models(
-    rows: DataFrame, large: DataFrame, keys: Sequence[str]
-) -> Iterator[DataFrame]:
+def _batches_of_large_models(rows: DataFrame, large: DataFrame, n_tasks: int) -> Iterator[DataFrame]:
     """The rows of the large models, in batches whose models are numbered ``model_no`` from 0."""
-    large = large.withColumn("_all", F.lit(0))
+    keys, large = large.columns, large.withColumn("_all", F.lit(0))
     large = Groups.measure(large, "_all").with_position(large, keys, "model_no").drop("_all")
-    rows = checkpoint(join_lookup(rows, large, keys, "inner"))
+    rows = checkpoint(join_lookup(rows, large, keys, "inner").repartition(n_tasks))
 
     deepest_level = F.pow(2, F.col("boosting.max_depth") - 1)
-    cells = deepest_level * F.size("features") * on_cluster.MAX_BINS
+    cells = deepest_level * F.size("features") * MAX_BINS
     n_models, most_cells = rows.agg(F.max("model_no"), F.max(cells)).first()
     batch_size = max(int(_MAX_HISTOGRAM_CELLS / most_cells), 1)
     for first in range(1, n_models + 1, batch_size):

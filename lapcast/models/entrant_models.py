@@ -139,7 +139,7 @@ def importances(models: DataFrame, feature_names: Column) -> DataFrame:
 
     Free models weigh a feature by its total gain, constrained ones by its mean gain per split.
     """
-    is_free = F.col("boosting.signs").isNull()
+    is_free = F.size("boosting.signs") == 0
     mean_gains = F.zip_with("gains", "n_splits", lambda gain, n: gain / F.greatest(n, F.lit(1)))
     weighted = models.withColumn("weights", F.when(is_free, F.col("gains")).otherwise(mean_gains))
     all_weights = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight)

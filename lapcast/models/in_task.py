@@ -1,101 +1,68 @@
-"""Fitting many small models side by side within the tasks that Spark has shuffled them to."""
+"""What a task does with the Arrow batches of the models that Spark has shuffled to it."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lapcast.models.trees import LEAF, Cuts, Nodes, Settings, find_leaves, grow_trees
+from lapcast.models.points import BinnedPoints, Bins, Block, SortedPoints, fixed_point_unit
+from lapcast.models.trees import LEAF, Nodes, Settings, find_leaves, grow_trees
+
+# A model with more training points than this is cut only at quantiles of its features.
+MAX_UNBINNED_POINTS = 4096
+
+
+class FitOptions(NamedTuple):
+    """The optional arguments of ``fit_and_score``."""
+
+    stages: Sequence[int] = ()
+    keep_nodes: bool = False
+    always_exact: bool = False
 
 
 def fit_partition(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], stages: Sequence[int], keep_nodes: bool
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], options: FitOptions
 ) -> Iterator[pa.RecordBatch]:
     """Fit and score the models of a partition that is sorted by their keys.
 
     Each row comes back with its predictions, and a model's first row also with its summary.
     """
     for table, starts in _whole_models(batches, keys):
-        model = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(table)))
-        features = as_matrix(table["features"])
-        weight, target = table["weight"].to_numpy(), table["target"].to_numpy()
-        trains = weight > 0
-        points = SortedPoints(model[trains], features[trains], target[trains], weight[trains])
-        settings = as_settings(table["boosting"].take(starts), features.shape[1])
-
-        scores = Scores(model, len(starts), features, stages)
-        summary = Summary(len(starts), features.shape[1], keep_nodes)
-        for tree_no, nodes in enumerate(grow_trees(points, settings)):
-            scores.add(tree_no, nodes)
-            summary.add(tree_no, nodes)
-        on_first_rows = pa.array(model, mask=np.diff(model, prepend=-1) == 0)
-        scored = scores.appended_to(table)
-        yield from scored.append_column("model", summary.to_arrow().take(on_first_rows)).to_batches()
-
-
-class SortedPoints:
-    """Training points kept sorted by open node and, within it, by each feature in turn.
-
-    The sums to the left of every cut are then one cumulative sum for the whole batch.
-    """
-
-    def __init__(self, model, features, target, weight):
-        self._model, self._features, self._weight = model, features, weight.astype(float)
-        self._residual = target.copy()
-        self._model_sizes = np.bincount(model)
-        self._model_starts = np.cumsum(self._model_sizes) - self._model_sizes
-        varies = (features != features[self._model_starts[model]]).any(axis=0)
-        self._columns = np.flatnonzero(varies) if varies.any() else np.array([0])
-        self._root_order = np.array([np.lexsort((features[:, c], model)) for c in self._columns])
-        self._root_values = features[self._root_order, self._columns[:, None]]
-
-    def open_roots(self, models: np.ndarray) -> None:
-        pull = self._weight * self._residual
-        largest = np.maximum.reduceat(np.abs(pull), self._model_starts)
-        self._unit = fixed_point_unit(largest * self._model_sizes)[self._model]
-        self._units = np.rint(pull / self._unit).astype(np.int64)
-        if self._model_sizes[models].sum() < self._root_order.shape[1]:
-            still_growing = np.isin(self._model[self._root_order[0]], models)
-            self._root_order = self._root_order.compress(still_growing, axis=1)
-            self._root_values = self._root_values.compress(still_growing, axis=1)
-        self._order, self._values = self._root_order, self._root_values
-        self._sizes = self._model_sizes[models]
-
-    def cuts(self) -> Cuts:
-        last = np.cumsum(self._sizes) - 1
-
-        def sum_so_far(per_point: np.ndarray) -> np.ndarray:
-            running = per_point.take(self._order).cumsum(axis=1)
-            before_node = np.concatenate([[0], running[0, last[:-1]]])
-            return running - np.repeat(before_node, self._sizes)
-
-        totals = sum_so_far(self._units) * self._unit[self._order[0]]
-        counts = sum_so_far(self._weight)
-        above = np.empty_like(self._values)
-        above[:, :-1] = self._values[:, 1:]
-        above[:, last] = -np.inf
-        feature = np.broadcast_to(self._columns[:, None], above.shape)
-        return Cuts(
-            totals[0, last], counts[0, last], self._sizes, feature, self._values, above, totals, counts
-        )
-
-    def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
-        points, splits = self._order[0], feature != LEAF
-        self._residual[points] -= np.repeat(step, self._sizes)
-        if not splits.any():
-            return
-        node = np.repeat(np.arange(len(feature)), self._sizes)
-        goes_right = self._features[points, feature[node]] > threshold[node]
-        side = np.empty(len(self._model), np.int8)
-        side[points] = np.where(splits[node], goes_right, LEAF)
-        sides = side.take(self._order)
-        moves = np.hstack([np.flatnonzero(sides == s).reshape(len(sides), -1) for s in (0, 1)])
-        self._order, self._values = self._order.take(moves), self._values.take(moves)
-        n_right = np.bincount(node[goes_right], minlength=len(feature))[splits]
-        self._sizes = np.concatenate([self._sizes[splits] - n_right, n_right])
+        n_points = np.add.reduceat(table["weight"].to_numpy() > 0, starts, dtype=int)
+        is_binned = (n_points > MAX_UNBINNED_POINTS) & (not options.always_exact)
+        alone, ends = np.flatnonzero(is_binned), np.append(starts, len(table))
+        for first, stop in pairwise(np.unique([0, *alone, *(alone + 1), len(starts)])):
+            rows, sizes = table[ends[first] : ends[stop]], np.diff(ends[first : stop + 1])
+            yield from _fit_together(rows, sizes, is_binned[first], options).to_batches()
+
+
+def _fit_together(rows: pa.Table, sizes: np.ndarray, binned: bool, options: FitOptions) -> pa.Table:
+    model, features = np.arange(len(sizes)).repeat(sizes), as_matrix(rows["features"])
+    is_first = np.diff(model, prepend=-1) > 0
+    settings = as_settings(rows["boosting"].filter(is_first), features.shape[1])
+    weight = rows["weight"].to_numpy().astype(np.int64)
+    trains = weight > 0
+    training = (column[trains] for column in (model, features, rows["target"].to_numpy(), weight))
+    points = _binned_points(*training) if binned else SortedPoints(*training)
+
+    scores = Scores(model, len(sizes), features, options.stages)
+    summary = Summary(len(sizes), features.shape[1], options.keep_nodes)
+    for tree_no, nodes in enumerate(grow_trees(points, settings)):
+        scores.add(tree_no, nodes)
+        summary.add(tree_no, nodes)
+    on_first_rows = summary.to_arrow().take(pa.array(model, mask=~is_first))
+    return scores.appended_to(rows).append_column("model", on_first_rows)
+
+
+def _binned_points(model, features, target, weight) -> BinnedPoints:
+    bins = Bins.of_one_model(features, weight)
+    units = fixed_point_unit(np.array([weight.sum() * np.abs(target).max()]))
+    return BinnedPoints(Block(model, bins.numbers(model, features), weight, target), bins, units)
 
 
 class Scores:
@@ -119,7 +86,7 @@ class Scores:
 
     def appended_to(self, table: pa.Table) -> pa.Table:
         table = table.append_column("predicted_s", pa.array(self._predicted))
-        return table.append_column("staged_s", _as_lists(self._staged.T))
+        return table.append_column("staged_s", as_lists(self._staged.T))
 
 
 class Summary:
@@ -146,18 +113,11 @@ class Summary:
         model, *fields = map(np.concatenate, zip(*self._kept))
         by_model = np.argsort(model, kind="stable")
         nodes = pa.StructArray.from_arrays([f[by_model] for f in fields], self._NODE_FIELDS)
-        offsets = np.concatenate([[0], np.bincount(model).cumsum()])
-        lists = _as_lists(self._n_splits), _as_lists(self._gains), pa.ListArray.from_arrays(offsets, nodes)
-        return pa.StructArray.from_arrays(lists, ["n_splits", "gains", "nodes"])
-
-
-def fixed_point_unit(bound: np.ndarray) -> np.ndarray:
-    """The finest power of two in whose multiples sums up to ``bound`` fit a 64-bit integer.
-
-    Residuals are summed as integers because those sums are exact. Rounding could otherwise flip
-    a close split, and make a model depend on the row order or on the races beside it.
-    """
-    return np.ldexp(1.0, np.maximum(np.frexp(bound)[1], -900) - 61)
+        node_lists = pa.ListArray.from_arrays(np.append(0, np.bincount(model).cumsum()), nodes)
+        return pa.StructArray.from_arrays(
+            [as_lists(self._n_splits), as_lists(self._gains), node_lists],
+            ["n_splits", "gains", "nodes"],
+        )
 
 
 def as_matrix(lists: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -174,7 +134,8 @@ def as_settings(boosting: pa.ChunkedArray, n_features: int) -> Settings:
     return Settings(*(column.to_numpy() for column in scalars), as_matrix(signs, n_features))
 
 
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a list column."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 

@@ -7,29 +7,59 @@ settings, not on their rows. MLlib's boosting works alike, but knows no monotone
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing
+from functools import partial
+from operator import methodcaller
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lapcast.functions.numbers import square
-from lapcast.models.in_task import Scores, as_matrix, as_settings, fixed_point_unit
-from lapcast.models.trees import LEAF, TIE_TOLERANCE, Cuts, Nodes, grow_trees
+from lapcast.models.exact_search import UnbinnedPoints, pull_sum, value_at
+from lapcast.models.in_task import Scores, Summary, as_lists, as_matrix, as_settings
+from lapcast.models.points import MAX_BINS, BinnedPoints, Bins, Block, fixed_point_unit
+from lapcast.models.trees import Nodes, grow_trees
 from lapcast.operators.skew import Groups
 from lapcast.session import checkpoint
 
-BIN_BITS = 8
-MAX_BINS = 2**BIN_BITS
 TREES_PER_CHECKPOINT = 5
-_CLOSED = -1
 
+# A block is one row, with the raw bytes of each of these arrays as a column.
+_BLOCK_ARRAYS = {"model": np.int32, "bins": np.uint8, "weight": np.int64, "residual": np.float64}
+_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_ARRAYS)
 
-def grow_on_cluster(rows: DataFrame, binned: bool) -> tuple[list[Nodes], int]:
-    """Fit the models numbered ``model_no`` 0, 1, ...; return their trees and feature count."""
+
+class LargeModels(NamedTuple):
+    """The trees of a batch of models, whose rows carry a ``model_no`` counted from 0."""
+
+    trees: list[Nodes]
+    n_models: int
+    n_features: int
+
+    def scored(self, batches: Iterable[pa.RecordBatch], stages: Sequence[int]):
+        """The batches with their predictions in place of their ``model_no``."""
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            features = as_matrix(table["features"], self.n_features)
+            scores = Scores(table["model_no"].to_numpy(), self.n_models, features, stages)
+            for tree_no, nodes in enumerate(self.trees):
+                scores.add(tree_no, nodes)
+            yield from scores.appended_to(table).drop_columns("model_no").to_batches()
+
+    def summaries(self, keep_nodes: bool) -> pa.Table:
+        """One row for each model, with its ``model_no`` and its summary."""
+        summary = Summary(self.n_models, self.n_features, keep_nodes)
+        for tree_no, nodes in enumerate(self.trees):
+            summary.add(tree_no, nodes)
+        return pa.table({"model_no": range(self.n_models), "model": summary.to_arrow()})
+
+
+def fit_on_cluster(rows: DataFrame, always_exact: bool) -> LargeModels:
+    """Fit all the models together, so that they share each pass over the rows."""
     points = rows.where(F.col("weight") > 0)
     models = points.groupBy("model_no").agg(
         F.first("boosting").alias("boosting"),
@@ -37,119 +67,56 @@ def grow_on_cluster(rows: DataFrame, binned: bool) -> tuple[list[Nodes], int]:
         (F.sum("weight") * F.max(F.abs("target"))).alias("largest_sum"),
     )
     models = models.toArrow().sort_by("model_no")
-    n_features = int(models["n_features"].to_numpy().max())
+    shape = len(models), int(models["n_features"].to_numpy().max())
+    settings = as_settings(models["boosting"], shape[1])
     units = fixed_point_unit(models["largest_sum"].to_numpy())
 
     points = points.select("model_no", "features", "weight", F.col("target").alias("residual"))
-    bins = _quantile_bins(points) if binned else None
-    if binned:
-        points = points.withColumn("features", _snapped(bins, len(models), n_features))
-    spread_points = SpreadPoints(points, units, bins)
-    try:
-        return list(grow_trees(spread_points, as_settings(models["boosting"], n_features))), n_features
-    finally:
-        spread_points.release()
-
-
-def score_with_trees(
-    rows: DataFrame, trees: list[Nodes], stages: Sequence[int], schema
-) -> DataFrame:
-    """Add the predictions of a batch of models to their rows, wherever these lie."""
-    n_models, shared_trees = len(trees[0].model), rows.sparkSession.sparkContext.broadcast(trees)
-
-    def score(batches):
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            width = max(nodes.feature.max() for nodes in shared_trees.value) + 1
-            features = as_matrix(table["features"])
-            features = np.pad(features, [(0, 0), (0, max(width - features.shape[1], 0))])
-            scores = Scores(table["model_no"].to_numpy(), n_models, features, stages)
-            for tree_no, nodes in enumerate(shared_trees.value):
-                scores.add(tree_no, nodes)
-            yield from scores.appended_to(table).drop_columns("model_no").to_batches()
-
-    return rows.mapInArrow(score, schema)
+    if always_exact:
+        return LargeModels(list(grow_trees(UnbinnedPoints(points, units), settings)), *shape)
+    bins = _quantile_bins(points, *shape)
+    with closing(SpreadBlocks(_binned_blocks(points, bins, units))) as blocks:
+        return LargeModels(list(grow_trees(BinnedPoints(blocks, bins, units), settings)), *shape)
 
 
-class SpreadPoints:
-    """Training points that stay spread over the cluster as a DataFrame.
+class SpreadBlocks:
+    """A DataFrame of blocks that acts as one ``Block``.
 
-    Moving down a level is a projection. The projections are folded into a checkpoint every few
-    trees, which keeps the plan short and lets the fit carry on after an executor is lost.
+    Moves are noted, and replayed on each block by the next pass. Every few trees they are folded
+    into a checkpoint, which keeps the replay short and lets the fit outlive any executor.
     """
 
-    def __init__(self, points: DataFrame, units: np.ndarray, bins: pd.DataFrame | None):
-        self._units, self._bins = units, bins
-        unit = _lookup(units, "model_no")
-        self._pull = F.sum(F.rint(F.col("weight") * F.col("residual") / unit).cast("bigint"))
-        # Points with equal features always share a leaf, so their count and mean stand for them.
-        self._points = points.groupBy("model_no", "features").agg(
-            (self._pull * unit / F.sum("weight")).alias("residual"), F.sum("weight").alias("weight")
-        )
-        self._cached, self._n_trees = None, 0
-
-    def open_roots(self, models: np.ndarray) -> None:
-        if self._n_trees % TREES_PER_CHECKPOINT == 0:
-            saved = checkpoint(self._points.drop("node"))
-            self.release()
-            self._points = self._cached = saved.persist()
+    def __init__(self, blocks: DataFrame):
+        self._blocks = checkpoint(blocks).persist()
+        self._moves, self._n_trees = [], 0
+
+    def open_roots(self, *arguments) -> None:
+        if self._n_trees == TREES_PER_CHECKPOINT:
+            moved = checkpoint(self._each_partition(_after_moves, _BLOCK_SCHEMA))
+            self.close()
+            self._blocks, self._moves, self._n_trees = moved.persist(), [], 0
+        self._moves.append(methodcaller("open_roots", *arguments))
         self._n_trees += 1
-        root_of = np.full(len(self._units), _CLOSED)
-        root_of[models] = np.arange(len(models))
-        self._points = self._points.withColumn("node", _lookup(root_of, "model_no"))
-        self._model_of_node = models
-
-    def cuts(self) -> Cuts:
-        values = F.posexplode("features").alias("slot", "high")
-        sums = (
-            self._points.select("model_no", "node", "weight", "residual", values)
-            .groupBy("node", "slot", "high")
-            .agg(self._pull.alias("pull"), F.sum("weight").alias("weight"))
-        )
-        if self._bins is None:
-            sums = _sides_of_best_cuts(sums)
-        histogram = sums.toArrow().to_pandas()
-        histogram = histogram[histogram["node"] != _CLOSED]
-        histogram = histogram.assign(model_no=self._model_of_node[histogram["node"]])
-        if self._bins is not None:
-            histogram = histogram.merge(self._bins, on=["model_no", "slot", "high"])
-        return self._as_cuts(histogram.sort_values(["node", "slot", "high"]))
-
-    def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
-        splits = feature != LEAF
-        left = np.where(splits, splits.cumsum() - 1, _CLOSED)
-        right = np.where(splits, left + splits.sum(), _CLOSED)
-        goes_right = F.get("features", _lookup(feature, "node")) > _lookup(threshold, "node")
-        child = F.when(goes_right, _lookup(right, "node")).otherwise(_lookup(left, "node"))
-        self._points = self._points.withColumns(
-            {
-                "residual": F.col("residual") - F.coalesce(_lookup(step, "node"), F.lit(0.0)),
-                "node": F.coalesce(child, F.lit(_CLOSED)),
-            }
-        )
-        self._model_of_node = np.tile(self._model_of_node[splits], 2)
-
-    def release(self) -> None:
-        """Free the executors' copy of the latest checkpoint."""
-        if self._cached is not None:
-            self._cached.unpersist()
 
-    def _as_cuts(self, histogram: pd.DataFrame) -> Cuts:
-        columns = histogram.groupby(["node", "slot"])
-        totals = columns["pull"].cumsum().to_numpy() * self._units[histogram["model_no"]]
-        counts = columns["weight"].cumsum().to_numpy(float)
-        above = columns["low"].shift(-1, fill_value=-np.inf)
-        width = np.bincount(histogram["node"])
-        last = width.cumsum() - 1
-        per_cut = (histogram["slot"], histogram["high"], above, totals, counts)
-        return Cuts(totals[last], counts[last], width, *map(np.atleast_2d, per_cut))
+    def descend(self, *arguments) -> None:
+        self._moves.append(methodcaller("descend", *arguments))
 
+    def add_to(self, histogram: np.ndarray, units: np.ndarray) -> None:
+        sum_up = partial(_partial_histogram, shape=histogram.shape, units=units)
+        parts = self._each_partition(sum_up, "cell bigint, pull bigint, weight bigint")
+        cells, *sums = parts.groupBy("cell").sum("pull", "weight").toArrow().columns
+        histogram.reshape(2, -1)[:, cells.to_numpy()] += np.array(sums)
 
-def _quantile_bins(points: DataFrame) -> pd.DataFrame:
-    """The ``low`` and ``high`` value of up to ``MAX_BINS`` bins per model and feature.
+    def close(self) -> None:
+        """Free the executors' copy of the latest checkpoint."""
+        self._blocks.unpersist()
 
-    A feature with no more values than that gives each its own bin, and so loses nothing.
-    """
+    def _each_partition(self, function, schema: str) -> DataFrame:
+        return self._blocks.mapInArrow(partial(function, moves=list(self._moves)), schema)
+
+
+def _quantile_bins(points: DataFrame, n_models: int, n_features: int) -> Bins:
+    """The same bins as ``Bins.of_one_model`` gives, from a running count of the sorted values."""
     values = points.select("model_no", "weight", F.posexplode("features").alias("slot", "value"))
     values = checkpoint(values.groupBy("model_no", "slot", "value").agg(F.sum("weight").alias("n")))
 
@@ -158,66 +125,72 @@ def _quantile_bins(points: DataFrame) -> pd.DataFrame:
         return columns.with_running_sums(part, ["value"], n_so_far=F.col("n"), rank=F.lit(1))
 
     quantile = F.floor((F.col("n_so_far") - F.col("n")) * MAX_BINS / F.col("n_all"))
-    bin_no = F.when(F.col("n_values") <= MAX_BINS, F.col("rank")).otherwise(quantile)
-    ranked = Groups.measure(values, "model_no", "slot").apply(values, with_ranks)
-    bins = ranked.groupBy("model_no", "slot", bin_no.alias("bin_no")).agg(
-        F.min("value").alias("low"), F.max("value").alias("high")
+    bin_id = F.when(F.col("n_values") <= MAX_BINS, F.col("rank")).otherwise(quantile)
+    edges = (
+        Groups.measure(values, "model_no", "slot")
+        .apply(values, with_ranks)
+        .groupBy("model_no", "slot", bin_id)
+        .agg(F.array(F.min("value"), F.max("value")).alias("edges"))
+        .groupBy("model_no", "slot")
+        .agg(F.sort_array(F.collect_list("edges")))
+    )
+    bins = np.full((2, n_models, n_features, MAX_BINS), np.inf)
+    for model_no, slot, lows_and_highs in edges.collect():
+        bins[:, model_no, slot, : len(lows_and_highs)] = np.transpose(lows_and_highs)
+    return Bins(*bins)
+
+
+def _binned_blocks(points: DataFrame, bins: Bins, units: np.ndarray) -> DataFrame:
+    """Points in the same bins always share a leaf, so their count and mean stand for them all."""
+    schema = StructType([*points.drop("features").schema, *StructType.fromDDL("bins array<int>")])
+    mean = pull_sum(units) * value_at(units, "model_no") / F.sum("weight")
+    return (
+        points.mapInArrow(partial(_with_bin_numbers, bins=bins), schema)
+        .groupBy("model_no", "bins")
+        .agg(F.sum("weight").alias("weight"), mean.alias("residual"))
+        .mapInArrow(_as_blocks, _BLOCK_SCHEMA)
     )
-    return bins.drop("bin_no").toArrow().to_pandas().sort_values("high")
 
 
-def _snapped(bins: pd.DataFrame, n_models: int, n_features: int) -> Column:
-    """The features, each raised to the ``high`` of its bin, which a binary search finds."""
-    table = np.full((n_models, n_features, MAX_BINS), np.inf)
-    place = bins.groupby(["model_no", "slot"]).cumcount()
-    table[bins["model_no"], bins["slot"], place] = bins["high"]
-    highs = _constant(table.ravel())
-    strides = F.lit([2**bit for bit in reversed(range(BIN_BITS))])
+def _with_bin_numbers(batches: Iterable[pa.RecordBatch], bins: Bins):
+    for batch in batches:
+        features = as_matrix(batch["features"], bins.high.shape[1])
+        numbers = bins.numbers(batch["model_no"].to_numpy(), features).astype(np.int32)
+        yield batch.drop_columns("features").append_column("bins", as_lists(numbers))
 
-    def snap(value: Column, slot: Column) -> Column:
-        return F.aggregate(
-            strides,
-            (F.col("model_no") * n_features + slot) * MAX_BINS,
-            lambda at, stride: F.when(highs[at + stride - 1] < value, at + stride).otherwise(at),
-            lambda at: highs[at],
-        )
 
-    return F.transform("features", snap)
+def _as_blocks(batches: Iterable[pa.RecordBatch]):
+    for batch in batches:
+        model, weight, residual = (batch[c].to_numpy() for c in ("model_no", "weight", "residual"))
+        yield _packed(Block(model, as_matrix(batch["bins"]), weight, residual))
 
 
-def _sides_of_best_cuts(sums: DataFrame) -> DataFrame:
-    """Search all cuts of unbinned features in Spark, and keep the two sides of each best one.
+def _after_moves(batches: Iterable[pa.RecordBatch], moves):
+    return map(_packed, _replayed(batches, moves))
 
-    The gain is that of plain squared loss, without a penalty or constraints.
-    """
-    n, n_left = F.col("n").cast("double"), F.col("n_left").cast("double")
-    excess = F.col("pull_left") - F.col("pull_all") * n_left / n
-    gain = F.try_divide(square(excess) * n, n_left * (n - n_left))
-
-    def with_best_cut(columns, part: DataFrame) -> DataFrame:
-        part = columns.with_totals(part, n=F.sum("weight"), pull_all=F.sum("pull"))
-        part = columns.with_running_sums(
-            part, ["high"], n_left=F.col("weight"), pull_left=F.col("pull")
-        )
-        part = columns.with_totals(part, best=F.max(gain))
-        is_best = gain >= F.col("best") * (1 - TIE_TOLERANCE)
-        return columns.with_totals(part, cut=F.min(F.when(is_best, F.col("high"))))
-
-    sums = checkpoint(sums)
-    searched = Groups.measure(sums, "node", "slot").apply(sums, with_best_cut)
-    return searched.groupBy("node", "slot", (F.col("high") > F.col("cut")).alias("side")).agg(
-        F.min("high").alias("low"),
-        F.max("high").alias("high"),
-        F.sum("pull").alias("pull"),
-        F.sum("weight").alias("weight"),
-    )
+
+def _partial_histogram(batches: Iterable[pa.RecordBatch], moves, shape, units: np.ndarray):
+    histogram = np.zeros(shape, np.int64)
+    for block in _replayed(batches, moves):
+        block.add_to(histogram, units)
+    pull, weight = histogram.reshape(2, -1)
+    cells = weight.nonzero()[0]
+    yield pa.record_batch({"cell": cells, "pull": pull[cells], "weight": weight[cells]})
 
 
-def _lookup(values: np.ndarray, index: str) -> Column:
-    return F.get(_constant(values), index)
+def _replayed(batches: Iterable[pa.RecordBatch], moves) -> Iterator[Block]:
+    for batch in batches:
+        for row in range(len(batch)):
+            model, bins, weight, residual = (
+                np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _BLOCK_ARRAYS.items()
+            )
+            block = Block(model, bins.reshape(len(model), -1), weight, residual)
+            for move in moves:
+                move(block)
+            yield block
 
 
-def _constant(values: np.ndarray) -> Column:
-    # One folded array literal keeps the generated code the same from tree to tree.
-    element = "double" if values.dtype.kind == "f" else "int"
-    return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element}>")
+def _packed(block: Block) -> pa.RecordBatch:
+    return pa.record_batch(
+        {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _BLOCK_ARRAYS.items()}
+    )

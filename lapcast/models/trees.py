@@ -78,6 +78,17 @@ class Points(Protocol):
         """Take each leaf's step off its points, and open all left and then all right children."""
 
 
+class _Level(NamedTuple):
+    """The open nodes of one depth, with the bounds that constraints have put on their values."""
+
+    model: np.ndarray
+    node_no: np.ndarray
+    count: np.ndarray
+    value: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 def grow_trees(points: Points, settings: Settings) -> Iterator[Nodes]:
     """Yield tree 0, 1, ... of all models. Tree 0 is a lone leaf with the mean label.
 
@@ -88,7 +99,7 @@ def grow_trees(points: Points, settings: Settings) -> Iterator[Nodes]:
     mean_only = settings._replace(learning_rate=zeros + 1, max_depth=zeros, penalty=zeros)
     yield _grow_tree(points, models, mean_only)
 
-    for tree_no in range(1, settings.n_trees.max() + 1):
+    for tree_no in range(1, int(settings.n_trees.max()) + 1):
         models = models[settings.n_trees[models] >= tree_no]
         if not len(models):
             return
@@ -100,103 +111,126 @@ def grow_trees(points: Points, settings: Settings) -> Iterator[Nodes]:
 
 def find_leaves(feature, threshold, left, right, roots, rows, values: np.ndarray) -> np.ndarray:
     """The leaves that these rows of ``values`` reach from these roots, given the nodes' arrays."""
-    at = np.broadcast_to(roots, np.broadcast_shapes(roots.shape, rows.shape))
-    while ((tested := feature[at]) != LEAF).any():
-        at = np.where(values[rows, tested] > threshold[at], right[at], left[at])
+    row_starts = rows * values.shape[1]
+    at = roots + np.zeros_like(rows)
+    while (tested := feature.take(at)).max(initial=LEAF) != LEAF:
+        goes_right = values.take(row_starts + tested) > threshold.take(at)
+        at = np.where(goes_right, right.take(at), left.take(at))
     return at
 
 
-def _grow_tree(points: Points, model: np.ndarray, settings: Settings) -> Nodes:
-    points.open_roots(model)
+def _grow_tree(points: Points, models: np.ndarray, settings: Settings) -> Nodes:
+    points.open_roots(models)
     cuts = points.cuts()
-    total, count = cuts.total, cuts.count
-    node_no = np.ones(len(model), np.int64)
-    low, high = np.full(len(model), -np.inf), np.full(len(model), np.inf)
-    levels, n_nodes = [], 0
+    value, unbounded = cuts.total / (cuts.count + settings.penalty[models]), cuts.count * np.inf
+    level = _Level(models, np.ones_like(models), cuts.count, value, -unbounded, unbounded)
 
+    grown: list[Nodes] = []
     while True:
-        penalty = settings.penalty[model]
-        value = np.clip(total / (count + penalty), low, high)
-        own = np.arange(n_nodes, n_nodes + len(model))
-        n_nodes += len(model)
-        step = value * settings.learning_rate[model]
-        blank = np.zeros((2, len(model)))
-        level = Nodes(
-            model, node_no, np.full(len(model), LEAF), blank[0], step, count, blank[1], own, own.copy()
-        )
-        levels.append(level)
-
-        may_split = settings.max_depth[model] >= len(levels)
-        split = np.flatnonzero(may_split)
-        if len(split):
-            cuts = cuts if len(levels) == 1 else points.cuts()
-            gains = _gains(cuts, model, value, low, high, settings)
-            split, chosen = _choose(gains, cuts.width, penalty * value**2, may_split)
-            level.feature[split] = cuts.feature[chosen]
-            level.threshold[split] = _between(cuts.below[chosen], cuts.above[chosen])
-            level.gain[split] = gains[chosen] - (penalty * value**2)[split]
-            level.step[split] = 0.0
-            level.left[split] = n_nodes + np.arange(len(split))
-            level.right[split] = level.left[split] + len(split)
-        points.descend(level.feature, level.threshold, level.step)
+        depth = len(grown)
+        nodes = _as_leaves(level, settings, first_index=sum(len(above.model) for above in grown))
+        grown.append(nodes)
+        may_split, split = settings.max_depth[level.model] > depth, ()
+        if may_split.any():
+            cuts = points.cuts() if depth else cuts
+            split, chosen, gain = _best_cuts(cuts, level, settings, may_split)
+            _branch(nodes, split, gain, cuts, chosen)
+        points.descend(nodes.feature, nodes.threshold, nodes.step)
         if not len(split):
-            return Nodes(*map(np.concatenate, zip(*levels)))
-
-        left_total, left_count = cuts.left_total[chosen], cuts.left_count[chosen]
-        total = np.concatenate([left_total, cuts.total[split] - left_total])
-        count = np.concatenate([left_count, cuts.count[split] - left_count])
-        node_no = np.concatenate([2 * node_no[split], 2 * node_no[split] + 1])
-        sign = settings.signs[model[split], level.feature[split]]
-        parent = np.concatenate([split, split])
-        low, high = _narrow(total / (count + penalty[parent]), low[parent], high[parent], sign)
-        model = model[parent]
-
-
-def _gains(cuts: Cuts, model, value, low, high, settings: Settings) -> np.ndarray:
+            return Nodes(*map(np.concatenate, zip(*grown)))
+        level = _children(level, split, cuts, chosen, settings)
+
+
+def _as_leaves(level: _Level, settings: Settings, first_index: int) -> Nodes:
+    n = len(level.model)
+    return Nodes(
+        model=level.model,
+        node_no=level.node_no,
+        feature=np.full(n, LEAF),
+        threshold=np.zeros(n),
+        step=level.value * settings.learning_rate[level.model],
+        count=level.count,
+        gain=np.zeros(n),
+        left=np.arange(first_index, first_index + n),
+        right=np.arange(first_index, first_index + n),
+    )
+
+
+def _best_cuts(cuts: Cuts, level: _Level, settings: Settings, may_split: np.ndarray):
+    """The nodes that are worth splitting, with the index and the gain of each one's best cut."""
+    falls = _loss_falls(cuts, level, settings)
+    best = np.maximum.reduceat(falls.max(axis=0), cuts.width.cumsum() - cuts.width)
+    # Two leaves pay the penalty on the node's value twice.
+    gain = best - settings.penalty[level.model] * level.value**2
+    worthwhile = may_split & (gain > MIN_GAIN)
+
+    node = np.arange(len(best)).repeat(cuts.width)
+    tied = falls >= np.where(worthwhile, best * (1 - TIE_TOLERANCE), np.inf).take(node)
+    rows, columns = tied.nonzero()
+    first = np.full(len(best), len(rows))
+    np.minimum.at(first, node.take(columns), np.arange(len(rows)))
+    split = worthwhile.nonzero()[0]
+    return split, (rows[first[split]], columns[first[split]]), gain[split]
+
+
+def _loss_falls(cuts: Cuts, level: _Level, settings: Settings) -> np.ndarray:
     """How far the loss falls as the two sides of each cut move away from their node's value."""
 
     def per_cut(per_node: np.ndarray) -> np.ndarray:
-        return np.repeat(per_node, cuts.width)
+        return per_node.repeat(cuts.width)
 
-    penalty = settings.penalty[model]
+    penalty = settings.penalty[level.model]
+    mass = cuts.count + 2 * penalty
     left_mass = cuts.left_count + per_cut(penalty)
-    right_mass = np.maximum(per_cut(cuts.count + 2 * penalty) - left_mass, 1.0)
-    left_pull = cuts.left_total - left_mass * per_cut(value)
-    right_pull = per_cut(cuts.total - (cuts.count + 2 * penalty) * value) - left_pull
+    # Nothing lies to the right of a node's last place, which is no cut and is ruled out below.
+    right_mass = np.maximum(per_cut(mass) - left_mass, 1.0)
+    left_pull = cuts.left_total - left_mass * per_cut(level.value)
+    right_pull = per_cut(cuts.total - mass * level.value) - left_pull
     left_move, right_move = left_pull / left_mass, right_pull / right_mass
-    gains = left_pull * left_move + right_pull * right_move
+    falls = left_pull * left_move
+    falls += right_pull * right_move
     allowed = cuts.below < cuts.above
 
     if settings.signs.any():
-        floor, ceiling = per_cut(low - value), per_cut(high - value)
-        left_bounded = np.minimum(np.maximum(left_move, floor), ceiling)
-        right_bounded = np.minimum(np.maximum(right_move, floor), ceiling)
-        gains -= left_mass * (left_move - left_bounded) ** 2
-        gains -= right_mass * (right_move - right_bounded) ** 2
-        sign = settings.signs[per_cut(model), cuts.feature]
-        allowed &= (sign * (right_bounded - left_bounded) >= 0) & (right_bounded != left_bounded)
-    return gains * allowed
-
-
-def _choose(gains: np.ndarray, width: np.ndarray, cost: np.ndarray, may_split: np.ndarray):
-    """The nodes whose best gain beats their cost of splitting, and the index of each one's cut."""
-    best = np.maximum.reduceat(gains.max(axis=0), np.cumsum(width) - width)
-    worthwhile = may_split & (best - cost > MIN_GAIN)
-    good_enough = np.where(worthwhile, best * (1 - TIE_TOLERANCE), np.inf)
-    tied = np.flatnonzero(gains >= np.repeat(good_enough, width))
-    first = np.full(len(width), gains.size)
-    np.minimum.at(first, np.repeat(np.arange(len(width)), width)[tied % gains.shape[1]], tied)
-    return np.flatnonzero(worthwhile), np.divmod(first[worthwhile], gains.shape[1])
-
-
-def _between(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+        floor, ceiling = per_cut(level.low - level.value), per_cut(level.high - level.value)
+        left_held, right_held = _clip(left_move, floor, ceiling), _clip(right_move, floor, ceiling)
+        falls -= left_mass * (left_move - left_held) ** 2
+        falls -= right_mass * (right_move - right_held) ** 2
+        sign = settings.signs.take(per_cut(level.model * settings.signs.shape[1]) + cuts.feature)
+        rise = right_held - left_held
+        allowed &= (sign * rise >= 0) & (rise != 0)
+    falls *= allowed
+    return falls
+
+
+def _branch(nodes: Nodes, split: np.ndarray, gain: np.ndarray, cuts: Cuts, chosen) -> None:
+    """Turn these leaves of a level into inner nodes that test the chosen cuts."""
+    below, above = cuts.below[chosen], cuts.above[chosen]
     middle = below / 2 + above / 2
-    return np.where(middle < above, middle, below)
+    first_child = nodes.left[-1] + 1
+    nodes.feature[split] = cuts.feature[chosen]
+    nodes.threshold[split] = np.where(middle < above, middle, below)
+    nodes.step[split] = 0.0
+    nodes.gain[split] = gain
+    nodes.left[split] = np.arange(first_child, first_child + len(split))
+    nodes.right[split] = nodes.left[split] + len(split)
+
+
+def _children(level: _Level, split: np.ndarray, cuts: Cuts, chosen, settings: Settings) -> _Level:
+    parent = np.concatenate([split, split])
+    left_total, left_count = cuts.left_total[chosen], cuts.left_count[chosen]
+    total = np.concatenate([left_total, cuts.total[split] - left_total])
+    count = np.concatenate([left_count, cuts.count[split] - left_count])
+    node_no = np.concatenate([2 * level.node_no[split], 2 * level.node_no[split] + 1])
+    model, low, high = level.model[parent], level.low[parent], level.high[parent]
+    value = _clip(total / (count + settings.penalty[model]), low, high)
+
+    if settings.signs.any():
+        sign = settings.signs[level.model[split], cuts.feature[chosen]]
+        side, middle = np.concatenate([-sign, sign]), (value + np.roll(value, len(split))) / 2
+        low, high = np.where(side > 0, middle, low), np.where(side < 0, middle, high)
+    return _Level(model, node_no, count, value, low, high)
 
 
-def _narrow(value: np.ndarray, low: np.ndarray, high: np.ndarray, sign: np.ndarray):
-    """Bound each child of a constrained split by the midpoint of it and its sibling."""
-    left, right = np.clip(value, low, high).reshape(2, -1)
-    middle = np.concatenate([(left + right) / 2] * 2)
-    side = np.concatenate([-sign, sign])
-    return np.where(side > 0, middle, low), np.where(side < 0, middle, high)
+def _clip(value: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.minimum(np.maximum(value, low), high)
