@@ -16,19 +16,23 @@ _SLOT_SCHEMA = "struct<dt_txt: string, pop: variant, main: struct<temp: variant>
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def raw_slots(payload: Column) -> Column:
-    """The elements of the payload's ``list``; null unless the whole text is such an object.
+def parse_payload(payload: Column) -> Column:
+    """The payload as a struct; null unless its whole text is one JSON object.
 
     ``from_json`` stops after the first complete value and would accept trailing rubbish. The
     payload is therefore parsed as the first element of an array that must end in a marker.
     """
     envelope = F.concat(F.lit("["), payload, F.lit(',{"end_of_payload":true}]'))
 
-    def list_if_whole(parts: Column) -> Column:
-        whole = (F.size(parts) == 2) & F.get(parts, 1)["end_of_payload"]
-        return F.when(whole, F.get(parts, 0)["list"])
+    def first_if_whole(parts: Column) -> Column:
+        return F.when((F.size(parts) == 2) & F.get(parts, 1)["end_of_payload"], F.get(parts, 0))
+
+    return _apply_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), first_if_whole)
 
-    return _apply_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), list_if_whole)
+
+def raw_slots(payload: Column) -> Column:
+    """The elements of the payload's ``list``; null if it is unreadable or has no such array."""
+    return parse_payload(payload)["list"]
 
 
 def read_slot(raw_slot: Column) -> Column:

@@ -82,9 +82,12 @@ def trainable(rows: DataFrame) -> DataFrame:
 
 def fit_and_rank(rows: DataFrame, groups: Groups, keep_nodes: bool = False) -> Prediction:
     """Fit one model per group on rows that have their roles, then rank and assess them."""
+
+    def assess(models: Groups, scored: DataFrame) -> DataFrame:
+        return with_mean_error(ranked(scored, models), models, "mae_s", F.col("role") == "test")
+
     fit = fit_and_score(trainable(rows), groups.keys, keep_nodes=keep_nodes)
-    ranking = with_mean_error(ranked(fit.scored, groups), groups, "mae_s", F.col("role") == "test")
-    return Prediction(ranking, fit.models, fit.n_models)
+    return Prediction(groups.apply(fit.scored, assess), fit.models, fit.n_models)
 
 
 def predict(prepared: Prepared, keep_nodes: bool = False) -> Prediction:

@@ -86,7 +86,7 @@ def value_at(values: np.ndarray, index: str) -> Column:
     return F.get(F.lit(values.tolist()), index)
 
 
-def _with_best_cut(columns, sums: DataFrame) -> DataFrame:
+def _with_best_cut(columns: Groups, sums: DataFrame) -> DataFrame:
     n_all, n_left = F.col("n_all").cast("double"), F.col("n_left").cast("double")
     excess = F.col("pull_left") - F.col("pull_all") * n_left / n_all
     gain = F.coalesce(F.try_divide(square(excess) * n_all, n_left * (n_all - n_left)), F.lit(0.0))

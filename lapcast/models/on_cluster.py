@@ -120,7 +120,7 @@ def _quantile_bins(points: DataFrame, n_models: int, n_features: int) -> Bins:
     values = points.select("model_no", "weight", F.posexplode("features").alias("slot", "value"))
     values = checkpoint(values.groupBy("model_no", "slot", "value").agg(F.sum("weight").alias("n")))
 
-    def with_ranks(columns, part: DataFrame) -> DataFrame:
+    def with_ranks(columns: Groups, part: DataFrame) -> DataFrame:
         part = columns.with_totals(part, n_all=F.sum("n"), n_values=F.count("*"))
         return columns.with_running_sums(part, ["value"], n_so_far=F.col("n"), rank=F.lit(1))
 

@@ -141,10 +141,10 @@ def track_neutral_ratings(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
     observations = checkpoint(observations)
 
-    def alternate(championships, rows: DataFrame) -> DataFrame:
+    def alternate(championships: Groups, rows: DataFrame) -> DataFrame:
         by_race, by_driver = championships.within("race_id"), championships.within("driver")
-        rows = championships.colocated(rows)
         for _ in range(RATING_SWEEPS):
+            rows = championships.settled(rows)
             rows = by_race.with_totals(rows, level=F.avg(F.col("y") - F.col("effect")))
             rows = by_driver.with_totals(rows, effect=F.avg(F.col("y") - F.col("level")))
         return rows

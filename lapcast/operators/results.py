@@ -90,18 +90,21 @@ def gains_by_grid_place(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
-def order_accuracy(predicted: DataFrame, order_by: str, results: DataFrame) -> DataFrame:
+def order_accuracy(
+    predicted: DataFrame, order_by: str, results: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
     """Per race, how well sorting the drivers by the column ``order_by`` foretold the result.
 
     Only drivers with both a value and a finishing place are compared, and both orders are
-    renumbered among them. A driver listed twice counts with their best value.
+    renumbered among them. A driver listed twice counts with their best value. The columns
+    ``within`` tell apart several predicted orders of one race.
     """
     known = predicted.where(F.col(order_by).isNotNull())
-    best = known.groupBy(*RACE_DRIVER).agg(F.min(order_by).alias("best"))
+    best = known.groupBy(*RACE_DRIVER, *within).agg(F.min(order_by).alias("best"))
     classified = results.where(F.col("finish_place").isNotNull())
     drivers = best.join(classified.select(*RACE_DRIVER, "finish_place"), list(RACE_DRIVER))
 
-    by_race = Groups.measure(classified, "race_id")
+    by_race = Groups.measure(classified, "race_id").within(*within)
     drivers = by_race.with_position(drivers, ["best", "driver"], "foretold")
     drivers = by_race.with_position(drivers, ["finish_place", "driver"], "actual")
 
@@ -109,7 +112,7 @@ def order_accuracy(predicted: DataFrame, order_by: str, results: DataFrame) -> D
     worse_place = F.greatest("foretold", "actual")
     n = F.count("*").cast("double")
     spearman = 1 - F.try_divide(6 * F.sum(square(error)), n * (n * n - 1))
-    return drivers.groupBy("race_id").agg(
+    return drivers.groupBy("race_id", *within).agg(
         F.count("*").alias("n_drivers"),
         F.min_by("driver", "actual").alias("actual_winner"),
         F.min_by("driver", "foretold").alias("predicted_winner"),

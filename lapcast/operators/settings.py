@@ -37,13 +37,11 @@ def checked_settings(model_settings: DataFrame) -> DataFrame:
         .when(~F.col("test_percent").between(1, 99), "bad_test_percent")
         .when(signs.isNotNull() & ~_one_sign_each(signs, names), "bad_monotone_signs")
     )
-    return model_settings.withColumns(
-        {
-            "feature_names": known_names,
-            "monotone_signs": F.when(signs.isNotNull(), known_signs),
-            "max_depth": max_depth,
-            "fault": fault,
-        }
+    # One step at a time: within a single projection, a lambda would see the new feature_names.
+    return (
+        model_settings.withColumns({"fault": fault, "max_depth": max_depth})
+        .withColumn("monotone_signs", F.when(signs.isNotNull(), known_signs))
+        .withColumn("feature_names", known_names)
     )
 
 

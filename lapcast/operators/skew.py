@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapcast.session import checkpoint, max_group_rows
@@ -20,7 +20,9 @@ Order = Sequence[Column | str]
 
 # A list of keys longer than this is no longer written into a plan as literals.
 _MAX_LISTED_KEYS = 2000
-_MAX_SLICES = 20000
+_MAX_SLICES = 20_000
+_MAX_BROADCAST_ROWS = 100_000
+_SLICE_COLUMNS = ("_slice", "_row", "_first_row", "_carry")
 
 
 def join_lookup(
@@ -54,199 +56,201 @@ def race_filter(races: DataFrame) -> Callable[[DataFrame], DataFrame]:
 
 
 @dataclass(frozen=True)
-class SmallGroups:
-    """Per-group operations as window functions, for groups that each fit in a task."""
+class Groups:
+    """Per-group operations. Get them from ``measure``, which picks the way to compute them.
+
+    This class uses window functions, which is right as long as each group fits in a task.
+    """
 
     keys: tuple[str, ...]
 
-    def within(self, *keys: str) -> SmallGroups:
-        return SmallGroups(self.keys + keys)
+    @staticmethod
+    def measure(rows: DataFrame, *keys: str, weight: Column | None = None) -> Groups:
+        """Find the groups too large for one task. A row counts ``weight`` times, or once.
 
-    def colocated(self, rows: DataFrame) -> DataFrame:
-        """Shuffle once, so that windows over any finer groups need no further shuffle."""
+        One measurement serves any table that has about as many rows per group, or fewer. It only
+        steers the work: results never depend on it.
+        """
+        limit = max_group_rows(rows.sparkSession)
+        size = F.count("*") if weight is None else F.sum(weight)
+        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
+        oversized = sizes.where(F.col("size") > limit).orderBy(F.desc("size"))
+        largest = oversized.take(_MAX_LISTED_KEYS + 1)
+        if not largest:
+            return Groups(keys)
+        if len(largest) > _MAX_LISTED_KEYS:
+            return MixedGroups(keys, _MAX_SLICES, F.lit(True))
+        n_slices = min(math.ceil(sum(row.size for row in largest) / limit), _MAX_SLICES)
+        return MixedGroups(keys, n_slices, F.xxhash64(*keys).isin([r.key_hash for r in largest]))
+
+    def within(self, *keys: str) -> Groups:
+        """Finer groups, split by further keys."""
+        return replace(self, keys=self.keys + keys)
+
+    def apply(self, rows: DataFrame, step: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
+        """Run several operations as one ``step``, so that large groups are set apart only once."""
+        return step(self, rows)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """The same rows, laid out for another pass of an iteration over finer groups."""
         return rows.repartition(*self.keys)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add the value of each aggregate function over the row's whole group."""
         group = Window.partitionBy(*self.keys)
         return rows.withColumns({name: total.over(group) for name, total in aggregates.items()})
 
     def with_running_sums(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
+        """Add the sum of each non-null value over the group's rows up to and including this one."""
         so_far = self._ordered(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
 
     def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
+        """Number each group's rows from 1, as a bigint."""
         return rows.withColumn(name, F.row_number().over(self._ordered(order)).cast("bigint"))
 
+    def with_position(self, rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
+        """Number each group's rows from 1, as the int that rankings publish."""
+        return self.with_row_number(rows, order, name).withColumn(name, F.col(name).cast("int"))
+
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
+        """Add the column's value one row back, two rows back and so on, under these names."""
         ordered = self._ordered(order)
         return rows.withColumns(
             {name: F.lag(column, back).over(ordered) for back, name in enumerate(names, 1)}
         )
 
     def with_medians(self, rows: DataFrame, values: Column, width: int, name: str) -> DataFrame:
+        """Add an array of the group's exact medians, one for each slot of the array ``values``.
+
+        Nulls are skipped, and an even count gives the mean of the middle two.
+        """
         group = Window.partitionBy(*self.keys)
         medians = [F.median(F.get(values, slot)).over(group) for slot in range(width)]
         return rows.withColumn(name, F.array(*medians))
 
-    def _ordered(self, order: Order):
+    def _ordered(self, order: Order) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(*order)
 
 
 @dataclass(frozen=True)
-class LargeGroups:
-    """The same operations for groups of any size, at the price of a few more shuffles."""
+class SlicedGroups(Groups):
+    """The same operations for groups of any size, none of which ever gathers in one task.
 
-    keys: tuple[str, ...]
-    n_slices: int
+    Ordered operations cut the rows into ranges, work within each range, and add what the ranges
+    before it carry over. Rows are read more than once, so each operation takes and returns rows
+    that come from a checkpoint without a shuffle.
+    """
 
-    def within(self, *keys: str) -> LargeGroups:
-        return LargeGroups(self.keys + keys, self.n_slices)
+    n_slices: int
 
-    def colocated(self, rows: DataFrame) -> DataFrame:
-        """Large groups stay spread out."""
-        return rows
+    def settled(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        rows = checkpoint(self._with_group(rows))
-        totals = rows.groupBy("_group").agg(*_named(aggregates))
-        return join_lookup(rows, totals, ["_group"]).drop("_group")
+        totals = self._grouped(rows).agg(_as_struct(aggregates).alias("_totals"))
+        unpacked = {name: F.col("_totals")[name] for name in aggregates}
+        return self._with_summary(rows, totals).withColumns(unpacked).drop("_totals")
 
     def with_running_sums(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
-        # The row id lets even a run of identical rows be cut. The first checkpoint fixes these
-        # ids and the second the sampled slice boundaries, whatever is retried later.
-        numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-        ranges = numbered.repartitionByRange(self.n_slices, *self.keys, *order, "_row")
-        sliced = checkpoint(self._with_group(ranges).withColumn("_slice", F.spark_partition_id()))
-
-        earlier = Window.partitionBy("_group").orderBy("_slice")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        slice_sums = sliced.groupBy("_group", "_slice").agg(
-            *[F.sum(value).alias(name) for name, value in values.items()]
-        )
-        carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in values]
-        offsets = slice_sums.select("_group", "_slice", F.struct(*carried).alias("_carried"))
-
-        joined = sliced.join(offsets, ["_group", "_slice"])
-        summed = SmallGroups(("_group", "_slice")).with_running_sums(joined, order, **values)
-        totals = {name: F.col("_carried")[name] + F.col(name) for name in values}
-        return summed.withColumns(totals).drop("_group", "_slice", "_row", "_carried")
+        sliced = self._with_carry(self._sliced(rows, order), values)
+        summed = Groups((*self.keys, "_slice")).with_running_sums(sliced, ["_row"], **values)
+        totals = {name: F.col("_carry")[name] + F.col(name) for name in values}
+        return checkpoint(summed.withColumns(totals).drop(*_SLICE_COLUMNS))
 
     def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        return self.with_running_sums(rows, order, **{name: F.lit(1)})
+        sliced = self._with_carry(self._sliced(rows, order), {"n_rows": F.lit(1)})
+        number = F.col("_carry.n_rows") + F.col("_row") - F.col("_first_row") + 1
+        return sliced.withColumn(name, number).drop(*_SLICE_COLUMNS)
 
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
-        numbered = checkpoint(self._with_group(self.with_row_number(rows, order, "_number")))
+        numbered = self.with_row_number(rows, order, "_number").withColumn("_group", self._group())
         rows = numbered
         for back, name in enumerate(names, 1):
             shifted = numbered.select(
                 "_group", (F.col("_number") + back).alias("_number"), F.col(column).alias(name)
             )
             rows = rows.join(shifted, ["_group", "_number"], "left")
-        return rows.drop("_group", "_number")
+        return checkpoint(rows.drop("_group", "_number"))
 
     def with_medians(self, rows: DataFrame, values: Column, width: int, name: str) -> DataFrame:
-        rows = self._with_group(rows)
-        cells = rows.select("_group", F.posexplode(values).alias("slot", "value"))
-        counts = cells.dropna(subset="value").groupBy("_group", "slot", "value").count()
-        columns = LargeGroups(("_group", "slot"), self.n_slices)
-        counts = columns.with_totals(counts, n=F.sum("count"))
-        counts = columns.with_running_sums(counts, ["value"], up_to=F.col("count"))
-
-        lower = F.min(F.when(2 * F.col("up_to") >= F.col("n"), F.col("value")))
-        upper = F.min(F.when(2 * F.col("up_to") > F.col("n"), F.col("value")))
-        middles = counts.groupBy("_group", "slot").agg((lower / 2 + upper / 2).alias("median"))
-        by_slot = middles.groupBy("_group").agg(
-            F.map_from_entries(F.collect_list(F.struct("slot", "median"))).alias("_by_slot")
-        )
-        medians = [F.try_element_at("_by_slot", F.lit(slot)) for slot in range(width)]
-        joined = join_lookup(rows, by_slot, ["_group"])
-        return joined.withColumn(name, F.array(*medians)).drop("_group", "_by_slot")
-
-    def _with_group(self, rows: DataFrame) -> DataFrame:
+        cells = rows.select(*self.keys, F.posexplode(values).alias("_slot", "_value"))
+        counts = checkpoint(cells.where(F.col("_value").isNotNull()).groupBy(cells.columns).count())
+        columns = self.within("_slot")
+        counts = columns.with_running_sums(counts, ["_value"], _so_far=F.col("count"))
+        counts = columns.with_totals(counts, _all=F.sum("count"))
+
+        lower = F.min(F.when(2 * F.col("_so_far") >= F.col("_all"), F.col("_value")))
+        upper = F.min(F.when(2 * F.col("_so_far") > F.col("_all"), F.col("_value")))
+        middles = counts.groupBy(*columns.keys).agg((lower / 2 + upper / 2).alias("_median"))
+        by_slot = [F.max(F.when(F.col("_slot") == slot, F.col("_median"))) for slot in range(width)]
+        return self._with_summary(rows, self._grouped(middles).agg(F.array(*by_slot).alias(name)))
+
+    def _sliced(self, rows: DataFrame, order: Order) -> DataFrame:
+        """The rows sorted into ranges, with their ``_slice`` and consecutive ``_row`` ids in it."""
+        # Sorting by a row id as well lets even a run of identical rows be cut.
+        row_id, sort_key = F.monotonically_increasing_id(), [*self.keys, *order, "_row"]
+        ranges = rows.withColumn("_row", row_id).repartitionByRange(self.n_slices, *sort_key)
+        ranges = ranges.sortWithinPartitions(*sort_key)
+        # The range boundaries are sampled. The checkpoint makes all readers see the same ones.
+        return checkpoint(ranges.withColumns({"_slice": F.spark_partition_id(), "_row": row_id}))
+
+    def _with_carry(self, sliced: DataFrame, values: dict[str, Column]) -> DataFrame:
+        """Add the group's ``_first_row`` in the slice, and as ``_carry`` its sums before that."""
+        pieces = self.within("_slice")
+        sums = [F.sum(value).alias(name) for name, value in values.items()]
+        by_piece = sliced.groupBy(*pieces.keys).agg(F.min("_row").alias("_first_row"), *sums)
+        earlier = self._ordered(["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
+        carry = {name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in values}
+        summary = by_piece.select(pieces._group(), "_first_row", _as_struct(carry).alias("_carry"))
+        return pieces._with_summary(sliced, summary)
+
+    def _with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
+        """Join a table with one row per ``_group``, without moving the rows if it is short."""
+        rows, summary = rows.withColumn("_group", self._group()), checkpoint(summary)
+        if summary.count() <= _MAX_BROADCAST_ROWS:
+            return rows.join(F.broadcast(summary), "_group", "left").drop("_group")
+        return checkpoint(join_lookup(rows, summary, ["_group"]).drop("_group"))
+
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        return rows.groupBy(self._group())
+
+    def _group(self) -> Column:
         # Unlike plain columns, structs that hold a null still match in a join.
-        return rows.withColumn("_group", F.struct(*self.keys))
+        return F.struct(*self.keys).alias("_group")
 
 
 @dataclass(frozen=True)
-class Groups:
-    """Per-group operations that send each group the way that suits its measured size.
+class MixedGroups(Groups):
+    """Windows for the small groups and slices for those that ``is_large`` picks out."""
 
-    One measurement serves any table derived from the measured one that has about as many rows
-    per group, or fewer. It only steers the work: results never depend on it.
-    """
-
-    small: SmallGroups
-    large: LargeGroups
-    is_large: Column | None
-
-    @classmethod
-    def measure(cls, rows: DataFrame, *keys: str, weight: Column | None = None) -> Groups:
-        """Find the groups too large for one task. A row counts ``weight`` times, or once."""
-        limit = max_group_rows(rows.sparkSession)
-        size = F.count("*") if weight is None else F.sum(weight)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
-        oversized = sizes.where(F.col("size") > limit).orderBy(F.desc("size"))
-        largest = oversized.take(_MAX_LISTED_KEYS + 1)
-
-        n_slices = min(math.ceil(sum(row.size for row in largest) / limit), _MAX_SLICES)
-        if not largest:
-            is_large = None
-        elif len(largest) <= _MAX_LISTED_KEYS:
-            is_large = F.xxhash64(*keys).isin([row.key_hash for row in largest])
-        else:
-            is_large, n_slices = F.lit(True), _MAX_SLICES
-        return cls(SmallGroups(keys), LargeGroups(keys, n_slices), is_large)
-
-    @property
-    def keys(self) -> tuple[str, ...]:
-        """The columns that tell the groups apart."""
-        return self.small.keys
+    n_slices: int
+    is_large: Column
 
-    def within(self, *keys: str) -> Groups:
-        """Finer groups, split by further keys."""
-        return replace(self, small=self.small.within(*keys), large=self.large.within(*keys))
-
-    def apply(
-        self, rows: DataFrame, step: Callable[[SmallGroups | LargeGroups, DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Run ``step`` on the small groups and on the large ones, and unite the results."""
-        if self.is_large is None:
-            return step(self.small, rows)
+    def apply(self, rows: DataFrame, step: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
         rows = checkpoint(rows)
-        small = step(self.small, rows.where(~self.is_large))
-        return small.unionByName(step(self.large, rows.where(self.is_large)))
+        small = step(Groups(self.keys), rows.where(~self.is_large))
+        large = step(SlicedGroups(self.keys, self.n_slices), rows.where(self.is_large))
+        return small.unionByName(large)
+
+    def settled(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows)
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Add the value of each aggregate function over the row's whole group."""
-        return self.apply(rows, lambda groups, part: groups.with_totals(part, **aggregates))
+        return self.apply(rows, lambda some, part: some.with_totals(part, **aggregates))
 
     def with_running_sums(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
-        """Add the sum of each non-null value over the group's rows up to and including this one."""
-        return self.apply(
-            rows, lambda groups, part: groups.with_running_sums(part, order, **values)
-        )
+        return self.apply(rows, lambda some, part: some.with_running_sums(part, order, **values))
 
     def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        """Number each group's rows from 1, as a bigint."""
-        return self.apply(rows, lambda groups, part: groups.with_row_number(part, order, name))
-
-    def with_position(self, rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-        """Number each group's rows from 1, as the int that rankings publish."""
-        return self.with_row_number(rows, order, name).withColumn(name, F.col(name).cast("int"))
+        return self.apply(rows, lambda some, part: some.with_row_number(part, order, name))
 
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
-        """Add the column's value one row back, two rows back and so on, under these names."""
-        return self.apply(
-            rows, lambda groups, part: groups.with_previous(part, order, column, *names)
-        )
+        return self.apply(rows, lambda some, part: some.with_previous(part, order, column, *names))
 
     def with_medians(self, rows: DataFrame, values: Column, width: int, name: str) -> DataFrame:
-        """Add an array of the group's exact medians, one for each slot of the array ``values``.
-
-        Nulls are skipped, and an even count gives the mean of the middle two.
-        """
-        return self.apply(rows, lambda groups, part: groups.with_medians(part, values, width, name))
+        return self.apply(rows, lambda some, part: some.with_medians(part, values, width, name))
 
 
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def _as_struct(columns: dict[str, Column]) -> Column:
+    return F.struct(*[column.alias(name) for name, column in columns.items()])

@@ -24,7 +24,7 @@ def with_draw(
     """
     eligible = F.lit(eligible)
 
-    def draw(sized_groups, part: DataFrame) -> DataFrame:
+    def draw(sized_groups: Groups, part: DataFrame) -> DataFrame:
         part = sized_groups.with_totals(part, n_rows=F.count("lot"))
         return sized_groups.with_row_number(part, [F.asc_nulls_last("lot"), *key], "draw_no")
 

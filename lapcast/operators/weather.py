@@ -26,7 +26,7 @@ def unreadable_fetches(forecasts: DataFrame) -> DataFrame:
     payload = F.col("payload")
     fault = (
         F.when(payload.isNull() | (F.trim(payload) == ""), "empty")
-        .when(F.try_parse_json(payload).isNull(), "not_json")
+        .when(forecast.parse_payload(payload).isNull(), "not_json")
         .otherwise("no_slot_list")
     )
     unreadable = forecasts.where(forecast.raw_slots(payload).isNull())

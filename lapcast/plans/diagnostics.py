@@ -13,7 +13,7 @@ from lapcast.models.entrant_models import Prepared, predict, prepare, residual
 from lapcast.models.recipes import MONOTONE, WITH_CLEAN_AIR, WITH_POSITION_CHANGE, WITH_TEAM_FORM
 from lapcast.models.store import ModelStore
 from lapcast.operators.entrants import ENTRY, RACE_DRIVER, entries_of, with_calendar
-from lapcast.operators.features import feature_table, unpack
+from lapcast.operators.features import describe_entrants, feature_table, unpack
 from lapcast.operators.results import order_accuracy
 from lapcast.operators.skew import Groups
 from lapcast.operators.statistics import with_line_fit
@@ -70,6 +70,22 @@ def saved_model_trees(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.trees()
 
 
+def score_with_saved_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rank every entrant, newcomers too, with the models that ``saved_model_trees`` has stored.
+
+    No lap is read, unless the folder holds no models yet and they have to be fitted first.
+    """
+    tables, folder = Tables.from_folder(spark, data_dir), output_folder(spark, output_dir)
+    store, names = ModelStore(spark, folder), WITH_POSITION_CHANGE.features
+    if not store.exists():
+        saved_model_trees(spark, data_dir, folder)
+    scored = store.score(describe_entrants(tables, names).select(*ENTRY, *names))
+    scored = scored.where("has_model").select(*ENTRY, "predicted_s")
+    return entrant_models.ranked(scored, Groups.measure(tables.qualifying, "race_id"))
+
+
 def monotone_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monotone model's prediction as one feature sweeps its range, the rest at their medians."""
     prepared = prepare(Tables.from_folder(spark, data_dir), [MONOTONE])

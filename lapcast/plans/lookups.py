@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapcast.models.recipes import WITH_POSITION_CHANGE
 from lapcast.operators import pace, results
-from lapcast.operators.entrants import entries_of
+from lapcast.operators.entrants import RACE_DRIVER, entries_of
+from lapcast.plans.predictions import run_recipe
+from lapcast.session import checkpoint
 from lapcast.sources.tables import Tables
 
 
@@ -60,3 +63,24 @@ def place_gain_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each starting place gains at each track: where qualifying decides the race."""
     tables = Tables.from_folder(spark, data_dir)
     return results.gains_by_grid_place(tables.race_results, tables.races)
+
+
+def predict_with_derived_lookups(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run the position-change recipe on derived lookups, so that no number is typed by hand.
+
+    Clean-air pace, position change and team points come from the jobs above. Only the team that
+    each driver races for is still taken from ``driver_attrs``.
+    """
+    tables, keys = Tables.from_folder(spark, data_dir), list(RACE_DRIVER)
+    changes = results.position_changes(entries_of(tables), tables.race_results, tables.races)
+    changes = changes.select(*keys, "position_change").dropna().distinct()
+    attributes = (
+        tables.driver_attrs.select(*keys, "team")
+        .join(pace.clean_air_means(tables.laps).drop("n_laps"), keys, "full")
+        .join(changes, keys, "full")
+    )
+    points = checkpoint(results.team_standings(tables.race_results, tables.races).drop("team_score"))
+    derived = tables.replacing(driver_attrs=attributes, team_points=points)
+    return run_recipe(derived, WITH_POSITION_CHANGE, output_dir, ["podium", "importances"])

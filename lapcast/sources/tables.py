@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from lapcast.sources.schemas import SCHEMAS
 
@@ -22,9 +24,7 @@ class Tables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Tables:
         """Tables stored as ``<folder>/<name>.parquet``, each one file or a folder of files."""
-        return cls(
-            lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-        )
+        return cls(lambda name: _open(spark.read, name, f"{folder}/{name}.parquet"))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -49,15 +49,20 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow the files of one input table as they appear."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default a file is ignored if it is a week older than the newest; late data must count.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default a file is ignored if it is a week older than the newest; late data must count.
-    reader = reader.option("maxFileAge", "36500d")
     # The braces make the path a glob, which lets the table be one file as well as a folder.
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return _open(reader, name, f"{folder}/{{{name}.parquet}}")
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows of that schema, in a form that the optimiser can drop from a plan."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def _open(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
+    schema = StructType.fromDDL(SCHEMAS[name])
+    # The selection drops any undeclared column that the table's folders are partitioned by.
+    return reader.schema(schema).parquet(path).select(schema.names)
