@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job, and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     job, data_dir, save, show = (options.pop(name) for name in ("job", "input", "save", "show"))
-    timing = {name: options.pop(name) for name in ("interval", "files_per_batch") if name in options}
+    timing = {name: options.pop(name) for name in options.keys() & {"interval", "files_per_batch"}}
     if timing:
         options["schedule"] = Schedule(**timing)
 

@@ -28,6 +28,17 @@ def square(value: Column | str) -> Column:
     return value * value
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of numbers, as a double."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: Column | str) -> Column:
+    """The mean of an array's non-null numbers; null if there are none."""
+    known = F.array_compact(values)
+    return F.try_divide(array_sum(known), F.size(known))
+
+
 def zero_below(value: Column | str, tolerance: float) -> Column:
     """The number, or 0 where it is so small that it can only be rounding noise."""
     value = _column(value)

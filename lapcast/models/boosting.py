@@ -22,6 +22,7 @@ from lapcast.models.points import MAX_BINS
 from lapcast.operators.skew import Groups, join_lookup
 from lapcast.session import checkpoint, max_model_rows
 
+FIT_COLUMNS = ("features", "target", "weight", "boosting")
 MONOTONE_LEAF_PENALTY = 1.0
 
 _ROWS_PER_TASK = 100_000
@@ -112,7 +113,9 @@ def _fit_small(
     rows: DataFrame, keys: Sequence[str], n_tasks: int, options: FitOptions
 ) -> tuple[DataFrame, DataFrame]:
     fit = partial(fit_partition, keys=tuple(keys), options=options)
-    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+    # Models of a kind are put next to each other, because a batch is as slow as its widest one.
+    by_kind = [F.size("features"), *reversed(keys)]
+    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*by_kind)
     fitted = checkpoint(arranged.mapInArrow(fit, _extended(rows, _SCORE_FIELDS, _SUMMARY_FIELD)))
     models = fitted.where(F.col("model").isNotNull()).select(*rows.columns, "model.*")
     return fitted.drop("model"), models
@@ -129,7 +132,9 @@ def _fit_large(rows: DataFrame, options: FitOptions) -> tuple[DataFrame, DataFra
     return checkpoint(scored), models.select(*payload.columns, "model.*")
 
 
-def _batches_of_large_models(rows: DataFrame, large: DataFrame, n_tasks: int) -> Iterator[DataFrame]:
+def _batches_of_large_models(
+    rows: DataFrame, large: DataFrame, n_tasks: int
+) -> Iterator[DataFrame]:
     """The rows of the large models, in batches whose models are numbered ``model_no`` from 0."""
     keys, large = large.columns, large.withColumn("_all", F.lit(0))
     large = Groups.measure(large, "_all").with_position(large, keys, "model_no").drop("_all")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.functions.numbers import exact
+from lapcast.functions.numbers import array_sum, exact
 from lapcast.models.boosting import fit_and_score
 from lapcast.models.recipes import Recipe
 from lapcast.operators.entrants import ENTRY
@@ -63,8 +63,8 @@ def prepare(tables: Tables, recipes: Sequence[Recipe], carried: Sequence[str] =
 
 def with_roles(rows: DataFrame, groups: Groups) -> DataFrame:
     """Draw each group's holdout by its ``test_percent`` and ``seed``, and set what trains."""
-    is_labelled = F.col("label_s").isNotNull()
-    rows = with_holdout(rows, groups, F.col("test_percent"), F.col("seed"), ["entry_id"], is_labelled)
+    percent, seed, is_labelled = F.col("test_percent"), F.col("seed"), F.col("label_s").isNotNull()
+    rows = with_holdout(rows, groups, percent, seed, ["entry_id"], is_labelled)
     role = F.when(~is_labelled, "unlabelled").when(F.col("is_test"), "test").otherwise("train")
     return training_on(rows.withColumn("role", role), F.col("role") == "train").drop("is_test")
 
@@ -145,8 +145,7 @@ def importances(models: DataFrame, feature_names: Column) -> DataFrame:
     is_free = F.size("boosting.signs") == 0
     mean_gains = F.zip_with("gains", "n_splits", lambda gain, n: gain / F.greatest(n, F.lit(1)))
     weighted = models.withColumn("weights", F.when(is_free, F.col("gains")).otherwise(mean_gains))
-    all_weights = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight)
-    share = F.try_divide(F.get("weights", "slot"), all_weights)
+    share = F.try_divide(F.get("weights", "slot"), array_sum("weights"))
     return weighted.select("*", F.posexplode(feature_names).alias("slot", "feature")).select(
         "race_id",
         "feature",

@@ -28,7 +28,8 @@ class UnbinnedPoints:
     def open_roots(self, models: np.ndarray) -> None:
         root_of_model = np.full(len(self._units), CLOSED)
         root_of_model[models] = np.arange(len(models))
-        self._points = checkpoint(self._points.withColumn("node", value_at(root_of_model, "model_no")))
+        roots = value_at(root_of_model, "model_no")
+        self._points = checkpoint(self._points.withColumn("node", roots))
         self._model_of_node = models
 
     def cuts(self) -> Cuts:

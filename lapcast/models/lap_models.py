@@ -73,17 +73,15 @@ def predict_lap_times(
     """Fit each race's lap-level model on an exact holdout, and rank all of its entries."""
     entries = checkpoint(entries)
     by_race = Groups.measure(entries, "race_id")
-    pairs_by_race = Groups.measure(with_lap_totals(entries, laps), "race_id", weight=F.col("n_laps"))
-    pairs = pair_with_laps(entries, laps)
-    tallies = tally_laps(with_holdout(pairs, pairs_by_race, recipe.test_percent, recipe.seed, PAIR_KEY))
-
+    tallies = tally_laps(_pairs_with_holdout(entries, laps, recipe))
     rows = by_race.with_totals(
         with_train_laps(entries, tallies),
         n_train=F.sum("n_train_laps"),
         n_test=F.sum(F.col("n_laps") - F.col("n_train_laps")),
     )
     rows = checkpoint(rows.where(F.col("n_train") > 0))
-    points = rows.dropna(subset="quali_s").groupBy(*_POINT).agg(*_pooled("n_train_laps", "train_ms"))
+    by_time = rows.dropna(subset="quali_s").groupBy(*_POINT)
+    points = by_time.agg(*_pooled("n_train_laps", "train_ms"))
     fit = fit_and_score(_ready_to_fit(points, recipe), ["race_id"], keep_nodes=keep_nodes)
 
     predictions = fit.scored.select(*_POINT, "predicted_s")
@@ -107,8 +105,8 @@ def loss_curves(entries: DataFrame, laps: DataFrame, recipe: Recipe = FROM_LAPS)
         .groupBy(*pooled.columns)
         .agg(F.sum(F.col("n_laps") * (F.col("variance") + square(off_target))).alias("scatter"))
     )
-    stages = range(recipe.n_trees + 1)
-    fit = fit_and_score(_ready_to_fit(points, recipe), ["race_id"], stages=stages, always_exact=True)
+    points, stages = _ready_to_fit(points, recipe), range(recipe.n_trees + 1)
+    fit = fit_and_score(points, ["race_id"], stages=stages, always_exact=True)
 
     loss = F.col("scatter") + F.col("weight") * square(F.col("target") - F.col("stage_s"))
     curves = (
@@ -123,6 +121,13 @@ def loss_curves(entries: DataFrame, laps: DataFrame, recipe: Recipe = FROM_LAPS)
     )
 
 
+def _pairs_with_holdout(entries: DataFrame, laps: DataFrame, recipe: Recipe) -> DataFrame:
+    # The lap counts give the size of each race's pairs without building them.
+    by_race = Groups.measure(with_lap_totals(entries, laps), "race_id", weight=F.col("n_laps"))
+    pairs = pair_with_laps(entries, laps)
+    return with_holdout(pairs, by_race, recipe.test_percent, recipe.seed, PAIR_KEY)
+
+
 def _pooled(count: str, sum_ms: str) -> list[Column]:
     mean_s = seconds(F.try_divide(F.sum(sum_ms), F.sum(count)))
     return [F.sum(count).alias("weight"), mean_s.alias("target")]

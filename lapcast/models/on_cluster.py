@@ -180,9 +180,9 @@ def _partial_histogram(batches: Iterable[pa.RecordBatch], moves, shape, units: n
 
 def _replayed(batches: Iterable[pa.RecordBatch], moves) -> Iterator[Block]:
     for batch in batches:
-        for row in range(len(batch)):
+        for row in batch.to_pylist():
             model, bins, weight, residual = (
-                np.frombuffer(batch[name][row].as_py(), kind) for name, kind in _BLOCK_ARRAYS.items()
+                np.frombuffer(row[name], kind) for name, kind in _BLOCK_ARRAYS.items()
             )
             block = Block(model, bins.reshape(len(model), -1), weight, residual)
             for move in moves:
@@ -191,6 +191,5 @@ def _replayed(batches: Iterable[pa.RecordBatch], moves) -> Iterator[Block]:
 
 
 def _packed(block: Block) -> pa.RecordBatch:
-    return pa.record_batch(
-        {name: [getattr(block, name).astype(kind).tobytes()] for name, kind in _BLOCK_ARRAYS.items()}
-    )
+    arrays = {name: getattr(block, name).astype(kind) for name, kind in _BLOCK_ARRAYS.items()}
+    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})

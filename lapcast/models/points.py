@@ -23,22 +23,20 @@ class SortedPoints:
         self._residual = target.copy()
         self._model_sizes = np.bincount(model)
         self._model_starts = self._model_sizes.cumsum() - self._model_sizes
-        varies = (features != features[self._model_starts[model]]).any(axis=0)
-        self._slots = np.flatnonzero(varies) if varies.any() else np.array([0])
-        self._root_order = np.array([np.lexsort((features[:, s], model)) for s in self._slots])
-        self._root_values = features[self._root_order, self._slots[:, None]]
+        differs = features != features[self._model_starts[model]]
+        self._varies = np.logical_or.reduceat(differs, self._model_starts)
+        self._full_order = np.array([np.lexsort((values, model)) for values in features.T])
+        self._n_growing = 0
 
     def open_roots(self, models: np.ndarray) -> None:
         pull = self._weight * self._residual
         largest = np.maximum.reduceat(np.abs(pull), self._model_starts)
         self._unit = fixed_point_unit(largest * self._model_sizes)[self._model]
         self._pull = np.rint(pull / self._unit).astype(np.int64)
-        self._sizes = self._model_sizes[models]
-        if self._sizes.sum() < self._root_order.shape[1]:
-            still_growing = np.isin(self._model[self._root_order[0]], models)
-            self._root_order = self._root_order.compress(still_growing, axis=1)
-            self._root_values = self._root_values.compress(still_growing, axis=1)
+        if len(models) != self._n_growing:
+            self._restrict_to(models)
         self._order, self._values = self._root_order, self._root_values
+        self._sizes = self._model_sizes[models]
 
     def cuts(self) -> Cuts:
         last = self._sizes.cumsum() - 1
@@ -72,6 +70,14 @@ class SortedPoints:
         n_right = np.bincount(node, goes_right)[splits].astype(int)
         self._sizes = np.concatenate([self._sizes[splits] - n_right, n_right])
 
+    def _restrict_to(self, models: np.ndarray) -> None:
+        """Leave out the finished models, and the features that none of the others can split on."""
+        varies = self._varies[models].any(axis=0)
+        self._slots = np.flatnonzero(varies) if varies.any() else np.array([0])
+        self._root_order = self._full_order[self._slots].compress(np.isin(self._model, models), 1)
+        self._root_values = self._features[self._root_order, self._slots[:, None]]
+        self._n_growing = len(models)
+
 
 class Bins(NamedTuple):
     """The least and greatest value in each bin, by model, feature and bin. Spare bins hold inf."""

@@ -68,26 +68,9 @@ class ModelStore:
         # A large field is scored in slices, each with its own copy of the race's trees.
         n_slices = F.ceil(F.count("*") / max_model_rows(self._spark)).alias("n_slices")
         slices = entrants.groupBy("race_id").agg(n_slices)
-        fill_map = F.map_from_entries(F.collect_list(F.struct("feature", "fill_value")))
-        by_race = slices.join(fills.groupBy("race_id").agg(fill_map.alias("fills")), "race_id", "left")
-
-        filled = [F.coalesce(name, F.col("fills")[name]) for name in names]
-        lacking = [F.map_contains_key("fills", n) & v.isNull() for n, v in zip(names, filled)]
-        rows = join_lookup(entrants, by_race, ["race_id"]).select(
-            *entrants.columns,
-            F.col("fills").isNotNull().alias("has_model"),
-            F.pmod(F.xxhash64(*entrants.columns), "n_slices").alias("slice"),
-            F.when(~F.array_contains(F.array(*lacking), True), F.array(*filled)).alias("features"),
-        )
-        nodes = of_these_races(self.trees()).join(slices, "race_id").select(
-            "race_id",
-            F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)).alias("slice"),
-            "tree_no",
-            "node_no",
-            F.coalesce(F.array_position(F.lit(names), F.col("feature")) - 1, F.lit(LEAF)).alias("slot"),
-            "threshold",
-            "leaf_s",
-        )
+        rows = _filled_and_sliced(entrants, fills, slices, names)
+        nodes = _copied_to_slices(of_these_races(self.trees()), slices, names)
+
         schema = rows.withColumn("predicted_s", F.lit(None).cast("double")).schema
         together = rows.groupBy("race_id", "slice").cogroup(nodes.groupBy("race_id", "slice"))
         return together.applyInArrow(_score_slice, schema).drop("slice", "features")
@@ -96,7 +79,31 @@ class ModelStore:
         return RaceTable(self._spark, f"{self._folder}/{name}")
 
 
-def _score_slice(rows, nodes):
+def _filled_and_sliced(
+    entrants: DataFrame, fills: DataFrame, slices: DataFrame, names: list[str]
+) -> DataFrame:
+    fill_map = F.map_from_entries(F.collect_list(F.struct("feature", "fill_value")))
+    by_race = slices.join(fills.groupBy("race_id").agg(fill_map.alias("fills")), "race_id", "left")
+
+    values = {name: F.coalesce(name, F.col("fills")[name]) for name in names}
+    gaps = [F.map_contains_key("fills", name) & value.isNull() for name, value in values.items()]
+    features = F.when(~F.array_contains(F.array(*gaps), True), F.array(*values.values()))
+    return join_lookup(entrants, by_race, ["race_id"]).select(
+        *entrants.columns,
+        F.col("fills").isNotNull().alias("has_model"),
+        F.pmod(F.xxhash64(*entrants.columns), "n_slices").alias("slice"),
+        features.alias("features"),
+    )
+
+
+def _copied_to_slices(trees: DataFrame, slices: DataFrame, names: list[str]) -> DataFrame:
+    slot = F.coalesce(F.array_position(F.lit(names), F.col("feature")) - 1, F.lit(LEAF))
+    each_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    copies = trees.join(slices, "race_id").withColumn("slice", each_slice).withColumn("slot", slot)
+    return copies.select("race_id", "slice", "tree_no", "node_no", "slot", "threshold", "leaf_s")
+
+
+def _score_slice(rows: pa.Table, nodes: pa.Table) -> pa.Table:
     predicted = np.full(len(rows), np.nan)
     scorable = np.flatnonzero(rows["features"].is_valid().to_numpy())
     if len(scorable) and len(nodes):

@@ -103,6 +103,8 @@ def grow_trees(points: Points, settings: Settings) -> Iterator[Nodes]:
         models = models[settings.n_trees[models] >= tree_no]
         if not len(models):
             return
+        if not settings.signs[models].any():
+            settings = settings._replace(signs=np.zeros_like(settings.signs))
         nodes = _grow_tree(points, models, settings)
         yield nodes
         roots = slice(len(models))

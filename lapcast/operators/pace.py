@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.functions.numbers import seconds
+from lapcast.functions.numbers import array_mean, array_sum, seconds
 from lapcast.operators.entrants import ENTRY, RACE_DRIVER, with_calendar
 from lapcast.operators.laps import SESSION, is_complete, pace_profile, pace_totals, race_laps
 from lapcast.operators.results import CHAMPIONSHIP, TRACK
@@ -85,7 +85,6 @@ def season_trend(laps: DataFrame, sessions: DataFrame, races: DataFrame) -> Data
     rows = by_driver.with_running_sums(rows, order, sum_s=F.col("mean_lap_s"), n_races=F.lit(1))
     rows = by_driver.with_previous(rows, order, "pace_ratio", "one_back", "two_back")
 
-    recent = F.array_compact(F.array("two_back", "one_back", "pace_ratio"))
     return rows.select(
         *RACE_DRIVER,
         *CHAMPIONSHIP,
@@ -93,7 +92,7 @@ def season_trend(laps: DataFrame, sessions: DataFrame, races: DataFrame) -> Data
         "mean_lap_s",
         "pace_ratio",
         (F.col("sum_s") / F.col("n_races")).alias("season_avg_s"),
-        F.try_divide(_array_sum(recent, lambda ratio: ratio), F.size(recent)).alias("recent_form"),
+        array_mean(F.array("two_back", "one_back", "pace_ratio")).alias("recent_form"),
     )
 
 
@@ -109,19 +108,19 @@ def recency_weighted(entries: DataFrame, laps: DataFrame, races: DataFrame) -> D
         .groupBy(*keys, "season")
         .agg(F.count("*").alias("n"), F.sum("mean_lap_s").alias("sum_s"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("season", "n", "sum_s")), False).alias("years"))
+        .agg(F.sort_array(F.collect_list(F.struct("season", "n", "sum_s"))).alias("years"))
     )
     rows = join_lookup(with_calendar(entries, races, *TRACK, "season"), years, keys)
     rows = rows.withColumn("years", F.filter("years", lambda year: year.season <= F.col("season")))
 
+    # Counting back from the newest year gives the same mean, and can't underflow to 0 / 0.
+    newest = F.array_max("years.season")
+    weights = F.transform("years.season", lambda season: WEIGHT_PER_YEAR_BACK ** (newest - season))
+
     def weighted(field: str) -> Column:
-        # Counting back from the newest year gives the same mean, and can't underflow to 0 / 0.
-        newest = F.get("years", 0).season
-        return _array_sum(
-            F.col("years"), lambda year: year[field] * WEIGHT_PER_YEAR_BACK ** (newest - year.season)
-        )
+        return array_sum(F.zip_with(F.col("years")[field], weights, lambda a, b: a * b))
 
-    n_sessions = F.coalesce(_array_sum(F.col("years"), lambda year: year.n), F.lit(0))
+    n_sessions = F.coalesce(array_sum("years.n"), F.lit(0))
     return rows.select(
         *ENTRY,
         n_sessions.cast("bigint").alias("n_sessions"),
@@ -157,7 +156,3 @@ def track_neutral_ratings(laps: DataFrame, races: DataFrame) -> DataFrame:
 
 def _race_means(laps: DataFrame) -> DataFrame:
     return pace_profile(race_laps(laps)).select(*SESSION, "driver", "mean_lap_s")
-
-
-def _array_sum(array: Column, term) -> Column:
-    return F.aggregate(array, F.lit(0.0), lambda total, element: total + term(element))

@@ -47,7 +47,7 @@ def race_filter(races: DataFrame) -> Callable[[DataFrame], DataFrame]:
     becomes a semi join.
     """
     races = races.select("race_id").distinct()
-    listed = [row.race_id for row in races.orderBy("race_id").take(_MAX_LISTED_KEYS + 1)]
+    listed = sorted(row.race_id for row in races.take(_MAX_LISTED_KEYS + 1))
     if len(listed) <= _MAX_LISTED_KEYS:
         wanted = F.col("race_id").isin(listed)
         return lambda rows: rows.where(wanted)
@@ -95,6 +95,10 @@ class Groups:
         """The same rows, laid out for another pass of an iteration over finer groups."""
         return rows.repartition(*self.keys)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """The rows without repeats, by a shuffle that the next operation can reuse."""
+        return self.settled(rows).distinct()
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Add the value of each aggregate function over the row's whole group."""
         group = Window.partitionBy(*self.keys)
@@ -147,6 +151,9 @@ class SlicedGroups(Groups):
     def settled(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return checkpoint(rows.distinct())
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         totals = self._grouped(rows).agg(_as_struct(aggregates).alias("_totals"))
         unpacked = {name: F.col("_totals")[name] for name in aggregates}
@@ -236,6 +243,9 @@ class MixedGroups(Groups):
     def settled(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows)
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         return self.apply(rows, lambda some, part: some.with_totals(part, **aggregates))
 

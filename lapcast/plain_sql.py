@@ -20,8 +20,8 @@ def statements() -> dict[str, str]:
     }
 
     def after_its_sources(name: str) -> list[str]:
-        sources = re.findall(r"(?:FROM|JOIN) (\w+)", texts[name])
-        return [part for used in sources if used in texts for part in after_its_sources(used)] + [name]
+        sources = sorted(texts.keys() & re.findall(r"(?:FROM|JOIN) (\w+)", texts[name]))
+        return [part for used in sources for part in after_its_sources(used)] + [name]
 
     def self_contained(name: str) -> str:
         parts = [f"{part} AS (\n{texts[part]})" for part in dict.fromkeys(after_its_sources(name))]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapcast.functions.forecast import wet_adjusted
 from lapcast.functions.numbers import exact_mean, square, zero_below
 from lapcast.models import entrant_models
-from lapcast.models.boosting import fit_and_score
+from lapcast.models.boosting import FIT_COLUMNS, fit_and_score
 from lapcast.models.entrant_models import Prepared, predict, prepare, residual
 from lapcast.models.recipes import MONOTONE, WITH_CLEAN_AIR, WITH_POSITION_CHANGE, WITH_TEAM_FORM
 from lapcast.models.store import ModelStore
@@ -62,7 +62,9 @@ def effect_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_model_trees(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def saved_model_trees(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Save the position-change models in a ``ModelStore``, and return their nodes as stored."""
     prepared = prepare(Tables.from_folder(spark, data_dir), [WITH_POSITION_CHANGE])
     store = ModelStore(spark, output_folder(spark, output_dir))
@@ -87,7 +89,7 @@ def score_with_saved_models(
 
 
 def monotone_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monotone model's prediction as one feature sweeps its range, the rest at their medians."""
+    """Each monotone model's prediction as one feature sweeps its range, the rest at medians."""
     prepared = prepare(Tables.from_folder(spark, data_dir), [MONOTONE])
     rows, names = _real_rows(prepared), MONOTONE.features
     centred = prepared.by_race.with_medians(rows, F.col("features"), len(names), "medians")
@@ -100,7 +102,9 @@ def monotone_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     low, high, step = F.col("low"), F.col("high"), F.col("step")
     value = F.when(step < CURVE_STEPS, low + (high - low) * step / CURVE_STEPS).otherwise(high)
-    swept = F.transform("medians", lambda at, slot: F.when(slot == F.col("slot"), value).otherwise(at))
+    swept = F.transform(
+        "medians", lambda median, slot: F.when(slot == F.col("slot"), value).otherwise(median)
+    )
     probes = ranges.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(CURVE_STEPS)))).select(
         "race_id", "feature", "step", value.alias("feature_value"), swept.alias("features")
     )
@@ -113,13 +117,14 @@ def rescore_for_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, names = _real_rows(prepared), WITH_TEAM_FORM.features
     scenarios = F.map_from_arrays(F.lit(list(RAIN_SCENARIOS)), F.lit(list(RAIN_SCENARIOS.values())))
     time = wet_adjusted(F.col("quali_s"), F.col("wet_factor"), F.col("rain_prob"))
-    changed = {"wet_quali_sq": F.coalesce(square(time), F.lit(0.0)), "rain_prob": F.col("rain_prob")}
+    time_squared = F.coalesce(square(time), F.lit(0.0))
+    changed = {"wet_quali_sq": time_squared, "rain_prob": F.col("rain_prob")}
     values = [changed.get(name, real) for name, real in zip(names, unpack(names))]
     probes = rows.select("*", F.explode(scenarios).alias("scenario", "rain_prob")).select(
         "entry_id",
         "scenario",
         *RACE_DRIVER,
-        changed["wet_quali_sq"].alias("wet_quali_sq"),
+        time_squared.alias("wet_quali_sq"),
         F.array(*values).alias("features"),
     )
     return entrant_models.ranked(_score_probes(rows, probes), prepared.by_race.within("scenario"))
@@ -157,7 +162,7 @@ def _score_probes(rows: DataFrame, probes: DataFrame) -> DataFrame:
 
     The probes travel to the task that fits their race, which is cheaper than shipping its trees.
     """
-    training = rows.select("race_id", "features", "target", "weight", "boosting").where("weight > 0")
+    training = rows.where(F.col("weight") > 0).select("race_id", *FIT_COLUMNS)
     weightless = probes.withColumn("weight", F.lit(0))
     together = training.unionByName(weightless, allowMissingColumns=True)
     scored = fit_and_score(together, ["race_id"]).scored.where(F.col("weight") == 0)

@@ -47,7 +47,9 @@ _PRONE_TO_GAPS = (
 )
 
 
-def resolve_entrants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def resolve_entrants(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every entry with its driver's code. Names without a code go to ``unknown_names``."""
     entries = entries_of(Tables.from_folder(spark, data_dir))
     report = f"{output_folder(spark, output_dir)}/unknown_names"
@@ -121,8 +123,8 @@ def median_filled_features(
 
     medians = features.fills_by_race(rows, _MEDIAN_FILLED)
     publish(output_folder(spark, output_dir), {"fill_values": medians})
-    n_filled = F.size("raw") - F.size(F.array_compact("raw"))
-    return rows.select(*ENTRY, *features.unpack(_MEDIAN_FILLED), "label_s", n_filled.alias("n_filled"))
+    n_filled = (F.size("raw") - F.size(F.array_compact("raw"))).alias("n_filled")
+    return rows.select(*ENTRY, *features.unpack(_MEDIAN_FILLED), "label_s", n_filled)
 
 
 def configured_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,15 @@
 """Jobs that bring stored results up to date after laps have arrived days late.
 
-``merge_delivery`` and ``refresh_rankings`` are what runs for each late delivery. The two jobs
-replay a feed's history through them: first what came on time, then the rest.
+On its first run in an output folder, each job stores the result of the on-time laps. Every run
+then applies the feed's late laps, through ``merge_delivery`` or ``refresh_rankings``, which can
+also be called for any other delivery.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.models.entrant_models import predict, prepare
@@ -22,15 +23,17 @@ from lapcast.sources.race_table import RaceTable
 from lapcast.sources.tables import Tables
 
 LATE_AFTER = timedelta(hours=24)
+ON_TIME = "on_time"
 
-_SUMMED = ("n_laps", "n_late", *DURATIONS_MS)
+_TOTALS = ("n_laps", *DURATIONS_MS)
 
 
 def merge_late_laps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the pace profile of the on-time laps, then fold the late ones in without a rebuild."""
+    """Fold the laps that came days late into the stored pace profile, without rebuilding it."""
     feed, is_late = Tables.from_folder(spark, data_dir).laps, laps.is_late(LATE_AFTER)
     profile = RaceTable(spark, f"{output_folder(spark, output_dir)}/pace_profile")
-    store_profile(profile, feed.where(~is_late))
+    if not profile.exists():
+        store_profile(profile, feed.where(~is_late))
     merge_delivery(profile, feed.where(is_late), "late")
     means = ("mean_lap_s", "sector1_s", "sector2_s", "sector3_s")
     return profile.read().select(*SESSION_DRIVER, "n_laps", "n_late", *means, "merge_action")
@@ -39,37 +42,34 @@ def merge_late_laps(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refresh_changed_races(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the sector recipe on the on-time laps, then refit only the races with late ones."""
+    """Refit the sector recipe for just the races with late laps, and replace their rankings."""
     tables, is_late = Tables.from_folder(spark, data_dir), laps.is_late(LATE_AFTER)
     ranking = RaceTable(spark, f"{output_folder(spark, output_dir)}/ranking")
-    store_rankings(ranking, tables.replacing(laps=tables.laps.where(~is_late)))
+    if not ranking.exists():
+        store_rankings(ranking, tables.replacing(laps=tables.laps.where(~is_late)))
     refresh_rankings(ranking, tables, tables.laps.where(is_late))
     return ranking.read()
 
 
 def store_profile(profile: RaceTable, on_time_laps: DataFrame) -> None:
     """Write the pace profile with the sums behind its means, so that laps can be added later."""
-    no_deliveries = {"n_late": F.lit(0).cast("bigint"), "deliveries": F.array().cast("array<string>")}
-    profile.overwrite(_as_stored(laps.pace_totals(on_time_laps).withColumns(no_deliveries)))
+    profile.overwrite(_summed_up(_as_delivery(on_time_laps, ON_TIME)))
 
 
-def merge_delivery(profile: RaceTable, late_laps: DataFrame, delivery: str) -> None:
+def merge_delivery(profile: RaceTable, late_laps: DataFrame, name: str) -> None:
     """Add a named delivery of late laps to the stored profile.
 
-    Each row lists the deliveries that it includes, so merging one again changes nothing.
+    A row keeps the sums of each delivery apart, and a delivery replaces its namesake. Merging it
+    twice therefore changes nothing, and merging it again after it has grown adds just the rest.
     """
-    totals = laps.pace_totals(late_laps)
-    totals = checkpoint(totals.withColumns({"n_late": F.col("n_laps"), "deliveries": F.lit([delivery])}))
+    arrived = checkpoint(_as_delivery(late_laps, name))
     profile.recover()
-    keys = list(SESSION_DRIVER)
-    stored = race_filter(totals)(profile.read()).select(totals.columns)
-    fresh = totals.join(stored.where(F.array_contains("deliveries", delivery)), keys, "left_anti")
+    others = F.filter("deliveries", lambda delivery: delivery["name"] != name).alias("others")
+    stored = race_filter(arrived)(profile.read()).select(*SESSION_DRIVER, others)
 
-    both = stored.join(fresh, keys, "left_semi").unionByName(fresh)
-    deliveries = F.sort_array(F.flatten(F.collect_list("deliveries"))).alias("deliveries")
-    merged = both.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _SUMMED], deliveries)
-    merged = checkpoint(_as_stored(merged))
-    profile.replace(merged.select(*keys), merged)
+    together = F.concat(F.coalesce("others", F.array()), "deliveries").alias("deliveries")
+    merged = arrived.join(stored, list(SESSION_DRIVER), "left").select(*SESSION_DRIVER, together)
+    profile.replace(arrived.select(*SESSION_DRIVER), checkpoint(_summed_up(merged)))
 
 
 def store_rankings(ranking: RaceTable, tables: Tables, recipe: Recipe = WITH_SECTORS) -> None:
@@ -90,14 +90,25 @@ def refresh_rankings(
     ranking.replace(changed, checkpoint(refitted))
 
 
-def _as_stored(totals: DataFrame) -> DataFrame:
+def _as_delivery(some_laps: DataFrame, name: str) -> DataFrame:
+    delivery = F.struct(F.lit(name).alias("name"), *_TOTALS)
+    totals = laps.pace_totals(some_laps)
+    return totals.select(*SESSION_DRIVER, F.array(delivery).alias("deliveries"))
+
+
+def _summed_up(rows: DataFrame) -> DataFrame:
+    def total(deliveries: Column, field: str) -> Column:
+        return F.aggregate(deliveries[field], F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    late = F.filter("deliveries", lambda delivery: delivery["name"] != ON_TIME)
+    totals = {field: total(F.col("deliveries"), field) for field in _TOTALS}
     action = (
         F.when(F.col("n_late") == 0, "unchanged")
         .when(F.col("n_late") == F.col("n_laps"), "inserted")
         .otherwise("updated")
     )
-    ordered = totals.select(*SESSION_DRIVER, *_SUMMED, "deliveries", action.alias("merge_action"))
-    return laps.with_pace_means(ordered)
+    summed = rows.withColumns({**totals, "n_late": total(late, "n_laps")})
+    return laps.with_pace_means(summed).withColumn("merge_action", action).drop(*DURATIONS_MS)
 
 
 def _rank(tables: Tables, recipe: Recipe, refreshed: bool) -> DataFrame:

@@ -81,6 +81,6 @@ def predict_with_derived_lookups(
         .join(pace.clean_air_means(tables.laps).drop("n_laps"), keys, "full")
         .join(changes, keys, "full")
     )
-    points = checkpoint(results.team_standings(tables.race_results, tables.races).drop("team_score"))
-    derived = tables.replacing(driver_attrs=attributes, team_points=points)
+    standings = checkpoint(results.team_standings(tables.race_results, tables.races))
+    derived = tables.replacing(driver_attrs=attributes, team_points=standings.drop("team_score"))
     return run_recipe(derived, WITH_POSITION_CHANGE, output_dir, ["podium", "importances"])

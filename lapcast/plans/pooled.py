@@ -33,7 +33,8 @@ def pooled_lap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = features.describe_entrants(tables, POOLED_LAP_FEATURES).dropna(subset="quali_s")
     entries = checkpoint(entries.select(*ENTRY, *POOLED_LAP_FEATURES))
     is_test = is_drawn(FROM_LAPS.test_percent, FROM_LAPS.seed, *lap_models.PAIR_KEY)
-    tallies = lap_models.tally_laps(pair_with_laps(entries, tables.laps).withColumn("is_test", is_test))
+    pairs = pair_with_laps(entries, tables.laps).withColumn("is_test", is_test)
+    tallies = lap_models.tally_laps(pairs)
 
     rows = lap_models.with_train_laps(entries, tallies).withColumns(
         {
@@ -63,8 +64,8 @@ def pooled_monotone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the entrants with history by one direction-constrained model of all races."""
     names = MONOTONE.features
     rows = labelled(feature_table(Tables.from_folder(spark, data_dir), names))
-    rows = rows.select(*ENTRY, "quali_s", "label_s", pack(names).alias("raw"), F.lit(0).alias("pool"))
-    rows = checkpoint(rows)
+    rows = rows.select(*ENTRY, "quali_s", "label_s", pack(names).alias("raw"))
+    rows = checkpoint(rows.withColumn("pool", F.lit(0)))
     rows = fill_gaps(rows, Groups.measure(rows, "pool"), len(names)).drop("raw", "fill_values")
 
     is_test = is_drawn(MONOTONE.test_percent, MONOTONE.seed, "entry_id")

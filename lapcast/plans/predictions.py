@@ -38,14 +38,16 @@ EXTRAS = {
 _OUTCOME = ("predicted_s", "position", "mae_s")
 
 
-def predict_from_laps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_from_laps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict each race's order from qualifying time alone, trained on last year's single laps."""
     tables = Tables.from_folder(spark, data_dir)
     prediction = lap_models.predict_lap_times(entries_of(tables), tables.laps)
     ranking = _trained_ranking(prediction, recipes.FROM_LAPS)
     laps_used = ("n_laps", "n_train", "n_test", "n_train_laps", "train_mean_s")
     outputs = {"ranking": ranking.select(*ENTRY, "driver_name", "quali_s", *laps_used, *_OUTCOME)}
-    return _publish_ranking(tables, ranking, outputs, output_folder(spark, output_dir))
+    return _publish_ranking(tables, ranking, outputs, output_dir)
 
 
 def predict_with_sectors(
@@ -105,7 +107,9 @@ def predict_with_position_change(
     return run_recipe(tables, recipes.WITH_POSITION_CHANGE, output_dir, extras)
 
 
-def predict_monotone(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_monotone(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict each race's order with trees that respect a direction for time, team and pace."""
     tables = Tables.from_folder(spark, data_dir)
     return run_recipe(tables, recipes.MONOTONE, output_dir, ["podium", "importances"])
@@ -136,7 +140,7 @@ def run_recipe(
     for chart in {"pace_effect", "team_effect"}.intersection(extras):
         outputs[chart] = ranking.select(*ENTRY, *EXTRAS[chart], "predicted_s")
     outputs["ranking"] = ranking.select(*shown)
-    return _publish_ranking(tables, ranking, outputs, output_folder(ranking.sparkSession, output_dir))
+    return _publish_ranking(tables, ranking, outputs, output_dir)
 
 
 def _trained_ranking(prediction: Prediction, recipe: Recipe) -> DataFrame:
@@ -148,13 +152,15 @@ def _trained_ranking(prediction: Prediction, recipe: Recipe) -> DataFrame:
 
 
 def _publish_ranking(
-    tables: Tables, ranking: DataFrame, outputs: dict[str, DataFrame], folder: str
+    tables: Tables, ranking: DataFrame, outputs: dict[str, DataFrame], output_dir: str | None
 ) -> DataFrame:
+    spark = ranking.sparkSession
+    folder = output_folder(spark, output_dir)
     errors = errors_by_race(ranking)
     entered = tables.qualifying.groupBy("race_id").agg(F.count("*").alias("n_entries"))
     skipped = entered.join(errors, "race_id", "left_anti")
     publish(folder, {**outputs, "errors": errors, "skipped_races": skipped})
 
-    spark, report = ranking.sparkSession, f"{folder}/skipped_races"
+    report = f"{folder}/skipped_races"
     warn_about(RaceTable(spark, report).read().count(), "Races too small to train", report)
     return RaceTable(spark, f"{folder}/ranking").read()

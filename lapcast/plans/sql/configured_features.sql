@@ -12,10 +12,10 @@ WITH kept AS (
         team_score, rain_prob, temp_c, won_last_year))
 )
 SELECT entry_id, feature, race_id,
-       (row_number() OVER (PARTITION BY entry_id ORDER BY list_position(feature_names, feature)))::INT
-           AS feature_no,
-       coalesce(raw, median(raw) FILTER (fill_rule = 'median') OVER (PARTITION BY race_id, feature), 0)
-           AS feature_value,
+       (row_number() OVER (PARTITION BY entry_id
+                           ORDER BY list_position(feature_names, feature)))::INT AS feature_no,
+       coalesce(raw, median(raw) FILTER (fill_rule = 'median')
+                     OVER (PARTITION BY race_id, feature), 0) AS feature_value,
        raw IS NULL AS was_filled, mean_lap_s AS label_s
 FROM cells
 WHERE list_contains(feature_names, feature)

@@ -14,5 +14,6 @@ WITH lines AS (
 )
 SELECT * EXCLUDE (slope), avg(abs(residual_s)) OVER (PARTITION BY race_id) AS mae_s,
        (row_number() OVER (PARTITION BY race_id
-                           ORDER BY if(slope < -1e-9, -quali_s, quali_s), entry_id))::INT AS position
+                           ORDER BY if(slope < -1e-9, -quali_s, quali_s), entry_id))::INT
+           AS position
 FROM scored

@@ -37,7 +37,7 @@ _log = logging.getLogger(__name__)
 def load_lap_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the feed's new laps to the store, and count what it then holds for each session."""
     tables = Tables.from_folder(spark, data_dir)
-    store = LapStore(spark, output_folder(spark, output_dir))
+    store = LapStore(spark, f"{output_folder(spark, output_dir)}/lap_store")
     store.load(tables.laps, tables.sessions)
 
     counts = {
@@ -74,7 +74,7 @@ def lap_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def driver_pace_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each driver's mean lap and sector times per session: the models' label and sector features."""
+    """Each driver's mean lap and sector times per session: the label and the sector features."""
     return laps.pace_profile(Tables.from_folder(spark, data_dir).laps)
 
 
@@ -94,13 +94,14 @@ def stratified_lap_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of every driver's race laps, so that the test covers the field."""
     timed = laps.timed_race_laps(Tables.from_folder(spark, data_dir).laps)
     strata = Groups.measure(timed, *RACE_DRIVER)
-    distinct = timed.select("lap_id", *RACE_DRIVER).distinct()
+    distinct = strata.distinct(timed.select("lap_id", *RACE_DRIVER))
     split = with_holdout(distinct, strata, FROM_LAPS.test_percent, FROM_LAPS.seed, ["lap_id"])
-    return split.select("lap_id", *RACE_DRIVER, F.col("n_rows").alias("n_laps"), "n_test", "is_test")
+    return split.withColumnRenamed("n_rows", "n_laps").drop("n_train")
 
 
 def approx_lap_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out about a fifth of the race laps, by a draw that stays put as more laps arrive."""
     timed = laps.timed_race_laps(Tables.from_folder(spark, data_dir).laps)
     distinct = timed.select("lap_id", *RACE_DRIVER, seconds("lap_ms").alias("lap_s")).distinct()
-    return distinct.withColumn("is_test", is_drawn(FROM_LAPS.test_percent, FROM_LAPS.seed, "lap_id"))
+    is_test = is_drawn(FROM_LAPS.test_percent, FROM_LAPS.seed, "lap_id")
+    return distinct.withColumn("is_test", is_test)

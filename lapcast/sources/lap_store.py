@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.sources import files
@@ -10,63 +10,59 @@ from lapcast.sources.schemas import SCHEMAS
 from lapcast.sources.tables import empty_table
 
 _SESSION = ["race_id", "session_type"]
-_FOLDERS = ["season", "session_type"]
+_FOLDERS = ["area", "season", "session_type"]
 
 
 class LapStore:
-    """Laps in ``laps/season=.../session_type=...``, and those of unknown sessions in ``quarantine``.
+    """Laps in ``area=store/season=.../session_type=...``; unknown ones in ``area=quarantine``.
 
     A load only appends laps that aren't there yet. Files appear whole or not at all, so a load
     that stopped at any point is finished by running it again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._laps_path, self._quarantine_path = f"{folder}/laps", f"{folder}/quarantine"
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
 
     def load(self, feed: DataFrame, sessions: DataFrame) -> None:
-        """Store the feed's new laps, and any set-aside laps whose session is known by now."""
-        seasons, set_aside = sessions.select(*_SESSION, "season"), self._ever_set_aside()
-        known = feed.unionByName(set_aside).join(seasons, _SESSION)
+        """Store the feed's new laps, and any set-aside laps whose session is known by now.
+
+        The laps are shuffled twice: by id to drop copies, and by session to find their season.
+        """
+        set_aside = self._read("quarantine").drop("season").withColumn("set_aside", F.lit(True))
+        offered = feed.withColumn("set_aside", F.lit(False)).unionByName(set_aside)
+        fields = [F.first(name).alias(name) for name in feed.drop("lap_id").columns]
         (
-            _not_yet_in(self.laps(), known)
-            .hint("rebalance", *_FOLDERS, "race_id")
+            offered.groupBy("lap_id")
+            .agg(*fields, F.bool_or("set_aside").alias("set_aside"))
+            .join(self.laps().select("lap_id"), "lap_id", "left_anti")
+            .join(sessions.select(*_SESSION, "season"), _SESSION, "left")
+            .where(F.col("season").isNotNull() | ~F.col("set_aside"))
+            .withColumn("area", F.when(F.col("season").isNull(), "quarantine").otherwise("store"))
+            .drop("set_aside")
             .sortWithinPartitions(*_FOLDERS, "race_id")
             .write.partitionBy(*_FOLDERS)
-            .parquet(self._laps_path, mode="append")
+            .parquet(self._path, mode="append")
         )
-        unknown = feed.join(seasons, _SESSION, "left_anti")
-        _not_yet_in(set_aside, unknown).write.parquet(self._quarantine_path, mode="append")
 
     def laps(self) -> DataFrame:
         """All stored laps, with their ``season``."""
-        return _with_type_restored(self._stored())
+        return self._read("store")
 
     def session(self, season: int, session_type: str) -> DataFrame:
         """The laps of one season and session type, read from just their folder."""
-        in_folder = F.col("session_type").eqNullSafe(session_type or None)
-        return _with_type_restored(self._stored().where((F.col("season") == season) & in_folder))
+        of_type = F.col("session_type").eqNullSafe(session_type or None)
+        return self._read("store", (F.col("season") == season) & of_type)
 
     def quarantined(self) -> DataFrame:
         """The laps that still wait for their session to be catalogued."""
-        return self._ever_set_aside().join(self.laps(), "lap_id", "left_anti")
-
-    def _stored(self) -> DataFrame:
-        return self._read(self._laps_path, f"{SCHEMAS['laps']}, season int")
-
-    def _ever_set_aside(self) -> DataFrame:
-        return self._read(self._quarantine_path, SCHEMAS["laps"])
-
-    def _read(self, path: str, schema: str) -> DataFrame:
-        if not files.exists(self._spark, path):
-            return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(path)
-
-
-def _not_yet_in(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    return offered.distinct().join(stored.select("lap_id"), "lap_id", "left_anti")
-
-
-def _with_type_restored(stored: DataFrame) -> DataFrame:
-    # A folder name can't tell an empty session type from a null one, which the feed never has.
-    return stored.fillna({"session_type": ""})
+        return self._read("quarantine").drop("season").join(self.laps(), "lap_id", "left_anti")
+
+    def _read(self, area: str, folders: Column | bool = True) -> DataFrame:
+        schema = f"{SCHEMAS['laps']}, season int, area string"
+        if files.exists(self._spark, self._path):
+            rows = self._spark.read.schema(schema).parquet(self._path)
+        else:
+            rows = empty_table(self._spark, schema)
+        rows = rows.where((F.col("area") == area) & folders).drop("area")
+        # A folder name can't tell an empty session type from a null one, which no lap has.
+        return rows.fillna({"session_type": ""})

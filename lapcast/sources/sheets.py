@@ -48,7 +48,8 @@ def merge_sheets(spark: SparkSession, folder: str) -> DataFrame:
     records = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sheets)
     repeated_in = [F.when(F.count_if(F.col("sheet") == name) > 1, name) for name in SHEETS]
     values = [
-        F.max(finite(name) if kind == "double" else name).alias(name) for name, kind in SHEETS.items()
+        F.max(finite(name) if kind == "double" else name).alias(name)
+        for name, kind in SHEETS.items()
     ]
     by_key = records.groupBy("race_id", "driver")
     merged = checkpoint(by_key.agg(*values, F.coalesce(*repeated_in).alias("repeated_in")))

@@ -71,7 +71,8 @@ def stream_wet_qualifying(
         newest.upsert(weather.newest_fetches(known, "fetched_at", "rain_prob", "temp_c"), batch_id)
 
         entries = resolve_drivers(_arrivals(batch, "qualifying"), tables.driver_names)
-        entries = with_attributes(entries, tables.driver_attrs).select(*ENTRY, "quali_s", "wet_factor")
+        entries = with_attributes(entries, tables.driver_attrs)
+        entries = entries.select(*ENTRY, "quali_s", "wet_factor")
         revised = with_new_fetch(times.after(batch_id - 1)).select(entries.columns)
         entries = checkpoint(entries.unionByName(revised))
         entries = weather.with_weather(entries, race_filter(entries)(newest.after(batch_id)))

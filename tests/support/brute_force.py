@@ -57,7 +57,8 @@ class SlowBooster:
         best = max((candidate[0] for candidate in candidates), default=0)
         if best <= 1e-18:
             return value * self.learning_rate
-        gain, slot, threshold, sign, middle = next(c for c in candidates if c[0] >= best * (1 - 1e-9))
+        tied = [candidate for candidate in candidates if candidate[0] >= best * (1 - 1e-9)]
+        gain, slot, threshold, sign, middle = tied[0]
         self.gains.append((slot, gain))
         bounds = [(low, middle), (middle, high)][::sign] if sign else [(low, high)] * 2
         goes_left = features[:, slot] <= threshold

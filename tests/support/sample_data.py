@@ -32,6 +32,7 @@ _ARROW_TYPES = {
     "array<string>": pa.list_(pa.string()),
     "array<int>": pa.list_(pa.int32()),
 }
+_BAD_DURATIONS = [None, None, 0, 4_000_000]
 _TEAMS = ["Ash", "Birch, Ltd", 'Cedar "B"', "Écurie", None]
 
 
@@ -84,7 +85,7 @@ def odd_tables() -> dict[str, list[dict]]:
         tables["team_points"] += _team_points(draw, race_id)
         tables["race_results"] += _results(draw, race_id, field)
     names = [{"driver_name": f"Náme {n}", "driver": f"D{n:02}"} for n in range(9)]
-    return {**tables, "driver_names": names, "forecasts": _forecasts(), "model_settings": _settings()}
+    return dict(tables, driver_names=names, forecasts=_forecasts(), model_settings=_settings())
 
 
 def _race(race_id: int) -> dict:
@@ -117,9 +118,10 @@ def _sessions(race: dict) -> list[dict]:
 
 def _laps(draw: random.Random, race_id: int, field: dict, lap_ids) -> list[dict]:
     drivers = {**field, "": 85.0, None: 86.0, "GONE": 87.0} if len(field) > 2 else field
+    programme = [*(("R", n) for n in range(1, 7)), ("Q", 1), ("Q", 2), ("", 1)]
     laps = []
     for driver, pace in drivers.items():
-        for session_type, lap_number in [*(("R", n) for n in range(1, 7)), ("Q", 1), ("Q", 2), ("", 1)]:
+        for session_type, lap_number in programme:
             sectors = [round(pace * 333) + draw.randrange(900) for _ in range(3)]
             ended_at = START + timedelta(seconds=lap_number * 90 + draw.randrange(120) / 2)
             delay = draw.choice([1, 2, 3, 4, 300, 301, 86_400, 86_401 if race_id % 2 else 5])
@@ -140,7 +142,7 @@ def _laps(draw: random.Random, race_id: int, field: dict, lap_ids) -> list[dict]
                 lap["received_at"] += timedelta(days=20)
             if draw.random() < 0.2:
                 column = draw.choice(["lap_ms", "sector1_ms", "sector3_ms", "ended_at"])
-                lap[column] = None if column == "ended_at" else draw.choice([None, None, 0, 4_000_000])
+                lap[column] = None if column == "ended_at" else draw.choice(_BAD_DURATIONS)
             laps += [dict(lap) for _ in range(draw.choice([1] * 12 + [2, 3]))]
     draw.shuffle(laps)
     return laps
@@ -247,7 +249,10 @@ def _settings() -> list[dict]:
     untidy = ["tyre_age", "clean_air_s", None, "Quali_s", "wet_quali_s", "clean_air_s"]
     differences = {
         1: {"feature_names": untidy, "monotone_signs": [0, -1, 0, 0, 1, 1], "max_depth": 4},
-        2: {"feature_names": ["won_last_year", "wet_quali_sq", "season_points"], "fill_rule": "zero"},
+        2: {
+            "feature_names": ["won_last_year", "wet_quali_sq", "season_points"],
+            "fill_rule": "zero",
+        },
         3: {"session_type": "Q", "history_only": True, "max_depth": 1, "learning_rate": 1.0},
         4: {"feature_names": ["temp_c", "clean_air_s"], "test_percent": 50},
         5: {"fill_rule": "mean"},

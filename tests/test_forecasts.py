@@ -33,7 +33,8 @@ def evaluate(spark, payloads, expression) -> list:
 
 
 def test_only_a_whole_json_object_with_a_list_is_readable(spark):
-    sizes = evaluate(spark, [*UNREADABLE, f"\n {GOOD} ", payload()], F.array_size(raw_slots(F.col("payload"))))
+    payloads = [*UNREADABLE, f"\n {GOOD} ", payload()]
+    sizes = evaluate(spark, payloads, F.array_size(raw_slots(F.col("payload"))))
     assert sizes == [None] * len(UNREADABLE) + [1, 0]
 
 

@@ -11,11 +11,11 @@ from lapcast.sources.tables import Tables
 from tests.support.frames import assert_same_rows, stated, to_pandas
 
 
-def test_deliveries_merge_once_even_if_repeated_or_cut_short(spark, odd_dir, tmp_path, monkeypatch):
+def test_deliveries_count_once_if_cut_short_or_grown(spark, odd_dir, tmp_path, monkeypatch):
     laps, profile = Tables.from_folder(spark, odd_dir).laps, RaceTable(spark, str(tmp_path / "p"))
     on_time, monday, tuesday = (laps.where(F.col("lap_id") % 3 == n) for n in range(3))
     late_laps.store_profile(profile, on_time)
-    late_laps.merge_delivery(profile, monday, "monday")
+    late_laps.merge_delivery(profile, monday.where("lap_number < 4"), "monday")
 
     def lose_a_bucket(*_):
         shutil.rmtree(next((tmp_path / "p").glob("race_bucket=*")))

@@ -42,7 +42,8 @@ def test_holdout_ranking_and_error(recipe, on_odd):
     for _, race in ranking.groupby("race_id"):
         test = race[race.role == "test"]
         assert len(test) == math.ceil(race.label_s.count() * recipe.test_percent / 100)
-        assert race.mae_s.to_numpy() == pytest.approx((test.label_s - test.predicted_s).abs().mean())
+        errors = (test.label_s - test.predicted_s).abs()
+        assert race.mae_s.to_numpy() == pytest.approx(errors.mean())
 
     unfilled = on_odd("resolve_entrants").set_index("entry_id").quali_s
     ranking["tie"] = ranking.entry_id.map(unfilled) if recipe.ties_by_qualifying else 0
@@ -79,7 +80,8 @@ def test_lap_level_holdout_and_fit(on_odd, odd_dir):
     assert_numbered(ranking, "race_id", ["predicted_s", "entry_id"])
     for _, race in ranking.dropna(subset="quali_s").groupby("race_id"):
         assert set(race.n_test) == {math.ceil(race.n_laps.sum() / 5)}
-        assert set(race.n_train) == {race.n_train_laps.sum()} == set(race.n_laps.sum() - race.n_test)
+        assert set(race.n_train) == {race.n_train_laps.sum()}
+        assert set(race.n_train + race.n_test) == {race.n_laps.sum()}
         train = race.loc[race.index.repeat(race.n_train_laps)]
         model = booster_for(FROM_LAPS).fit(train[["quali_s"]], train.train_mean_s)
         assert race.predicted_s.to_numpy() == pytest.approx(model.predict(race[["quali_s"]]))

@@ -21,7 +21,7 @@ def plan_of(capsys, with_settings):
 
 
 def scans_of(plan: str, table: str) -> list[str]:
-    return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}.parquet" in line]
+    return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
 @pytest.mark.parametrize(

@@ -63,11 +63,11 @@ def test_totals_and_medians(measured, lopsided):
 
 def test_even_identical_rows_are_spread_over_tasks(spark, with_settings):
     copies = spark.range(4000).select(F.lit(1).alias("key"), F.lit(7).alias("value")).repartition(3)
-    with with_settings({MAX_GROUP_ROWS: 100, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with with_settings({MAX_GROUP_ROWS: 100}):
         numbered = Groups.measure(copies, "key").with_position(copies, ["value"])
         result = to_pandas(numbered.withColumn("task", F.spark_partition_id()))
     assert sorted(result.position) == list(range(1, 4001))
-    assert result.task.value_counts().max() < 2000
+    assert result.task.value_counts().max() < 250
 
 
 def test_too_many_groups_to_list_or_broadcast(spark, lopsided, with_settings, monkeypatch):

@@ -52,7 +52,9 @@ def test_the_number_of_buckets_may_change(spark, table, monkeypatch):
     assert content(table) == [(n, "new" if n == 1 else "old") for n in range(12) if n != 2]
 
 
-def test_a_swap_that_lost_its_bucket_is_finished_from_the_journal(spark, table, tmp_path, monkeypatch):
+def test_a_swap_that_lost_its_bucket_is_finished_from_the_journal(
+    spark, table, tmp_path, monkeypatch
+):
     def lose_the_buckets(_, journal):
         for row in spark.read.parquet(journal).select("race_bucket").distinct().collect():
             shutil.rmtree(tmp_path / "table" / f"race_bucket={row.race_bucket}")
@@ -68,22 +70,24 @@ def test_a_swap_that_lost_its_bucket_is_finished_from_the_journal(spark, table,
     assert content(table) == [(n, {3: "first", 4: "second"}.get(n, "old")) for n in range(12)]
 
 
-def test_the_lap_store_holds_each_lap_once_after_partial_and_repeated_loads(spark, odd_dir, tmp_path):
+def test_the_lap_store_holds_each_lap_once_after_partial_and_repeated_loads(
+    spark, odd_dir, tmp_path
+):
     tables, store = Tables.from_folder(spark, odd_dir), LapStore(spark, str(tmp_path))
     store.load(tables.laps.where("lap_number < 4"), tables.sessions.where("race_id <> 2"))
     assert store.quarantined().where("race_id = 2").count() > 0
     # A load that stops while committing leaves only some of its files.
-    next((tmp_path / "laps").rglob("*.parquet")).unlink()
+    next((tmp_path / "area=store").rglob("*.parquet")).unlink()
     store.load(tables.laps, tables.sessions)
-    stored_files = set((tmp_path / "laps").rglob("*.parquet"))
+    stored_files = set(tmp_path.rglob("*.parquet"))
     store.load(tables.laps, tables.sessions)
-    assert set((tmp_path / "laps").rglob("*.parquet")) == stored_files
+    assert set(tmp_path.rglob("*.parquet")) == stored_files
 
     seasons = to_pandas(tables.sessions.select("race_id", "session_type", "season"))
     laps = to_pandas(tables.laps).drop_duplicates().merge(seasons, how="left")
     assert_same_rows(to_pandas(store.laps())[laps.columns], laps.dropna(subset="season"))
     assert sorted(to_pandas(store.quarantined()).lap_id) == sorted(laps[laps.season.isna()].lap_id)
-    assert (tmp_path / "laps" / "season=2024" / "session_type=R").is_dir()
+    assert (tmp_path / "area=store" / "season=2024" / "session_type=R").is_dir()
     for session_type in ("R", ""):
         expected = laps[(laps.season == 2024) & (laps.session_type == session_type)]
         assert store.session(2024, session_type).count() == len(expected) > 0
@@ -91,7 +95,8 @@ def test_the_lap_store_holds_each_lap_once_after_partial_and_repeated_loads(spar
 
 def write_sheets(folder, **records: str) -> str:
     for name in SHEETS:
-        (folder / f"{name}.csv").write_bytes(f"race_id,driver,value\n{records.get(name, '')}".encode())
+        text = "race_id,driver,value\n" + records.get(name, "")
+        (folder / f"{name}.csv").write_bytes(text.encode())
     return str(folder)
 
 

@@ -45,13 +45,14 @@ def run_in_pieces(spark, job: str, streamed: list[str], tmp_path):
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
 def test_batching_order_and_a_replayed_batch_change_nothing(job, spark, odd_dir, tmp_path):
-    assert_same_rows(run_in_pieces(spark, job, STREAMED_TABLES[job], tmp_path), stated(job, odd_dir))
+    in_pieces = run_in_pieces(spark, job, STREAMED_TABLES[job], tmp_path)
+    assert_same_rows(in_pieces, stated(job, odd_dir))
 
 
 def test_each_lap_is_either_clean_or_in_quarantine(spark, on_odd, odd_dir):
     stored = to_pandas(spark.read.parquet(f"{on_odd.folder('stream_clean_laps')}/laps"))
     assert set(stored.outcome) == {"clean", "quarantine"}
-    assert sorted(stored.lap_id) == sorted(query("SELECT DISTINCT lap_id FROM laps", odd_dir).lap_id)
+    assert sorted(stored.lap_id) == sorted(set(query("FROM laps", odd_dir).lap_id))
 
 
 def test_live_scores_are_those_of_the_batch_job(spark, on_odd, odd_dir, tmp_path):
@@ -64,7 +65,8 @@ def test_live_scores_are_those_of_the_batch_job(spark, on_odd, odd_dir, tmp_path
     at_once = on_odd("stream_score_entries")
     assert at_once.status.nunique() == 3
     assert_same_rows(at_once, expected[at_once.columns], exact=True)
-    shutil.copytree(f"{on_odd.folder('stream_score_entries')}/models", tmp_path / "output" / "models")
+    saved_models = f"{on_odd.folder('stream_score_entries')}/models"
+    shutil.copytree(saved_models, tmp_path / "output" / "models")
     in_pieces = run_in_pieces(spark, "stream_score_entries", ["qualifying"], tmp_path)
     assert_same_rows(in_pieces, at_once, exact=True)
 
@@ -91,8 +93,8 @@ def test_a_live_table_needs_nothing_from_before_its_latest_snapshot(spark, tmp_p
     monkeypatch.setattr(live_table, "SNAPSHOT_EVERY", 3)
     table = LiveTable(spark, str(tmp_path), "race_id bigint, seen int", ["race_id"])
     for batch_id in range(6):
-        changed = spark.range(batch_id, batch_id + 2).selectExpr("id AS race_id", f"{batch_id} AS seen")
-        table.upsert(changed, batch_id)
+        changed = spark.range(batch_id, batch_id + 2)
+        table.upsert(changed.selectExpr("id AS race_id", f"{batch_id} AS seen"), batch_id)
     for expired in range(3):
         shutil.rmtree(tmp_path / f"batch={expired}")
     (tmp_path / "batch=5" / "_SUCCESS").unlink()

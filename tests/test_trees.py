@@ -109,7 +109,8 @@ def test_stages_are_the_predictions_of_shorter_models():
     staged = fitted(model_rows(1, features, labels, SlowBooster(9, 0.2)), stages=[0, 4, 9, 50])
     mean, short, full, beyond = np.array(staged["staged_s"].to_pylist()).T
     assert mean == pytest.approx(labels.mean())
-    assert short.tolist() == predictions(model_rows(1, features, labels, SlowBooster(4, 0.2))).tolist()
+    four_trees = model_rows(1, features, labels, SlowBooster(4, 0.2))
+    assert short.tolist() == predictions(four_trees).tolist()
     assert full.tolist() == beyond.tolist() == staged["predicted_s"].to_pylist()
 
 
@@ -133,7 +134,8 @@ def test_a_model_with_nothing_to_split_on_stops_at_the_mean():
 
 @pytest.mark.parametrize("signs", [None, [1, -1, 0]])
 def test_binning_loses_nothing_while_each_value_has_a_bin(signs, monkeypatch):
-    models = [model_rows(k, *random_field(k, n), SlowBooster(9, 0.5, 4, signs)) for k, n in enumerate([8, 90, 8])]
+    booster = SlowBooster(9, 0.5, 4, signs)
+    models = [model_rows(key, *random_field(key, n), booster) for key, n in enumerate([8, 90, 8])]
     exact = predictions(*models)
     monkeypatch.setattr(in_task, "MAX_UNBINNED_POINTS", 50)
     np.testing.assert_allclose(predictions(*models), exact, atol=1e-9, rtol=0)
