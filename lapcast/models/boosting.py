@@ -113,9 +113,10 @@ def _fit_small(
     rows: DataFrame, keys: Sequence[str], n_tasks: int, options: FitOptions
 ) -> tuple[DataFrame, DataFrame]:
     fit = partial(fit_partition, keys=tuple(keys), options=options)
+    # Spark would drop a shuffle by the keys themselves after a window, and then merge its tasks.
+    spread = rows.repartition(n_tasks, F.xxhash64(*keys))
     # Models of a kind are put next to each other, because a batch is as slow as its widest one.
-    by_kind = [F.size("features"), *reversed(keys)]
-    arranged = rows.repartition(n_tasks, *keys).sortWithinPartitions(*by_kind)
+    arranged = spread.sortWithinPartitions(F.size("features"), *reversed(keys))
     fitted = checkpoint(arranged.mapInArrow(fit, _extended(rows, _SCORE_FIELDS, _SUMMARY_FIELD)))
     models = fitted.where(F.col("model").isNotNull()).select(*rows.columns, "model.*")
     return fitted.drop("model"), models

@@ -98,8 +98,9 @@ def _filled_and_sliced(
 
 def _copied_to_slices(trees: DataFrame, slices: DataFrame, names: list[str]) -> DataFrame:
     slot = F.coalesce(F.array_position(F.lit(names), F.col("feature")) - 1, F.lit(LEAF))
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    copies = trees.join(slices, "race_id").withColumn("slice", each_slice).withColumn("slot", slot)
+    each_slice = F.explode(F.sequence(F.lit(0), F.coalesce("n_slices", F.lit(1)) - 1))
+    copies = trees.join(slices.where(F.col("n_slices") > 1), "race_id", "left")
+    copies = copies.withColumn("slice", each_slice).withColumn("slot", slot)
     return copies.select("race_id", "slice", "tree_no", "node_no", "slot", "threshold", "leaf_s")
 
 
