@@ -47,9 +47,9 @@ def race_filter(races: DataFrame) -> Callable[[DataFrame], DataFrame]:
     becomes a semi join.
     """
     races = races.select("race_id").distinct()
-    listed = sorted(row.race_id for row in races.take(_MAX_LISTED_KEYS + 1))
+    listed = [row.race_id for row in races.take(_MAX_LISTED_KEYS + 1)]
     if len(listed) <= _MAX_LISTED_KEYS:
-        wanted = F.col("race_id").isin(listed)
+        wanted = _one_of("race_id", listed)
         return lambda rows: rows.where(wanted)
     races = checkpoint(races)
     return lambda rows: join_lookup(rows, races, ["race_id"], "left_semi").select(rows.columns)
@@ -73,7 +73,8 @@ class Groups:
         """
         limit = max_group_rows(rows.sparkSession)
         size = F.count("*") if weight is None else F.sum(weight)
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(size.alias("size"))
+        key_hash = f"xxhash64({', '.join(keys)})"
+        sizes = rows.groupBy(F.expr(key_hash)).agg(size.alias("size"))
         oversized = sizes.where(F.col("size") > limit).orderBy(F.desc("size"))
         largest = oversized.take(_MAX_LISTED_KEYS + 1)
         if not largest:
@@ -81,7 +82,7 @@ class Groups:
         if len(largest) > _MAX_LISTED_KEYS:
             return MixedGroups(keys, _MAX_SLICES, F.lit(True))
         n_slices = min(math.ceil(sum(row.size for row in largest) / limit), _MAX_SLICES)
-        return MixedGroups(keys, n_slices, F.xxhash64(*keys).isin([r.key_hash for r in largest]))
+        return MixedGroups(keys, n_slices, _one_of(key_hash, [row[0] for row in largest]))
 
     def within(self, *keys: str) -> Groups:
         """Finer groups, split by further keys."""
@@ -262,5 +263,11 @@ class MixedGroups(Groups):
         return self.apply(rows, lambda some, part: some.with_medians(part, values, width, name))
 
 
+def _one_of(expression: str, numbers: list[int]) -> Column:
+    # As text, the list reaches the JVM in one call; ``isin`` would make one for each number.
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{expression} IN ({listed})") if numbers else F.lit(False)
+
+
 def _as_struct(columns: dict[str, Column]) -> Column:
     return F.struct(*[column.alias(name) for name, column in columns.items()])

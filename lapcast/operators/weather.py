@@ -33,10 +33,15 @@ def unreadable_fetches(forecasts: DataFrame) -> DataFrame:
     return unreadable.select("fetch_id", "race_id", fault.alias("fault"))
 
 
-def newest_fetches(fetches: DataFrame, *columns: str) -> DataFrame:
-    """Per race, the number of fetches and the named columns of the newest one."""
-    newest = F.max_by(F.struct("fetch_id", *columns), F.struct("fetched_at", "fetch_id"))
-    by_race = fetches.groupBy("race_id").agg(F.count("*").alias("n_fetches"), newest.alias("fetch"))
+def newest_fetches(fetches: DataFrame) -> DataFrame:
+    """Each race's newest fetch, with the count ``n_fetches``.
+
+    Rows that have a count already stand for that many, so results can be united and reduced again.
+    """
+    count = F.sum("n_fetches") if "n_fetches" in fetches.columns else F.count("*")
+    fetch = F.struct(*fetches.drop("race_id", "n_fetches").columns)
+    newest = F.max_by(fetch, F.struct("fetched_at", "fetch_id"))
+    by_race = fetches.groupBy("race_id").agg(count.alias("n_fetches"), newest.alias("fetch"))
     return by_race.select("race_id", "n_fetches", "fetch.*")
 
 
@@ -47,7 +52,7 @@ def weather_by_fetch(forecasts: DataFrame, races: DataFrame) -> DataFrame:
 
 def weather_by_race(races: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The races with the weather of their newest fetch. Older payloads are never parsed."""
-    return _decoded(races.join(newest_fetches(forecasts, "payload"), "race_id", "left"))
+    return _decoded(races.join(newest_fetches(forecasts), "race_id", "left"))
 
 
 def with_weather(rows: DataFrame, weather: DataFrame, *carried: str) -> DataFrame:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapcast.sources import files
 from lapcast.sources.schemas import SCHEMAS
-from lapcast.sources.tables import empty_table
+from lapcast.sources.tables import read_if_there
 
 _SESSION = ["race_id", "session_type"]
-_FOLDERS = ["area", "season", "session_type"]
+_FOLDERS = ["area", "season", "type"]
+_SCHEMA = f"{SCHEMAS['laps']}, area string, season int, type string"
 
 
 class LapStore:
-    """Laps in ``area=store/season=.../session_type=...``; unknown ones in ``area=quarantine``.
+    """Laps in ``area=store/season=2024/type=R``; those of unknown sessions in ``area=quarantine``.
 
     A load only appends laps that aren't there yet. Files appear whole or not at all, so a load
     that stopped at any point is finished by running it again.
@@ -31,13 +31,15 @@ class LapStore:
         set_aside = self._read("quarantine").drop("season").withColumn("set_aside", F.lit(True))
         offered = feed.withColumn("set_aside", F.lit(False)).unionByName(set_aside)
         fields = [F.first(name).alias(name) for name in feed.drop("lap_id").columns]
+        is_known = F.col("season").isNotNull()
         (
             offered.groupBy("lap_id")
             .agg(*fields, F.bool_or("set_aside").alias("set_aside"))
             .join(self.laps().select("lap_id"), "lap_id", "left_anti")
             .join(sessions.select(*_SESSION, "season"), _SESSION, "left")
-            .where(F.col("season").isNotNull() | ~F.col("set_aside"))
-            .withColumn("area", F.when(F.col("season").isNull(), "quarantine").otherwise("store"))
+            .where(is_known | ~F.col("set_aside"))
+            .withColumn("area", F.when(is_known, "store").otherwise("quarantine"))
+            .withColumn("type", F.when(is_known, _folder_name(F.col("session_type"))))
             .drop("set_aside")
             .sortWithinPartitions(*_FOLDERS, "race_id")
             .write.partitionBy(*_FOLDERS)
@@ -50,7 +52,7 @@ class LapStore:
 
     def session(self, season: int, session_type: str) -> DataFrame:
         """The laps of one season and session type, read from just their folder."""
-        of_type = F.col("session_type").eqNullSafe(session_type or None)
+        of_type = F.col("type").eqNullSafe(_folder_name(F.lit(session_type)))
         return self._read("store", (F.col("season") == season) & of_type)
 
     def quarantined(self) -> DataFrame:
@@ -58,11 +60,10 @@ class LapStore:
         return self._read("quarantine").drop("season").join(self.laps(), "lap_id", "left_anti")
 
     def _read(self, area: str, folders: Column | bool = True) -> DataFrame:
-        schema = f"{SCHEMAS['laps']}, season int, area string"
-        if files.exists(self._spark, self._path):
-            rows = self._spark.read.schema(schema).parquet(self._path)
-        else:
-            rows = empty_table(self._spark, schema)
-        rows = rows.where((F.col("area") == area) & folders).drop("area")
-        # A folder name can't tell an empty session type from a null one, which no lap has.
-        return rows.fillna({"session_type": ""})
+        rows = read_if_there(self._spark, self._path, _SCHEMA)
+        return rows.where((F.col("area") == area) & folders).drop("area", "type")
+
+
+def _folder_name(session_type: Column) -> Column:
+    # The type is raw text, which need not be a valid name. The files keep it as it is.
+    return F.nullif(F.url_encode(session_type), F.lit(""))

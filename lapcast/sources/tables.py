@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from lapcast.sources import files
 from lapcast.sources.schemas import SCHEMAS
 
 
@@ -57,11 +58,18 @@ def read_stream(
     return _open(reader, name, f"{folder}/{{{name}.parquet}}")
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows of that schema, in a form that the optimiser can drop from a plan."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A Parquet table that is only ever appended to; empty until the first append."""
+    if not files.exists(spark, path):
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _open(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     # The selection drops any undeclared column that the table's folders are partitioned by.

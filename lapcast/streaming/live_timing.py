@@ -14,6 +14,7 @@ from lapcast.operators.laps import SESSION, SESSION_DRIVER
 from lapcast.operators.skew import Groups, race_filter
 from lapcast.session import checkpoint, output_folder
 from lapcast.sources.schemas import QUALIFYING
+from lapcast.sources.tables import read_if_there
 from lapcast.streaming.live_table import LiveTable
 from lapcast.streaming.runner import CATCH_UP, Schedule
 
@@ -37,17 +38,22 @@ def stream_clean_laps(
     """Store each complete lap once, in seconds, however far apart its copies arrive.
 
     Complete laps go to ``laps/outcome=clean`` and all others to ``laps/outcome=quarantine``.
-    One file sink commits both, so a lap ends in exactly one of them, exactly once.
+    Streaming deduplication would keep every id in its state for ever. The table itself is the
+    memory instead: a batch appends only what isn't there, which also makes a replay harmless.
     """
     folder = output_folder(spark, output_dir)
-    outcome = F.when(laps.is_complete(), "clean").otherwise("quarantine")
+    outcome, path = F.when(laps.is_complete(), "clean").otherwise("quarantine"), f"{folder}/laps"
     feed = schedule.read(spark, data_dir, "laps").withColumn("outcome", outcome)
-    distinct = laps.in_seconds(feed, "outcome").dropDuplicates(["lap_id"])
-    sink = distinct.writeStream.format("parquet").partitionBy("outcome")
-    schedule.run(spark, sink.option("path", f"{folder}/laps"), folder)
+    feed = laps.in_seconds(feed, "outcome")
 
-    stored = spark.read.schema(distinct.schema).parquet(f"{folder}/laps")
-    return stored.where(F.col("outcome") == "clean").drop("outcome")
+    def append_new_laps(batch: DataFrame, _batch_id: int) -> None:
+        stored = _possible_copies(read_if_there(spark, path, feed.schema), batch)
+        new = batch.dropDuplicates(["lap_id"]).join(stored, "lap_id", "left_anti")
+        new = new.sortWithinPartitions("outcome", "race_id")
+        new.write.partitionBy("outcome").parquet(path, mode="append")
+
+    schedule.run(spark, feed.writeStream.foreachBatch(append_new_laps), folder)
+    return read_if_there(spark, path, feed.schema).where("outcome = 'clean'").drop("outcome")
 
 
 def stream_pace_profile(
@@ -114,6 +120,15 @@ def stream_qualifying_order(
     return table.read().drop("lap_ms")
 
 
+def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored ids within the batch's races and range of ids, which lets the scan skip files."""
+    extents = [F.min("first").alias("first"), F.max("last").alias("last")]
+    ids = batch.select("race_id", F.col("lap_id").alias("first"), F.col("lap_id").alias("last"))
+    by_race = checkpoint(ids.groupBy("race_id").agg(*extents))
+    in_range = F.col("lap_id").between(*map(F.lit, by_race.agg(*extents).first()))
+    return race_filter(by_race)(stored).where(in_range).select("lap_id")
+
+
 def _best_laps(attempts: DataFrame) -> DataFrame:
     best = F.min(F.struct("lap_ms", "best_lap_id")).alias("best")
     return attempts.groupBy(*RACE_DRIVER).agg(best).select(*RACE_DRIVER, "best.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,7 @@ from lapcast.streaming.runner import CATCH_UP, Schedule
 
 RACE_WEATHER_SCHEMA = """
     race_id bigint, n_fetches bigint, fetch_id bigint, rain_prob double, temp_c double,
-    is_default boolean"""
-NEWEST_FETCH_SCHEMA = """
-    race_id bigint, fetch_id bigint, fetched_at timestamp, rain_prob double, temp_c double"""
+    is_default boolean, fetched_at timestamp"""
 WET_QUALIFYING_SCHEMA = """
     entry_id bigint, race_id bigint, driver string, quali_s double, rain_prob double,
     wet_quali_s double, wet_factor double"""
@@ -37,17 +37,14 @@ _ENTRY_KEY = ("race_id", "entry_id")
 def stream_race_weather(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Keep each race's weather as its newest fetch has it, in whatever order fetches arrive.
-
-    Payloads are decoded before the aggregation, so the state is a few numbers a race.
-    """
+    """Keep each race's weather as its newest fetch has it, in whatever order fetches arrive."""
     folder = output_folder(spark, output_dir)
     table = LiveTable(spark, f"{folder}/race_weather", RACE_WEATHER_SCHEMA, ["race_id"])
     races = Tables.from_folder(spark, data_dir).races
-    fetches = weather.weather_by_fetch(schedule.read(spark, data_dir, "forecasts"), races)
-    newest = weather.newest_fetches(fetches, "rain_prob", "temp_c", "is_default")
-    schedule.run(spark, newest.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
-    return table.read()
+    forecasts = schedule.read(spark, data_dir, "forecasts")
+    update = partial(_update_weather, table, races)
+    schedule.run(spark, forecasts.writeStream.foreachBatch(update), folder)
+    return table.read().drop("fetched_at")
 
 
 def stream_wet_qualifying(
@@ -61,19 +58,14 @@ def stream_wet_qualifying(
     """
     folder, tables = output_folder(spark, output_dir), Tables.from_folder(spark, data_dir)
     times = LiveTable(spark, f"{folder}/wet_qualifying", WET_QUALIFYING_SCHEMA, _ENTRY_KEY)
-    newest = LiveTable(spark, f"{folder}/newest_fetch", NEWEST_FETCH_SCHEMA, ["race_id"])
+    newest = LiveTable(spark, f"{folder}/race_weather", RACE_WEATHER_SCHEMA, ["race_id"])
 
     def update_times(batch: DataFrame, batch_id: int) -> None:
-        fetches = weather.weather_by_fetch(_arrivals(batch, "forecasts"), tables.races)
-        fetches = checkpoint(fetches.drop("forecast_time", "is_default"))
-        with_new_fetch = race_filter(fetches)
-        known = fetches.unionByName(with_new_fetch(newest.after(batch_id - 1)))
-        newest.upsert(weather.newest_fetches(known, "fetched_at", "rain_prob", "temp_c"), batch_id)
-
+        refetched = _update_weather(newest, tables.races, _arrivals(batch, "forecasts"), batch_id)
         entries = resolve_drivers(_arrivals(batch, "qualifying"), tables.driver_names)
         entries = with_attributes(entries, tables.driver_attrs)
         entries = entries.select(*ENTRY, "quali_s", "wet_factor")
-        revised = with_new_fetch(times.after(batch_id - 1)).select(entries.columns)
+        revised = race_filter(refetched)(times.after(batch_id - 1)).select(entries.columns)
         entries = checkpoint(entries.unionByName(revised))
         entries = weather.with_weather(entries, race_filter(entries)(newest.after(batch_id)))
         wet_time = wet_adjusted(F.col("quali_s"), F.col("wet_factor"), F.col("rain_prob"))
@@ -121,5 +113,16 @@ def stream_score_entries(
     return order.read()
 
 
+def _update_weather(
+    table: LiveTable, races: DataFrame, forecasts: DataFrame, batch_id: int
+) -> DataFrame:
+    """Fold a batch into the stored weather, parsing one payload a race, and return its races."""
+    stored = table.after(batch_id - 1)
+    arrived = weather.weather_by_fetch(weather.newest_fetches(forecasts), races)
+    arrived = checkpoint(arrived.select(stored.columns))
+    table.upsert(weather.newest_fetches(arrived.union(race_filter(arrived)(stored))), batch_id)
+    return arrived.select("race_id")
+
+
 def _arrivals(batch: DataFrame, table: str) -> DataFrame:
     return batch.where(F.col(table).isNotNull()).select(f"{table}.*")

@@ -87,7 +87,7 @@ def test_the_lap_store_holds_each_lap_once_after_partial_and_repeated_loads(
     laps = to_pandas(tables.laps).drop_duplicates().merge(seasons, how="left")
     assert_same_rows(to_pandas(store.laps())[laps.columns], laps.dropna(subset="season"))
     assert sorted(to_pandas(store.quarantined()).lap_id) == sorted(laps[laps.season.isna()].lap_id)
-    assert (tmp_path / "area=store" / "season=2024" / "session_type=R").is_dir()
+    assert (tmp_path / "area=store" / "season=2024" / "type=R").is_dir()
     for session_type in ("R", ""):
         expected = laps[(laps.season == 2024) & (laps.session_type == session_type)]
         assert store.session(2024, session_type).count() == len(expected) > 0
