@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from lapcast.errors import DuplicateKeyError, NothingToTrainError
 from lapcast.jobs import find_jobs
+from lapcast.operators.laps import SessionRequest
 from lapcast.session import build_session
 from lapcast.sources.sheets import import_sheets
 from lapcast.streaming.runner import Schedule
@@ -28,6 +29,14 @@ _OPTIONS = {
     "n_waves": {
         "--waves": {"dest": "n_waves", "type": int, "help": "publish in this many resumable parts"},
     },
+    "requests": {
+        "--sessions": {
+            "dest": "requests",
+            "type": SessionRequest.parse,
+            "nargs": "+",
+            "help": "each as season:type:round or season:type:event",
+        },
+    },
     "strict": {
         "--strict": {"action": "store_true", "help": "fail if any race can't be trained"},
     },
@@ -65,7 +74,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in sorted({**find_jobs(), "import_sheets": import_sheets}.items()):
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command = commands.add_parser(
+            name,
+            help=purpose.splitlines()[0],
+            description=purpose,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--save", help="write the result to this new Parquet folder")

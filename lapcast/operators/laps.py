@@ -34,6 +34,13 @@ class SessionRequest:
         if (self.round_no is None) == (self.event_name is None):
             raise ValueError("A session request needs either round_no or event_name.")
 
+    @classmethod
+    def parse(cls, address: str) -> SessionRequest:
+        """Read ``season:type:round`` or ``season:type:event``, such as ``2024:R:3``."""
+        season, session_type, place = address.split(":", 2)
+        where = {"round_no": int(place)} if place.isdecimal() else {"event_name": place}
+        return cls(int(season), session_type, **where)
+
     def matches(self) -> Column:
         """True for the rows of ``sessions`` at this address, in any series."""
         given = {name: value for name, value in vars(self).items() if value is not None}

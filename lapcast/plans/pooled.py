@@ -15,11 +15,12 @@ from lapcast.models import lap_models
 from lapcast.models.boosting import boosting_settings, fit_and_score
 from lapcast.models.entrant_models import ranked, residual, training_on
 from lapcast.models.recipes import FROM_LAPS, MONOTONE
+from lapcast.models.spark_ml import fit_pipeline
 from lapcast.operators import features
 from lapcast.operators.entrants import ENTRY, pair_with_laps, with_calendar
 from lapcast.operators.features import feature_table, fill_gaps, labelled, pack
 from lapcast.operators.skew import Groups, join_lookup
-from lapcast.session import checkpoint
+from lapcast.session import checkpoint, output_folder
 from lapcast.sources.tables import Tables
 
 POOLED_LAP_FEATURES = ("quali_s", "rain_prob", "temp_c")
@@ -29,35 +30,25 @@ WALK_FORWARD_TREES = {"n_trees": 100, "learning_rate": 0.1, "max_depth": 3}
 
 def pooled_lap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all timed entrants by one model of all races' laps, also in races without history."""
-    tables = Tables.from_folder(spark, data_dir)
-    entries = features.describe_entrants(tables, POOLED_LAP_FEATURES).dropna(subset="quali_s")
-    entries = checkpoint(entries.select(*ENTRY, *POOLED_LAP_FEATURES))
-    is_test = is_drawn(FROM_LAPS.test_percent, FROM_LAPS.seed, *lap_models.PAIR_KEY)
-    pairs = pair_with_laps(entries, tables.laps).withColumn("is_test", is_test)
-    tallies = lap_models.tally_laps(pairs)
-
-    rows = lap_models.with_train_laps(entries, tallies).withColumns(
-        {
-            "pool": F.lit(0),
-            "features": pack(POOLED_LAP_FEATURES),
-            "target": F.col("train_mean_s"),
-            "weight": F.col("n_train_laps"),
-            "boosting": FROM_LAPS.boosting(),
-        }
-    )
-    ranking = _fit_pool_and_rank(rows, "No entrant with a qualifying time has a lap to train on.")
-    predictions = ranking.select("entry_id", "predicted_s")
-    held_out = join_lookup(tallies.dropna(subset="test_ms"), predictions, ["entry_id"])
-    mae_s = held_out.agg(lap_models.held_out_error()).first()[0]
-    return ranking.select(
-        *entries.columns,
-        "n_laps",
-        "n_train_laps",
-        "train_mean_s",
-        "predicted_s",
-        "position",
-        F.lit(mae_s).cast("double").alias("mae_s"),
+    entries, tallies = _entries_with_train_laps(Tables.from_folder(spark, data_dir))
+    rows = entries.withColumns(
+        {"pool": F.lit(0), "features": pack(POOLED_LAP_FEATURES), "boosting": FROM_LAPS.boosting()}
     )
+    return _lap_ranking(fit_and_score(rows, ["pool"]).scored, tallies)
+
+
+def export_pooled_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Fit the pooled lap model with MLlib, and save it for any Spark application to load.
+
+    The ``PipelineModel`` goes to ``pipeline``. The result is the ranking by that model, on the
+    same holdout and with the same columns as ``pooled_lap_model``.
+    """
+    entries, tallies = _entries_with_train_laps(Tables.from_folder(spark, data_dir))
+    pipeline = fit_pipeline(entries, POOLED_LAP_FEATURES, FROM_LAPS)
+    pipeline.write().overwrite().save(f"{output_folder(spark, output_dir)}/pipeline")
+    return _lap_ranking(pipeline.transform(entries), tallies)
 
 
 def pooled_monotone_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +61,10 @@ def pooled_monotone_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_test = is_drawn(MONOTONE.test_percent, MONOTONE.seed, "entry_id")
     rows = training_on(rows, ~is_test).withColumn("boosting", MONOTONE.boosting())
-    ranking = _fit_pool_and_rank(rows, "No entrant with history is left to train on.")
-    mae_s = ranking.where(is_test).agg(exact_mean(F.abs(residual()))).first()[0]
-    return ranking.select(
+    rows = _trainable(rows, "No entrant with history is left to train on.")
+    scored = fit_and_score(rows, ["pool"]).scored
+    mae_s = scored.where(is_test).agg(exact_mean(F.abs(residual()))).first()[0]
+    return _ranked(scored).select(
         *ENTRY,
         *features.unpack(names),
         "label_s",
@@ -108,8 +100,35 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _fit_pool_and_rank(rows: DataFrame, if_nothing_trains: str) -> DataFrame:
-    rows = checkpoint(rows.withColumn("tie_break", F.col("quali_s")))
+def _entries_with_train_laps(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The timed entries as weighted training points, and the tallies of all their laps."""
+    entries = features.describe_entrants(tables, POOLED_LAP_FEATURES).dropna(subset="quali_s")
+    entries = checkpoint(entries.select(*ENTRY, *POOLED_LAP_FEATURES))
+    is_test = is_drawn(FROM_LAPS.test_percent, FROM_LAPS.seed, *lap_models.PAIR_KEY)
+    pairs = pair_with_laps(entries, tables.laps).withColumn("is_test", is_test)
+    tallies = lap_models.tally_laps(pairs)
+
+    points = {"target": F.col("train_mean_s"), "weight": F.col("n_train_laps")}
+    rows = lap_models.with_train_laps(entries, tallies).withColumns(points)
+    return _trainable(rows, "No entrant with a qualifying time has a lap to train on."), tallies
+
+
+def _lap_ranking(scored: DataFrame, tallies: DataFrame) -> DataFrame:
+    predictions = scored.select("entry_id", "predicted_s")
+    held_out = join_lookup(tallies.dropna(subset="test_ms"), predictions, ["entry_id"])
+    mae_s = held_out.agg(lap_models.held_out_error()).first()[0]
+    laps_used = ("n_laps", "n_train_laps", "train_mean_s")
+    ranking = _ranked(scored.select(*ENTRY, *POOLED_LAP_FEATURES, *laps_used, "predicted_s"))
+    return ranking.withColumn("mae_s", F.lit(mae_s).cast("double"))
+
+
+def _trainable(rows: DataFrame, complaint: str) -> DataFrame:
+    rows = checkpoint(rows)
     if rows.where(F.col("weight") > 0).isEmpty():
-        raise NothingToTrainError(if_nothing_trains)
-    return ranked(fit_and_score(rows, ["pool"]).scored, Groups.measure(rows, "race_id"))
+        raise NothingToTrainError(complaint)
+    return rows
+
+
+def _ranked(scored: DataFrame) -> DataFrame:
+    by_race = Groups.measure(scored, "race_id")
+    return ranked(scored.withColumn("tie_break", F.col("quali_s")), by_race).drop("tie_break")

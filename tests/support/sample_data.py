@@ -51,10 +51,11 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: list[dict]) -> None:
-    """Add one more file to a table that is a folder of files."""
+    """Add one more file to a table that is a folder of files, without showing it half written."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(as_arrow(name, rows), table / f"part-{len(list(table.iterdir()))}.parquet")
+    pq.write_table(as_arrow(name, rows), folder / "arriving")
+    (folder / "arriving").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def payload(*slots) -> str:

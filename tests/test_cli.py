@@ -19,6 +19,13 @@ def test_calendar_for_some_races(spark, odd_dir, tmp_path, capsys):
     assert {row.race_id for row in spark.read.parquet(f"{tmp_path}/ranking").collect()} == {2}
 
 
+def test_sessions_by_round_or_by_event(spark, odd_dir, tmp_path):
+    options = ["--input", odd_dir, "--save", f"{tmp_path}/laps", "--sessions"]
+    assert main(["select_session_laps", *options, "2024:Q:3", "2023:R:Oskmorra Park"]) == 0
+    sessions = spark.read.parquet(f"{tmp_path}/laps").select("race_id", "session_type")
+    assert set(map(tuple, sessions.collect())) == {(3, "Q"), (12, "Q"), (4, "R")}
+
+
 def test_a_stream_with_a_saved_result(spark, odd_dir, tmp_path):
     options = ["--input", odd_dir, "--output", f"{tmp_path}/live", "--save", f"{tmp_path}/saved"]
     assert main(["stream_race_weather", *options, "--files-per-batch", "1"]) == 0

@@ -2,12 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from lapcast.errors import NothingToTrainError
 from lapcast.models.recipes import FROM_LAPS, MONOTONE
 from lapcast.plans import pooled
 from tests.support.brute_force import SlowBooster, booster_for
-from tests.support.frames import assert_numbered, assert_same_rows, query, stated
+from tests.support.frames import assert_numbered, assert_same_rows, query, stated, to_pandas
 from tests.support.sample_data import RACE_WITHOUT_LAPS, odd_tables, write_tables
 
 
@@ -31,6 +32,18 @@ def test_pooled_lap_model_is_accurate_on_held_out_laps(on_seasons, season_dir):
     assert rows.mae_s[0] < 0.7 * (laps - laps.mean()).abs().mean()
 
 
+def test_the_exported_model_is_as_accurate_and_scores_without_the_library(spark, on_seasons):
+    exported, own = on_seasons("export_pooled_model"), on_seasons("pooled_lap_model")
+    outcome = ["predicted_s", "position", "mae_s"]
+    assert_same_rows(exported.drop(columns=outcome), own.drop(columns=outcome), exact=True)
+    assert exported.mae_s[0] == pytest.approx(own.mae_s[0], rel=0.1)
+
+    pipeline = PipelineModel.load(f"{on_seasons.folder('export_pooled_model')}/pipeline")
+    entrants = spark.createDataFrame(exported[["entry_id", *pooled.POOLED_LAP_FEATURES]])
+    scored = to_pandas(pipeline.transform(entrants).select("entry_id", "predicted_s"))
+    assert_same_rows(scored, exported[scored.columns])
+
+
 def test_pooled_monotone_model(on_seasons, season_dir):
     rows, names = on_seasons("pooled_monotone_model"), list(MONOTONE.features)
     unfilled = stated("entrant_features", season_dir).dropna(subset="label_s")

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -83,6 +85,24 @@ def test_an_entry_is_stored_at_once_and_revised_by_a_later_forecast(spark, odd_d
     assert_same_rows(to_pandas(job(*arguments)), stated("stream_wet_qualifying", odd_dir))
 
 
+def test_with_an_interval_a_stream_takes_new_files_until_it_is_stopped(spark, odd_dir, tmp_path):
+    laps, job = odd_tables()["laps"], find_jobs()["stream_pace_profile"]
+    deliver(tmp_path, "laps", laps[::2])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, spark, str(tmp_path), f"{tmp_path}/out", Schedule("1 second"))
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (stream,) = spark.streams.active
+        try:
+            stream.processAllAvailable()
+            deliver(tmp_path, "laps", laps[1::2])
+            while sum(batch.numInputRows for batch in stream.recentProgress) < len(laps):
+                stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert_same_rows(to_pandas(running.result()), stated("stream_pace_profile", odd_dir))
+
+
 @pytest.mark.parametrize("job", ["stream_clean_laps", "stream_pace_profile"])
 def test_a_stream_that_has_had_no_file_yet_is_empty(job, spark, tmp_path):
     (tmp_path / "laps.parquet").mkdir()
