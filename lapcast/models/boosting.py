@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from lapcast.models.in_task import FitOptions, fit_partition
 from lapcast.models.on_cluster import fit_on_cluster
 from lapcast.models.points import MAX_BINS
-from lapcast.operators.skew import Groups, join_lookup
+from lapcast.operators.skew import Groups, join_counted
 from lapcast.session import checkpoint, max_model_rows
 
 FIT_COLUMNS = ("features", "target", "weight", "boosting")
@@ -102,7 +102,7 @@ def fit_and_score(
 
     rows = checkpoint(rows)
     large = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    parts = [_fit_small(join_lookup(rows, large, keys, "left_anti"), keys, n_tasks, options)]
+    parts = [_fit_small(join_counted(rows, large, keys, "left_anti"), keys, n_tasks, options)]
     for batch in _batches_of_large_models(rows, large, n_tasks):
         parts.append(_fit_large(batch, options))
     scored, models = (reduce(DataFrame.unionByName, frames) for frames in zip(*parts))
@@ -139,7 +139,7 @@ def _batches_of_large_models(
     """The rows of the large models, in batches whose models are numbered ``model_no`` from 0."""
     keys, large = large.columns, large.withColumn("_all", F.lit(0))
     large = Groups.measure(large, "_all").with_position(large, keys, "model_no").drop("_all")
-    rows = checkpoint(join_lookup(rows, large, keys, "inner").repartition(n_tasks))
+    rows = checkpoint(join_counted(rows, checkpoint(large), keys, "inner").repartition(n_tasks))
 
     deepest_level = F.pow(2, F.col("boosting.max_depth") - 1)
     cells = deepest_level * F.size("features") * MAX_BINS

@@ -82,12 +82,9 @@ def trainable(rows: DataFrame) -> DataFrame:
 
 def fit_and_rank(rows: DataFrame, groups: Groups, keep_nodes: bool = False) -> Prediction:
     """Fit one model per group on rows that have their roles, then rank and assess them."""
-
-    def assess(models: Groups, scored: DataFrame) -> DataFrame:
-        return with_mean_error(ranked(scored, models), models, "mae_s", F.col("role") == "test")
-
     fit = fit_and_score(trainable(rows), groups.keys, keep_nodes=keep_nodes)
-    return Prediction(groups.apply(fit.scored, assess), fit.models, fit.n_models)
+    ranking = groups.apply(fit.scored, _ranked_and_assessed, cheap_to_reread=True)
+    return Prediction(ranking, fit.models, fit.n_models)
 
 
 def predict(prepared: Prepared, keep_nodes: bool = False) -> Prediction:
@@ -156,6 +153,10 @@ def importances(models: DataFrame, feature_names: Column) -> DataFrame:
     )
 
 
+def _ranked_and_assessed(scored: DataFrame, groups: Groups) -> DataFrame:
+    return with_mean_error(ranked(scored, groups), groups, "mae_s", F.col("role") == "test")
+
+
 def _as_seen_by(recipe: Recipe) -> Column:
     is_ranked = F.col("session_type") == recipe.session_type
     if recipe.history_only:

@@ -39,7 +39,8 @@ class UnbinnedPoints:
             pull_sum(self._units).alias("pull"), F.sum("weight").alias("n")
         )
         sums = checkpoint(sums)
-        searched = Groups.measure(sums, "node", "slot").apply(sums, _with_best_cut)
+        columns = Groups.measure(sums, "node", "slot")
+        searched = columns.apply(sums, _with_best_cut, cheap_to_reread=True)
 
         goes_left = F.col("value") <= F.col("below")
         best = searched.groupBy("node", "slot", "below", "pull_all", "n_all").agg(
@@ -87,7 +88,7 @@ def value_at(values: np.ndarray, index: str) -> Column:
     return F.get(F.lit(values.tolist()), index)
 
 
-def _with_best_cut(columns: Groups, sums: DataFrame) -> DataFrame:
+def _with_best_cut(sums: DataFrame, columns: Groups) -> DataFrame:
     n_all, n_left = F.col("n_all").cast("double"), F.col("n_left").cast("double")
     excess = F.col("pull_left") - F.col("pull_all") * n_left / n_all
     gain = F.coalesce(F.try_divide(square(excess) * n_all, n_left * (n_all - n_left)), F.lit(0.0))

@@ -6,6 +6,8 @@ The laps are reduced to such points by aggregation, and no lap ever reaches Pyth
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,8 +126,8 @@ def loss_curves(entries: DataFrame, laps: DataFrame, recipe: Recipe = FROM_LAPS)
 def _pairs_with_holdout(entries: DataFrame, laps: DataFrame, recipe: Recipe) -> DataFrame:
     # The lap counts give the size of each race's pairs without building them.
     by_race = Groups.measure(with_lap_totals(entries, laps), "race_id", weight=F.col("n_laps"))
-    pairs = pair_with_laps(entries, laps)
-    return with_holdout(pairs, by_race, recipe.test_percent, recipe.seed, PAIR_KEY)
+    hold_out = partial(with_holdout, percent=recipe.test_percent, seed=recipe.seed, key=PAIR_KEY)
+    return by_race.apply(pair_with_laps(entries, laps), hold_out, cheap_to_reread=True)
 
 
 def _pooled(count: str, sum_ms: str) -> list[Column]:

@@ -120,7 +120,7 @@ def _quantile_bins(points: DataFrame, n_models: int, n_features: int) -> Bins:
     values = points.select("model_no", "weight", F.posexplode("features").alias("slot", "value"))
     values = checkpoint(values.groupBy("model_no", "slot", "value").agg(F.sum("weight").alias("n")))
 
-    def with_ranks(columns: Groups, part: DataFrame) -> DataFrame:
+    def with_ranks(part: DataFrame, columns: Groups) -> DataFrame:
         part = columns.with_totals(part, n_all=F.sum("n"), n_values=F.count("*"))
         return columns.with_running_sums(part, ["value"], n_so_far=F.col("n"), rank=F.lit(1))
 
@@ -128,7 +128,7 @@ def _quantile_bins(points: DataFrame, n_models: int, n_features: int) -> Bins:
     bin_id = F.when(F.col("n_values") <= MAX_BINS, F.col("rank")).otherwise(quantile)
     edges = (
         Groups.measure(values, "model_no", "slot")
-        .apply(values, with_ranks)
+        .apply(values, with_ranks, cheap_to_reread=True)
         .groupBy("model_no", "slot", bin_id)
         .agg(F.array(F.min("value"), F.max("value")).alias("edges"))
         .groupBy("model_no", "slot")

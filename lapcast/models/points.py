@@ -20,7 +20,7 @@ class SortedPoints:
 
     def __init__(self, model, features, target, weight):
         self._model, self._features, self._weight = model, features, weight
-        self._residual = target.copy()
+        self._residual, self._equal_weights = target.copy(), weight.min() == weight.max()
         self._model_sizes = np.bincount(model)
         self._model_starts = self._model_sizes.cumsum() - self._model_sizes
         differs = features != features[self._model_starts[model]]
@@ -42,12 +42,14 @@ class SortedPoints:
         last = self._sizes.cumsum() - 1
         pulls = _sums_so_far(self._pull.take(self._order), self._sizes)
         totals = pulls * self._unit.take(self._order[0])
-        counts = _sums_so_far(self._weight.take(self._order), self._sizes).astype(float)
+        # With equal weights the counts are the same in every feature's order, so one row will do.
+        counted = self._order[:1] if self._equal_weights else self._order
+        counts = _sums_so_far(self._weight.take(counted), self._sizes).astype(float)
         return Cuts(
             total=totals[0, last],
             count=counts[0, last],
             width=self._sizes,
-            feature=np.broadcast_to(self._slots[:, None], counts.shape),
+            feature=np.broadcast_to(self._slots[:, None], totals.shape),
             below=self._values,
             above=_following(self._values, last),
             left_total=totals,

@@ -168,7 +168,7 @@ def _best_cuts(cuts: Cuts, level: _Level, settings: Settings, may_split: np.ndar
 
     node = np.arange(len(best)).repeat(cuts.width)
     tied = falls >= np.where(worthwhile, best * (1 - TIE_TOLERANCE), np.inf).take(node)
-    rows, columns = tied.nonzero()
+    rows, columns = np.divmod(np.flatnonzero(tied), len(node))
     first = np.full(len(best), len(rows))
     np.minimum.at(first, node.take(columns), np.arange(len(rows)))
     split = worthwhile.nonzero()[0]
@@ -220,7 +220,8 @@ def _branch(nodes: Nodes, split: np.ndarray, gain: np.ndarray, cuts: Cuts, chose
 
 def _children(level: _Level, split: np.ndarray, cuts: Cuts, chosen, settings: Settings) -> _Level:
     parent = np.concatenate([split, split])
-    left_total, left_count = cuts.left_total[chosen], cuts.left_count[chosen]
+    left_total = cuts.left_total[chosen]
+    left_count = np.broadcast_to(cuts.left_count, cuts.left_total.shape)[chosen]
     total = np.concatenate([left_total, cuts.total[split] - left_total])
     count = np.concatenate([left_count, cuts.count[split] - left_count])
     node_no = np.concatenate([2 * level.node_no[split], 2 * level.node_no[split] + 1])

@@ -81,11 +81,7 @@ def season_trend(laps: DataFrame, sessions: DataFrame, races: DataFrame) -> Data
 
     rows = by_race.with_medians(rows, F.array("mean_lap_s"), 1, "field")
     rows = rows.withColumn("pace_ratio", F.try_divide("mean_lap_s", F.col("field")[0]))
-    order = ["round_no", "race_id"]
-    rows = by_driver.with_running_sums(rows, order, sum_s=F.col("mean_lap_s"), n_races=F.lit(1))
-    rows = by_driver.with_previous(rows, order, "pace_ratio", "one_back", "two_back")
-
-    return rows.select(
+    return by_driver.apply(rows, _with_earlier_races).select(
         *RACE_DRIVER,
         *CHAMPIONSHIP,
         "round_no",
@@ -140,7 +136,7 @@ def track_neutral_ratings(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
     observations = checkpoint(observations)
 
-    def alternate(championships: Groups, rows: DataFrame) -> DataFrame:
+    def alternate(rows: DataFrame, championships: Groups) -> DataFrame:
         by_race, by_driver = championships.within("race_id"), championships.within("driver")
         for _ in range(RATING_SWEEPS):
             rows = championships.settled(rows)
@@ -154,5 +150,11 @@ def track_neutral_ratings(laps: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def _with_earlier_races(rows: DataFrame, by_driver: Groups) -> DataFrame:
+    order = ["round_no", "race_id"]
+    rows = by_driver.with_running_sums(rows, order, sum_s=F.col("mean_lap_s"), n_races=F.lit(1))
+    return by_driver.with_previous(rows, order, "pace_ratio", "one_back", "two_back")
+
+
 def _race_means(laps: DataFrame) -> DataFrame:
     return pace_profile(race_laps(laps)).select(*SESSION, "driver", "mean_lap_s")

@@ -47,9 +47,7 @@ def driver_standings(entries: DataFrame, results: DataFrame, races: DataFrame) -
         n_starts=F.lit(1),
         season_points=F.col("points"),
     )
-    by_race = Groups.measure(entries, "race_id")
-    rows = by_race.with_position(rows, [F.desc("season_points")])
-    rows = by_race.within("season_points").with_totals(rows, standing=F.min("position"))
+    rows = Groups.measure(entries, "race_id").apply(rows, _with_shared_standing)
     return rows.select(*ENTRY, "n_starts", "season_points", "standing")
 
 
@@ -105,8 +103,7 @@ def order_accuracy(
     drivers = best.join(classified.select(*RACE_DRIVER, "finish_place"), list(RACE_DRIVER))
 
     by_race = Groups.measure(classified, "race_id").within(*within)
-    drivers = by_race.with_position(drivers, ["best", "driver"], "foretold")
-    drivers = by_race.with_position(drivers, ["finish_place", "driver"], "actual")
+    drivers = by_race.apply(drivers, _with_both_places)
 
     error = (F.col("foretold") - F.col("actual")).cast("double")
     worse_place = F.greatest("foretold", "actual")
@@ -123,5 +120,15 @@ def order_accuracy(
     )
 
 
+def _with_shared_standing(rows: DataFrame, by_race: Groups) -> DataFrame:
+    rows = by_race.with_position(rows, [F.desc("season_points")])
+    return by_race.within("season_points").with_totals(rows, standing=F.min("position"))
+
+
+def _with_both_places(drivers: DataFrame, by_race: Groups) -> DataFrame:
+    drivers = by_race.with_position(drivers, ["best", "driver"], "foretold")
+    return by_race.with_position(drivers, ["finish_place", "driver"], "actual")
+
+
 def _places_lost() -> Column:
     return F.col("finish_place").cast("bigint") - F.col("grid_place")

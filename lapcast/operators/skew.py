@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lapcast.session import checkpoint, max_group_rows
 
 Order = Sequence[Column | str]
+Step = Callable[[DataFrame, "Groups"], DataFrame]
 
 # A list of keys longer than this is no longer written into a plan as literals.
 _MAX_LISTED_KEYS = 2000
@@ -40,6 +41,19 @@ def join_lookup(
     return joined.drop(*hashed)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join a checkpointed lookup that is usually short, leaving the rows where they are.
+
+    The lookup is counted first. If it is too long to broadcast, the shuffled join is checkpointed
+    instead, so that the result is cheap to read again either way.
+    """
+    if lookup.count() <= _MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return checkpoint(join_lookup(rows, lookup, keys, how))
+
+
 def race_filter(races: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A function that keeps only the rows of the given races.
 
@@ -88,9 +102,12 @@ class Groups:
         """Finer groups, split by further keys."""
         return replace(self, keys=self.keys + keys)
 
-    def apply(self, rows: DataFrame, step: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
-        """Run several operations as one ``step``, so that large groups are set apart only once."""
-        return step(self, rows)
+    def apply(self, rows: DataFrame, step: Step, cheap_to_reread: bool = False) -> DataFrame:
+        """Run several operations as one ``step``, so that large groups are set apart only once.
+
+        Setting them apart reads the rows twice: from a checkpoint, unless ``cheap_to_reread``.
+        """
+        return step(rows, self)
 
     def settled(self, rows: DataFrame) -> DataFrame:
         """The same rows, laid out for another pass of an iteration over finer groups."""
@@ -214,11 +231,8 @@ class SlicedGroups(Groups):
         return pieces._with_summary(sliced, summary)
 
     def _with_summary(self, rows: DataFrame, summary: DataFrame) -> DataFrame:
-        """Join a table with one row per ``_group``, without moving the rows if it is short."""
-        rows, summary = rows.withColumn("_group", self._group()), checkpoint(summary)
-        if summary.count() <= _MAX_BROADCAST_ROWS:
-            return rows.join(F.broadcast(summary), "_group", "left").drop("_group")
-        return checkpoint(join_lookup(rows, summary, ["_group"]).drop("_group"))
+        rows = rows.withColumn("_group", self._group())
+        return join_counted(rows, checkpoint(summary), ["_group"]).drop("_group")
 
     def _grouped(self, rows: DataFrame) -> GroupedData:
         return rows.groupBy(self._group())
@@ -235,10 +249,10 @@ class MixedGroups(Groups):
     n_slices: int
     is_large: Column
 
-    def apply(self, rows: DataFrame, step: Callable[[Groups, DataFrame], DataFrame]) -> DataFrame:
-        rows = checkpoint(rows)
-        small = step(Groups(self.keys), rows.where(~self.is_large))
-        large = step(SlicedGroups(self.keys, self.n_slices), rows.where(self.is_large))
+    def apply(self, rows: DataFrame, step: Step, cheap_to_reread: bool = False) -> DataFrame:
+        rows = rows if cheap_to_reread else checkpoint(rows)
+        small = step(rows.where(~self.is_large), Groups(self.keys))
+        large = step(checkpoint(rows.where(self.is_large)), SlicedGroups(self.keys, self.n_slices))
         return small.unionByName(large)
 
     def settled(self, rows: DataFrame) -> DataFrame:
@@ -248,19 +262,19 @@ class MixedGroups(Groups):
         return rows.distinct()
 
     def with_totals(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        return self.apply(rows, lambda some, part: some.with_totals(part, **aggregates))
+        return self.apply(rows, lambda part, some: some.with_totals(part, **aggregates))
 
     def with_running_sums(self, rows: DataFrame, order: Order, **values: Column) -> DataFrame:
-        return self.apply(rows, lambda some, part: some.with_running_sums(part, order, **values))
+        return self.apply(rows, lambda part, some: some.with_running_sums(part, order, **values))
 
     def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
-        return self.apply(rows, lambda some, part: some.with_row_number(part, order, name))
+        return self.apply(rows, lambda part, some: some.with_row_number(part, order, name))
 
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
-        return self.apply(rows, lambda some, part: some.with_previous(part, order, column, *names))
+        return self.apply(rows, lambda part, some: some.with_previous(part, order, column, *names))
 
     def with_medians(self, rows: DataFrame, values: Column, width: int, name: str) -> DataFrame:
-        return self.apply(rows, lambda some, part: some.with_medians(part, values, width, name))
+        return self.apply(rows, lambda part, some: some.with_medians(part, values, width, name))
 
 
 def _one_of(expression: str, numbers: list[int]) -> Column:

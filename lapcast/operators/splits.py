@@ -24,9 +24,9 @@ def with_draw(
     """
     eligible = F.lit(eligible)
 
-    def draw(sized_groups: Groups, part: DataFrame) -> DataFrame:
-        part = sized_groups.with_totals(part, n_rows=F.count("lot"))
-        return sized_groups.with_row_number(part, [F.asc_nulls_last("lot"), *key], "draw_no")
+    def draw(part: DataFrame, its_groups: Groups) -> DataFrame:
+        part = its_groups.with_totals(part, n_rows=F.count("lot"))
+        return its_groups.with_row_number(part, [F.asc_nulls_last("lot"), *key], "draw_no")
 
     drawn = groups.apply(rows.withColumn("lot", F.when(eligible, lottery_number(seed, *key))), draw)
     return drawn.withColumn("draw_no", F.when(eligible, F.col("draw_no"))).drop("lot")

@@ -65,10 +65,8 @@ def with_weather(rows: DataFrame, weather: DataFrame, *carried: str) -> DataFram
 
 def revisions(forecasts: DataFrame, races: DataFrame) -> DataFrame:
     """Each race's usable fetches in order, each compared with the one before."""
-    by_race, order = Groups.measure(forecasts, "race_id"), ["fetched_at", "fetch_id"]
     usable = weather_by_fetch(forecasts, races).where(~F.col("is_default"))
-    usable = by_race.with_position(usable, order, "revision_no")
-    usable = by_race.with_previous(usable, order, "rain_prob", "previous_rain_prob")
+    usable = Groups.measure(forecasts, "race_id").apply(usable, _in_sequence)
     is_wet = forecast.is_wet(F.col("rain_prob"))
     flipped = F.coalesce(is_wet != forecast.is_wet(F.col("previous_rain_prob")), F.lit(False))
     return usable.select(
@@ -98,6 +96,12 @@ def adjust_for_rain(entries: DataFrame, by_race: Groups) -> DataFrame:
     return entries.drop("n_factors")
 
 
+def _in_sequence(fetches: DataFrame, by_race: Groups) -> DataFrame:
+    order = ["fetched_at", "fetch_id"]
+    numbered = by_race.with_position(fetches, order, "revision_no")
+    return by_race.with_previous(numbered, order, "rain_prob", "previous_rain_prob")
+
+
 def _decoded(rows: DataFrame) -> DataFrame:
     weather = forecast.weather_at(F.col("payload"), F.col("forecast_time"))
     # Filters aren't pushed below a generator, so none of them parses the payload a second time.

@@ -133,8 +133,18 @@ def rescore_for_rain(spark: SparkSession, data_dir: str) -> DataFrame:
 def qualifying_line_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race pace as a straight line in qualifying time: the yardstick for the boosted models."""
     tables = Tables.from_folder(spark, data_dir)
-    by_race = Groups.measure(tables.qualifying, "race_id")
     timed = feature_table(tables, ["quali_s"]).dropna(subset="quali_s")
+    return Groups.measure(tables.qualifying, "race_id").apply(timed, _scored_by_line)
+
+
+def backtest_qualifying_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the plain qualifying order foretold each race's result."""
+    tables = Tables.from_folder(spark, data_dir)
+    accuracy = order_accuracy(entries_of(tables), "quali_s", tables.race_results)
+    return accuracy.drop("actual_winner", "predicted_winner")
+
+
+def _scored_by_line(timed: DataFrame, by_race: Groups) -> DataFrame:
     rows = with_line_fit(timed, by_race, "quali_s", "label_s").where(F.col("n_fit") > 0)
     rows = rows.withColumnRenamed("fitted", "predicted_s")
     rows = rows.withColumn("residual_s", zero_below(residual(), NEGLIGIBLE_RESIDUAL_S))
@@ -145,13 +155,6 @@ def qualifying_line_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_race.with_position(rows, [direction * F.col("quali_s"), "entry_id"]).drop("slope")
 
 
-def backtest_qualifying_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the plain qualifying order foretold each race's result."""
-    tables = Tables.from_folder(spark, data_dir)
-    accuracy = order_accuracy(entries_of(tables), "quali_s", tables.race_results)
-    return accuracy.drop("actual_winner", "predicted_winner")
-
-
 def _real_rows(prepared: Prepared) -> DataFrame:
     rows = entrant_models.with_roles(prepared.rows, prepared.by_race.within("recipe"))
     return checkpoint(entrant_models.trainable(rows))

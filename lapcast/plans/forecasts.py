@@ -42,4 +42,4 @@ def wet_adjusted_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = with_attributes(entries_of(tables), tables.driver_attrs)
     entries = weather.with_weather(entries, weather.weather_by_race(tables.races, tables.forecasts))
     entries = entries.select(*ENTRY, "quali_s", "rain_prob", "wet_factor")
-    return weather.adjust_for_rain(entries, Groups.measure(tables.qualifying, "race_id"))
+    return Groups.measure(tables.qualifying, "race_id").apply(entries, weather.adjust_for_rain)

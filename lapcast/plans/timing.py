@@ -92,10 +92,14 @@ def approx_distinct_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_lap_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of every driver's race laps, so that the test covers the field."""
-    timed = laps.timed_race_laps(Tables.from_folder(spark, data_dir).laps)
-    strata = Groups.measure(timed, *RACE_DRIVER)
-    distinct = strata.distinct(timed.select("lap_id", *RACE_DRIVER))
-    split = with_holdout(distinct, strata, FROM_LAPS.test_percent, FROM_LAPS.seed, ["lap_id"])
+
+    def hold_out(rows: DataFrame, strata: Groups) -> DataFrame:
+        distinct = strata.distinct(rows)
+        return with_holdout(distinct, strata, FROM_LAPS.test_percent, FROM_LAPS.seed, ["lap_id"])
+
+    feed = Tables.from_folder(spark, data_dir).laps
+    timed = laps.timed_race_laps(feed).select("lap_id", *RACE_DRIVER)
+    split = Groups.measure(timed, *RACE_DRIVER).apply(timed, hold_out, cheap_to_reread=True)
     return split.withColumnRenamed("n_rows", "n_laps").drop("n_train")
 
 

@@ -104,11 +104,7 @@ def stream_qualifying_order(
         arrived = checkpoint(_best_laps(batch))
         stored = race_filter(arrived)(table.after(batch_id - 1)).select(arrived.columns)
         best = _best_laps(arrived.unionByName(stored))
-        by_race = Groups.measure(best, "race_id")
-        order = by_race.with_position(best, ["lap_ms", "best_lap_id"])
-        order = by_race.with_totals(order, pole_ms=F.min("lap_ms"))
-        times = {"quali_s": seconds("lap_ms"), "gap_ms": F.col("lap_ms") - F.col("pole_ms")}
-        table.upsert(order.withColumns(times), batch_id)
+        table.upsert(Groups.measure(best, "race_id").apply(best, _as_grid), batch_id)
 
     attempts = (
         schedule.read(spark, data_dir, "laps")
@@ -129,6 +125,13 @@ def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return race_filter(by_race)(stored).where(in_range).select("lap_id")
 
 
+def _as_grid(best: DataFrame, by_race: Groups) -> DataFrame:
+    order = by_race.with_position(best, ["lap_ms", "best_lap_id"])
+    return by_race.with_totals(order, pole_ms=F.min("lap_ms")).withColumns(
+        {"quali_s": seconds("lap_ms"), "gap_ms": F.col("lap_ms") - F.col("pole_ms")}
+    )
+
+
 def _best_laps(attempts: DataFrame) -> DataFrame:
     best = F.min(F.struct("lap_ms", "best_lap_id")).alias("best")
     return attempts.groupBy(*RACE_DRIVER).agg(best).select(*RACE_DRIVER, "best.*")
