@@ -116,6 +116,8 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, with_se
         ("track_neutral_pace", 50),
         ("stratified_lap_split", 8),
         ("forecast_revisions", 2),
+        ("season_pace_trend", 2),
+        ("team_scores_from_results", 4),
     ],
 )
 def test_jobs_return_the_same_rows_when_their_largest_groups_are_sliced(
