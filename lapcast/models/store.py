@@ -58,7 +58,7 @@ class ModelStore:
         The prediction is null without a model, or if a feature has neither value nor fill.
         """
         names = [name for name in FEATURES if name in entrants.columns]
-        entrants = checkpoint(entrants)
+        entrants = checkpoint(entrants.withColumn("race_id", F.col("race_id").cast("bigint")))
         of_these_races = race_filter(entrants)
         fills = of_these_races(self._table("fill_values").read())
         absent = fills.select("feature").distinct().where(~F.col("feature").isin(names)).collect()

@@ -24,6 +24,7 @@ _MAX_LISTED_KEYS = 2000
 _MAX_SLICES = 20_000
 _MAX_BROADCAST_ROWS = 100_000
 _SLICE_COLUMNS = ("_slice", "_row", "_first_row", "_carry")
+_WIDENED = {"tinyint": "bigint", "smallint": "bigint", "int": "bigint", "float": "double"}
 
 
 def join_lookup(
@@ -36,9 +37,8 @@ def join_lookup(
     the keys' hash as one more join key gives the join a partitioning of its own. Whether to
     broadcast is left to Spark, which decides it from the lookup's measured size.
     """
-    hashed = {"_key_hash": F.xxhash64(*keys)}
-    joined = rows.withColumns(hashed).join(lookup.withColumns(hashed), [*keys, *hashed], how)
-    return joined.drop(*hashed)
+    left, right = (side.withColumn("_key_hash", _key_hash(side, keys)) for side in (rows, lookup))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def join_counted(
@@ -60,7 +60,7 @@ def race_filter(races: DataFrame) -> Callable[[DataFrame], DataFrame]:
     A short list of races becomes a predicate, which Parquet scans use to skip data. A long one
     becomes a semi join.
     """
-    races = races.select("race_id").distinct()
+    races = races.select("race_id").dropna().distinct()
     listed = [row.race_id for row in races.take(_MAX_LISTED_KEYS + 1)]
     if len(listed) <= _MAX_LISTED_KEYS:
         wanted = _one_of("race_id", listed)
@@ -277,6 +277,14 @@ class MixedGroups(Groups):
         return self.apply(rows, lambda part, some: some.with_medians(part, values, width, name))
 
 
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal numbers hash differently in different widths, so all are hashed in the widest.
+    types = dict(rows.dtypes)
+    return F.xxhash64(
+        *[F.col(key).cast(_WIDENED[types[key]]) if types[key] in _WIDENED else key for key in keys]
+    )
+
+
 def _one_of(expression: str, numbers: list[int]) -> Column:
     # As text, the list reaches the JVM in one call; ``isin`` would make one for each number.
     listed = ", ".join(f"{number}L" for number in sorted(numbers))

@@ -89,6 +89,12 @@ def test_race_filter_keeps_the_same_rows_either_way(spark, monkeypatch, most_lis
     assert sorted(map(tuple, kept.collect())) == [(0, 0), (1, 1), (2, 2), (10, 0), (11, 1), (12, 2)]
 
 
+def test_keys_of_different_widths_still_match(spark):
+    rows = spark.sql("SELECT 7L AS race_id, -0.0D AS time")
+    lookup = spark.sql("SELECT 7 AS race_id, 0.0F AS time, 'found' AS note")
+    assert join_lookup(rows, lookup, ["race_id", "time"]).first().note == "found"
+
+
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark, with_settings):
     rows = spark.range(0, 30_000, 1, 6).selectExpr("id", "if(id % 10 = 0, id % 999, 1) AS race_id")
     tiny_thresholds = {
