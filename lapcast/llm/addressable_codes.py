@@ -36,7 +36,8 @@ def encode_file(doc_ids: list[int | None], sizes: np.ndarray, ids: np.ndarray) -
         sections.append(_to_words(ids & np.uint32(2**width - 1), width))
         if level < len(widths):
             goes_on = ids >= 2**width
-            bitmap = np.packbits(np.pad(goes_on, (0, -len(ids) % 64)), bitorder="little").view("<u8")
+            whole_words = np.pad(goes_on, (0, -len(ids) % 64))
+            bitmap = np.packbits(whole_words, bitorder="little").view("<u8")
             sections += [bitmap, offsets_of(np.bitwise_count(bitmap))[::_WORDS_PER_RANK]]
             ids = ids[goes_on] >> width
     yield _MAGIC

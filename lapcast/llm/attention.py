@@ -34,8 +34,9 @@ class Pass(NamedTuple):
 
 def initial_weights(n_features: int, random: np.random.Generator) -> Weights:
     """Small random weights, under which every bag has probability one half."""
-    shapes = {"E": (n_features, _HIDDEN), "V": (_HIDDEN, _GATES), "U": (_HIDDEN, _GATES), "w": (_GATES,)}
-    weights = {name: random.normal(0, 0.3 / shape[0] ** 0.5, shape) for name, shape in shapes.items()}
+    gates = _HIDDEN, _GATES
+    shapes = {"E": (n_features, _HIDDEN), "V": gates, "U": gates, "w": (_GATES,)}
+    weights = {name: random.normal(0, 0.3 / size[0] ** 0.5, size) for name, size in shapes.items()}
     return weights | {"e": np.zeros(_HIDDEN), "c": np.zeros(_HIDDEN), "b": np.zeros(1)}
 
 
@@ -48,10 +49,13 @@ def forward(weights: Weights, features: np.ndarray, offsets: np.ndarray) -> Pass
     attention = np.exp(interest - np.maximum.reduceat(interest, starts)[bag])
     attention /= np.add.reduceat(attention, starts)[bag]
     pooled = np.add.reduceat(attention[:, None] * hidden, starts)
-    return Pass(hidden, content, gate, attention, pooled, _sigmoid(pooled @ weights["c"] + weights["b"]))
+    probability = _sigmoid(pooled @ weights["c"] + weights["b"])
+    return Pass(hidden, content, gate, attention, pooled, probability)
 
 
-def gradients(weights: Weights, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> Weights:
+def gradients(
+    weights: Weights, features: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+) -> Weights:
     """The gradient of the bags' mean cross-entropy."""
     hidden, content, gate, attention, pooled, probability = forward(weights, features, offsets)
     bag = batches.owners(offsets)
@@ -59,8 +63,10 @@ def gradients(weights: Weights, features: np.ndarray, offsets: np.ndarray, label
     share = error[bag] * attention
     by_interest = share * ((hidden - pooled[bag]) @ weights["c"])
     by_product = np.outer(by_interest, weights["w"])
-    by_content, by_gate = by_product * gate * (1 - content**2), by_product * content * gate * (1 - gate)
-    by_hidden = np.outer(share, weights["c"]) + by_content @ weights["V"].T + by_gate @ weights["U"].T
+    by_content = by_product * gate * (1 - content**2)
+    by_gate = by_product * content * gate * (1 - gate)
+    by_hidden = np.outer(share, weights["c"])
+    by_hidden += by_content @ weights["V"].T + by_gate @ weights["U"].T
     by_input = by_hidden * (1 - hidden**2)
     return {
         "E": features.T @ by_input,
@@ -73,7 +79,9 @@ def gradients(weights: Weights, features: np.ndarray, offsets: np.ndarray, label
     }
 
 
-def train(features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_steps: int, seed: int) -> Weights:
+def train(
+    features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, n_steps: int, seed: int
+) -> Weights:
     """Fit the weights to the bags' labels with Adam, at a rate that falls to zero."""
     random = np.random.default_rng(seed)
     weights = initial_weights(features.shape[1], random)

@@ -56,6 +56,13 @@ def text_runs(texts: pa.Array, run_bytes: int) -> Iterator[slice]:
     return runs(pc.binary_length(texts).to_numpy(), run_bytes)
 
 
+def in_runs(
+    rows: Iterator[pa.RecordBatch], column: str, run_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that have about that many bytes in the column."""
+    return (batch[run] for batch in rows for run in text_runs(batch[column], run_bytes))
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """The offsets of rows of these sizes."""
     offsets = np.zeros(len(sizes) + 1, np.int64)

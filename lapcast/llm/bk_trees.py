@@ -60,7 +60,8 @@ def search(
         first = np.searchsorted(slots, at * _EDGES + np.maximum(distance - radius, 0))
         stop = np.searchsorted(slots, at * _EDGES + np.minimum(distance + radius + 1, _EDGES))
         if (stop > first).any():
-            to_visit.append((asking.repeat(stop - first), children[batches.ranges(first, stop - first)]))
+            below = children[batches.ranges(first, stop - first)]
+            to_visit.append((asking.repeat(stop - first), below))
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -23,7 +23,12 @@ from lapcast.sources.files import full_uri
 CAPTURE = "url string, filename string, offset bigint, length bigint"
 
 _SHARDS = "blocks string, directory string, first_key binary, last_key binary"
-_URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)\.?(:\d*)?([/?][^#]*)?(?:#.*)?$"
+# The scheme, the user and "www.", which are dropped; the host, the port and the path; the fragment.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+    r"([^/?#]*?)\.?(:\d*)?([/?][^#]*)?"
+    r"(?:#.*)?$"
+)
 _MAX_KEY_CHARS = 500
 _LINES_PER_BATCH = 10_000
 
@@ -122,7 +127,7 @@ def _find(ranges: DataFrame, folder: str) -> DataFrame:
     def shard_numbers(lows: pa.Array, highs: pa.Array) -> pa.Array:
         firsts, lasts = ([shard[column] for shard in shards.value] for column in (2, 3))
         bounds = zip(lows.to_pylist(), highs.to_pylist())
-        numbers = [range(bisect_left(lasts, low), bisect_right(firsts, high)) for low, high in bounds]
+        numbers = [range(bisect_left(lasts, a), bisect_right(firsts, b)) for a, b in bounds]
         return pa.array(map(list, numbers), pa.list_(pa.int32()))
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +136,16 @@ def _find(ranges: DataFrame, folder: str) -> DataFrame:
             blocks, directory = (open_file(uri, name) for name in shards.value[number][:2])
             with blocks, directory:
                 shard = Shard(blocks, directory.read())
-                found = (line for row in of_shard for line in shard.lines_between(row["low"], row["high"]))
+                bounds = ((row["low"], row["high"]) for row in of_shard)
+                found = (line for low, high in bounds for line in shard.lines_between(low, high))
                 while lines := list(islice(found, _LINES_PER_BATCH)):
                     yield pa.record_batch({"fields": [line.split(b" ", 2)[2] for line in lines]})
 
     return (
         ranges.select(F.col("low").cast("binary"), F.col("high").cast("binary"))
         .distinct()
-        .withColumn("shard", F.explode_outer(F.arrow_udf(shard_numbers, "array<int>")("low", "high")))
+        .withColumn("shards", F.arrow_udf(shard_numbers, "array<int>")("low", "high"))
+        .select("low", "high", F.explode_outer("shards").alias("shard"))
         .where(F.col("shard").isNotNull())
         .repartition("shard")
         .sortWithinPartitions("shard", "low")

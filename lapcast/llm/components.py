@@ -11,7 +11,7 @@ from lapcast.llm.staging import Workspace, join_salted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For links between the two columns, each ``node`` with the ``root``, the least, of its component.
+    """For links between the two columns, each ``node`` and its component's least, the ``root``.
 
     Roots have no row of their own. The number of steps grows with the logarithm of a component's
     size, and no step gathers a node's neighbours in one task.

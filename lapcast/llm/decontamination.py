@@ -71,7 +71,8 @@ def with_leaks(
         .groupBy("row_key")
         .agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("leaks"))
     )
-    joined = docs.drop("leaks").select(F.struct("*").alias("doc"), row_key()).join(by_row, "row_key", "left")
+    rows = docs.drop("leaks").select(F.struct("*").alias("doc"), row_key())
+    joined = rows.join(by_row, "row_key", "left")
     return joined.select("doc.*", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
 
 
@@ -110,7 +111,7 @@ def _myers(matches: Iterator, every_row) -> Iterator[tuple]:
 
 def _leaks_of(items: DataFrame, error_rate: float) -> Column:
     spark = items.sparkSession
-    block = spark.sparkContext.broadcast(list(map(tuple, items.select("item_id", "text").collect())))
+    block = spark.sparkContext.broadcast([(row.item_id, row.text) for row in items.collect()])
     matcher = batches.once_per_worker(spark, lambda: _Matcher(block.value, error_rate))
     return batches.from_text(lambda texts: matcher().leaks(texts), _LEAKS, _RUN_BYTES)
 
@@ -159,7 +160,7 @@ class _Matcher:
             to_beat = min(found[row].get(item_id, budget + 1), budget + 1)
             if to_beat and (distance := edit_distance_within(text, joined[start:stop])) < to_beat:
                 found[row][item_id] = distance
-        ordered = [sorted(row.items(), key=lambda leak: (leak[0] is not None, leak)) for row in found]
+        ordered = [sorted(row.items(), key=lambda one: (one[0] is not None, one)) for row in found]
         return pa.array(ordered, _ARROW_LEAKS)
 
     def _normalised(self, texts: list[str]) -> tuple[str, np.ndarray]:

@@ -56,7 +56,7 @@ class _Totals(NamedTuple):
 class InterpolatedModel:
     """A fitted model, with the counts of every n-gram of the documents that it was given.
 
-    ``weights[k, b]`` mixes the floor and the orders 1, 2, ... for a token whose longest seen context
+    ``weights[k, b]`` mixes the floor and orders 1, 2, ... for a token whose longest seen context
     is that of order ``k`` and was seen from ``2**b`` to under ``2**(b + 1)`` times.
     """
 
@@ -197,9 +197,7 @@ class _Chunk:
 def _cut_into_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in rows:
-            for run in batches.text_runs(batch["text"], chunk_bytes):
-                yield _Chunk.encode(next(numbers), batch[run])
+        return map(_Chunk.encode, numbers, batches.in_runs(rows, "text", chunk_bytes))
 
     return docs.mapInArrow(cut, _CHUNKS)
 
@@ -260,7 +258,8 @@ def _per_chunk(
             by_order.append(of_distinct[which].astype(np.int64))
         return compute(chunk, by_order)
 
-    return chunks.groupBy("chunk").cogroup(counts.groupBy("chunk")).applyInArrow(with_counts, schema)
+    together = chunks.groupBy("chunk").cogroup(counts.groupBy("chunk"))
+    return together.applyInArrow(with_counts, schema)
 
 
 def _learn_weights(chunks: DataFrame, counts: DataFrame, totals: _Totals, order: int) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Language identification by segmentation-marginalised unigrams.
 
 Each language has its own probabilities for the pieces of one fixed public vocabulary. A text's
-likelihood sums over all the ways to cut it into pieces, so no tokenizer's choice favours a language.
+likelihood sums over all ways to cut it into pieces, so no tokenizer's choice favours a language.
 The probabilities are learnt by expectation-maximisation over the same sums (Kudo, 2018).
 
 Only letters are evidence: a text is read as its runs of letters, in lower case, each after a space.
@@ -30,12 +30,13 @@ _SMOOTHING = 0.01
 # Work is cut up so that bytes times languages stay within these.
 _TEXT_CELLS = 1 << 26
 _LATTICE_CELLS = 1 << 17
+_MAX_RUN_BYTES = 12 << 20
 _MAX_TRAINING_TASKS = 64
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, its log-prior and a row of log-probabilities of the vocabulary's pieces."""
+    """For each language, its log-prior and a row with the log-probability of each piece."""
 
     vocabulary: Vocabulary
     languages: list[str]
@@ -87,7 +88,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     names, log_priors = [*model.languages, UNDETERMINED], model.log_priors
-    shared = docs.sparkSession.sparkContext.broadcast((tuple(model.vocabulary), model.log_probabilities))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((tuple(model.vocabulary), model.log_probabilities))
 
     def identify(texts: pa.Array) -> pa.Array:
         trie, log_probabilities = shared.value
@@ -103,7 +105,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         best = pa.array(names).take(np.where(has_letter, evidence.argmax(0), len(log_priors)))
         return pa.StructArray.from_arrays([best, posterior * has_letter], ["lang", "score"])
 
-    found = batches.from_text(identify, "lang string, score double", _TEXT_CELLS // max(len(names), 6))
+    run_bytes = min(_TEXT_CELLS // len(names), _MAX_RUN_BYTES)
+    found = batches.from_text(identify, "lang string, score double", run_bytes)
     return docs.withColumns({"lang_pred": found["lang"], "score": found["score"]})
 
 
@@ -124,14 +127,17 @@ def _sampled_words(labelled: DataFrame, sizes: dict[str, int], n_documents: int)
     )
 
 
-def _expected_counts(words: DataFrame, trie: Broadcast, log_probabilities: np.ndarray) -> np.ndarray:
+def _expected_counts(
+    words: DataFrame, trie: Broadcast, log_probabilities: np.ndarray
+) -> np.ndarray:
     current = words.sparkSession.sparkContext.broadcast(log_probabilities)
 
     def expect(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(current.value.shape)
         for batch in rows:
             for language in batch["language"].unique().to_pylist():
-                own, model = batch.filter(pc.equal(batch["language"], language)), current.value[language]
+                model = current.value[language]
+                own = batch.filter(pc.equal(batch["language"], language))
                 for run, lattice in _lattices(Vocabulary(*trie.value), own["word"], 1):
                     counts[language] += lattice.expected_counts(model, own["count"][run].to_numpy())
         cells = np.flatnonzero(counts)
@@ -150,7 +156,9 @@ def _log_probabilities(counts: np.ndarray) -> np.ndarray:
     return np.log(smoothed / smoothed.sum(1, keepdims=True)).astype(np.float32)
 
 
-def _lattices(vocabulary: Vocabulary, words: pa.Array, n_languages: int) -> Iterator[tuple[slice, Lattice]]:
+def _lattices(
+    vocabulary: Vocabulary, words: pa.Array, n_languages: int
+) -> Iterator[tuple[slice, Lattice]]:
     for run in batches.text_runs(words, max(_LATTICE_CELLS // n_languages, 4096)):
         spaced = pc.utf8_replace_slice(pc.utf8_lower(words[run]), 0, 0, " ")
         letters = pc.utf8_rtrim(pc.replace_substring_regex(spaced, f"[^{_LETTERS}]+", " "), " ")

@@ -62,19 +62,20 @@ class Lattice:
         self._stretch_first = cuts[self._stretch]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
-        """For each row of piece log-probabilities, each word's log-probability over all spellings."""
+        """For each row of piece log-probabilities, each word's own, summed over its spellings."""
         of_stretches = self._forward(log_probabilities)[:, self._ends]
         words = self._word_of_byte[self._ends]
-        return np.array([np.bincount(words, row, self._n_words) for row in of_stretches], np.float64)
+        return np.array([np.bincount(words, row, self._n_words) for row in of_stretches], float)
 
     def expected_counts(self, log_probabilities: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used, on average over the spellings under one set of probabilities."""
+        """How often each piece is used under one model, on average over the words' spellings."""
         model, stretch_last = log_probabilities[None], self._ends[self._stretch]
         after = np.where(self._last == stretch_last, -1, self._last + 1)
         forward = self._forward(model)[0]
         backward = self._sweep(model, stretch_last - self._first, after, self._first)[0]
         through = forward[self._before()] + log_probabilities[self._pieces] + backward[after]
-        uses = np.exp(through - forward[stretch_last]) * word_counts[self._word_of_byte[self._first]]
+        chances = np.exp(through - forward[stretch_last])
+        uses = chances * word_counts[self._word_of_byte[self._first]]
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
     def _before(self) -> np.ndarray:
@@ -86,7 +87,7 @@ class Lattice:
     def _sweep(
         self, models: np.ndarray, steps: np.ndarray, sources: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
-        """The log of the sum over all paths to each byte. Paths start from the extra last column."""
+        """The log of the sum over all paths to each byte. Paths start in the extra last column."""
         order = np.argsort(steps * self._size + targets)
         sources, targets, pieces = sources[order], targets[order], self._pieces[order]
         arrivals = batches.boundaries(targets)
@@ -98,8 +99,10 @@ class Lattice:
         return sums
 
 
-def _occurrences(vocabulary: Vocabulary, data: np.ndarray, word_ends: np.ndarray) -> list[np.ndarray]:
-    """The first byte, last byte and piece of each occurrence, by walking the trie from every byte."""
+def _occurrences(
+    vocabulary: Vocabulary, data: np.ndarray, word_ends: np.ndarray
+) -> list[np.ndarray]:
+    """Each occurrence's first byte, last byte and piece, by walking the trie from every byte."""
     found = []
     first, states = np.arange(len(data)), np.zeros(len(data), np.int32)
     for ahead in count():

@@ -75,7 +75,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
     new ones are replaced. An empty table gives no rows.
     """
     workspace = Workspace(docs.sparkSession)
-    names = [F.col(level.name) if isinstance(level.name, str) else level.name for level in mixture.levels]
+    names = [F.col(one.name) if isinstance(one.name, str) else one.name for one in mixture.levels]
     size = F.greatest((count_tokens() if tokens is None else tokens).cast("bigint"), F.lit(1))
     rows = docs.select(
         F.struct("*").alias("doc"),
@@ -84,7 +84,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
         size.alias("n_tokens"),
     )
     sizes = workspace.keep("sizes", rows.drop("doc"))
-    stock = sizes.groupBy("path").agg(F.count("*").alias("n_docs"), F.sum("n_tokens").alias("stock"))
+    stock = sizes.groupBy("path").agg(F.expr("count(*) n_docs"), F.expr("sum(n_tokens) stock"))
     budgets = workspace.keep("budgets", leaf_budgets(workspace.keep("leaves", stock), mixture))
     plan = workspace.keep("plan", _reading_plan(sizes, budgets, mixture.seed))
     workspace.drop("sizes", "leaves", "budgets")
@@ -103,7 +103,7 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
 
 
 def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
-    """Add each leaf's ``budget`` in whole tokens, given its ``path`` and its ``stock`` of tokens."""
+    """Add each leaf's ``budget`` in whole tokens, given its ``path`` and its ``stock`` of them."""
     usable = F.lit(True)
     for depth, level in enumerate(mixture.levels, 1):
         usable &= level.weight(F.slice("path", 1, depth)) > 0
@@ -130,7 +130,7 @@ def leaf_budgets(leaves: DataFrame, mixture: Mixture) -> DataFrame:
 
 
 def _share_among_siblings(nodes: DataFrame, siblings: Groups) -> DataFrame:
-    """Water-filling: each gets the same tokens per unit of weight, or all it has if that is less."""
+    """Water-filling: each gets the same tokens per unit of weight, or else all that it has."""
     supply, weight, to_share = F.col("supply"), F.col("weight"), F.col("to_share")
     richest_first = [(supply / weight).desc(), "path"]
     nodes = siblings.with_running_sums(

@@ -73,7 +73,8 @@ class QualityModel:
 
     def _run(self, texts: pa.Array) -> tuple[attention.Pass, np.ndarray]:
         features, offsets = describe_passages(texts)
-        return attention.forward(self.weights, (features - self.centre) / self.spread, offsets), offsets
+        scaled = (features - self.centre) / self.spread
+        return attention.forward(self.weights, scaled, offsets), offsets
 
 
 def fit_quality_model(
@@ -152,12 +153,13 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spellings = distinct.cast(pa.large_binary()).to_pylist()
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words]
     lengths = np.minimum(pc.binary_length(distinct).to_numpy(), _WORD_LENGTHS)[words] - 1
+    repeats = _repeats(hashes, passages, text_of[passages])
     features = [
         np.log1p(passage_sizes, dtype=np.float32)[:, None],
         shares(passage_of_byte, before * _N_KINDS + kinds, _N_KINDS**2),
         shares(passages, lengths, _WORD_LENGTHS),
         shares(passages, (hashes % _WORD_BUCKETS).astype(np.int32), _WORD_BUCKETS),
-        *[shares(passages, again, 2)[:, 1:] for again in _repeats(hashes, passages, text_of[passages])],
+        *[shares(passages, is_repeat, 2)[:, 1:] for is_repeat in repeats],
     ]
     return np.hstack(features), offsets
 
@@ -174,4 +176,5 @@ def _repeats(words: np.ndarray, passages: np.ndarray, texts: np.ndarray) -> list
         return np.diff(np.maximum.accumulate(numbers.to_numpy()), prepend=-1) == 0
 
     last = np.where(np.diff(texts, prepend=-1) == 0, np.roll(words, 1), 0)
-    return [words == last, seen_before(words, passages), seen_before(batches.mix(last, words), texts)]
+    pairs = batches.mix(last, words)
+    return [words == last, seen_before(words, passages), seen_before(pairs, texts)]

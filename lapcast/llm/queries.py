@@ -81,7 +81,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
-def predicted_languages(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def predicted_languages(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's language, learnt from two thirds of the documents."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", _is_held_out())
     pieces = tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir)
@@ -102,7 +104,7 @@ def repeat_removal_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Archive all pages, look every URL up in the index, and describe the records that it leads to."""
+    """Archive all pages, look every URL up in the index, and describe the records found."""
     pages, folder = read_table(spark, data_dir, "pages"), output_folder(spark, output_dir)
     warc.write_archive(pages, folder)
     return warc.read_urls(pages, folder).select(
@@ -141,7 +143,7 @@ def training_mixture() -> Mixture:
 
 
 def _domain() -> Column:
-    curated = [F.when(F.col("source").isin(sources), name) for name, sources in DOMAIN_SOURCES.items()]
+    curated = [F.when(F.col("source").isin(own), name) for name, own in DOMAIN_SOURCES.items()]
     return F.coalesce(*curated, F.lit("web"))
 
 

@@ -28,7 +28,7 @@ from lapcast.llm.run_length_index import RunLengthIndex
 from lapcast.llm.staging import Workspace, join_measured, join_salted
 
 _ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
-_PIECES = f"{_ROW_KEY}, start bigint, size bigint, key bigint, weight bigint, digest binary, bytes binary"
+_PIECES = f"{_ROW_KEY}, start long, size long, key long, weight long, digest binary, bytes binary"
 _SPANS = "spans array<struct<start: bigint, stop: bigint>>"
 _FIRST_ANCHOR_BYTES = 64
 _RUN_BYTES = 1 << 21
@@ -71,7 +71,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, group_bytes: int = 1 <
 def _shared_pieces(
     workspace: Workspace, texts: DataFrame, window: int, group_bytes: int
 ) -> tuple[DataFrame, list[str]]:
-    """The pieces that may hold a repeat, in bounded groups by key, and the tables that they are in."""
+    """The pieces that may hold a repeat, in bounded groups by key, and their tables' names."""
     n_anchors = max(window - _FIRST_ANCHOR_BYTES, window // 2) + 1
     uncut = texts.join(_lone_keys(texts, window, n_anchors), "row_key", "left")
     uncut = uncut.selectExpr("*", "0L AS start", "0L AS key")
@@ -94,7 +94,7 @@ def _lone_keys(texts: DataFrame, window: int, n_anchors: int) -> DataFrame:
     """For each text, the keys that occur nowhere else. No text is shuffled to find them."""
 
     def list_keys(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_runs(rows):
+        for batch in batches.in_runs(rows, "bytes", _RUN_BYTES):
             data, offsets = batches.unpack(batch["bytes"])
             pieces = anchors.cut(data, offsets, window, n_anchors)
             columns = {
@@ -120,12 +120,13 @@ def _cut(uncut: DataFrame, window: int, n_anchors: int) -> DataFrame:
     """The pieces of texts or of longer pieces, but for those with one of the ``lone_keys``."""
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_runs(rows, max(_RUN_BYTES * n_anchors // window, 1)):
+        for batch in batches.in_runs(rows, "bytes", max(_RUN_BYTES * n_anchors // window, 1)):
             data, offsets = batches.unpack(batch["bytes"])
             pieces = anchors.cut(data, offsets, window, n_anchors)
             lone_keys = batch["lone_keys"].flatten().to_numpy().view(np.uint64)
             pieces, raw = pieces.where(~np.isin(pieces.keys, lone_keys)), data.tobytes()
-            strings = [raw[start:stop] for start, stop in zip(pieces.starts.tolist(), pieces.stops.tolist())]
+            bounds = zip(pieces.starts.tolist(), pieces.stops.tolist())
+            strings = [raw[start:stop] for start, stop in bounds]
             outer_keys = batch["key"].to_numpy().view(np.uint64)[pieces.rows]
             columns = {
                 "row_key": batch["row_key"].take(pieces.rows),
@@ -147,7 +148,8 @@ def _long_matches(pieces: DataFrame, min_bytes: int) -> DataFrame:
     def mark(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _whole_groups(rows):
             data, offsets = batches.unpack(shard["bytes"])
-            lengths = RunLengthIndex(data, offsets, shard["copies"].to_numpy()).matching_statistics()
+            index = RunLengthIndex(data, offsets, shard["copies"].to_numpy())
+            lengths = index.matching_statistics()
             starts = np.flatnonzero(lengths >= min_bytes)
             spans = _maximal_spans(starts, starts + lengths[starts], offsets)
             marked = pa.record_batch({"digest": shard["digest"], "spans": spans})
@@ -163,10 +165,6 @@ def _long_matches(pieces: DataFrame, min_bytes: int) -> DataFrame:
     )
 
 
-def _in_runs(rows: Iterator[pa.RecordBatch], run_bytes: int = _RUN_BYTES) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for batch in rows for run in batches.text_runs(batch["bytes"], run_bytes))
-
-
 def _whole_groups(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows that are sorted by key, in lots for one index each that never split a key."""
     unfinished = []
@@ -187,8 +185,10 @@ def _maximal_spans(starts: np.ndarray, stops: np.ndarray, offsets: np.ndarray) -
     is_first = np.ones(len(starts), bool)
     is_first[1:] = (starts[1:] > reach[:-1]) | (rows[1:] != rows[:-1])
     rows, starts, stops = rows[is_first], starts[is_first], reach[np.roll(is_first, -1)]
-    spans = pa.StructArray.from_arrays([starts - offsets[rows], stops - offsets[rows]], ["start", "stop"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(offsets))).astype(np.int32), spans)
+    within_rows = [starts - offsets[rows], stops - offsets[rows]]
+    spans = pa.StructArray.from_arrays(within_rows, ["start", "stop"])
+    first_of_row = np.searchsorted(rows, np.arange(len(offsets)))
+    return pa.ListArray.from_arrays(first_of_row.astype(np.int32), spans)
 
 
 def _cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
@@ -204,4 +204,5 @@ def _cut_out(texts: pa.Array, marks: pa.Array) -> pa.Array:
     starts, stops = over_all_bytes(spans)
     kept = np.concatenate([data[a:b] for a, b in zip([0, *stops], [*starts, len(data)])])
     removed_before = batches.offsets_of(stops - starts)[spans.offsets.to_numpy()]
-    return pa.StructArray.from_arrays([spans, batches.pack(kept, offsets - removed_before)], ["spans", "kept"])
+    kept = batches.pack(kept, offsets - removed_before)
+    return pa.StructArray.from_arrays([spans, kept], ["spans", "kept"])

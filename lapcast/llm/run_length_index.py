@@ -91,7 +91,8 @@ def _common_prefixes(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> n
     ends = np.flatnonzero(text == 0)
     end_of = ends.repeat(np.diff(ends, prepend=-1))
     room = np.minimum(end_of[left] - left, end_of[right] - right)
-    eight_bytes = np.ndarray(len(text), "<u8", np.pad(text.astype(np.uint8), (0, 7)), strides=1).copy()
+    padded = np.pad(text.astype(np.uint8), (0, 7))
+    eight_bytes = np.ndarray(len(text), "<u8", padded, strides=1).copy()
 
     lengths, open_pairs = np.zeros(len(left), np.int64), np.flatnonzero(room)
     while len(open_pairs):

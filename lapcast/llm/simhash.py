@@ -112,13 +112,15 @@ def find_links(fingerprints: DataFrame, radius: int, tree_size: int = 2048) -> D
     )
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _in_runs(rows):
+        for batch in batches.in_runs(rows, "queries", _RUN_BYTES):
             nodes, offsets = batches.unpack(batch["nodes"], np.uint64)
             slots, _ = batches.unpack(batch["slots"], np.int32)
             queries, query_offsets = batches.unpack(batch["queries"], np.uint64)
-            values, ids = np.unique(np.concatenate([nodes, queries]).view(np.int64), return_inverse=True)
+            signed = np.concatenate([nodes, queries]).view(np.int64)
+            values, ids = np.unique(signed, return_inverse=True)
             roots, tree_of_query = np.arange(len(values)), batches.owners(query_offsets)
-            for asking, found in bk_trees.search(nodes, slots, offsets, queries, tree_of_query, radius):
+            pairs = bk_trees.search(nodes, slots, offsets, queries, tree_of_query, radius)
+            for asking, found in pairs:
                 bk_trees.unite(roots, ids[len(nodes) + asking], ids[found])
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             yield pa.record_batch({"one": values[linked], "other": values[roots[linked]]})
@@ -144,7 +146,7 @@ def shard_masks(n_fingerprints: int, radius: int) -> list[int]:
 
 
 def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
-    """One tree for each sorted ``part`` of each shard, with the bits that the part has all alike."""
+    """One tree for each sorted ``part`` of each shard, with the bits that its members share."""
     masks = F.lit(shard_masks(fingerprints.count(), radius)).cast("array<bigint>")
     sharded = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
     sharded = sharded.selectExpr("xxhash64(mask, fingerprint & mask) AS shard", "fingerprint")
@@ -176,19 +178,16 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
     return spread.mapInArrow(build, schema)
 
 
-def _in_runs(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[run] for batch in rows for run in batches.text_runs(batch["queries"], _RUN_BYTES))
-
-
 def _grouped(
     docs: DataFrame, shingle_words: int, radius: int, tree_size: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint, and each fingerprint's ``keeper``: its group's first row key."""
+    """Each row's key and fingerprint, and each fingerprint's ``keeper``: its group's first row."""
     workspace = Workspace(docs.sparkSession)
     members = docs.select(row_key(), simhash(shingle_words).alias("fingerprint"))
     members = workspace.keep("members", members)
     rank = F.struct(F.isnull("row_key.doc_id").alias("has_no_id"), "row_key")
-    classes = workspace.keep("classes", members.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
+    classes = members.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
+    classes = workspace.keep("classes", classes)
 
     stars = connected_components(find_links(classes.select("fingerprint"), radius, tree_size))
     joined = classes.join(stars.toDF("fingerprint", "root"), "fingerprint", "left")

@@ -58,15 +58,14 @@ def write_tokens(
 
     def filled_files(rows: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list, list]]:
         doc_ids, sizes, ids = [], [], []
-        for batch in rows:
-            for run in batches.text_runs(batch["text"], min(_RUN_BYTES, tokens_per_file)):
-                tokens, offsets = encoder().encode(batch["text"][run])
-                doc_ids += batch["doc_id"][run].to_pylist()
-                sizes.append(np.diff(offsets) + 1)
-                ids.append(np.insert(tokens, offsets[1:], end_id))
-                if sum(map(len, ids)) >= tokens_per_file:
-                    yield doc_ids, sizes, ids
-                    doc_ids, sizes, ids = [], [], []
+        for batch in batches.in_runs(rows, "text", min(_RUN_BYTES, tokens_per_file)):
+            tokens, offsets = encoder().encode(batch["text"])
+            doc_ids += batch["doc_id"].to_pylist()
+            sizes.append(np.diff(offsets) + 1)
+            ids.append(np.insert(tokens, offsets[1:], end_id))
+            if sum(map(len, ids)) >= tokens_per_file:
+                yield doc_ids, sizes, ids
+                doc_ids, sizes, ids = [], [], []
         if doc_ids:
             yield doc_ids, sizes, ids
 
@@ -118,7 +117,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
-    """The ``token_id`` at each distinct ``position`` of the stream, without decoding its neighbours.
+    """The ``token_id`` at each distinct ``position`` of the stream. No neighbour is decoded.
 
     Null positions and those outside the stream give no row.
     """

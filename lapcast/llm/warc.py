@@ -60,7 +60,7 @@ def write_archive(
     date = moment.strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lots = (batch[run] for batch in rows for run in batches.text_runs(batch["payload"], _RUN_BYTES))
+        lots = batches.in_runs(rows, "payload", _RUN_BYTES)
         waiting = (page for lot in lots for page in lot.to_pylist())
         for number, first in zip(count(), waiting):
             file, urls, offsets = NewFile(uri), [], []
@@ -80,12 +80,17 @@ def write_archive(
     workspace = Workspace(spark)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
-        F.col("page_id").cast("bigint"), "url", payload.alias("payload"), F.sha1(payload).alias("digest")
+        F.col("page_id").cast("bigint"),
+        "url",
+        payload.alias("payload"),
+        F.sha1(payload).alias("digest"),
     ).withColumn("identity", F.struct("page_id", "digest"))
-    rows = rows.join(_revisits(workspace, rows, min_revisit_bytes), "identity", "left").drop("identity")
+    revisits = _revisits(workspace, rows, min_revisit_bytes)
+    rows = rows.join(revisits, "identity", "left").drop("identity")
     captures = rows.mapInArrow(write, capture_index.CAPTURE)
-    captures = workspace.keep("captures", captures.withColumn("key", capture_index.url_key(F.col("url"))))
-    capture_index.write_index(captures, f"{folder}/index", moment.strftime("%Y%m%d%H%M%S"), lines_per_block)
+    captures = captures.withColumn("key", capture_index.url_key(F.col("url")))
+    captures, timestamp = workspace.keep("captures", captures), moment.strftime("%Y%m%d%H%M%S")
+    capture_index.write_index(captures, f"{folder}/index", timestamp, lines_per_block)
     workspace.drop("digests", "revisits", "captures")
 
 
@@ -180,7 +185,7 @@ def _parse_record(record: bytes) -> dict:
         "record_id": fields["WARC-Record-ID"],
         "payload": payload if fields["WARC-Type"] == "response" else None,
         "payload_bytes": int(response["Content-Length"]),
-        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
+        "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].split(":")[1]).hex(),
         "refers_to": numbers.get("Refers-To-Page-ID"),
         "refers_to_url": fields.get("WARC-Refers-To-Target-URI"),
     }

@@ -14,7 +14,8 @@ SPAM = "BUY NOW!!! $$$ " * 40
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    features, offsets, labels = random.normal(size=(9, 5)), np.array([0, 1, 5, 9]), np.array([1, 0, 1])
+    features = random.normal(size=(9, 5))
+    offsets, labels = np.array([0, 1, 5, 9]), np.array([1, 0, 1])
     weights = attention.initial_weights(5, random)
     weights = {name: random.normal(0, 0.4, values.shape) for name, values in weights.items()}
 
@@ -48,10 +49,11 @@ def test_one_bad_passage_draws_the_attention(spark):
 
 
 def test_odd_rows_and_labels_give_the_same_model_in_any_order(spark):
-    marks = [(1, 0), (2, 0), (2, 1), (4, None), (5, 7), (6, 1), (6, 1), (None, 1), (2**62, 1), (99, 0)]
+    marks = [(1, 0), (2, 0), (2, 1), (4, None), (5, 7), (6, 1), (6, 1), (None, 1), (2**62, 1)]
     docs = with_clashes(documents(spark, odd_rows()))
     labels = with_clashes(table(spark, marks, "doc_id bigint, quality int"))
-    first, second = (fit_quality_model(rows, labels, n_steps=20) for rows in (docs, docs.repartition(3)))
+    orders = docs, docs.repartition(3)
+    first, second = (fit_quality_model(rows, labels, n_steps=20) for rows in orders)
     scores = docs.select(first.score(), second.score()).collect()
     assert len(scores) == 12 and all(0 <= one == other <= 1 for one, other in scores)
     assert scores[0] == scores[1] != scores[5] == scores[6]

@@ -20,7 +20,7 @@ STRINGS = st.lists(st.sampled_from([0, 1, 255]), min_size=1, max_size=40).map(by
 
 def slow_removal(rows: list[tuple], width: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[at : at + width]) for at in range(len(text) - width + 1)] for text in texts]
+    windows = [[hash(one[at : at + width]) for at in range(len(one) - width + 1)] for one in texts]
     counts, found = Counter(window for own in windows for window in own), []
     for (doc_id, _), text, own in zip(rows, texts, windows):
         removed = np.zeros(len(text), bool)
@@ -49,7 +49,7 @@ def test_suffix_array(text):
 @given(st.lists(st.tuples(STRINGS, st.sampled_from([1, 1, 3])), min_size=1, max_size=5))
 def test_matching_statistics(counted):
     strings, copies = zip(*counted)
-    suffixes = [text[at:] for text, times in counted for at in range(len(text)) for _ in range(times)]
+    suffixes = [text[at:] for text, n in counted for at in range(len(text)) for _ in range(n)]
     counts = Counter(suffix[: size + 1] for suffix in suffixes for size in range(len(suffix)))
     expected = [
         sum(counts[text[at:end]] > 1 for end in range(at + 1, len(text) + 1))
@@ -81,14 +81,15 @@ def test_every_window_starts_in_one_piece_and_equal_windows_share_a_key(texts, n
 def test_odd_rows_and_edge_cases(spark):
     ascii_text = prose(30, 900, "ab c def gh i jk")
     just, short, halved = ascii_text[:400], ascii_text[500:899], ascii_text[1000:1500]
-    rows = odd_rows() + [(20, f"<{just}>"), (21, f"[{just}]"), (22, f"<{short}>"), (23, f"[{short}]")]
+    rows = odd_rows()
+    rows += [(20, f"<{just}>"), (21, f"[{just}]"), (22, f"<{short}>"), (23, f"[{short}]")]
     rows += [(24, halved), (25, halved[:250]), (26, halved[250:])]
     rows += [(27, "x" * 400), (28, "y" * 401), (29, "é€" * 30_000), (30, f"{prose(31, 99)}|" * 2)]
     assert_removes_as_by_counting(spark, rows, 400)
 
 
 @pytest.mark.parametrize("width, settings", [(400, {}), (30, NO_BROADCAST)])
-def test_a_passage_in_many_texts_is_split_into_bounded_groups(spark, with_settings, width, settings):
+def test_a_common_passage_is_split_into_bounded_groups(spark, with_settings, width, settings):
     draw, passage = random.Random(0), prose(0, 130)
     parts = [passage[draw.randrange(200) : -draw.randrange(1, 200)] for _ in range(80)]
     rows = [(n, f"{prose(n, 50)} {part} {prose(-n - 99, 50)}") for n, part in enumerate(parts, 1)]

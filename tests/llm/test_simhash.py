@@ -12,7 +12,17 @@ from lapcast.llm import bk_trees, queries
 from lapcast.llm.components import connected_components
 from lapcast.llm.simhash import drop_near_duplicates, find_links, near_duplicate_groups, shard_masks
 from lapcast.session import MAX_GROUP_ROWS
-from tests.llm.support import NO_BROADCAST, ascii_words, documents, odd_rows, prose, stored, table, tuples, with_clashes
+from tests.llm.support import (
+    NO_BROADCAST,
+    ascii_words,
+    documents,
+    odd_rows,
+    prose,
+    stored,
+    table,
+    tuples,
+    with_clashes,
+)
 
 
 def slow_simhash(text: str | None) -> int:

@@ -7,7 +7,16 @@ import xxhash
 from pyspark.sql import functions as F
 
 from lapcast.llm import sketches
-from tests.llm.support import NO_BROADCAST, ascii_words, documents, odd_rows, prose, table, tuples, with_clashes
+from tests.llm.support import (
+    NO_BROADCAST,
+    ascii_words,
+    documents,
+    odd_rows,
+    prose,
+    table,
+    tuples,
+    with_clashes,
+)
 
 
 def slow_sketch(text: str | None) -> tuple[int, ...]:
@@ -20,7 +29,7 @@ def slow_sketch(text: str | None) -> tuple[int, ...]:
 def test_every_hash_below_the_threshold_is_kept(spark):
     rows = odd_rows() + [(n, prose(n, n % 7)) for n in range(100)]
     sketched = sketches.with_sketch(with_clashes(documents(spark, rows)).repartition(2))
-    found = [(row.doc_id, tuple(row.sketch), row.fingerprint, row.key) for row in sketched.collect()]
+    found = [(r.doc_id, tuple(r.sketch), r.fingerprint, r.key) for r in sketched.collect()]
     hashes = [(doc_id, slow_sketch(text)) for doc_id, text in rows]
     assert Counter(found) == Counter(
         (doc_id, kept, "".join(f"{one:016x}" for one in kept), "mine") for doc_id, kept in hashes

@@ -39,7 +39,8 @@ def archive(spark, tmp_path_factory):
     # Without coalescing, even so few captures make several index shards.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        warc.write_archive(with_clashes(pages), str(folder), noon, file_bytes=5000, lines_per_block=7)
+        sizes = {"file_bytes": 5000, "lines_per_block": 7}
+        warc.write_archive(with_clashes(pages), str(folder), noon, **sizes)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     return folder
@@ -73,7 +74,8 @@ def test_the_files_are_plain_sequences_of_records(archive):
         while rest:
             header, rest = rest.split(b"\r\n\r\n", 1)
             fields = dict(re.findall(r"\r\n(\S+): ([^\r]*)", header.decode("ascii")))
-            assert header.startswith(b"WARC/1.1\r\n") and fields["WARC-Date"] == "2025-03-01T12:00:00Z"
+            assert header.startswith(b"WARC/1.1\r\n")
+            assert fields["WARC-Date"] == "2025-03-01T12:00:00Z"
             rest = rest[int(fields["Content-Length"]) :]
             assert rest.startswith(b"\r\n\r\n")
             headers, rest = [*headers, fields], rest[4:]
