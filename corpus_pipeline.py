@@ -55,7 +55,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each reads what the one before wrote as Parquet."""
+    """Apply the stages to the folder's documents, with a Parquet table between any two."""
     workspace = Workspace(spark)
     docs, written = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
