@@ -10,37 +10,43 @@ DEFAULT_RAIN_PROB = 0.0
 DEFAULT_TEMP_C = 20.0
 WET_FROM_RAIN_PROB = 0.75
 
-# Variants keep a value's JSON type, so one odd slot or field never spoils the others.
-_ENVELOPE_SCHEMA = "array<struct<list: array<variant>, end_of_payload: boolean>>"
+# Slots stay JSON text until they are needed, so one odd slot or field never spoils the others.
+_ENVELOPE_SCHEMA = "array<struct<list: array<string>, end_of_payload: string>>"
+# Variants keep a value's JSON type, which tells a number from a string of digits.
 _SLOT_SCHEMA = "struct<dt_txt: string, pop: variant, main: struct<temp: variant>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A Unicode noncharacter. It leads any string that would otherwise pass for an object's JSON text.
+_ONLY_TEXT = "\uffff"
 
 
 def parse_payload(payload: Column) -> Column:
     """The payload as a struct; null unless its whole text is one JSON object.
 
     ``from_json`` stops after the first complete value and would accept trailing rubbish. The
-    payload is therefore parsed as the first element of an array that must end in a marker.
+    payload is therefore parsed as the first element of an array that must end in a marker. The
+    marker holds the payload's own hash, so no payload can contain it.
     """
-    envelope = F.concat(F.lit("["), payload, F.lit(',{"end_of_payload":true}]'))
+    marked = F.replace(payload, F.lit('"{'), F.lit('"' + _ONLY_TEXT + "{"))
+    end = F.concat(F.lit(',{"end_of_payload":"'), F.md5(payload), F.lit('"}]'))
+    envelope = F.concat(F.lit("["), marked, end)
 
     def first_if_whole(parts: Column) -> Column:
-        return F.when((F.size(parts) == 2) & F.get(parts, 1)["end_of_payload"], F.get(parts, 0))
+        return F.when(F.get(parts, 1)["end_of_payload"] == F.md5(payload), F.get(parts, 0))
 
     return _apply_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON), first_if_whole)
 
 
 def raw_slots(payload: Column) -> Column:
-    """The elements of the payload's ``list``; null if it is unreadable or has no such array."""
+    """The JSON text of each element of the payload's ``list``; null without a readable list."""
     return parse_payload(payload)["list"]
 
 
 def read_slot(raw_slot: Column) -> Column:
     """One slot as ``struct<dt_txt, rain_prob, temp_c>``, each null if missing or mistyped."""
     return _apply_once(
-        F.try_variant_get(raw_slot, "$", _SLOT_SCHEMA),
+        F.from_json(F.when(raw_slot.startswith("{"), raw_slot), _SLOT_SCHEMA),
         lambda slot: F.struct(
-            slot["dt_txt"].alias("dt_txt"),
+            F.replace(slot["dt_txt"], F.lit(_ONLY_TEXT)).alias("dt_txt"),
             _json_number(slot["pop"]).alias("rain_prob"),
             _json_number(slot["main"]["temp"]).alias("temp_c"),
         ),
@@ -54,9 +60,11 @@ def weather_at(payload: Column, forecast_time: Column) -> Column:
     their defaults together, so that a real value is never paired with an assumed one.
     """
 
-    def ends_search(raw_slot: Column) -> Column:
-        slot_time = F.try_variant_get(raw_slot, "$.dt_txt", "string")
-        return slot_time.isNull() | (slot_time == forecast_time)
+    def if_search_ends(slot: Column) -> Column:
+        return F.when(slot["dt_txt"].isNull() | (slot["dt_txt"] == forecast_time), slot)
+
+    def search(found: Column, raw_slot: Column) -> Column:
+        return F.coalesce(found, _apply_once(read_slot(raw_slot), if_search_ends))
 
     def weather(slot: Column) -> Column:
         usable = (
@@ -70,17 +78,23 @@ def weather_at(payload: Column, forecast_time: Column) -> Column:
             F.when(usable, False).otherwise(True).alias("is_default"),
         )
 
-    return _apply_once(read_slot(F.get(F.filter(raw_slots(payload), ends_search), 0)), weather)
+    nothing = F.lit(None).cast("struct<dt_txt: string, rain_prob: double, temp_c: double>")
+    return F.aggregate(F.coalesce(raw_slots(payload), F.array()), nothing, search, weather)
 
 
-def is_wet(rain_prob: Column) -> Column:
+def is_wet(rain_prob: Column, threshold: Column | float = WET_FROM_RAIN_PROB) -> Column:
     """Whether rain is likely enough to treat the race as wet."""
-    return rain_prob >= WET_FROM_RAIN_PROB
+    return rain_prob >= threshold
 
 
-def wet_adjusted(quali_s: Column, wet_factor: Column, rain_prob: Column) -> Column:
+def wet_adjusted(
+    quali_s: Column,
+    wet_factor: Column,
+    rain_prob: Column,
+    threshold: Column | float = WET_FROM_RAIN_PROB,
+) -> Column:
     """The qualifying time scaled by the driver's wet factor if the race is wet."""
-    return F.when(is_wet(rain_prob), quali_s * wet_factor).otherwise(quali_s)
+    return F.when(is_wet(rain_prob, threshold), quali_s * wet_factor).otherwise(quali_s)
 
 
 def _json_number(value: Column) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.functions.forecast import wet_adjusted
+from lapcast.functions.forecast import WET_FROM_RAIN_PROB, wet_adjusted
 from lapcast.functions.numbers import square
 from lapcast.operators import entrants, laps, weather
 from lapcast.operators.entrants import ENTRY
@@ -36,6 +36,10 @@ FEATURES = (
     "won_last_year",
 )
 
+# The features that come from last year's laps, and those that follow from the qualifying time.
+HISTORY_FEATURES = ("sector1_s", "sector2_s", "sector3_s", "sector_total_s")
+TIME_FEATURES = ("quali_s", "quali_sq", "wet_quali_s", "wet_quali_sq")
+
 _WET_TIMES = {"wet_quali_s", "wet_quali_sq"}
 _NEED_WEATHER = {"rain_prob", "temp_c", *_WET_TIMES}
 _NEED_ATTRIBUTES = {
@@ -50,12 +54,19 @@ _NEED_ATTRIBUTES = {
 }
 
 
-def describe_entrants(tables: Tables, columns: Collection[str]) -> DataFrame:
+def describe_entrants(
+    tables: Tables, columns: Collection[str], rain_threshold: float | DataFrame = WET_FROM_RAIN_PROB
+) -> DataFrame:
     """The entries with those of the named columns that don't come from last year's laps.
 
-    A lookup is read and joined only if a named column needs it.
+    A lookup is read and joined only if a named column needs it. A race is wet from a chance of rain
+    of ``rain_threshold`` on. That is one number, or a table by ``race_id`` whose columns are added.
     """
     rows = entrants.entries_of(tables).withColumn("quali_sq", square("quali_s"))
+    if isinstance(rain_threshold, DataFrame):
+        rows = join_lookup(rows, rain_threshold, ["race_id"])
+    else:
+        rows = rows.withColumn("rain_threshold", F.lit(float(rain_threshold)))
     if _NEED_ATTRIBUTES.intersection(columns):
         rows = entrants.with_attributes(rows, tables.driver_attrs)
     if "team_score" in columns:
@@ -69,8 +80,8 @@ def describe_entrants(tables: Tables, columns: Collection[str]) -> DataFrame:
         won = F.when(F.col("driver") == F.col("last_winner"), 1).otherwise(0)
         rows = rows.withColumn("won_last_year", won)
     if _WET_TIMES.intersection(columns):
-        wet_time = wet_adjusted(F.col("quali_s"), F.col("wet_factor"), F.col("rain_prob"))
-        rows = rows.withColumns({"wet_quali_s": wet_time, "wet_quali_sq": square(wet_time)})
+        time = wet_adjusted(*map(F.col, ("quali_s", "wet_factor", "rain_prob", "rain_threshold")))
+        rows = rows.withColumns({"wet_quali_s": time, "wet_quali_sq": square(time)})
     return rows
 
 
@@ -84,10 +95,13 @@ def with_history(entries: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def feature_table(
-    tables: Tables, columns: Sequence[str], session_types: Sequence[str] = (RACE,)
+    tables: Tables,
+    columns: Sequence[str],
+    session_types: Sequence[str] = (RACE,),
+    rain_threshold: float | DataFrame = WET_FROM_RAIN_PROB,
 ) -> DataFrame:
     """The named columns, unfilled, and the label: one row per entry and session type."""
-    entries = describe_entrants(tables, columns)
+    entries = describe_entrants(tables, columns, rain_threshold)
     entries = entries.withColumn("session_type", F.explode(F.lit(list(session_types))))
     history = tables.laps.where(F.col("session_type").isin(*session_types))
     return with_history(entries, history).select(*ENTRY, *columns, "label_s")

@@ -4,7 +4,8 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from lapcast.functions.forecast import raw_slots, read_slot, weather_at
-from tests.support.sample_data import RACE_TIME, payload, slot
+from lapcast.jobs import find_jobs
+from tests.support.sample_data import RACE_TIME, START, odd_tables, payload, slot, write_tables
 
 GOOD = payload(slot(0.5, 9))
 UNREADABLE = [
@@ -15,6 +16,7 @@ UNREADABLE = [
     GOOD[:-1],
     GOOD + "]",
     GOOD + " x",
+    GOOD + ',{"end_of_payload":true}] junk',
     GOOD + GOOD,
     f"{GOOD},{GOOD}",
     f"[{GOOD}]",
@@ -45,6 +47,9 @@ def test_each_field_of_each_slot_stands_alone(spark):
         (slot(True, "NaN"), (RACE_TIME, None, None)),
         (slot([1], 10**25, None), (None, None, 1e25)),
         ({"Pop": 1, "pop": 0.1 + 0.2, "main": [{"temp": 4}]}, (None, 0.1 + 0.2, None)),
+        ('{"pop": 1}', (None, None, None)),
+        ([{"pop": 1}], (None, None, None)),
+        (slot(0, 1, '{"'), ('{"', 0.0, 1.0)),
         (7, (None, None, None)),
         (None, (None, None, None)),
     ]
@@ -68,6 +73,25 @@ def test_the_first_matching_slot_counts_or_else_both_defaults(spark):
     assert list(map(tuple, actual)) == list(cases.values())
 
 
+def test_all_weather_jobs_ignore_a_repeated_key_and_refuse_a_forged_end(spark, tmp_path):
+    repeated_key = payload(slot(0.9, 11), {"dt_txt": "later", "wind": 1, "gust": 2})
+    texts = [repeated_key.replace("gust", "wind"), GOOD + ',{"end_of_payload":true}] junk']
+    fetches = [
+        {"fetch_id": n, "race_id": n, "fetched_at": START, "payload": text}
+        for n, text in enumerate(texts, 1)
+    ]
+    data = write_tables(tmp_path, races=odd_tables()["races"][:2], forecasts=fetches)
+    expected = {
+        "forecast_slots": {(1, 0.9, 11), (1, None, None)},
+        "race_weather": {(1, 0.9, 11), (2, 0, 20)},
+        "stream_race_weather": {(1, 0.9, 11), (2, 0, 20)},
+        "forecast_revisions": {(1, 0.9, 11)},
+    }
+    for job, rows in expected.items():
+        weather = find_jobs()[job](spark, data).select("race_id", "rain_prob", "temp_c")
+        assert set(map(tuple, weather.collect())) == rows
+
+
 def test_unreadable_payloads_are_reported_by_fetch(spark, on_odd):
     report = spark.read.parquet(f"{on_odd.folder('forecast_slots')}/unreadable_payloads")
     assert dict(report.select("fetch_id", "fault").collect()) == {

@@ -69,4 +69,4 @@ def test_traffic_is_found_without_sorting_a_race(spark, odd_dir, plan_of):
     "job", ["forecast_slots", "race_weather", "forecast_revisions", "entrant_features"]
 )
 def test_a_payload_is_parsed_once(job, spark, odd_dir, plan_of):
-    assert plan_of(find_jobs()[job](spark, odd_dir)).count("from_json") == 1
+    assert plan_of(find_jobs()[job](spark, odd_dir)).count("from_json(ArrayType") == 1
