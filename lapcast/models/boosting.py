@@ -3,6 +3,7 @@
 Models are counted first. Those within the row limit are shuffled to tasks, which fit and score
 hundreds at a time. A race's trees are far larger than its rows, so they stay in the task unless
 they are asked for. Models beyond the limit are fitted by aggregations over the whole cluster.
+Either way gives the same model: where its trees may cut is one of its settings.
 """
 
 from __future__ import annotations
@@ -18,17 +19,16 @@ from pyspark.sql.types import StructType
 
 from lapcast.models.in_task import FitOptions, fit_partition
 from lapcast.models.on_cluster import fit_on_cluster
-from lapcast.models.points import MAX_BINS
+from lapcast.models.points import MAX_HISTOGRAM_CELLS
 from lapcast.operators.skew import Groups, join_counted
 from lapcast.session import checkpoint, max_model_rows
 
 FIT_COLUMNS = ("features", "target", "weight", "boosting")
 MONOTONE_LEAF_PENALTY = 1.0
+DEFAULT_MAX_BINS = 1024
 
 _ROWS_PER_TASK = 100_000
 _MAX_TASKS = 200_000
-# Large models are fitted together for as long as their histograms have fewer cells than this.
-_MAX_HISTOGRAM_CELLS = 2_000_000
 _SCORE_FIELDS = "predicted_s double, staged_s array<double>"
 _SUMMARY_FIELD = """
     model struct<n_splits: array<bigint>, gains: array<double>, nodes: array<struct<
@@ -41,17 +41,22 @@ def boosting_settings(
     learning_rate: Column | float,
     max_depth: Column | int,
     signs: Column | list[int] | None = None,
+    max_bins: int | None = DEFAULT_MAX_BINS,
 ) -> Column:
     """The ``boosting`` column that ``fit_and_score`` expects.
 
     ``signs`` has, for each feature, 1 if the prediction may never fall as it grows, -1 if it may
     never rise, and 0 if it is free. A model that has signs also has its leaves penalised.
+
+    Trees cut a feature between at most ``max_bins`` bins of equal weight, or between any two values
+    if it has no more than that. None allows every cut, for a model of one feature and no signs.
     """
     signs = F.lit(signs).cast("array<int>")
     return F.struct(
         F.lit(n_trees).alias("n_trees"),
         F.lit(learning_rate).cast("double").alias("learning_rate"),
         F.lit(max_depth).alias("max_depth"),
+        F.lit(max_bins or 0).alias("max_bins"),
         F.when(signs.isNull(), 0.0).otherwise(MONOTONE_LEAF_PENALTY).alias("penalty"),
         # Spark converts a long run of null arrays to Arrow twenty times slower than empty ones.
         F.coalesce(signs, F.array()).alias("signs"),
@@ -77,7 +82,7 @@ def fit_and_score(
     *,
     stages: Sequence[int] = (),
     keep_nodes: bool = False,
-    always_exact: bool = False,
+    on_cluster: bool = False,
 ) -> Fit:
     """Fit a model for each value of the non-null ``keys``, and score all of its rows.
 
@@ -86,14 +91,18 @@ def fit_and_score(
     it is only scored. Every model needs a row that trains.
 
     ``stages`` lists tree counts after which ``staged_s`` also notes the prediction. Without
-    ``keep_nodes``, only tree 0 is kept. Models with thousands of points are cut only at quantiles
-    of their features, unless ``always_exact`` asks for a much slower search of every cut, which
-    is for models without ``signs``.
+    ``keep_nodes``, only tree 0 is kept. ``on_cluster`` spreads every model over the cluster,
+    however small, as suits models whose rows grow with the whole input.
     """
-    options = FitOptions(tuple(stages), keep_nodes, always_exact)
-    limit = max_model_rows(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
-    n_models, n_rows, largest = sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    options = FitOptions(tuple(stages), keep_nodes)
+    limit = 0 if on_cluster else max_model_rows(rows.sparkSession)
+    needs_bins = F.expr("boosting.max_bins = 0 AND size(features) + size(boosting.signs) > 1")
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.bool_or(needs_bins).alias("unfit"))
+    n_models, n_rows, largest, unfit = sizes.selectExpr(
+        "count(*)", "sum(n)", "max(n)", "bool_or(unfit)"
+    ).first()
+    if unfit:
+        raise ValueError("A model with several features or with signs needs max_bins.")
     # Fitting costs far more per byte than adaptive execution assumes, so the task count is set.
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(max(math.ceil((n_rows or 0) / _ROWS_PER_TASK), cores), _MAX_TASKS)
@@ -102,9 +111,10 @@ def fit_and_score(
 
     rows = checkpoint(rows)
     large = checkpoint(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
-    parts = [_fit_small(join_counted(rows, large, keys, "left_anti"), keys, n_tasks, options)]
-    for batch in _batches_of_large_models(rows, large, n_tasks):
-        parts.append(_fit_large(batch, options))
+    parts = [_fit_large(batch, options) for batch in _batches_of_large_models(rows, large, n_tasks)]
+    if not on_cluster:
+        small = join_counted(rows, large, keys, "left_anti")
+        parts.append(_fit_small(small, keys, n_tasks, options))
     scored, models = (reduce(DataFrame.unionByName, frames) for frames in zip(*parts))
     return Fit(scored, models, n_models)
 
@@ -123,7 +133,7 @@ def _fit_small(
 
 
 def _fit_large(rows: DataFrame, options: FitOptions) -> tuple[DataFrame, DataFrame]:
-    fitted, payload = fit_on_cluster(rows, options.always_exact), rows.drop("model_no")
+    fitted, payload = fit_on_cluster(rows), rows.drop("model_no")
     score = partial(fitted.scored, stages=options.stages)
     scored = rows.mapInArrow(score, _extended(payload, _SCORE_FIELDS))
     summaries = rows.sparkSession.createDataFrame(
@@ -141,10 +151,10 @@ def _batches_of_large_models(
     large = Groups.measure(large, "_all").with_position(large, keys, "model_no").drop("_all")
     rows = checkpoint(join_counted(rows, checkpoint(large), keys, "inner").repartition(n_tasks))
 
-    deepest_level = F.pow(2, F.col("boosting.max_depth") - 1)
-    cells = deepest_level * F.size("features") * MAX_BINS
+    # The histograms of a batch's roots make one lot.
+    cells = F.size("features") * F.greatest("boosting.max_bins", F.lit(DEFAULT_MAX_BINS))
     n_models, most_cells = rows.agg(F.max("model_no"), F.max(cells)).first()
-    batch_size = max(int(_MAX_HISTOGRAM_CELLS / most_cells), 1)
+    batch_size = max(MAX_HISTOGRAM_CELLS // most_cells, 1)
     for first in range(1, n_models + 1, batch_size):
         renumbered = rows.withColumn("model_no", F.col("model_no") - first)
         yield renumbered.where(F.col("model_no").between(0, batch_size - 1))

@@ -1,100 +1,73 @@
-"""A search of every possible cut, for a model that is too large for a task but can't be binned.
+"""A search of every cut over the cluster, for models of one feature that have no ``max_bins``.
 
-Each tree level sorts all distinct values across the cluster, so this is the slow, exact way out.
+The points are sorted once, so every node is a stretch of that order. A level takes two passes and
+no shuffle: the blocks report their sums for each node, learn what lies before and after them, and
+report their best cuts.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from lapcast.functions.numbers import square
-from lapcast.models.points import CLOSED
-from lapcast.models.trees import LEAF, TIE_TOLERANCE, Cuts
-from lapcast.operators.skew import Groups
-from lapcast.session import checkpoint
-
-
-class UnbinnedPoints:
-    """Training points as a DataFrame, of which only each node's best cut per feature is collected.
-
-    The cuts are compared by plain squared loss, without a penalty or constraints.
-    """
+from collections.abc import Iterator
+from functools import partial
 
-    def __init__(self, points: DataFrame, units: np.ndarray):
-        self._points, self._units = points, units
-
-    def open_roots(self, models: np.ndarray) -> None:
-        root_of_model = np.full(len(self._units), CLOSED)
-        root_of_model[models] = np.arange(len(models))
-        roots = value_at(root_of_model, "model_no")
-        self._points = checkpoint(self._points.withColumn("node", roots))
-        self._model_of_node = models
-
-    def cuts(self) -> Cuts:
-        values = self._points.where(F.col("node") != CLOSED)
-        values = values.select("*", F.posexplode("features").alias("slot", "value"))
-        sums = values.groupBy("node", "slot", "value").agg(
-            pull_sum(self._units).alias("pull"), F.sum("weight").alias("n")
-        )
-        sums = checkpoint(sums)
-        columns = Groups.measure(sums, "node", "slot")
-        searched = columns.apply(sums, _with_best_cut, cheap_to_reread=True)
+import numpy as np
 
-        goes_left = F.col("value") <= F.col("below")
-        best = searched.groupBy("node", "slot", "below", "pull_all", "n_all").agg(
-            F.coalesce(F.min(F.when(~goes_left, F.col("value"))), "below").alias("above"),
-            F.sum(F.when(goes_left, F.col("pull"))).alias("pull_left"),
-            F.sum(F.when(goes_left, F.col("n"))).alias("n_left"),
-        )
-        best = best.toArrow().sort_by([("node", "ascending"), ("slot", "ascending")])
-        node, slot, below, pull_all, n_all, above, pull_left, n_left = map(np.array, best.columns)
-        unit, width = self._units[self._model_of_node[node]], np.bincount(node)
-        return Cuts(
-            total=(pull_all * unit)[width.cumsum() - 1],
-            count=n_all[width.cumsum() - 1].astype(float),
-            width=width,
-            feature=slot[None],
+from lapcast.models.points import CLOSED, Block, BlockPoints
+from lapcast.models.trees import TIE_TOLERANCE, Cuts
+
+
+class SortedBlocks(BlockPoints):
+    """Distinct points in sorted blocks. Cuts are compared by plain squared loss."""
+
+    def cuts(self) -> Iterator[Cuts]:
+        reports = self._block.each(partial(_stretch_sums, units=self._units))
+        stretches = sorted(stretch for report in reports for stretch in report)
+        totals, around = np.zeros((len(self._model_of_node), 2), np.int64), {}
+        for (node, first, last, sums), following in zip(stretches, [*stretches[1:], [CLOSED]]):
+            next_value = following[1] if following[0] == node else last
+            around[node, first] = totals[node].copy(), next_value
+            totals[node] += sums
+
+        search = partial(_best_cuts, units=self._units, totals=totals, around=around)
+        found = sorted(cut for report in self._block.each(search) for cut in report)
+        node, below, above, left_pull, left_count = map(np.array, zip(*found))
+        unit = self._units[self._model_of_node]
+        yield Cuts(
+            total=totals[:, 0] * unit,
+            count=totals[:, 1].astype(float),
+            width=np.bincount(node),
+            feature=np.zeros_like(node)[None],
             below=below[None],
             above=above[None],
-            left_total=(pull_left * unit)[None],
-            left_count=n_left[None].astype(float),
-        )
-
-    def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
-        splits = feature != LEAF
-        tested = F.get("features", value_at(feature, "node"))
-        to_the_right = (tested > value_at(threshold, "node")).cast("int") * int(splits.sum())
-        # A leaf tests no feature, which makes its points' next node null.
-        child = value_at(splits.cumsum() - 1, "node") + to_the_right
-        self._points = self._points.withColumns(
-            {
-                "residual": F.col("residual") - F.coalesce(value_at(step, "node"), F.lit(0.0)),
-                "node": F.coalesce(child, F.lit(CLOSED)),
-            }
+            left_total=(left_pull * unit[node])[None],
+            left_count=left_count[None].astype(float),
         )
-        self._model_of_node = np.tile(self._model_of_node[splits], 2)
-
-
-def pull_sum(units: np.ndarray) -> Column:
-    """The exact aggregate sum of weighted residuals, in the fixed-point unit of their model."""
-    pull = F.col("weight") * F.col("residual") / value_at(units, "model_no")
-    return F.sum(F.rint(pull).cast("bigint"))
-
-
-def value_at(values: np.ndarray, index: str) -> Column:
-    """The element of a short array that a column points to; null for a negative index."""
-    return F.get(F.lit(values.tolist()), index)
-
 
-def _with_best_cut(sums: DataFrame, columns: Groups) -> DataFrame:
-    n_all, n_left = F.col("n_all").cast("double"), F.col("n_left").cast("double")
-    excess = F.col("pull_left") - F.col("pull_all") * n_left / n_all
-    gain = F.coalesce(F.try_divide(square(excess) * n_all, n_left * (n_all - n_left)), F.lit(0.0))
-    is_best = gain >= F.col("best_gain") * (1 - TIE_TOLERANCE)
 
-    sums = columns.with_totals(sums, n_all=F.sum("n"), pull_all=F.sum("pull"))
-    sums = columns.with_running_sums(sums, ["value"], n_left=F.col("n"), pull_left=F.col("pull"))
-    sums = columns.with_totals(sums, best_gain=F.max(gain))
-    return columns.with_totals(sums, below=F.min(F.when(is_best, F.col("value"))))
+def _stretches(block: Block, units: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The node, the values and the sums of each open node's points in the block."""
+    for points in np.split(np.arange(len(block.node)), np.flatnonzero(np.diff(block.node)) + 1):
+        if (node := int(block.node[points[0]])) != CLOSED:
+            yield node, block.values[points, 0], block.sums(points, units)
+
+
+def _stretch_sums(block: Block, units: np.ndarray) -> list[tuple]:
+    return [
+        (node, values[0], values[-1], sums.sum(1).tolist())
+        for node, values, sums in _stretches(block, units)
+    ]
+
+
+def _best_cuts(block: Block, units: np.ndarray, totals: np.ndarray, around: dict) -> list[tuple]:
+    """The cuts that could win: those that tie with the block's best and beat all lower ones."""
+    found = []
+    for node, values, sums in _stretches(block, units):
+        (before, next_value), (pull, count) = around[node, values[0]], totals[node].astype(float)
+        left_pull, left_count = before[:, None] + sums.cumsum(1)
+        excess = left_pull - pull * left_count / count
+        gain = excess**2 / np.maximum(left_count * (count - left_count), 1) * (left_count < count)
+        is_record = np.diff(np.maximum.accumulate(gain), prepend=-1) > 0
+        above = np.append(values[1:], next_value)
+        for at in np.flatnonzero(is_record & (gain >= gain.max() * (1 - 2 * TIE_TOLERANCE))):
+            found.append((node, values[at], above[at], left_pull[at], left_count[at]))
+    return found

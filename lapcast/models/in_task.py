@@ -13,16 +13,12 @@ import pyarrow.compute as pc
 from lapcast.models.points import BinnedPoints, Bins, Block, SortedPoints, fixed_point_unit
 from lapcast.models.trees import LEAF, Nodes, Settings, find_leaves, grow_trees
 
-# A model with more training points than this is cut only at quantiles of its features.
-MAX_UNBINNED_POINTS = 4096
-
 
 class FitOptions(NamedTuple):
     """The optional arguments of ``fit_and_score``."""
 
     stages: Sequence[int] = ()
     keep_nodes: bool = False
-    always_exact: bool = False
 
 
 def fit_partition(
@@ -34,7 +30,9 @@ def fit_partition(
     """
     for table, starts in _whole_models(batches, keys):
         n_points = np.add.reduceat(table["weight"].to_numpy() > 0, starts, dtype=int)
-        is_binned = (n_points > MAX_UNBINNED_POINTS) & (not options.always_exact)
+        max_bins = pc.struct_field(table["boosting"], "max_bins").to_numpy()[starts]
+        # Up to that many points, binning would change nothing: each value gets a bin of its own.
+        is_binned = (n_points > max_bins) & (max_bins > 0)
         alone, ends = np.flatnonzero(is_binned), np.append(starts, len(table))
         for first, stop in pairwise(np.unique([0, *alone, *(alone + 1), len(starts)])):
             rows, sizes = table[ends[first] : ends[stop]], np.diff(ends[first : stop + 1])
@@ -48,7 +46,7 @@ def _fit_together(rows: pa.Table, sizes: np.ndarray, binned: bool, options: FitO
     weight = rows["weight"].to_numpy().astype(np.int64)
     trains = weight > 0
     training = (column[trains] for column in (model, features, rows["target"].to_numpy(), weight))
-    points = _binned_points(*training) if binned else SortedPoints(*training)
+    points = _binned_points(*training, settings) if binned else SortedPoints(*training)
 
     scores = Scores(model, len(sizes), features, options.stages)
     summary = Summary(len(sizes), features.shape[1], options.keep_nodes)
@@ -59,8 +57,8 @@ def _fit_together(rows: pa.Table, sizes: np.ndarray, binned: bool, options: FitO
     return scores.appended_to(rows).append_column("model", on_first_rows)
 
 
-def _binned_points(model, features, target, weight) -> BinnedPoints:
-    bins = Bins.of_one_model(features, weight)
+def _binned_points(model, features, target, weight, settings: Settings) -> BinnedPoints:
+    bins = Bins.of_one_model(features, weight, int(settings.max_bins[0]))
     units = fixed_point_unit(np.array([weight.sum() * np.abs(target).max()]))
     return BinnedPoints(Block(model, bins.numbers(model, features), weight, target), bins, units)
 

@@ -6,6 +6,7 @@ The laps are reduced to such points by aggregation, and no lap ever reaches Pyth
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -90,11 +91,13 @@ def predict_lap_times(
     held_out = join_lookup(tallies.dropna(subset="test_ms"), predictions, _POINT)
     errors = held_out.groupBy("race_id").agg(held_out_error().alias("mae_s"))
     scored = join_lookup(join_lookup(rows, predictions, _POINT), errors, ["race_id"])
-    return Prediction(ranked(scored, by_race), fit.models, fit.n_models)
+    ranking = ranked(scored, by_race).withColumn("features", pack(["quali_s"]))
+    names = {"recipe": F.lit(recipe.name), "feature_names": F.lit(["quali_s"])}
+    return Prediction(ranking.withColumns(names), fit.models.withColumns(names), fit.n_models)
 
 
 def loss_curves(entries: DataFrame, laps: DataFrame, recipe: Recipe = FROM_LAPS) -> DataFrame:
-    """Per race, the mean squared error on all of its laps after 0, 1, ... trees.
+    """Per race, the mean squared error on all of its laps after 0, 1, ... trees with any cuts.
 
     It is the scatter of the laps around their point's mean, which no tree can lower, plus the
     error on those means.
@@ -107,8 +110,8 @@ def loss_curves(entries: DataFrame, laps: DataFrame, recipe: Recipe = FROM_LAPS)
         .groupBy(*pooled.columns)
         .agg(F.sum(F.col("n_laps") * (F.col("variance") + square(off_target))).alias("scatter"))
     )
-    points, stages = _ready_to_fit(points, recipe), range(recipe.n_trees + 1)
-    fit = fit_and_score(points, ["race_id"], stages=stages, always_exact=True)
+    points = _ready_to_fit(points, replace(recipe, max_bins=None))
+    fit = fit_and_score(points, ["race_id"], stages=range(recipe.n_trees + 1))
 
     loss = F.col("scatter") + F.col("weight") * square(F.col("target") - F.col("stage_s"))
     curves = (
@@ -124,10 +127,9 @@ def loss_curves(entries: DataFrame, laps: DataFrame, recipe: Recipe = FROM_LAPS)
 
 
 def _pairs_with_holdout(entries: DataFrame, laps: DataFrame, recipe: Recipe) -> DataFrame:
-    # The lap counts give the size of each race's pairs without building them.
-    by_race = Groups.measure(with_lap_totals(entries, laps), "race_id", weight=F.col("n_laps"))
+    pairs = checkpoint(pair_with_laps(entries, laps).drop("driver"))
     hold_out = partial(with_holdout, percent=recipe.test_percent, seed=recipe.seed, key=PAIR_KEY)
-    return by_race.apply(pair_with_laps(entries, laps), hold_out, cheap_to_reread=True)
+    return Groups.measure(pairs, "race_id").apply(pairs, hold_out, cheap_to_reread=True)
 
 
 def _pooled(count: str, sum_ms: str) -> list[Column]:

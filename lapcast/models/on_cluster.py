@@ -1,36 +1,40 @@
-"""Fitting models that are too large for one task, with one Spark aggregation per tree level.
+"""Fitting models over the whole cluster, with one pass over their points per tree level.
 
 Each feature is binned once at exact quantiles. For each level the executors then sum residuals
-by node, feature and bin, and only that histogram is collected. Its size depends on the models'
-settings, not on their rows. MLlib's boosting works alike, but knows no monotone constraints.
+by node, feature and bin, and a tree reduction merges those histograms. Their size is bounded,
+whatever the rows and the depth. MLlib's boosting works alike, but knows no monotone constraints.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import closing
 from functools import partial
-from operator import methodcaller
+from operator import add, attrgetter, methodcaller
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from lapcast.models.exact_search import UnbinnedPoints, pull_sum, value_at
-from lapcast.models.in_task import Scores, Summary, as_lists, as_matrix, as_settings
-from lapcast.models.points import MAX_BINS, BinnedPoints, Bins, Block, fixed_point_unit
+from lapcast.models.exact_search import SortedBlocks
+from lapcast.models.in_task import Scores, Summary, as_matrix, as_settings
+from lapcast.models.points import BinnedPoints, Bins, Block, fixed_point_unit
 from lapcast.models.trees import Nodes, grow_trees
 from lapcast.operators.skew import Groups
 from lapcast.session import checkpoint
 
-TREES_PER_CHECKPOINT = 5
+# Every so many trees the moved points are cached, and less often written to the shared folder.
+TREES_PER_CACHE = 2
+TREES_PER_CHECKPOINT = 20
 
-# A block is one row, with the raw bytes of each of these arrays as a column.
-_BLOCK_ARRAYS = {"model": np.int32, "bins": np.uint8, "weight": np.int64, "residual": np.float64}
-_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_ARRAYS)
+_POINTS_PER_TASK = 1_000_000
+_MIN_TASKS = 2
+# A step of the tree reduction merges about this many histograms.
+_FAN_IN = 32
 
 
 class LargeModels(NamedTuple):
@@ -58,11 +62,12 @@ class LargeModels(NamedTuple):
         return pa.table({"model_no": range(self.n_models), "model": summary.to_arrow()})
 
 
-def fit_on_cluster(rows: DataFrame, always_exact: bool) -> LargeModels:
+def fit_on_cluster(rows: DataFrame) -> LargeModels:
     """Fit all the models together, so that they share each pass over the rows."""
     points = rows.where(F.col("weight") > 0)
     models = points.groupBy("model_no").agg(
         F.first("boosting").alias("boosting"),
+        F.count("*").alias("n_points"),
         F.max(F.size("features")).alias("n_features"),
         (F.sum("weight") * F.max(F.abs("target"))).alias("largest_sum"),
     )
@@ -70,126 +75,113 @@ def fit_on_cluster(rows: DataFrame, always_exact: bool) -> LargeModels:
     shape = len(models), int(models["n_features"].to_numpy().max())
     settings = as_settings(models["boosting"], shape[1])
     units = fixed_point_unit(models["largest_sum"].to_numpy())
-
-    points = points.select("model_no", "features", "weight", F.col("target").alias("residual"))
-    if always_exact:
-        return LargeModels(list(grow_trees(UnbinnedPoints(points, units), settings)), *shape)
-    bins = _quantile_bins(points, *shape)
-    with closing(SpreadBlocks(_binned_blocks(points, bins, units))) as blocks:
-        return LargeModels(list(grow_trees(BinnedPoints(blocks, bins, units), settings)), *shape)
+    n_tasks = max(math.ceil(models["n_points"].to_numpy().sum() / _POINTS_PER_TASK), _MIN_TASKS)
+
+    if settings.max_bins.all():
+        bins = _quantile_bins(points, Bins.empty(*shape, int(settings.max_bins.max())))
+        blocks = SpreadBlocks(points.repartition(n_tasks), shape[1], bins)
+        searched = BinnedPoints(blocks, bins, units)
+    elif settings.max_bins.any():
+        raise ValueError("Models with and without max_bins can't be fitted together.")
+    else:
+        order = "model_no", F.col("features")[0]
+        mean = (F.sum(F.col("weight") * F.col("target")) / F.sum("weight")).alias("target")
+        distinct = points.groupBy("model_no", "features").agg(F.sum("weight").alias("weight"), mean)
+        in_order = distinct.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        blocks = SpreadBlocks(in_order, 1)
+        searched = SortedBlocks(blocks, units)
+    with closing(blocks):
+        return LargeModels(list(grow_trees(searched, settings)), *shape)
 
 
 class SpreadBlocks:
-    """A DataFrame of blocks that acts as one ``Block``.
+    """Points in blocks all over the cluster, which act as one ``Block``.
 
-    Moves are noted, and replayed on each block by the next pass. Every few trees they are folded
-    into a checkpoint, which keeps the replay short and lets the fit outlive any executor.
+    Moves are noted, and replayed on each block by the next pass, until they are folded into the
+    cached blocks. Checkpoints let the fit outlive any executor. The blocks are an RDD because a
+    fit makes hundreds of short passes, and planning a query would take longer than one of them.
     """
 
-    def __init__(self, blocks: DataFrame):
-        self._blocks = checkpoint(blocks).persist()
+    def __init__(self, points: DataFrame, n_features: int, bins: Bins | None = None):
+        points = points.select("model_no", "features", "weight", "target")
+        pack = partial(_packed, n_features=n_features, bins=bins)
+        packed = checkpoint(points.mapInArrow(pack, "arrays array<binary>, types array<string>"))
+        self._blocks, self._cached = packed.rdd.map(_unpacked), []
         self._moves, self._n_trees = [], 0
 
     def open_roots(self, *arguments) -> None:
-        if self._n_trees == TREES_PER_CHECKPOINT:
-            moved = checkpoint(self._each_partition(_after_moves, _BLOCK_SCHEMA))
-            self.close()
-            self._blocks, self._moves, self._n_trees = moved.persist(), [], 0
+        saves = self._n_trees and self._n_trees % TREES_PER_CHECKPOINT == 0
+        if saves or self._n_trees % TREES_PER_CACHE == 0:
+            moved = self._pass(attrgetter("model", "values", "weight", "residual"))
+            self._blocks, self._moves = moved.persist(StorageLevel.MEMORY_AND_DISK), []
+            if saves:
+                self._blocks.checkpoint()
+            # The next pass fills the new cache from the one before, so only older ones can go.
+            self._cached.append(self._blocks)
+            self.close(keep=2)
         self._moves.append(methodcaller("open_roots", *arguments))
         self._n_trees += 1
 
     def descend(self, *arguments) -> None:
         self._moves.append(methodcaller("descend", *arguments))
 
-    def add_to(self, histogram: np.ndarray, units: np.ndarray) -> None:
-        sum_up = partial(_partial_histogram, shape=histogram.shape, units=units)
-        parts = self._each_partition(sum_up, "cell bigint, pull bigint, weight bigint")
-        cells, *sums = parts.groupBy("cell").sum("pull", "weight").toArrow().columns
-        histogram.reshape(2, -1)[:, cells.to_numpy()] += np.array(sums)
+    def histogram(self, *arguments) -> np.ndarray:
+        parts = self._pass(methodcaller("histogram", *arguments))
+        depth = math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN))
+        return parts.treeReduce(add, depth) if depth > 1 else parts.reduce(add)
 
-    def close(self) -> None:
-        """Free the executors' copy of the latest checkpoint."""
-        self._blocks.unpersist()
+    def each(self, compute: Callable[[Block], object]) -> list:
+        """What the function makes of each block, in the blocks' order."""
+        return self._pass(compute).collect()
 
-    def _each_partition(self, function, schema: str) -> DataFrame:
-        return self._blocks.mapInArrow(partial(function, moves=list(self._moves)), schema)
+    def close(self, keep: int = 0) -> None:
+        """Free the executors' copies of the blocks, but for the latest few."""
+        while len(self._cached) > keep:
+            self._cached.pop(0).unpersist()
 
+    def _pass(self, compute: Callable[[Block], object]) -> RDD:
+        return self._blocks.map(partial(_after_moves, moves=list(self._moves), compute=compute))
 
-def _quantile_bins(points: DataFrame, n_models: int, n_features: int) -> Bins:
-    """The same bins as ``Bins.of_one_model`` gives, from a running count of the sorted values."""
-    values = points.select("model_no", "weight", F.posexplode("features").alias("slot", "value"))
-    values = checkpoint(values.groupBy("model_no", "slot", "value").agg(F.sum("weight").alias("n")))
 
-    def with_ranks(part: DataFrame, columns: Groups) -> DataFrame:
-        part = columns.with_totals(part, n_all=F.sum("n"), n_values=F.count("*"))
-        return columns.with_running_sums(part, ["value"], n_so_far=F.col("n"), rank=F.lit(1))
+def _quantile_bins(points: DataFrame, bins: Bins) -> Bins:
+    """Fill in the same bins as ``Bins.of_one_model``, from a running count of the sorted values."""
+    cells = F.posexplode("features").alias("slot", "value")
+    values = points.select("model_no", "boosting.max_bins", cells, "weight")
+    values = checkpoint(values.groupBy(values.columns[:-1]).agg(F.sum("weight").alias("n")))
+    columns = Groups.sliced(values, "model_no", "slot")
+    values = columns.with_running_sums(values, ["value"], n_so_far=F.col("n"), rank=F.lit(1))
+    values = columns.with_totals(values, n_all=F.sum("n"), n_values=F.count("*"))
 
-    quantile = F.floor((F.col("n_so_far") - F.col("n")) * MAX_BINS / F.col("n_all"))
-    bin_id = F.when(F.col("n_values") <= MAX_BINS, F.col("rank")).otherwise(quantile)
+    bin_id = F.expr("IF(n_values <= max_bins, rank, (n_so_far - n) * max_bins div n_all)")
     edges = (
-        Groups.measure(values, "model_no", "slot")
-        .apply(values, with_ranks, cheap_to_reread=True)
-        .groupBy("model_no", "slot", bin_id)
+        values.groupBy("model_no", "slot", bin_id)
         .agg(F.array(F.min("value"), F.max("value")).alias("edges"))
         .groupBy("model_no", "slot")
         .agg(F.sort_array(F.collect_list("edges")))
     )
-    bins = np.full((2, n_models, n_features, MAX_BINS), np.inf)
     for model_no, slot, lows_and_highs in edges.collect():
-        bins[:, model_no, slot, : len(lows_and_highs)] = np.transpose(lows_and_highs)
-    return Bins(*bins)
-
-
-def _binned_blocks(points: DataFrame, bins: Bins, units: np.ndarray) -> DataFrame:
-    """Points in the same bins always share a leaf, so their count and mean stand for them all."""
-    schema = StructType([*points.drop("features").schema, *StructType.fromDDL("bins array<int>")])
-    mean = pull_sum(units) * value_at(units, "model_no") / F.sum("weight")
-    return (
-        points.mapInArrow(partial(_with_bin_numbers, bins=bins), schema)
-        .groupBy("model_no", "bins")
-        .agg(F.sum("weight").alias("weight"), mean.alias("residual"))
-        .mapInArrow(_as_blocks, _BLOCK_SCHEMA)
-    )
-
-
-def _with_bin_numbers(batches: Iterable[pa.RecordBatch], bins: Bins):
-    for batch in batches:
-        features = as_matrix(batch["features"], bins.high.shape[1])
-        numbers = bins.numbers(batch["model_no"].to_numpy(), features).astype(np.int32)
-        yield batch.drop_columns("features").append_column("bins", as_lists(numbers))
+        used = model_no, slot, slice(len(lows_and_highs))
+        bins.low[used], bins.high[used] = np.transpose(lows_and_highs)
+    return bins
 
 
-def _as_blocks(batches: Iterable[pa.RecordBatch]):
+def _packed(batches: Iterable[pa.RecordBatch], n_features: int, bins: Bins | None):
+    """Each batch of points as one row, with the raw bytes of a block's arrays."""
     for batch in batches:
-        model, weight, residual = (batch[c].to_numpy() for c in ("model_no", "weight", "residual"))
-        yield _packed(Block(model, as_matrix(batch["bins"]), weight, residual))
-
+        model, weight, target = (batch[c].to_numpy() for c in ("model_no", "weight", "target"))
+        features = as_matrix(batch["features"], n_features)
+        arrays = model, bins.numbers(model, features) if bins else features, weight, target
+        row = {"arrays": [a.tobytes() for a in arrays], "types": [a.dtype.str for a in arrays]}
+        yield pa.RecordBatch.from_pylist([row])
 
-def _after_moves(batches: Iterable[pa.RecordBatch], moves):
-    return map(_packed, _replayed(batches, moves))
 
+def _unpacked(row) -> tuple[np.ndarray, ...]:
+    model, values, weight, target = map(np.frombuffer, row.arrays, row.types)
+    return model, values.reshape(len(model), -1), weight, target
 
-def _partial_histogram(batches: Iterable[pa.RecordBatch], moves, shape, units: np.ndarray):
-    histogram = np.zeros(shape, np.int64)
-    for block in _replayed(batches, moves):
-        block.add_to(histogram, units)
-    pull, weight = histogram.reshape(2, -1)
-    cells = weight.nonzero()[0]
-    yield pa.record_batch({"cell": cells, "pull": pull[cells], "weight": weight[cells]})
 
-
-def _replayed(batches: Iterable[pa.RecordBatch], moves) -> Iterator[Block]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            model, bins, weight, residual = (
-                np.frombuffer(row[name], kind) for name, kind in _BLOCK_ARRAYS.items()
-            )
-            block = Block(model, bins.reshape(len(model), -1), weight, residual)
-            for move in moves:
-                move(block)
-            yield block
-
-
-def _packed(block: Block) -> pa.RecordBatch:
-    arrays = {name: getattr(block, name).astype(kind) for name, kind in _BLOCK_ARRAYS.items()}
-    return pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+def _after_moves(arrays: tuple[np.ndarray, ...], moves, compute: Callable[[Block], object]):
+    block = Block(*arrays)
+    for move in moves:
+        move(block)
+    return compute(block)

@@ -1,15 +1,20 @@
-"""Residual sums for the tree grower: exact ones for small models, binned ones for bigger."""
+"""Residual sums for the tree grower, from sorted points or from histograms of binned ones.
+
+A model with no more points than ``max_bins`` has a bin for every value, so both give the same cuts.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from lapcast.models.trees import LEAF, Cuts
 
-MAX_BINS = 256
 CLOSED = -1
+# The nodes of a level are taken in lots whose histogram has at most this many cells.
+MAX_HISTOGRAM_CELLS = 500_000
 
 
 class SortedPoints:
@@ -38,14 +43,14 @@ class SortedPoints:
         self._order, self._values = self._root_order, self._root_values
         self._sizes = self._model_sizes[models]
 
-    def cuts(self) -> Cuts:
+    def cuts(self) -> Iterator[Cuts]:
         last = self._sizes.cumsum() - 1
         pulls = _sums_so_far(self._pull.take(self._order), self._sizes)
         totals = pulls * self._unit.take(self._order[0])
         # With equal weights the counts are the same in every feature's order, so one row will do.
         counted = self._order[:1] if self._equal_weights else self._order
         counts = _sums_so_far(self._weight.take(counted), self._sizes).astype(float)
-        return Cuts(
+        yield Cuts(
             total=totals[0, last],
             count=counts[0, last],
             width=self._sizes,
@@ -88,61 +93,76 @@ class Bins(NamedTuple):
     high: np.ndarray
 
     @classmethod
-    def of_one_model(cls, features: np.ndarray, weight: np.ndarray) -> Bins:
+    def empty(cls, n_models: int, n_features: int, max_bins: int) -> Bins:
+        """Only spare bins, as many as the next power of two."""
+        return cls(*np.full((2, n_models, n_features, 1 << (max_bins - 1).bit_length()), np.inf))
+
+    @classmethod
+    def of_one_model(cls, features: np.ndarray, weight: np.ndarray, max_bins: int) -> Bins:
         """Bins of equal weight, or one bin for each value of a feature that has few enough."""
-        low, high = np.full((2, 1, features.shape[1], MAX_BINS), np.inf)
+        low, high = cls.empty(1, features.shape[1], max_bins)
         for slot, column in enumerate(features.T):
             values, rank = np.unique(column, return_inverse=True)
             counts = np.bincount(rank, weight)
-            quantile = (counts.cumsum() - counts) * MAX_BINS // counts.sum()
-            first = np.unique(values if len(values) <= MAX_BINS else quantile, return_index=True)[1]
+            quantile = (counts.cumsum() - counts) * max_bins // counts.sum()
+            first = np.unique(values if len(values) <= max_bins else quantile, return_index=True)[1]
             low[0, slot, : len(first)] = values[first]
             high[0, slot, : len(first)] = values[np.append(first[1:], len(values)) - 1]
         return cls(low, high)
 
     def numbers(self, model: np.ndarray, features: np.ndarray) -> np.ndarray:
         """The bin of every value, by a binary search of all of them at once."""
-        at = (model[:, None] * features.shape[1] + np.arange(features.shape[1])) * MAX_BINS
-        stride = MAX_BINS
+        stride = n_bins = self.high.shape[2]
+        at = (model[:, None] * features.shape[1] + np.arange(features.shape[1])) * n_bins
         while stride := stride // 2:
             at += stride * (self.high.take(at + stride - 1) < features)
-        return (at % MAX_BINS).astype(np.uint8)
+        return (at % n_bins).astype(np.min_scalar_type(n_bins - 1))
 
 
 class Block:
-    """Some binned points, and the open node that each is in."""
+    """Some points, by their bin numbers or by their values, and the open node that each is in."""
 
-    def __init__(self, model, bins, weight, residual):
-        self.model, self.bins, self.weight, self.residual = model, bins, weight, residual.copy()
-        self._row_starts = np.arange(0, bins.size, bins.shape[1])
+    def __init__(self, model, values, weight, residual):
+        self.model, self.values, self.weight, self.residual = model, values, weight, residual
 
     def open_roots(self, root_of_model: np.ndarray) -> None:
-        self._node = root_of_model.take(self.model)
+        self.node = root_of_model.take(self.model)
 
-    def descend(self, feature, n_left_bins, step, children) -> None:
-        self.residual -= step.take(self._node)
+    def descend(self, feature, last_left, step, children) -> None:
+        if step.any():
+            self.residual = self.residual - step.take(self.node)
         if children.max() != CLOSED:
-            tested = self.bins.take(self._row_starts + feature.take(self._node))
-            self._node = children.take(2 * self._node + (tested >= n_left_bins.take(self._node)))
-
-    def add_to(self, histogram: np.ndarray, units: np.ndarray) -> None:
-        """Add the points' residuals, in units, and their weights by node, feature and bin."""
-        pull = np.rint(self.weight * self.residual / units.take(self.model)).astype(np.int64)
-        node_starts = self._node * histogram[0, 0].size
-        for slot, bins in enumerate(self.bins.T):
-            cells = node_starts + bins + slot * MAX_BINS
+            row_starts = np.arange(0, self.values.size, self.values.shape[1])
+            tested = self.values.take(row_starts + feature.take(self.node))
+            self.node = children.take(2 * self.node + (tested > last_left.take(self.node)))
+
+    def sums(self, points: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """Two rows for these points: their weighted residuals, in units, and their weights."""
+        weight = self.weight[points]
+        pull = np.rint(weight * self.residual[points] / units.take(self.model[points]))
+        return np.array([pull.astype(np.int64), weight])
+
+    def histogram(self, nodes: range, n_bins: int, units: np.ndarray) -> np.ndarray:
+        """The ``sums`` of the points in these nodes, by node, feature and bin."""
+        points = np.flatnonzero((self.node >= nodes.start) & (self.node < nodes.stop))
+        histogram = np.zeros((2, len(nodes), self.values.shape[1], n_bins), np.int64)
+        pull, weight = self.sums(points, units)
+        node_starts = (self.node[points] - nodes.start) * histogram[0, 0].size
+        for slot, bins in enumerate(self.values[points].T):
+            cells = node_starts + bins + slot * n_bins
             np.add.at(histogram[0].ravel(), cells, pull)
-            np.add.at(histogram[1].ravel(), cells, self.weight)
+            np.add.at(histogram[1].ravel(), cells, weight)
+        return histogram
 
 
-class BinnedPoints:
-    """The points of bigger models, which are cut only between bins.
+class BlockPoints:
+    """Steers the points of a ``Block``, or of anything that acts as one, through the trees.
 
     Arrays by node get a spare last element, which the points in ``CLOSED`` nodes index.
     """
 
-    def __init__(self, block: Block, bins: Bins, units: np.ndarray):
-        self._block, self._bins, self._units = block, bins, units
+    def __init__(self, block: Block, units: np.ndarray):
+        self._block, self._units = block, units
 
     def open_roots(self, models: np.ndarray) -> None:
         root_of_model = np.full(len(self._units), CLOSED)
@@ -150,13 +170,45 @@ class BinnedPoints:
         self._block.open_roots(root_of_model)
         self._model_of_node = models
 
-    def cuts(self) -> Cuts:
-        shape = len(self._model_of_node) + 1, *self._bins.low.shape[1:]
-        pulls, weights = histogram = np.zeros((2, *shape), np.int64)
-        self._block.add_to(histogram, self._units)
+    def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
+        split = np.flatnonzero(feature != LEAF)
+        children = np.full((len(feature) + 1, 2), CLOSED)
+        children[split] = np.arange(2 * len(split)).reshape(2, -1).T
+        self._block.descend(*(np.append(a, 0) for a in (feature, threshold, step)), children)
+        self._model_of_node = np.tile(self._model_of_node[split], 2)
+
 
-        filled = node, slot, number = weights[:CLOSED].nonzero()
-        model, width = self._model_of_node[node], np.bincount(node)
+class BinnedPoints(BlockPoints):
+    """Points that are cut between their bins."""
+
+    def __init__(self, block: Block, bins: Bins, units: np.ndarray):
+        super().__init__(block, units)
+        self._bins, self._of_level, self._of_parents = bins, None, None
+
+    def cuts(self) -> Iterator[Cuts]:
+        nodes, n_bins = range(len(self._model_of_node)), self._bins.low.shape[2]
+        per_lot = max(MAX_HISTOGRAM_CELLS // self._bins.low[0].size, 1)
+        for lot in (nodes[first : first + per_lot] for first in nodes[::per_lot]):
+            if lot == nodes and self._of_parents is not None:
+                # A right child holds what its parent holds beyond the left one.
+                left = self._block.histogram(nodes[: len(nodes) // 2], n_bins, self._units)
+                histogram = np.concatenate([left, self._of_parents - left], axis=1)
+            else:
+                histogram = self._block.histogram(lot, n_bins, self._units)
+            self._of_level = histogram if lot == nodes else None
+            yield self._between_bins(*histogram, self._model_of_node[lot.start : lot.stop])
+
+    def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
+        splits = feature != LEAF
+        has_parents = self._of_level is not None and splits.any()
+        self._of_parents, self._of_level = self._of_level[:, splits] if has_parents else None, None
+        just_above = np.nextafter(threshold, np.inf)[:, None].repeat(self._bins.low.shape[1], 1)
+        first_right = self._bins.numbers(self._model_of_node, just_above).astype(int)
+        super().descend(feature, first_right[np.arange(len(feature)), feature] - 1, step)
+
+    def _between_bins(self, pulls: np.ndarray, weights: np.ndarray, models: np.ndarray) -> Cuts:
+        filled = node, slot, number = np.unravel_index(np.flatnonzero(weights > 0), weights.shape)
+        model, width = models[node], np.bincount(node)
         last_of_slot = np.flatnonzero(np.diff(node, append=-1) | np.diff(slot, append=-1))
         sizes = np.diff(last_of_slot, prepend=-1)
         totals = _sums_so_far(pulls[filled][None], sizes) * self._units[model]
@@ -172,14 +224,6 @@ class BinnedPoints:
             left_count=counts,
         )
 
-    def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
-        split = np.flatnonzero(feature != LEAF)
-        children = np.full((len(feature) + 1, 2), CLOSED)
-        children[split] = np.arange(2 * len(split)).reshape(2, -1).T
-        n_left_bins = (self._bins.high[self._model_of_node, feature] <= threshold[:, None]).sum(1)
-        self._block.descend(*(np.append(a, 0) for a in (feature, n_left_bins, step)), children)
-        self._model_of_node = np.tile(self._model_of_node[split], 2)
-
 
 def fixed_point_unit(bound: np.ndarray) -> np.ndarray:
     """The finest power of two in whose multiples sums up to ``bound`` fit a 64-bit integer.

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 
-from lapcast.models.boosting import boosting_settings
-from lapcast.operators.features import FEATURES
+from lapcast.models.boosting import DEFAULT_MAX_BINS, boosting_settings
+from lapcast.operators.features import FEATURES, HISTORY_FEATURES
 from lapcast.operators.settings import DEFAULT_MAX_DEPTH, FILL_RULES
 from lapcast.sources.schemas import QUALIFYING, RACE
 
@@ -20,6 +20,7 @@ class Recipe:
     ``history_only`` leaves out the entrants without last year's laps; otherwise they are scored
     but not learnt from. ``signs`` names the features that the prediction must follow (1) or
     oppose (-1). ``ties_by_qualifying`` ranks equal predictions by qualifying time.
+    ``max_bins`` says where the trees may cut, as ``boosting_settings`` describes.
     """
 
     name: str
@@ -34,12 +35,14 @@ class Recipe:
     history_only: bool = False
     signs: Mapping[str, int] | None = None
     ties_by_qualifying: bool = False
+    max_bins: int | None = DEFAULT_MAX_BINS
 
     def __post_init__(self):
         signs = self.signs or {}
         rules = {
             f"features from {FEATURES}": self.features and set(self.features) <= set(FEATURES),
             "n_trees and max_depth of at least 1": min(self.n_trees, self.max_depth) >= 1,
+            "max_bins of at least 2, or None": self.max_bins is None or self.max_bins >= 2,
             "a learning_rate in (0, 1]": 0 < self.learning_rate <= 1,
             "a test_percent from 1 to 99": 1 <= self.test_percent <= 99,
             f"a fill_rule from {FILL_RULES}": self.fill_rule in FILL_RULES,
@@ -50,10 +53,16 @@ class Recipe:
         if broken:
             raise ValueError(f"Recipe {self.name!r} needs {' and '.join(broken)}.")
 
+    @property
+    def needs_history(self) -> bool:
+        """Whether it can say nothing sound about an entrant without last year's laps."""
+        return self.history_only or any(name in HISTORY_FEATURES for name in self.features)
+
     def boosting(self) -> Column:
         """The recipe's tree settings as a column."""
         signs = None if self.signs is None else [self.signs.get(f, 0) for f in self.features]
-        return boosting_settings(self.n_trees, self.learning_rate, self.max_depth, signs)
+        trees = self.n_trees, self.learning_rate, self.max_depth
+        return boosting_settings(*trees, signs, self.max_bins)
 
 
 _SECTORS = ("sector1_s", "sector2_s", "sector3_s")
@@ -144,3 +153,4 @@ ENTRANT_RECIPES = (
     WITH_POSITION_CHANGE,
     MONOTONE,
 )
+RECIPES = {recipe.name: recipe for recipe in (FROM_LAPS, *ENTRANT_RECIPES)}

@@ -10,7 +10,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapcast.models.points import MAX_BINS
 from lapcast.models.recipes import Recipe
 from lapcast.session import shared_folder
 
@@ -32,7 +31,7 @@ def fit_pipeline(rows: DataFrame, features: Sequence[str], recipe: Recipe) -> Pi
         maxDepth=recipe.max_depth,
         # MLlib's gradient is twice the residual.
         stepSize=recipe.learning_rate / 2,
-        maxBins=MAX_BINS,
+        maxBins=recipe.max_bins,
         seed=recipe.seed,
     )
     vectors = VectorAssembler(inputCols=list(features), outputCol="feature_vector")

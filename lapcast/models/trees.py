@@ -11,7 +11,7 @@ covers a whole batch of models, which grow their trees in step, one level at a t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -25,17 +25,18 @@ MIN_STEP = 1e-12
 
 
 class Settings(NamedTuple):
-    """One element per model. ``signs`` has one column per feature."""
+    """One element per model. ``signs`` has one column per feature; 0 ``max_bins`` is no limit."""
 
     n_trees: np.ndarray
     learning_rate: np.ndarray
     max_depth: np.ndarray
+    max_bins: np.ndarray
     penalty: np.ndarray
     signs: np.ndarray
 
 
 class Cuts(NamedTuple):
-    """The places where the open nodes could be split.
+    """The places where some neighbouring open nodes could be split.
 
     The first three fields have one element per node. The others are matrices, in which each
     node has ``width`` adjacent columns; ``below`` and ``above`` are the values beside the cut.
@@ -71,8 +72,8 @@ class Points(Protocol):
     def open_roots(self, models: np.ndarray) -> None:
         """Start a tree: the points of the i-th of these models form open node i."""
 
-    def cuts(self) -> Cuts:
-        """The residual sums of the open nodes."""
+    def cuts(self) -> Iterator[Cuts]:
+        """The residual sums of the open nodes, in order and in lots of bounded size."""
 
     def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
         """Take each leaf's step off its points, and open all left and then all right children."""
@@ -89,6 +90,19 @@ class _Level(NamedTuple):
     high: np.ndarray
 
 
+class _Splits(NamedTuple):
+    """The nodes of a level that are worth splitting, each with its best cut."""
+
+    node: np.ndarray
+    gain: np.ndarray
+    total: np.ndarray
+    feature: np.ndarray
+    below: np.ndarray
+    above: np.ndarray
+    left_total: np.ndarray
+    left_count: np.ndarray
+
+
 def grow_trees(points: Points, settings: Settings) -> Iterator[Nodes]:
     """Yield tree 0, 1, ... of all models. Tree 0 is a lone leaf with the mean label.
 
@@ -123,24 +137,23 @@ def find_leaves(feature, threshold, left, right, roots, rows, values: np.ndarray
 
 def _grow_tree(points: Points, models: np.ndarray, settings: Settings) -> Nodes:
     points.open_roots(models)
-    cuts = points.cuts()
-    value, unbounded = cuts.total / (cuts.count + settings.penalty[models]), cuts.count * np.inf
-    level = _Level(models, np.ones_like(models), cuts.count, value, -unbounded, unbounded)
+    lots = list(points.cuts())
+    total, count = (np.concatenate(sums) for sums in zip(*[cuts[:2] for cuts in lots]))
+    value, unbounded = total / (count + settings.penalty[models]), count * np.inf
+    level = _Level(models, np.ones_like(models), count, value, -unbounded, unbounded)
 
     grown: list[Nodes] = []
     while True:
         depth = len(grown)
         nodes = _as_leaves(level, settings, first_index=sum(len(above.model) for above in grown))
         grown.append(nodes)
-        may_split, split = settings.max_depth[level.model] > depth, ()
-        if may_split.any():
-            cuts = points.cuts() if depth else cuts
-            split, chosen, gain = _best_cuts(cuts, level, settings, may_split)
-            _branch(nodes, split, gain, cuts, chosen)
+        if (settings.max_depth[level.model] > depth).any():
+            splits = _best_splits(points.cuts() if depth else lots, level, settings, depth)
+            _branch(nodes, splits)
         points.descend(nodes.feature, nodes.threshold, nodes.step)
-        if not len(split):
+        if (nodes.feature == LEAF).all():
             return Nodes(*map(np.concatenate, zip(*grown)))
-        level = _children(level, split, cuts, chosen, settings)
+        level = _children(level, splits, settings)
 
 
 def _as_leaves(level: _Level, settings: Settings, first_index: int) -> Nodes:
@@ -158,8 +171,17 @@ def _as_leaves(level: _Level, settings: Settings, first_index: int) -> Nodes:
     )
 
 
-def _best_cuts(cuts: Cuts, level: _Level, settings: Settings, may_split: np.ndarray):
-    """The nodes that are worth splitting, with the index and the gain of each one's best cut."""
+def _best_splits(lots: Iterable[Cuts], level: _Level, settings: Settings, depth: int) -> _Splits:
+    found, first = [], 0
+    for cuts in lots:
+        some = _Level(*[field[first : first + len(cuts.width)] for field in level])
+        splits = _best_cuts(cuts, some, settings, settings.max_depth[some.model] > depth)
+        found.append(splits._replace(node=first + splits.node))
+        first += len(cuts.width)
+    return _Splits(*map(np.concatenate, zip(*found)))
+
+
+def _best_cuts(cuts: Cuts, level: _Level, settings: Settings, may_split: np.ndarray) -> _Splits:
     falls = _loss_falls(cuts, level, settings)
     best = np.maximum.reduceat(falls.max(axis=0), cuts.width.cumsum() - cuts.width)
     # Two leaves pay the penalty on the node's value twice.
@@ -172,7 +194,10 @@ def _best_cuts(cuts: Cuts, level: _Level, settings: Settings, may_split: np.ndar
     first = np.full(len(best), len(rows))
     np.minimum.at(first, node.take(columns), np.arange(len(rows)))
     split = worthwhile.nonzero()[0]
-    return split, (rows[first[split]], columns[first[split]]), gain[split]
+    chosen = rows[first[split]], columns[first[split]]
+    left_count = np.broadcast_to(cuts.left_count, falls.shape)
+    of_cuts = cuts.feature, cuts.below, cuts.above, cuts.left_total, left_count
+    return _Splits(split, gain[split], cuts.total[split], *[field[chosen] for field in of_cuts])
 
 
 def _loss_falls(cuts: Cuts, level: _Level, settings: Settings) -> np.ndarray:
@@ -205,31 +230,30 @@ def _loss_falls(cuts: Cuts, level: _Level, settings: Settings) -> np.ndarray:
     return falls
 
 
-def _branch(nodes: Nodes, split: np.ndarray, gain: np.ndarray, cuts: Cuts, chosen) -> None:
+def _branch(nodes: Nodes, splits: _Splits) -> None:
     """Turn these leaves of a level into inner nodes that test the chosen cuts."""
-    below, above = cuts.below[chosen], cuts.above[chosen]
+    split, below, above = splits.node, splits.below, splits.above
     middle = below / 2 + above / 2
     first_child = nodes.left[-1] + 1
-    nodes.feature[split] = cuts.feature[chosen]
+    nodes.feature[split] = splits.feature
     nodes.threshold[split] = np.where(middle < above, middle, below)
     nodes.step[split] = 0.0
-    nodes.gain[split] = gain
+    nodes.gain[split] = splits.gain
     nodes.left[split] = np.arange(first_child, first_child + len(split))
     nodes.right[split] = nodes.left[split] + len(split)
 
 
-def _children(level: _Level, split: np.ndarray, cuts: Cuts, chosen, settings: Settings) -> _Level:
+def _children(level: _Level, splits: _Splits, settings: Settings) -> _Level:
+    split = splits.node
     parent = np.concatenate([split, split])
-    left_total = cuts.left_total[chosen]
-    left_count = np.broadcast_to(cuts.left_count, cuts.left_total.shape)[chosen]
-    total = np.concatenate([left_total, cuts.total[split] - left_total])
-    count = np.concatenate([left_count, cuts.count[split] - left_count])
+    total = np.concatenate([splits.left_total, splits.total - splits.left_total])
+    count = np.concatenate([splits.left_count, level.count[split] - splits.left_count])
     node_no = np.concatenate([2 * level.node_no[split], 2 * level.node_no[split] + 1])
     model, low, high = level.model[parent], level.low[parent], level.high[parent]
     value = _clip(total / (count + settings.penalty[model]), low, high)
 
     if settings.signs.any():
-        sign = settings.signs[level.model[split], cuts.feature[chosen]]
+        sign = settings.signs[level.model[split], splits.feature]
         side, middle = np.concatenate([-sign, sign]), (value + np.roll(value, len(split))) / 2
         low, high = np.where(side > 0, middle, low), np.where(side < 0, middle, high)
     return _Level(model, node_no, count, value, low, high)

@@ -79,16 +79,15 @@ class Groups:
     keys: tuple[str, ...]
 
     @staticmethod
-    def measure(rows: DataFrame, *keys: str, weight: Column | None = None) -> Groups:
-        """Find the groups too large for one task. A row counts ``weight`` times, or once.
+    def measure(rows: DataFrame, *keys: str) -> Groups:
+        """Find the groups too large for one task.
 
         One measurement serves any table that has about as many rows per group, or fewer. It only
         steers the work: results never depend on it.
         """
         limit = max_group_rows(rows.sparkSession)
-        size = F.count("*") if weight is None else F.sum(weight)
         key_hash = f"xxhash64({', '.join(keys)})"
-        sizes = rows.groupBy(F.expr(key_hash)).agg(size.alias("size"))
+        sizes = rows.groupBy(F.expr(key_hash)).agg(F.count("*").alias("size"))
         oversized = sizes.where(F.col("size") > limit).orderBy(F.desc("size"))
         largest = oversized.take(_MAX_LISTED_KEYS + 1)
         if not largest:
@@ -98,6 +97,13 @@ class Groups:
         n_slices = min(math.ceil(sum(row.size for row in largest) / limit), _MAX_SLICES)
         return MixedGroups(keys, n_slices, _one_of(key_hash, [row[0] for row in largest]))
 
+    @staticmethod
+    def sliced(rows: DataFrame, *keys: str) -> Groups:
+        """For checkpointed rows in a few groups that grow with the input: always in slices."""
+        spark = rows.sparkSession
+        n_slices = min(math.ceil(rows.count() / max_group_rows(spark)), _MAX_SLICES)
+        return SlicedGroups(keys, max(n_slices, spark.sparkContext.defaultParallelism))
+
     def within(self, *keys: str) -> Groups:
         """Finer groups, split by further keys."""
         return replace(self, keys=self.keys + keys)

@@ -1,6 +1,6 @@
 """Jobs that train one model on many races together.
 
-A pooled model outgrows a task early, and is then fitted by aggregations over the cluster.
+A pooled model grows with the input, so it is fitted by aggregations over the cluster at any size.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def pooled_lap_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = entries.withColumns(
         {"pool": F.lit(0), "features": pack(POOLED_LAP_FEATURES), "boosting": FROM_LAPS.boosting()}
     )
-    return _lap_ranking(fit_and_score(rows, ["pool"]).scored, tallies)
+    return _lap_ranking(fit_and_score(rows, ["pool"], on_cluster=True).scored, tallies)
 
 
 def export_pooled_model(
@@ -57,12 +57,12 @@ def pooled_monotone_model(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = labelled(feature_table(Tables.from_folder(spark, data_dir), names))
     rows = rows.select(*ENTRY, "quali_s", "label_s", pack(names).alias("raw"))
     rows = checkpoint(rows.withColumn("pool", F.lit(0)))
-    rows = fill_gaps(rows, Groups.measure(rows, "pool"), len(names)).drop("raw", "fill_values")
+    rows = fill_gaps(rows, Groups.sliced(rows, "pool"), len(names)).drop("raw", "fill_values")
 
     is_test = is_drawn(MONOTONE.test_percent, MONOTONE.seed, "entry_id")
     rows = training_on(rows, ~is_test).withColumn("boosting", MONOTONE.boosting())
     rows = _trainable(rows, "No entrant with history is left to train on.")
-    scored = fit_and_score(rows, ["pool"]).scored
+    scored = fit_and_score(rows, ["pool"], on_cluster=True).scored
     mae_s = scored.where(is_test).agg(exact_mean(F.abs(residual()))).first()[0]
     return _ranked(scored).select(
         *ENTRY,
@@ -88,7 +88,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     copies = rows.withColumn("tested", tested).where(F.col("season") <= F.col("tested"))
     is_earlier = F.col("season") < F.col("tested")
     copies = copies.withColumn("boosting", boosting_settings(**WALK_FORWARD_TREES))
-    scored = fit_and_score(training_on(copies, is_earlier), ["tested"]).scored
+    scored = fit_and_score(training_on(copies, is_earlier), ["tested"], on_cluster=True).scored
 
     by_model = scored.groupBy("tested").agg(
         F.count_if(is_earlier).alias("n_train"),

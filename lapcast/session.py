@@ -42,7 +42,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 def max_model_rows(spark: SparkSession) -> int:
     """The most rows of one model that a single task may fit or score."""
-    return int(spark.conf.get(MAX_MODEL_ROWS, "500000"))
+    return int(spark.conf.get(MAX_MODEL_ROWS, "50000"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -6,20 +6,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapcast.models import in_task
 from lapcast.models.in_task import FitOptions, fit_partition
-from lapcast.models.points import MAX_BINS, Bins
+from lapcast.models.points import Bins
 from tests.support.brute_force import SlowBooster
 
 SEEDS = st.integers(0, 2**32 - 1)
 REPEATABLE = settings(max_examples=40, deadline=None, derandomize=True, database=None)
 
 
-def model_rows(key, features, labels, booster: SlowBooster, weights=None) -> pa.Table:
+def model_rows(key, features, labels, booster: SlowBooster, weights=None, max_bins=0) -> pa.Table:
     boosting = {
         "n_trees": booster.n_trees,
         "learning_rate": booster.learning_rate,
         "max_depth": booster.max_depth,
+        "max_bins": max_bins,
         "penalty": 0.0 if booster.signs is None else 1.0,
         "signs": booster.signs or [0],
     }
@@ -133,16 +133,17 @@ def test_a_model_with_nothing_to_split_on_stops_at_the_mean():
 
 
 @pytest.mark.parametrize("signs", [None, [1, -1, 0]])
-def test_binning_loses_nothing_while_each_value_has_a_bin(signs, monkeypatch):
-    booster = SlowBooster(9, 0.5, 4, signs)
-    models = [model_rows(key, *random_field(key, n), booster) for key, n in enumerate([8, 90, 8])]
-    exact = predictions(*models)
-    monkeypatch.setattr(in_task, "MAX_UNBINNED_POINTS", 50)
-    np.testing.assert_allclose(predictions(*models), exact, atol=1e-9, rtol=0)
+def test_binning_loses_nothing_while_each_value_has_a_bin(signs):
+    booster, fields = SlowBooster(9, 0.5, 4, signs), list(enumerate([8, 90, 8]))
+    exact, binned = (
+        [model_rows(key, *random_field(key, n), booster, max_bins=limit) for key, n in fields]
+        for limit in (0, 9)
+    )
+    np.testing.assert_allclose(predictions(*binned), predictions(*exact), atol=1e-9, rtol=0)
 
 
 def test_bins_are_equally_full_and_one_ends_at_the_median():
-    values = np.random.default_rng(1).lognormal(size=(MAX_BINS * 10, 1))
-    bins = Bins.of_one_model(values, np.ones(len(values), int))
+    values = np.random.default_rng(1).lognormal(size=(2560, 1))
+    bins = Bins.of_one_model(values, np.ones(len(values), int), 256)
     assert set(np.bincount(bins.numbers(np.zeros(len(values), int), values).ravel())) == {10}
-    assert bins.high[0, 0, MAX_BINS // 2 - 1] < np.median(values) < bins.low[0, 0, MAX_BINS // 2]
+    assert bins.high[0, 0, 127] < np.median(values) < bins.low[0, 0, 128]
