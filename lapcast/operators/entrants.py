@@ -16,13 +16,17 @@ ENTRY = ("entry_id", *RACE_DRIVER)
 
 def resolve_drivers(qualifying: DataFrame, driver_names: DataFrame) -> DataFrame:
     """Give each entry a driver code: its own, or else that of its exact full name."""
-    codes = driver_names.select("driver_name", F.col("driver").alias("named_driver"))
+    by_name = F.concat(F.lit("name "), "driver_name")
+    codes = driver_names.select(by_name.alias("sought"), F.col("driver").alias("named_driver"))
+    # Entries with nothing to look up get keys of their own, or they would all share one task.
+    own_key = F.concat(F.lit("entry "), "entry_id")
+    sought = F.coalesce(F.when(F.col("driver").isNull(), by_name), own_key)
     matched_by = (
         F.when(F.col("driver").isNotNull(), "code")
         .when(F.col("named_driver").isNotNull(), "name")
         .otherwise("none")
     )
-    return join_lookup(qualifying, codes, ["driver_name"]).select(
+    return join_lookup(qualifying.withColumn("sought", sought), codes, ["sought"]).select(
         "entry_id",
         "race_id",
         F.coalesce("driver", "named_driver").alias("driver"),
