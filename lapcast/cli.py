@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from lapcast.errors import DuplicateKeyError, NothingToTrainError
 from lapcast.jobs import find_jobs
 from lapcast.operators.laps import SessionRequest
+from lapcast.plans.requests import RaceRequest
+from lapcast.plans.saved_models import ALL_MODELS
 from lapcast.session import build_session
 from lapcast.sources.sheets import import_sheets
 from lapcast.streaming.runner import Schedule
@@ -23,6 +25,24 @@ _OPTIONS = {
     "race_ids": {
         "--races": {"dest": "race_ids", "type": int, "nargs": "+", "help": "run only these races"},
     },
+    "race_requests": {
+        "--requests": {
+            "dest": "race_requests",
+            "type": RaceRequest.parse,
+            "nargs": "+",
+            "required": True,
+            "help": "each as race:recipe or race:recipe:rain threshold",
+        },
+    },
+    "models_dir": {
+        "--models": {"dest": "models_dir", "help": "save the fitted models to this folder"},
+    },
+    "model": {
+        "--model": {"choices": ALL_MODELS, "metavar": "JOB", "help": "whose models to score with"},
+    },
+    "candidates": {
+        "--candidates": {"nargs": "+", "help": "the features to choose from"},
+    },
     "run_id": {
         "--run-id": {"help": "name of the run; give it again to resume a run that stopped"},
     },
@@ -45,6 +65,12 @@ _OPTIONS = {
         "--files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
     },
 }
+# The recipe jobs pass these on to ``run_recipe``.
+_OPTIONS["options"] = {
+    **_OPTIONS["race_ids"],
+    **_OPTIONS["models_dir"],
+    "--rain-threshold": {"type": float, "help": "the chance of rain that makes a race wet"},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

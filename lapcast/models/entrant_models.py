@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapcast.functions.forecast import WET_FROM_RAIN_PROB
 from lapcast.functions.numbers import array_sum, exact
 from lapcast.models.boosting import fit_and_score
 from lapcast.models.recipes import Recipe
@@ -31,6 +32,7 @@ class Prepared:
     unfilled: DataFrame
     rows: DataFrame
     by_race: Groups
+    recipes: Sequence[Recipe]
 
 
 @dataclass(frozen=True)
@@ -42,7 +44,12 @@ class Prediction:
     n_models: int
 
 
-def prepare(tables: Tables, recipes: Sequence[Recipe], carried: Sequence[str] = ()) -> Prepared:
+def prepare(
+    tables: Tables,
+    recipes: Sequence[Recipe],
+    carried: Sequence[str] = (),
+    rain_threshold: float | DataFrame = WET_FROM_RAIN_PROB,
+) -> Prepared:
     """Build the rows of all the recipes from one pass over the laps.
 
     ``quali_s`` and the ``carried`` columns stay on the rows unfilled.
@@ -50,7 +57,8 @@ def prepare(tables: Tables, recipes: Sequence[Recipe], carried: Sequence[str] =
     carried = list(dict.fromkeys(["quali_s", *carried]))
     wanted = dict.fromkeys([*carried, *(name for recipe in recipes for name in recipe.features)])
     session_types = sorted({recipe.session_type for recipe in recipes})
-    unfilled = checkpoint(feature_table(tables, ["session_type", *wanted], session_types))
+    columns = ["session_type", *wanted]
+    unfilled = checkpoint(feature_table(tables, columns, session_types, rain_threshold))
     by_race = Groups.measure(unfilled, "race_id")
 
     variants = F.inline(F.array(*[_as_seen_by(recipe) for recipe in recipes]))
@@ -58,7 +66,7 @@ def prepare(tables: Tables, recipes: Sequence[Recipe], carried: Sequence[str] =
     widths = [len(recipe.features) for recipe in recipes if recipe.fill_rule == "median"]
     by_median = F.col("by_median") if widths else False
     rows = fill_gaps(rows, by_race.within("recipe"), max(widths, default=0), by_median)
-    return Prepared(unfilled, rows.drop("is_ranked", "by_median", "raw"), by_race)
+    return Prepared(unfilled, rows.drop("is_ranked", "by_median", "raw"), by_race, recipes)
 
 
 def with_roles(rows: DataFrame, groups: Groups) -> DataFrame:
@@ -90,7 +98,15 @@ def fit_and_rank(rows: DataFrame, groups: Groups, keep_nodes: bool = False) -> P
 def predict(prepared: Prepared, keep_nodes: bool = False) -> Prediction:
     """Run the prepared recipes on every race."""
     groups = prepared.by_race.within("recipe")
-    return fit_and_rank(with_roles(prepared.rows, groups), groups, keep_nodes)
+    fit = fit_and_rank(with_roles(prepared.rows, groups), groups, keep_nodes)
+    named = (with_feature_names(rows, prepared.recipes) for rows in (fit.ranking, fit.models))
+    return Prediction(*named, fit.n_models)
+
+
+def with_feature_names(rows: DataFrame, recipes: Sequence[Recipe]) -> DataFrame:
+    """Add the ``feature_names`` of each row's ``recipe``."""
+    names = [F.when(F.col("recipe") == one.name, F.lit(list(one.features))) for one in recipes]
+    return rows.withColumn("feature_names", F.coalesce(*names))
 
 
 def ranked(scored: DataFrame, groups: Groups) -> DataFrame:
@@ -101,6 +117,12 @@ def ranked(scored: DataFrame, groups: Groups) -> DataFrame:
     return groups.with_position(scored, order)
 
 
+def ranked_if_scored(rows: DataFrame, groups: Groups) -> DataFrame:
+    """As ``ranked``, but a row without a prediction has no position."""
+    position = F.when(F.col("predicted_s").isNotNull(), F.col("position"))
+    return ranked(rows, groups).withColumn("position", position)
+
+
 def residual() -> Column:
     """The label minus the prediction: negative for an entrant who was faster than predicted."""
     return F.col("label_s") - F.col("predicted_s")
@@ -134,7 +156,7 @@ def podiums(ranking: DataFrame) -> DataFrame:
     )
 
 
-def importances(models: DataFrame, feature_names: Column) -> DataFrame:
+def importances(models: DataFrame) -> DataFrame:
     """Each feature's share of its model's split gain; all 0 for a model without a split.
 
     Free models weigh a feature by its total gain, constrained ones by its mean gain per split.
@@ -143,7 +165,7 @@ def importances(models: DataFrame, feature_names: Column) -> DataFrame:
     mean_gains = F.zip_with("gains", "n_splits", lambda gain, n: gain / F.greatest(n, F.lit(1)))
     weighted = models.withColumn("weights", F.when(is_free, F.col("gains")).otherwise(mean_gains))
     share = F.try_divide(F.get("weights", "slot"), array_sum("weights"))
-    return weighted.select("*", F.posexplode(feature_names).alias("slot", "feature")).select(
+    return weighted.select("*", F.posexplode("feature_names").alias("slot", "feature")).select(
         "race_id",
         "feature",
         (F.col("slot") + 1).alias("feature_no"),

@@ -6,117 +6,144 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapcast.models.in_task import as_matrix
+from lapcast.models.entrant_models import Prediction
 from lapcast.models.trees import LEAF, find_leaves
-from lapcast.operators.features import FEATURES, fills_by_race
+from lapcast.operators.entrants import ENTRY
+from lapcast.operators.features import FEATURES
 from lapcast.operators.skew import join_lookup, race_filter
 from lapcast.session import checkpoint, max_model_rows
 from lapcast.sources.race_table import RaceTable, publish
 
+_KEY = ["model", "race_id"]
 # Rows times trees that are walked at once, which bounds a task's working memory.
 _WALKS_PER_STEP = 250_000
 
 
 class ModelStore:
-    """Two tables in a folder: ``trees`` has a row per node, ``fill_values`` one per feature.
+    """The models of any jobs, by the job's name, ``model``, and by ``race_id``.
 
-    Node k has the children 2k, for values up to its threshold, and 2k + 1. A prediction is the
-    sum of ``leaf_s`` over the leaves that a row reaches, one in each tree.
+    The table ``models`` has each one's ordered ``feature_names``, their ``fill_values`` and its
+    ``nodes``. The table ``entrants`` has the entries that it ranked, with their filled features,
+    so that a what-if needs no lap.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
 
-    def save(self, models: DataFrame, feature_names: Sequence[str]) -> None:
-        """Replace the stored models with ones that were fitted with ``keep_nodes``."""
-        names, is_leaf = F.lit(list(feature_names)), F.col("slot") == LEAF
-        trees = models.select("race_id", F.inline("nodes")).select(
+    def save(
+        self, prediction: Prediction, names: Sequence[str], races: DataFrame | None = None
+    ) -> None:
+        """Store models that were fitted with ``keep_nodes``.
+
+        They replace the named jobs' models for the given ``races``, or else for all races.
+        """
+        model = F.col("recipe").alias("model")
+        models = prediction.models.select(model, "race_id", "feature_names", "fill_values", "nodes")
+        by_name = F.map_from_arrays("feature_names", "features").alias("features")
+        entrants = prediction.ranking.select(model, *ENTRY, by_name)
+        stale = models.select(_KEY)
+        if races is not None:
+            stale = races.select(F.explode(F.lit(list(names))).alias("model"), "race_id")
+        elif self._table("models").exists():
+            stale = stale.union(self.models().where(F.col("model").isin(*names)).select(_KEY))
+        publish(self._folder, {"models": models, "entrants": entrants}, stale)
+
+    def has(self, name: str) -> bool:
+        """Whether models of that job have been saved in full."""
+        tables, is_named = map(self._table, ("models", "entrants")), F.col("model") == name
+        return all(one.exists() and not one.read().where(is_named).isEmpty() for one in tables)
+
+    def models(self) -> DataFrame:
+        """One row for each stored model."""
+        return self._table("models").read()
+
+    def features_of(self, name: str) -> list[str]:
+        """The features that any of that job's models uses."""
+        return _features_used(self.models().where(F.col("model") == name))
+
+    def entrants(self) -> DataFrame:
+        """Each model's entries, with a column for every feature; null for those it doesn't use."""
+        values = [F.col("features")[name].alias(name) for name in FEATURES]
+        return self._table("entrants").read().select("model", *ENTRY, *values)
+
+    def trees(self, name: str) -> DataFrame:
+        """One row for each node of that job's models.
+
+        Node k has the children 2k, for values up to its threshold, and 2k + 1. A prediction is the
+        sum of ``leaf_s`` over the leaves that a row reaches, one in each tree.
+        """
+        nodes = self.models().where(F.col("model") == name).select("*", F.inline("nodes"))
+        is_leaf = F.col("slot") == LEAF
+        return nodes.select(
             "race_id",
             F.col("tree_no").cast("int"),
-            F.col("node_no").cast("int"),
-            F.get(names, F.col("slot").cast("int")).alias("feature"),
+            "node_no",
+            F.get("feature_names", F.col("slot").cast("int")).alias("feature"),
             F.when(~is_leaf, F.col("threshold")).alias("threshold"),
             F.when(is_leaf, F.col("step_s")).alias("leaf_s"),
             "n_rows",
         )
-        publish(self._folder, {"trees": trees, "fill_values": fills_by_race(models, feature_names)})
 
-    def exists(self) -> bool:
-        """Whether models have been saved in full."""
-        return self._table("trees").exists() and self._table("fill_values").exists()
+    def score(self, rows: DataFrame) -> DataFrame:
+        """Add ``has_model`` and ``predicted_s`` to rows of ``model``, ``race_id`` and features.
 
-    def trees(self) -> DataFrame:
-        """The stored nodes."""
-        return self._table("trees").read()
-
-    def score(self, entrants: DataFrame) -> DataFrame:
-        """Add ``has_model`` and ``predicted_s`` to rows with a ``race_id`` and unfilled features.
-
-        The prediction is null without a model, or if a feature has neither value nor fill.
+        Gaps take the saved fill values. The prediction is null without a model, or if a feature
+        has neither value nor fill.
         """
-        names = [name for name in FEATURES if name in entrants.columns]
-        entrants = checkpoint(entrants.withColumn("race_id", F.col("race_id").cast("bigint")))
-        of_these_races = race_filter(entrants)
-        fills = of_these_races(self._table("fill_values").read())
-        absent = fills.select("feature").distinct().where(~F.col("feature").isin(names)).collect()
-        if absent:
-            raise ValueError(f"The saved models also need {sorted(r.feature for r in absent)}.")
-
-        # A large field is scored in slices, each with its own copy of the race's trees.
+        rows = checkpoint(rows.withColumn("race_id", F.col("race_id").cast("bigint")))
+        # A large field is scored in slices, each with its own copy of the model.
         n_slices = F.ceil(F.count("*") / max_model_rows(self._spark)).alias("n_slices")
-        slices = entrants.groupBy("race_id").agg(n_slices)
-        rows = _filled_and_sliced(entrants, fills, slices, names)
-        nodes = _copied_to_slices(of_these_races(self.trees()), slices, names)
-
-        schema = rows.withColumn("predicted_s", F.lit(None).cast("double")).schema
-        together = rows.groupBy("race_id", "slice").cogroup(nodes.groupBy("race_id", "slice"))
-        return together.applyInArrow(_score_slice, schema).drop("slice", "features")
+        slices = checkpoint(rows.groupBy(_KEY).agg(n_slices))
+        models = race_filter(slices)(self.models()).join(slices, _KEY)
+        if absent := [name for name in _features_used(models) if name not in rows.columns]:
+            raise ValueError(f"The saved models also need {absent}.")
+
+        copies = models.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+        own_slice = F.pmod(F.xxhash64(*rows.columns), "n_slices").alias("slice")
+        sliced = join_lookup(rows, slices, _KEY).select(*rows.columns, own_slice)
+        added = {"has_model": F.lit(True), "predicted_s": F.lit(None).cast("double")}
+        together = sliced.groupBy(*_KEY, "slice").cogroup(copies.groupBy(*_KEY, "slice"))
+        return together.applyInArrow(_score_slice, sliced.withColumns(added).schema).drop("slice")
 
     def _table(self, name: str) -> RaceTable:
         return RaceTable(self._spark, f"{self._folder}/{name}")
 
 
-def _filled_and_sliced(
-    entrants: DataFrame, fills: DataFrame, slices: DataFrame, names: list[str]
-) -> DataFrame:
-    fill_map = F.map_from_entries(F.collect_list(F.struct("feature", "fill_value")))
-    by_race = slices.join(fills.groupBy("race_id").agg(fill_map.alias("fills")), "race_id", "left")
-
-    values = {name: F.coalesce(name, F.col("fills")[name]) for name in names}
-    gaps = [F.map_contains_key("fills", name) & value.isNull() for name, value in values.items()]
-    features = F.when(~F.array_contains(F.array(*gaps), True), F.array(*values.values()))
-    return join_lookup(entrants, by_race, ["race_id"]).select(
-        *entrants.columns,
-        F.col("fills").isNotNull().alias("has_model"),
-        F.pmod(F.xxhash64(*entrants.columns), "n_slices").alias("slice"),
-        features.alias("features"),
-    )
+def scoring_status() -> Column:
+    """Whether ``ModelStore.score`` could score a row. Only a missing time has no fill value."""
+    faults = F.when(~F.col("has_model"), "no_model").when(F.col("predicted_s").isNull(), "no_time")
+    return faults.otherwise("scored").alias("status")
 
 
-def _copied_to_slices(trees: DataFrame, slices: DataFrame, names: list[str]) -> DataFrame:
-    slot = F.coalesce(F.array_position(F.lit(names), F.col("feature")) - 1, F.lit(LEAF))
-    each_slice = F.explode(F.sequence(F.lit(0), F.coalesce("n_slices", F.lit(1)) - 1))
-    copies = trees.join(slices.where(F.col("n_slices") > 1), "race_id", "left")
-    copies = copies.withColumn("slice", each_slice).withColumn("slot", slot)
-    return copies.select("race_id", "slice", "tree_no", "node_no", "slot", "threshold", "leaf_s")
+def _features_used(models: DataFrame) -> list[str]:
+    return sorted(row[0] for row in models.select(F.explode("feature_names")).distinct().collect())
 
 
-def _score_slice(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+def _score_slice(rows: pa.Table, model: pa.Table) -> pa.Table:
     predicted = np.full(len(rows), np.nan)
-    scorable = np.flatnonzero(rows["features"].is_valid().to_numpy())
-    if len(scorable) and len(nodes):
-        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-        node_no, slot, threshold, leaf_s = (
-            nodes[name].to_numpy() for name in ("node_no", "slot", "threshold", "leaf_s")
-        )
-        # In this order, every root and the two children of each earlier inner node come first.
-        is_inner, own = slot != LEAF, np.arange(len(nodes))
-        left = np.where(is_inner, (node_no == 1).cumsum() + 2 * (is_inner.cumsum() - 1), own)
-        branches = slot, threshold, left, left + is_inner
-        roots, features = own[node_no == 1][:, None], as_matrix(rows["features"])
-        for some in np.array_split(scorable, len(scorable) * len(roots) // _WALKS_PER_STEP + 1):
-            predicted[some] = leaf_s[find_leaves(*branches, roots, some, features)].cumsum(0)[-1]
+    if len(rows) and len(model):
+        fills = zip(model["feature_names"][0].as_py(), model["fill_values"][0].values)
+        filled = [rows[name].cast(pa.float64()).fill_null(fill) for name, fill in fills]
+        features = np.column_stack([column.to_numpy() for column in filled])
+        scorable = np.flatnonzero(~np.isnan(features).any(axis=1))
+        predicted[scorable] = _sum_of_leaves(model["nodes"][0].values, features[scorable])
+    rows = rows.append_column("has_model", pa.repeat(len(model) > 0, len(rows)))
     return rows.append_column("predicted_s", pa.array(predicted, from_pandas=True))
+
+
+def _sum_of_leaves(nodes: pa.StructArray, features: np.ndarray) -> np.ndarray:
+    order = np.lexsort([nodes.field(name).to_numpy() for name in ("node_no", "tree_no")])
+    node_no, slot, threshold, step_s = (
+        nodes.field(name).to_numpy()[order] for name in ("node_no", "slot", "threshold", "step_s")
+    )
+    # In this order, every root and the two children of each earlier inner node come first.
+    is_inner, own = slot != LEAF, np.arange(len(nodes))
+    left = np.where(is_inner, (node_no == 1).cumsum() + 2 * (is_inner.cumsum() - 1), own)
+    branches, roots = (slot, threshold, left, left + is_inner), own[node_no == 1][:, None]
+    n_steps = len(features) * len(roots) // _WALKS_PER_STEP + 1
+    lots = np.array_split(np.arange(len(features)), n_steps)
+    leaves = (find_leaves(*branches, roots, some, features) for some in lots)
+    return np.concatenate([step_s[reached].cumsum(0)[-1] for reached in leaves])

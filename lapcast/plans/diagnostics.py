@@ -1,27 +1,21 @@
-"""Jobs that look into the fitted models: residuals, charts, what-ifs and simple yardsticks."""
+"""Jobs that look into the fitted models: residuals, charts and simple yardsticks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapcast.functions.forecast import wet_adjusted
-from lapcast.functions.numbers import exact_mean, square, zero_below
+from lapcast.functions.numbers import exact_mean, zero_below
 from lapcast.models import entrant_models
-from lapcast.models.boosting import FIT_COLUMNS, fit_and_score
-from lapcast.models.entrant_models import Prepared, predict, prepare, residual
-from lapcast.models.recipes import MONOTONE, WITH_CLEAN_AIR, WITH_POSITION_CHANGE, WITH_TEAM_FORM
-from lapcast.models.store import ModelStore
-from lapcast.operators.entrants import ENTRY, RACE_DRIVER, entries_of, with_calendar
-from lapcast.operators.features import describe_entrants, feature_table, unpack
+from lapcast.models.entrant_models import predict, prepare, residual
+from lapcast.models.recipes import MONOTONE, WITH_CLEAN_AIR, WITH_TEAM_FORM
+from lapcast.operators.entrants import ENTRY, entries_of, with_calendar
+from lapcast.operators.features import feature_table
 from lapcast.operators.results import order_accuracy
 from lapcast.operators.skew import Groups
 from lapcast.operators.statistics import with_line_fit
-from lapcast.session import checkpoint, output_folder
 from lapcast.sources.tables import Tables
 
-CURVE_STEPS = 10
-RAIN_SCENARIOS = {"dry": 0.0, "wet": 1.0}
 NEGLIGIBLE_RESIDUAL_S = 1e-5
 NEGLIGIBLE_SLOPE = 1e-9
 
@@ -62,74 +56,6 @@ def effect_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def saved_model_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Save the position-change models in a ``ModelStore``, and return their nodes as stored."""
-    prepared = prepare(Tables.from_folder(spark, data_dir), [WITH_POSITION_CHANGE])
-    store = ModelStore(spark, output_folder(spark, output_dir))
-    store.save(predict(prepared, keep_nodes=True).models, WITH_POSITION_CHANGE.features)
-    return store.trees()
-
-
-def score_with_saved_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Rank every entrant, newcomers too, with the models that ``saved_model_trees`` has stored.
-
-    No lap is read, unless the folder holds no models yet and they have to be fitted first.
-    """
-    tables, folder = Tables.from_folder(spark, data_dir), output_folder(spark, output_dir)
-    store, names = ModelStore(spark, folder), WITH_POSITION_CHANGE.features
-    if not store.exists():
-        saved_model_trees(spark, data_dir, folder)
-    scored = store.score(describe_entrants(tables, names).select(*ENTRY, *names))
-    scored = scored.where("has_model").select(*ENTRY, "predicted_s")
-    return entrant_models.ranked(scored, Groups.measure(tables.qualifying, "race_id"))
-
-
-def monotone_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each monotone model's prediction as one feature sweeps its range, the rest at medians."""
-    prepared = prepare(Tables.from_folder(spark, data_dir), [MONOTONE])
-    rows, names = _real_rows(prepared), MONOTONE.features
-    centred = prepared.by_race.with_medians(rows, F.col("features"), len(names), "medians")
-    ranges = (
-        centred.select("race_id", "medians", F.posexplode("features").alias("slot", "value"))
-        .withColumn("feature", F.get(F.lit(list(names)), "slot"))
-        .where(F.col("feature").isin(*MONOTONE.signs))
-        .groupBy("race_id", "medians", "slot", "feature")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    )
-    low, high, step = F.col("low"), F.col("high"), F.col("step")
-    value = F.when(step < CURVE_STEPS, low + (high - low) * step / CURVE_STEPS).otherwise(high)
-    swept = F.transform(
-        "medians", lambda median, slot: F.when(slot == F.col("slot"), value).otherwise(median)
-    )
-    probes = ranges.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(CURVE_STEPS)))).select(
-        "race_id", "feature", "step", value.alias("feature_value"), swept.alias("features")
-    )
-    return _score_probes(rows, probes)
-
-
-def rescore_for_rain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each race's order on a dry and on a wet day, by the team-form model of its real forecast."""
-    prepared = prepare(Tables.from_folder(spark, data_dir), [WITH_TEAM_FORM], ["wet_factor"])
-    rows, names = _real_rows(prepared), WITH_TEAM_FORM.features
-    scenarios = F.map_from_arrays(F.lit(list(RAIN_SCENARIOS)), F.lit(list(RAIN_SCENARIOS.values())))
-    time = wet_adjusted(F.col("quali_s"), F.col("wet_factor"), F.col("rain_prob"))
-    time_squared = F.coalesce(square(time), F.lit(0.0))
-    changed = {"wet_quali_sq": time_squared, "rain_prob": F.col("rain_prob")}
-    values = [changed.get(name, real) for name, real in zip(names, unpack(names))]
-    probes = rows.select("*", F.explode(scenarios).alias("scenario", "rain_prob")).select(
-        "entry_id",
-        "scenario",
-        *RACE_DRIVER,
-        time_squared.alias("wet_quali_sq"),
-        F.array(*values).alias("features"),
-    )
-    return entrant_models.ranked(_score_probes(rows, probes), prepared.by_race.within("scenario"))
-
-
 def qualifying_line_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race pace as a straight line in qualifying time: the yardstick for the boosted models."""
     tables = Tables.from_folder(spark, data_dir)
@@ -153,20 +79,3 @@ def _scored_by_line(timed: DataFrame, by_race: Groups) -> DataFrame:
     # Ranking by the time itself keeps rounding in a nearly flat line from shuffling the order.
     direction = F.when(F.col("slope") < -NEGLIGIBLE_SLOPE, -1).otherwise(1)
     return by_race.with_position(rows, [direction * F.col("quali_s"), "entry_id"]).drop("slope")
-
-
-def _real_rows(prepared: Prepared) -> DataFrame:
-    rows = entrant_models.with_roles(prepared.rows, prepared.by_race.within("recipe"))
-    return checkpoint(entrant_models.trainable(rows))
-
-
-def _score_probes(rows: DataFrame, probes: DataFrame) -> DataFrame:
-    """Score what-if rows with the models of the real rows, on which they have no influence.
-
-    The probes travel to the task that fits their race, which is cheaper than shipping its trees.
-    """
-    training = rows.where(F.col("weight") > 0).select("race_id", *FIT_COLUMNS)
-    weightless = probes.withColumn("weight", F.lit(0))
-    together = training.unionByName(weightless, allowMissingColumns=True)
-    scored = fit_and_score(together, ["race_id"]).scored.where(F.col("weight") == 0)
-    return scored.select(*probes.columns, "predicted_s").drop("features")

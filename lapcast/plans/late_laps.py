@@ -63,13 +63,12 @@ def merge_delivery(profile: RaceTable, late_laps: DataFrame, name: str) -> None:
     twice therefore changes nothing, and merging it again after it has grown adds just the rest.
     """
     arrived = checkpoint(_as_delivery(late_laps, name))
-    profile.recover()
     others = F.filter("deliveries", lambda delivery: delivery["name"] != name).alias("others")
     stored = race_filter(arrived)(profile.read()).select(*SESSION_DRIVER, others)
 
     together = F.concat(F.coalesce("others", F.array()), "deliveries").alias("deliveries")
     merged = arrived.join(stored, list(SESSION_DRIVER), "left").select(*SESSION_DRIVER, together)
-    profile.replace(arrived.select(*SESSION_DRIVER), checkpoint(_summed_up(merged)))
+    profile.replace(arrived.select(*SESSION_DRIVER), _summed_up(merged))
 
 
 def store_rankings(ranking: RaceTable, tables: Tables, recipe: Recipe = WITH_SECTORS) -> None:
@@ -87,7 +86,7 @@ def refresh_rankings(
     counts = laps.is_complete() & (F.col("session_type") == recipe.session_type)
     changed = checkpoint(late_laps.where(counts).select("race_id").distinct())
     refitted = _rank(tables.narrowed(race_filter(changed)), recipe, refreshed=True)
-    ranking.replace(changed, checkpoint(refitted))
+    ranking.replace(changed, refitted)
 
 
 def _as_delivery(some_laps: DataFrame, name: str) -> DataFrame:

@@ -1,22 +1,26 @@
-"""The nine prediction jobs, each of which runs one fixed recipe on every race.
+"""The nine prediction jobs, each of which runs one fixed recipe on every race or on a few.
 
 Every job returns its ranking and replaces these tables in its output folder: ``ranking``,
 ``errors`` with each race's holdout error, and ``skipped_races`` with those too small to train.
-It raises ``NothingToTrainError``, and leaves the tables alone, if no race can be trained.
+The ``options`` are those of ``run_recipe``: ``race_ids``, ``rain_threshold`` and ``models_dir``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.errors import NothingToTrainError
+from lapcast.functions.forecast import WET_FROM_RAIN_PROB
 from lapcast.functions.numbers import exact_mean
 from lapcast.models import entrant_models, lap_models, recipes
 from lapcast.models.entrant_models import Prediction, errors_by_race, residual
 from lapcast.models.recipes import Recipe
+from lapcast.models.store import ModelStore
 from lapcast.operators.entrants import ENTRY, RACE_DRIVER, entries_of
 from lapcast.operators.features import unpack
 from lapcast.operators.statistics import correlation_matrix
@@ -24,7 +28,7 @@ from lapcast.plans.entries import CORRELATED, CORRELATED_FEATURES
 from lapcast.session import checkpoint, output_folder
 from lapcast.sources.race_table import RaceTable, publish
 from lapcast.sources.reports import warn_about
-from lapcast.sources.tables import Tables
+from lapcast.sources.tables import Tables, is_among
 
 # The further tables that a recipe's job can write, and the unfilled columns that each needs.
 EXTRAS = {
@@ -35,132 +39,162 @@ EXTRAS = {
     "team_effect": ("team_score", "wet_quali_sq"),
     "correlations": CORRELATED_FEATURES,
 }
+# Those that the nine jobs do write.
+EXTRAS_OF = {
+    recipes.WITH_SEASON_POINTS.name: ("importances",),
+    recipes.WITH_TEAM_FORM.name: ("residuals", "importances", "team_effect", "correlations"),
+    recipes.WITH_CLEAN_AIR.name: ("pace_effect",),
+    recipes.FROM_QUALIFYING_LAPS.name: ("podium", "importances", "pace_effect"),
+    recipes.WITH_POSITION_CHANGE.name: ("podium", "importances", "pace_effect"),
+    recipes.MONOTONE.name: ("podium", "importances"),
+}
+_LAPS_USED = ("n_laps", "n_train", "n_test", "n_train_laps", "train_mean_s")
 _OUTCOME = ("predicted_s", "position", "mae_s")
 
 
 def predict_from_laps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order from qualifying time alone, trained on last year's single laps."""
-    tables = Tables.from_folder(spark, data_dir)
-    prediction = lap_models.predict_lap_times(entries_of(tables), tables.laps)
-    ranking = _trained_ranking(prediction, recipes.FROM_LAPS)
-    laps_used = ("n_laps", "n_train", "n_test", "n_train_laps", "train_mean_s")
-    outputs = {"ranking": ranking.select(*ENTRY, "driver_name", "quali_s", *laps_used, *_OUTCOME)}
-    return _publish_ranking(tables, ranking, outputs, output_dir)
+    return run_recipe(Tables.from_folder(spark, data_dir), recipes.FROM_LAPS, output_dir, **options)
 
 
 def predict_with_sectors(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order from qualifying and mean sector times, newcomers included."""
-    return run_recipe(Tables.from_folder(spark, data_dir), recipes.WITH_SECTORS, output_dir)
+    tables = Tables.from_folder(spark, data_dir)
+    return run_recipe(tables, recipes.WITH_SECTORS, output_dir, **options)
 
 
 def predict_with_weather(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order from qualifying, sectors, wet-weather skill and the forecast."""
-    return run_recipe(Tables.from_folder(spark, data_dir), recipes.WITH_WEATHER, output_dir)
+    tables = Tables.from_folder(spark, data_dir)
+    return run_recipe(tables, recipes.WITH_WEATHER, output_dir, **options)
 
 
 def predict_with_season_points(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order from qualifying, sectors, weather and championship points."""
     tables = Tables.from_folder(spark, data_dir)
-    return run_recipe(tables, recipes.WITH_SEASON_POINTS, output_dir, ["importances"])
+    return run_recipe(tables, recipes.WITH_SEASON_POINTS, output_dir, **options)
 
 
 def predict_with_team_form(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order from rain-adjusted qualifying, team strength and season form."""
     tables = Tables.from_folder(spark, data_dir)
-    extras = ["residuals", "importances", "team_effect", "correlations"]
-    return run_recipe(tables, recipes.WITH_TEAM_FORM, output_dir, extras)
+    return run_recipe(tables, recipes.WITH_TEAM_FORM, output_dir, **options)
 
 
 def predict_with_clean_air(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order from squared qualifying, weather, team and clean-air pace."""
     tables = Tables.from_folder(spark, data_dir)
-    return run_recipe(tables, recipes.WITH_CLEAN_AIR, output_dir, ["pace_effect"])
+    return run_recipe(tables, recipes.WITH_CLEAN_AIR, output_dir, **options)
 
 
 def predict_from_qualifying_laps(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order, learning from last year's qualifying instead of the race."""
     tables = Tables.from_folder(spark, data_dir)
-    extras = ["podium", "importances", "pace_effect"]
-    return run_recipe(tables, recipes.FROM_QUALIFYING_LAPS, output_dir, extras)
+    return run_recipe(tables, recipes.FROM_QUALIFYING_LAPS, output_dir, **options)
 
 
 def predict_with_position_change(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict the order of entrants with history, adding the places they usually gain or lose."""
     tables = Tables.from_folder(spark, data_dir)
-    extras = ["podium", "importances", "pace_effect"]
-    return run_recipe(tables, recipes.WITH_POSITION_CHANGE, output_dir, extras)
+    return run_recipe(tables, recipes.WITH_POSITION_CHANGE, output_dir, **options)
 
 
 def predict_monotone(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
     """Predict each race's order with trees that respect a direction for time, team and pace."""
-    tables = Tables.from_folder(spark, data_dir)
-    return run_recipe(tables, recipes.MONOTONE, output_dir, ["podium", "importances"])
+    return run_recipe(Tables.from_folder(spark, data_dir), recipes.MONOTONE, output_dir, **options)
 
 
 def run_recipe(
-    tables: Tables, recipe: Recipe, output_dir: str | None = None, extras: Collection[str] = ()
+    tables: Tables,
+    recipe: Recipe,
+    output_dir: str | None = None,
+    extras: Collection[str] | None = None,
+    race_ids: Sequence[int] | None = None,
+    rain_threshold: float = WET_FROM_RAIN_PROB,
+    models_dir: str | None = None,
 ) -> DataFrame:
-    """Run any entrant-level recipe as a job, which also writes the named ``EXTRAS``."""
-    unfilled = [name for extra in extras for name in EXTRAS[extra]]
-    prepared = entrant_models.prepare(tables, [recipe], unfilled)
-    prediction = entrant_models.predict(prepared)
-    ranking = _trained_ranking(prediction, recipe)
-
-    shown = [*ENTRY, *unpack(recipe.features), "label_s", "role", *_OUTCOME]
-    outputs = {}
-    if "podium" in extras:
-        outputs["podium"] = entrant_models.podiums(ranking)
-    if "importances" in extras:
-        names = F.lit(list(recipe.features))
-        outputs["importances"] = entrant_models.importances(prediction.models, names)
-    if "residuals" in extras:
-        shown.append(residual().alias("residual_s"))
-        by_driver = ranking.groupBy(*RACE_DRIVER)
-        outputs["residuals"] = by_driver.agg(exact_mean(residual()).alias("residual_s"))
-    if "correlations" in extras:
-        outputs["correlations"] = correlation_matrix(prepared.unfilled, "race_id", CORRELATED)
-    for chart in {"pace_effect", "team_effect"}.intersection(extras):
-        outputs[chart] = ranking.select(*ENTRY, *EXTRAS[chart], "predicted_s")
-    outputs["ranking"] = ranking.select(*shown)
-    return _publish_ranking(tables, ranking, outputs, output_dir)
-
-
-def _trained_ranking(prediction: Prediction, recipe: Recipe) -> DataFrame:
-    if not prediction.n_models:
+    """Run any recipe as a job, which also writes the named ``EXTRAS``, or else its usual ones.
+
+    With ``race_ids``, only those races are read, fitted and replaced. A race counts as wet from a
+    chance of rain of ``rain_threshold`` on. ``models_dir`` names a ``ModelStore`` to save to.
+
+    If no race can be trained, the job raises ``NothingToTrainError``. Races that were asked for by
+    id are withdrawn first; a run over all races leaves the tables as they were.
+    """
+    tables, keep_nodes = tables.of_races(race_ids), models_dir is not None
+    extras = EXTRAS_OF.get(recipe.name, ()) if extras is None else extras
+    if recipe.name == recipes.FROM_LAPS.name:
+        unfilled, shown = None, ["driver_name", "quali_s", *_LAPS_USED, *_OUTCOME]
+        fit = lap_models.predict_lap_times(entries_of(tables), tables.laps, recipe, keep_nodes)
+    else:
+        carried = [name for extra in extras for name in EXTRAS[extra]]
+        prepared = entrant_models.prepare(tables, [recipe], carried, rain_threshold)
+        unfilled, fit = prepared.unfilled, entrant_models.predict(prepared, keep_nodes)
+        shown = [*unpack(recipe.features), "label_s", "role", *_OUTCOME]
+        shown += [residual().alias("residual_s")] if "residuals" in extras else []
+
+    spark = fit.ranking.sparkSession
+    folder = output_folder(spark, output_dir)
+    if fit.n_models or race_ids is not None:
+        fit = replace(fit, ranking=checkpoint(fit.ranking))
+        outputs = {extra: extra_table(extra, fit, unfilled) for extra in extras}
+        races = None if race_ids is None else _listed(spark, race_ids)
+        outputs["ranking"] = fit.ranking.select(*ENTRY, *shown)
+        _publish(folder, tables, fit, outputs, races)
+        if keep_nodes:
+            ModelStore(spark, models_dir).save(fit, [recipe.name], races)
+    if not fit.n_models:
         raise NothingToTrainError(
             f"{recipe.name}: no race has enough matching history for both a train and a test set."
         )
-    return checkpoint(prediction.ranking)
+    return RaceTable(spark, f"{folder}/ranking").read().where(is_among(race_ids))
 
 
-def _publish_ranking(
-    tables: Tables, ranking: DataFrame, outputs: dict[str, DataFrame], output_dir: str | None
-) -> DataFrame:
-    spark = ranking.sparkSession
-    folder = output_folder(spark, output_dir)
-    errors = errors_by_race(ranking)
+def extra_table(name: str, fit: Prediction, unfilled: DataFrame | None) -> DataFrame:
+    """One of the ``EXTRAS``."""
+    if name == "podium":
+        return entrant_models.podiums(fit.ranking)
+    if name == "importances":
+        return entrant_models.importances(fit.models)
+    if name == "residuals":
+        return fit.ranking.groupBy(*RACE_DRIVER).agg(exact_mean(residual()).alias("residual_s"))
+    if name == "correlations":
+        return correlation_matrix(unfilled, "race_id", CORRELATED)
+    return fit.ranking.select(*ENTRY, *EXTRAS[name], "predicted_s")
+
+
+def _listed(spark: SparkSession, race_ids: Sequence[int]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"race_id": pa.array(set(race_ids), pa.int64())}))
+
+
+def _publish(
+    folder: str, tables: Tables, fit: Prediction, outputs: dict, races: DataFrame | None
+) -> None:
+    errors = errors_by_race(fit.ranking)
     entered = tables.qualifying.groupBy("race_id").agg(F.count("*").alias("n_entries"))
+    if races is not None:
+        entered = races.join(entered, "race_id", "left").fillna({"n_entries": 0})
     skipped = entered.join(errors, "race_id", "left_anti")
-    publish(folder, {**outputs, "errors": errors, "skipped_races": skipped})
+    publish(folder, {**outputs, "errors": errors, "skipped_races": skipped}, races)
 
     report = f"{folder}/skipped_races"
-    warn_about(RaceTable(spark, report).read().count(), "Races too small to train", report)
-    return RaceTable(spark, f"{folder}/ranking").read()
+    n_skipped = RaceTable(errors.sparkSession, report).read().count()
+    warn_about(n_skipped, "Races too small to train", report)

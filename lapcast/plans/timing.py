@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from lapcast.functions.draws import is_drawn
 from lapcast.functions.numbers import seconds
 from lapcast.models.recipes import FROM_LAPS
-from lapcast.operators import laps, quality, statistics
+from lapcast.operators import laps, quality, statistics, stints
 from lapcast.operators.entrants import RACE_DRIVER
 from lapcast.operators.laps import SESSION, SESSION_DRIVER, SessionRequest
 from lapcast.operators.skew import Groups
 from lapcast.operators.splits import with_holdout
-from lapcast.session import output_folder
+from lapcast.session import checkpoint, output_folder
+from lapcast.sources import files
 from lapcast.sources.lap_store import LapStore
 from lapcast.sources.schemas import QUALIFYING, RACE
-from lapcast.sources.tables import Tables
+from lapcast.sources.tables import Tables, stored_files
 
 # The sessions that are loaded unless the caller asks for others.
 FEATURED_SESSIONS = (
@@ -35,10 +36,20 @@ _log = logging.getLogger(__name__)
 
 
 def load_lap_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the feed's new laps to the store, and count what it then holds for each session."""
-    tables = Tables.from_folder(spark, data_dir)
-    store = LapStore(spark, f"{output_folder(spark, output_dir)}/lap_store")
-    store.load(tables.laps, tables.sessions)
+    """Add the feed's new laps to the store, and count what it then holds for each session.
+
+    ``loaded_files`` remembers the feed's files, so that only new or changed ones are read again.
+    """
+    tables, folder = Tables.from_folder(spark, data_dir), output_folder(spark, output_dir)
+    store, log = LapStore(spark, f"{folder}/lap_store"), f"{folder}/loaded_files"
+    # Listed before the feed is opened, so that no file is noted without having been read.
+    unread, feed = stored_files(spark, data_dir, "laps"), tables.laps
+    if files.exists(spark, log):
+        unread = checkpoint(unread.subtract(spark.read.schema(unread.schema).parquet(log)))
+        paths = [row.file_path for row in unread.collect()]
+        feed = feed.where(F.col("_metadata.file_path").isin(paths))
+    store.load(feed, tables.sessions)
+    unread.write.parquet(log, mode="append")
 
     counts = {
         "n_laps": F.count("*"),
@@ -78,6 +89,16 @@ def driver_pace_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.pace_profile(Tables.from_folder(spark, data_dir).laps)
 
 
+def stint_degradation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's stints between pit stops, and the time lost per lap as the tyres age."""
+    return stints.stints(Tables.from_folder(spark, data_dir).laps)
+
+
+def pit_stop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pit stop: when it was made, and what it cost against the driver's normal pace."""
+    return stints.pit_stops(Tables.from_folder(spark, data_dir).laps)
+
+
 def approx_lap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast, typical and slow lap times per track, as a check on means that stoppages distort."""
     tables = Tables.from_folder(spark, data_dir)

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+COMMITTED = "_COMMITTED"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,9 +26,14 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to the folder has run to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def commit(spark: SparkSession, folder: str) -> None:
+    """Mark a folder as written in full. Spark's own ``_SUCCESS`` file can be turned off."""
+    touch(spark, f"{folder}/{COMMITTED}")
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether ``commit`` has marked the folder."""
+    return exists(spark, f"{folder}/{COMMITTED}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapcast.operators.skew import join_lookup, race_filter
+from lapcast.session import checkpoint
+from lapcast.sources import files
 from lapcast.sources.schemas import SCHEMAS
-from lapcast.sources.tables import read_if_there
+from lapcast.sources.tables import read_folders
 
 _SESSION = ["race_id", "session_type"]
 _FOLDERS = ["area", "season", "type"]
@@ -26,21 +29,23 @@ class LapStore:
     def load(self, feed: DataFrame, sessions: DataFrame) -> None:
         """Store the feed's new laps, and any set-aside laps whose session is known by now.
 
-        The laps are shuffled twice: by id to drop copies, and by session to find their season.
+        Of the laps stored so far, only those of the seasons and races on offer are read.
         """
         set_aside = self._read("quarantine").drop("season").withColumn("set_aside", F.lit(True))
         offered = feed.withColumn("set_aside", F.lit(False)).unionByName(set_aside)
-        fields = [F.first(name).alias(name) for name in feed.drop("lap_id").columns]
+        offered = join_lookup(offered, sessions.select(*_SESSION, "season"), _SESSION)
+        copies = offered.groupBy(*feed.columns, "season")
+        new = copies.agg(F.bool_or("set_aside").alias("set_aside"))
+        if files.exists(self._spark, f"{self._path}/area=store"):
+            new = new.join(self._possible_copies(offered), "lap_id", "left_anti")
+
         is_known = F.col("season").isNotNull()
         (
-            offered.groupBy("lap_id")
-            .agg(*fields, F.bool_or("set_aside").alias("set_aside"))
-            .join(self.laps().select("lap_id"), "lap_id", "left_anti")
-            .join(sessions.select(*_SESSION, "season"), _SESSION, "left")
-            .where(is_known | ~F.col("set_aside"))
+            new.where(is_known | ~F.col("set_aside"))
             .withColumn("area", F.when(is_known, "store").otherwise("quarantine"))
             .withColumn("type", F.when(is_known, _folder_name(F.col("session_type"))))
             .drop("set_aside")
+            .hint("rebalance", *_FOLDERS)
             .sortWithinPartitions(*_FOLDERS, "race_id")
             .write.partitionBy(*_FOLDERS)
             .parquet(self._path, mode="append")
@@ -53,15 +58,21 @@ class LapStore:
     def session(self, season: int, session_type: str) -> DataFrame:
         """The laps of one season and session type, read from just their folder."""
         of_type = F.col("type").eqNullSafe(_folder_name(F.lit(session_type)))
-        return self._read("store", (F.col("season") == season) & of_type)
+        return self._read(f"store/season={season}", where=of_type)
 
     def quarantined(self) -> DataFrame:
         """The laps that still wait for their session to be catalogued."""
         return self._read("quarantine").drop("season").join(self.laps(), "lap_id", "left_anti")
 
-    def _read(self, area: str, folders: Column | bool = True) -> DataFrame:
-        rows = read_if_there(self._spark, self._path, _SCHEMA)
-        return rows.where((F.col("area") == area) & folders).drop("area", "type")
+    def _possible_copies(self, offered: DataFrame) -> DataFrame:
+        races = checkpoint(offered.select("race_id", "season").dropna().distinct())
+        seasons = [row.season for row in races.select("season").distinct().collect()]
+        stored = self._read(*[f"store/season={season}" for season in seasons])
+        return race_filter(races)(stored).select("lap_id")
+
+    def _read(self, *areas: str, where: Column | bool = True) -> DataFrame:
+        rows = read_folders(self._spark, self._path, [f"area={area}" for area in areas], _SCHEMA)
+        return rows.where(F.lit(where)).drop("area", "type")
 
 
 def _folder_name(session_type: Column) -> Column:

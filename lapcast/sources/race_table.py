@@ -1,4 +1,4 @@
-"""Result tables that are laid out by race, so that some races can be replaced on their own."""
+"""Result tables in which some races can be replaced without rewriting the others."""
 
 from __future__ import annotations
 
@@ -9,105 +9,101 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapcast.operators.skew import join_lookup
 from lapcast.sources import files
 
-BUCKET = "race_bucket"
-
-
-def race_bucket(spark: SparkSession) -> Column:
-    """The bucket that a race's rows are written to."""
-    return F.pmod(F.hash("race_id"), F.lit(spark.sparkContext.defaultParallelism))
+MAX_CHANGES = 50
+_VERSION = "version"
 
 
 class RaceTable:
-    """A plain Parquet table in ``race_bucket=n`` folders, sorted by ``race_id`` within files.
+    """Parquet folders ``version=n``: a snapshot of all rows, and then the changes made to it.
 
-    A folder for each race would mean millions of tiny files, so races are hashed into as many
-    buckets as the cluster has cores. Nothing relies on that number staying the same.
-    A table has one writer at a time.
+    A change holds only its new rows, and lists the keys that it replaces in ``<path>.replaced``.
+    A version counts once it is committed, and no file is ever rewritten or deleted. A write that
+    stops therefore changes nothing, and readers never see half of one. Rows are sorted by race, so
+    a filter on races skips most of them. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        self._journals = f"{path}.journal"
+        self._spark, self._path, self._replaced = spark, path, f"{path}.replaced"
 
     def exists(self) -> bool:
         """Whether the table has been written in full."""
-        return files.is_complete(self._spark, self._path)
+        return bool(self._current())
 
     def read(self) -> DataFrame:
         """The stored rows."""
-        return self._spark.read.parquet(self._path).drop(BUCKET)
+        if not (versions := self._current()):
+            raise FileNotFoundError(f"No table has been published at {self._path}.")
+        rows = self._open(self._path, versions)
+        if len(versions) > 1:
+            replaced = self._open(self._replaced, versions[1:])
+            keys = replaced.drop(_VERSION).columns
+            latest = replaced.groupBy(keys).agg(F.max(_VERSION).alias("_replaced_in"))
+            is_current = F.col(_VERSION) >= F.coalesce("_replaced_in", F.lit(0))
+            rows = join_lookup(rows, latest, keys).where(is_current).select(rows.columns)
+        return rows.drop(_VERSION)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.recover()
-        self._write(self._with_bucket(rows), "static")
-        if not files.partition_numbers(self._spark, self._path, BUCKET):
-            self._write_empty(0, rows)
+        self._write(self._next_version(), rows)
 
     def replace(self, stale: DataFrame, rows: DataFrame) -> None:
         """Drop the stored rows that match a row of ``stale`` on its columns, and add ``rows``.
 
-        Only the buckets concerned are rewritten. Swapping folders isn't atomic, so their new
-        content goes to a journal first, from which ``recover`` can finish the swap.
+        This reads no stored row, except that every ``MAX_CHANGES`` changes, and when the key
+        columns differ from the last change's, the table is first merged into a new snapshot.
         """
-        if not self.exists():
+        if not (versions := self._current()):
             self.overwrite(rows)
             return
-        self.recover()
-        stored, added = self._spark.read.parquet(self._path), self._with_bucket(rows)
-        dropped = stored.join(stale, stale.columns, "left_semi")
-        buckets = _bucket_numbers(dropped.select(BUCKET).union(added.select(BUCKET)))
-        if not buckets:
-            return
-        kept = stored.where(F.col(BUCKET).isin(buckets)).join(stale, stale.columns, "left_anti")
-        # A row without a race keeps a bucket in the journal even if nothing is left in it.
-        placeholders = self._spark.range(1).select(F.explode(F.lit(buckets)).alias(BUCKET))
-        content = added.unionByName(kept).unionByName(placeholders, allowMissingColumns=True)
-
-        journal = files.ScratchFolder(self._spark, self._journals)
-        content.write.parquet(journal.path)
-        self._apply(journal.path)
-        journal.remove("_SUCCESS")
-        journal.remove()
-
-    def recover(self) -> None:
-        """Finish a replacement that an earlier run left half done, if there is one."""
-        for name in files.list_names(self._spark, self._journals):
-            journal = f"{self._journals}/{name}"
-            applied = f"{journal}/_APPLIED"
-            if files.is_complete(self._spark, journal) and not files.exists(self._spark, applied):
-                self._apply(journal)
-                files.touch(self._spark, applied)
-
-    def _apply(self, journal: str) -> None:
-        content = self._spark.read.parquet(journal)
-        self._write(content.where(F.col("race_id").isNotNull()), "dynamic")
-        sizes = content.groupBy(BUCKET).agg(F.count("race_id").alias("n_rows"))
-        for bucket in _bucket_numbers(sizes.where(F.col("n_rows") == 0)):
-            self._write_empty(bucket, content)
-
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, race_bucket(self._spark))
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing lets several tasks share the bucket of a very large race.
-        arranged = rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "race_id")
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(BUCKET).parquet(self._path)
-
-    def _write_empty(self, bucket: int, like: DataFrame) -> None:
-        """Leave a file without rows in the bucket, so that readers still find the schema."""
-        folder = f"{self._path}/{BUCKET}={bucket}"
-        like.drop(BUCKET).limit(0).write.mode("overwrite").parquet(folder)
+        if len(versions) > 1:
+            keys = self._open(self._replaced, versions[-1:]).drop(_VERSION).columns
+            if len(versions) > MAX_CHANGES or keys != stale.columns:
+                self.overwrite(self.read())
+        version = self._next_version()
+        stale.distinct().write.parquet(_folder(self._replaced, version))
+        self._write(version, rows)
+
+    def expired(self) -> list[str]:
+        """The folders that the table no longer reads, for whoever keeps the storage tidy."""
+        first = min(self._current(), default=0)
+        places = (self._path, self._replaced)
+        return [_folder(place, n) for place in places for n in self._numbers(place) if n < first]
+
+    def _write(self, version: int, rows: DataFrame) -> None:
+        folder = _folder(self._path, version)
+        # Rebalancing lets several tasks share a very large race.
+        rows.hint("rebalance", "race_id").sortWithinPartitions("race_id").write.parquet(folder)
+        files.commit(self._spark, folder)
+
+    def _current(self) -> list[int]:
+        """The latest committed snapshot, and the committed changes after it."""
+        versions, written = [], self._numbers(self._path)
+        changes = set(self._numbers(self._replaced))
+        for version in reversed(written):
+            if files.is_committed(self._spark, _folder(self._path, version)):
+                versions.insert(0, version)
+                if version not in changes:
+                    break
+        return versions
+
+    def _next_version(self) -> int:
+        return max([-1, *self._numbers(self._path), *self._numbers(self._replaced)]) + 1
+
+    def _numbers(self, place: str) -> list[int]:
+        return sorted(files.partition_numbers(self._spark, place, _VERSION))
+
+    def _open(self, place: str, versions: list[int]) -> DataFrame:
+        reader = self._spark.read.option("basePath", place)
+        return reader.parquet(*[_folder(place, version) for version in versions])
 
 
 def publish(folder: str, tables: Mapping[str, DataFrame], races: DataFrame | None = None) -> None:
     """Write the tables side by side, each to ``<folder>/<name>``.
 
-    Given ``races``, only the rows of those races are replaced; otherwise the whole tables are.
+    Given ``races``, only the rows that match one of its rows are replaced; otherwise all are.
     """
     spark = next(iter(tables.values())).sparkSession
 
@@ -116,7 +112,7 @@ def publish(folder: str, tables: Mapping[str, DataFrame], races: DataFrame | Non
         if races is None:
             table.overwrite(tables[name])
         else:
-            table.replace(races.select("race_id"), tables[name])
+            table.replace(races, tables[name])
 
     with ThreadPoolExecutor(len(tables)) as pool:
         writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in tables]
@@ -124,5 +120,5 @@ def publish(folder: str, tables: Mapping[str, DataFrame], races: DataFrame | Non
             finished.result()
 
 
-def _bucket_numbers(rows: DataFrame) -> list[int]:
-    return sorted(row[BUCKET] for row in rows.select(BUCKET).distinct().collect())
+def _folder(place: str, version: int) -> str:
+    return f"{place}/{_VERSION}={version}"

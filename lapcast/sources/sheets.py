@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lapcast.errors import DuplicateKeyError
 from lapcast.functions.numbers import finite
 from lapcast.session import checkpoint
-from lapcast.sources.race_table import RaceTable
 
 # Each sheet's name, which is also its column in the merged table, and the type of its values.
 SHEETS = {
@@ -65,6 +64,6 @@ def merge_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def import_sheets(spark: SparkSession, sheets_dir: str, output_dir: str) -> DataFrame:
     """Merge the six sheets into a ``driver_attrs`` table that the other jobs can read."""
-    table = RaceTable(spark, f"{output_dir}/driver_attrs.parquet")
-    table.overwrite(merge_sheets(spark, sheets_dir))
-    return table.read()
+    path, merged = f"{output_dir}/driver_attrs.parquet", merge_sheets(spark, sheets_dir)
+    merged.sortWithinPartitions("race_id").write.parquet(path, mode="overwrite")
+    return spark.read.schema(merged.schema).parquet(path)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,22 @@ class Tables:
 
         return Tables(load)
 
+    def of_races(self, race_ids: Sequence[int] | None) -> Tables:
+        """The same tables with only the listed races, or with all of them for None."""
+        return self.narrowed(lambda table: table.where(is_among(race_ids)))
+
+
+def is_among(race_ids: Sequence[int] | None) -> Column:
+    """Whether the row's race is listed. None stands for all races."""
+    return F.lit(True) if race_ids is None else F.col("race_id").isin(list(race_ids))
+
+
+def stored_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The path, size and time of change of each file of an input table. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    details = reader.load(f"{folder}/{name}.parquet").select("_metadata").select("_metadata.*")
+    return details.select("file_path", "file_size", "file_modification_time")
+
 
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
@@ -70,6 +87,15 @@ def read_if_there(spark: SparkSession, path: str, schema: str | StructType) -> D
     return spark.read.schema(schema).parquet(path)
 
 
+def read_folders(
+    spark: SparkSession, path: str, folders: Sequence[str], schema: str | StructType
+) -> DataFrame:
+    """Those of a Parquet table's subfolders that exist. No other folder is even listed."""
+    there = [f"{path}/{name}" for name in folders if files.exists(spark, f"{path}/{name}")]
+    reader = spark.read.schema(schema).option("basePath", path)
+    return reader.parquet(*there) if there else empty_table(spark, schema)
+
+
 def _open(reader: DataFrameReader | DataStreamReader, name: str, path: str) -> DataFrame:
     schema = StructType.fromDDL(SCHEMAS[name])
     # The selection drops any undeclared column that the table's folders are partitioned by.

@@ -19,7 +19,7 @@ class LiveTable:
 
     An upsert thus costs only as much as the batch, and a replayed batch rewrites its own folder
     instead of counting twice. Every ``SNAPSHOT_EVERY``-th folder holds the whole table, so a read
-    never merges more folders than that. Those before the latest snapshot may be expired.
+    never merges more folders than that.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -33,12 +33,17 @@ class LiveTable:
             earlier = self._versions(batch_id - 1)
             rows = self._latest(rows.withColumn(_BATCH, F.lit(batch_id)).unionByName(earlier))
         rows.sortWithinPartitions("race_id").write.parquet(self._folder(batch_id), mode="overwrite")
+        files.commit(self._spark, self._folder(batch_id))
 
     def read(self) -> DataFrame:
         """The table after the latest batch that was written in full."""
-        written = sorted(files.partition_numbers(self._spark, self._path, _BATCH), reverse=True)
-        complete = (n for n in written if files.is_complete(self._spark, self._folder(n)))
-        return self.after(next(complete, -1))
+        return self.after(self._last_batch())
+
+    def expired(self) -> list[str]:
+        """The folders that neither a read nor a replay of the last batch needs any more."""
+        needed = self._last_batch() - 1
+        written = sorted(files.partition_numbers(self._spark, self._path, _BATCH))
+        return [self._folder(n) for n in written if n < needed - needed % SNAPSHOT_EVERY]
 
     def after(self, batch_id: int) -> DataFrame:
         """The table as that batch left it. Filters on the keys reach the Parquet scan."""
@@ -47,6 +52,10 @@ class LiveTable:
         versions = self._versions(batch_id)
         return self._latest(versions) if batch_id % SNAPSHOT_EVERY else versions.drop(_BATCH)
 
+    def _last_batch(self) -> int:
+        written = sorted(files.partition_numbers(self._spark, self._path, _BATCH), reverse=True)
+        return next((n for n in written if files.is_committed(self._spark, self._folder(n))), -1)
+
     def _versions(self, batch_id: int) -> DataFrame:
         since_snapshot = range(batch_id - batch_id % SNAPSHOT_EVERY, batch_id + 1)
         reader = self._spark.read.schema(self._empty.schema).option("basePath", self._path)

@@ -14,12 +14,15 @@ from lapcast.operators.laps import SESSION, SESSION_DRIVER
 from lapcast.operators.skew import Groups, race_filter
 from lapcast.session import checkpoint, output_folder
 from lapcast.sources.schemas import QUALIFYING
-from lapcast.sources.tables import read_if_there
+from lapcast.sources.tables import read_folders, read_if_there
 from lapcast.streaming.live_table import LiveTable
 from lapcast.streaming.runner import CATCH_UP, Schedule
 
 PACE_WINDOW = "5 minutes"
 LATE_FOR_WINDOW = timedelta(minutes=5)
+# Laps are filed by ranges of ids, which wrap around so that sparse ids make no folder each.
+IDS_PER_RANGE = 1 << 24
+N_ID_RANGES = 1 << 14
 
 PACE_PROFILE_SCHEMA = """
     race_id bigint, session_type string, driver string, n_laps bigint, mean_lap_s double,
@@ -40,6 +43,7 @@ def stream_clean_laps(
     Complete laps go to ``laps/outcome=clean`` and all others to ``laps/outcome=quarantine``.
     Streaming deduplication would keep every id in its state for ever. The table itself is the
     memory instead: a batch appends only what isn't there, which also makes a replay harmless.
+    It looks only into the ``id_range`` folders of its own laps.
     """
     folder = output_folder(spark, output_dir)
     outcome, path = F.when(laps.is_complete(), "clean").otherwise("quarantine"), f"{folder}/laps"
@@ -47,13 +51,15 @@ def stream_clean_laps(
     feed = laps.in_seconds(feed, "outcome")
 
     def append_new_laps(batch: DataFrame, _batch_id: int) -> None:
-        stored = _possible_copies(read_if_there(spark, path, feed.schema), batch)
-        new = batch.dropDuplicates(["lap_id"]).join(stored, "lap_id", "left_anti")
-        new = new.sortWithinPartitions("outcome", "race_id")
-        new.write.partitionBy("outcome").parquet(path, mode="append")
+        batch = batch.selectExpr("*", f"pmod(lap_id div {IDS_PER_RANGE}, {N_ID_RANGES}) id_range")
+        new = batch.distinct().join(_possible_copies(path, batch), "lap_id", "left_anti")
+        new = new.hint("rebalance", "id_range")
+        new = new.sortWithinPartitions("outcome", "id_range", "lap_id")
+        new.write.partitionBy("outcome", "id_range").parquet(path, mode="append")
 
     schedule.run(spark, feed.writeStream.foreachBatch(append_new_laps), folder)
-    return read_if_there(spark, path, feed.schema).where("outcome = 'clean'").drop("outcome")
+    stored = read_if_there(spark, path, feed.schema)
+    return stored.where("outcome = 'clean'").drop("outcome", "id_range")
 
 
 def stream_pace_profile(
@@ -116,13 +122,13 @@ def stream_qualifying_order(
     return table.read().drop("lap_ms")
 
 
-def _possible_copies(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored ids within the batch's races and range of ids, which lets the scan skip files."""
-    extents = [F.min("first").alias("first"), F.max("last").alias("last")]
-    ids = batch.select("race_id", F.col("lap_id").alias("first"), F.col("lap_id").alias("last"))
-    by_race = checkpoint(ids.groupBy("race_id").agg(*extents))
-    in_range = F.col("lap_id").between(*map(F.lit, by_race.agg(*extents).first()))
-    return race_filter(by_race)(stored).where(in_range).select("lap_id")
+def _possible_copies(path: str, batch: DataFrame) -> DataFrame:
+    """The stored ids in the batch's folders, and between its least and its greatest id."""
+    extent = batch.agg(F.collect_set("id_range"), F.min("lap_id"), F.max("lap_id"))
+    ranges, first, last = extent.first()
+    folders = [f"outcome={kind}/id_range={n}" for kind in ("clean", "quarantine") for n in ranges]
+    stored = read_folders(batch.sparkSession, path, folders, "lap_id bigint").select("lap_id")
+    return stored.where(F.col("lap_id").between(F.lit(first), F.lit(last)))
 
 
 def _as_grid(best: DataFrame, by_race: Groups) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.functions.forecast import wet_adjusted
-from lapcast.models.entrant_models import ranked
+from lapcast.models.entrant_models import ranked_if_scored
 from lapcast.models.lap_models import predict_lap_times
 from lapcast.models.recipes import FROM_LAPS
-from lapcast.models.store import ModelStore
+from lapcast.models.store import ModelStore, scoring_status
 from lapcast.operators import weather
 from lapcast.operators.entrants import ENTRY, entries_of, resolve_drivers, with_attributes
 from lapcast.operators.skew import Groups, race_filter
@@ -91,22 +91,16 @@ def stream_score_entries(
     folder, tables = output_folder(spark, output_dir), Tables.from_folder(spark, data_dir)
     order = LiveTable(spark, f"{folder}/predicted_order", SCORED_ENTRIES_SCHEMA, _ENTRY_KEY)
     store = ModelStore(spark, f"{folder}/models")
-    if not store.exists():
+    if not store.has(FROM_LAPS.name):
         fitted = predict_lap_times(entries_of(tables), tables.laps, keep_nodes=True)
-        store.save(fitted.models, FROM_LAPS.features)
+        store.save(fitted, [FROM_LAPS.name])
 
     def update_order(batch: DataFrame, batch_id: int) -> None:
-        status = (
-            F.when(~F.col("has_model"), "no_model")
-            .when(F.col("quali_s").isNull(), "no_time")
-            .otherwise("scored")
-        )
-        scored = store.score(resolve_drivers(batch, tables.driver_names).select(*ENTRY, "quali_s"))
-        scored = checkpoint(scored.select(*ENTRY, "quali_s", status.alias("status"), "predicted_s"))
+        entries = resolve_drivers(batch, tables.driver_names).select(*ENTRY, "quali_s")
+        scored = store.score(entries.withColumn("model", F.lit(FROM_LAPS.name)))
+        scored = checkpoint(scored.select(*ENTRY, "quali_s", scoring_status(), "predicted_s"))
         field = scored.unionByName(race_filter(scored)(order.after(batch_id - 1)).drop("position"))
-        field = ranked(field, Groups.measure(field, "race_id"))
-        position = F.when(F.col("status") == "scored", F.col("position"))
-        order.upsert(field.withColumn("position", position), batch_id)
+        order.upsert(ranked_if_scored(field, Groups.measure(field, "race_id")), batch_id)
 
     sheets = schedule.read(spark, data_dir, "qualifying")
     schedule.run(spark, sheets.writeStream.foreachBatch(update_order), folder)

@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
+        # No job may rely on Spark's optional marker files.
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     }
     session = build_session("local[4]", settings)
     yield session
@@ -46,11 +48,15 @@ class JobResults:
 
     def __init__(self, spark, data_dir: str, output_root):
         self._spark, self._data_dir, self._output_root = spark, data_dir, output_root
-        self._rows = cache(self._run)
+        self._rows, self._types = cache(self._run), {}
 
     def __call__(self, job: str) -> pd.DataFrame:
         return self._rows(job).copy()
 
+    def column_types(self, job: str) -> list[tuple[str, str]]:
+        self._rows(job)
+        return self._types[job]
+
     def folder(self, job: str) -> str:
         self._rows(job)
         return str(self._output_root / job)
@@ -62,7 +68,9 @@ class JobResults:
         job = find_jobs()[name]
         writes = "output_dir" in inspect.signature(job).parameters
         options = {"output_dir": str(self._output_root / name)} if writes else {}
-        return to_pandas(job(self._spark, self._data_dir, **options))
+        rows = job(self._spark, self._data_dir, **options)
+        self._types[name] = rows.dtypes
+        return to_pandas(rows)
 
 
 @pytest.fixture(scope="session")

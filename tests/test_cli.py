@@ -19,6 +19,15 @@ def test_calendar_for_some_races(spark, odd_dir, tmp_path, capsys):
     assert {row.race_id for row in spark.read.parquet(f"{tmp_path}/ranking").collect()} == {2}
 
 
+def test_a_recipe_for_one_race_and_requests(spark, odd_dir, tmp_path):
+    options = ["--input", odd_dir, "--output"]
+    one_race = [f"{tmp_path}/a", "--races", "2", "--rain-threshold", "0.5"]
+    assert main(["predict_with_sectors", *options, *one_race]) == 0
+    requests = [f"{tmp_path}/b", "--requests", "2:predict_with_sectors:0.5", "2:predict_monotone"]
+    assert main(["predict_requested_races", *options, *requests]) == 1
+    assert {row.race_id for row in spark.read.parquet(f"{tmp_path}/a/ranking").collect()} == {2}
+
+
 def test_sessions_by_round_or_by_event(spark, odd_dir, tmp_path):
     options = ["--input", odd_dir, "--save", f"{tmp_path}/laps", "--sessions"]
     assert main(["select_session_laps", *options, "2024:Q:3", "2023:R:Oskmorra Park"]) == 0

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapcast.plans import late_laps
+from lapcast.sources import files
 from lapcast.sources.race_table import RaceTable
 from lapcast.sources.tables import Tables
 from tests.support.frames import assert_same_rows, stated, to_pandas
@@ -17,12 +18,11 @@ def test_deliveries_count_once_if_cut_short_or_grown(spark, odd_dir, tmp_path, m
     late_laps.store_profile(profile, on_time)
     late_laps.merge_delivery(profile, monday.where("lap_number < 4"), "monday")
 
-    def lose_a_bucket(*_):
-        shutil.rmtree(next((tmp_path / "p").glob("race_bucket=*")))
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(RaceTable, "_apply", lose_a_bucket)
+        patch.setattr(files, "commit", stop)
         late_laps.merge_delivery(profile, tuesday, "tuesday")
     late_laps.merge_delivery(profile, tuesday, "tuesday")
     late_laps.merge_delivery(profile, monday, "monday")

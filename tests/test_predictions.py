@@ -1,13 +1,14 @@
 """The nine prediction jobs, rebuilt step by step with pandas and a brute-force booster."""
 
 import math
+import shutil
 from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from lapcast.errors import NothingToTrainError
-from lapcast.models.recipes import ENTRANT_RECIPES, FROM_LAPS, WITH_SECTORS
+from lapcast.models.recipes import ENTRANT_RECIPES, FROM_LAPS, RECIPES, WITH_SECTORS
 from lapcast.plans import predictions
 from lapcast.sources.race_table import RaceTable
 from tests.support import sample_data
@@ -19,6 +20,60 @@ each_recipe = pytest.mark.parametrize("recipe", ENTRANT_RECIPES, ids=lambda reci
 TOO_SMALL = {sample_data.RACE_OF_ONE, sample_data.RACE_WITHOUT_LAPS}
 
 
+def test_the_settings_of_the_nine_recipes():
+    trees = {
+        name: (one.n_trees, one.max_depth, one.learning_rate, one.test_percent, one.seed)
+        + (one.fill_rule, one.session_type, one.history_only)
+        for name, one in RECIPES.items()
+    }
+    assert trees == {
+        "predict_from_laps": (100, 3, 0.1, 20, 39, "zero", "R", False),
+        "predict_with_sectors": (200, 3, 0.1, 20, 38, "zero", "R", False),
+        "predict_with_weather": (200, 3, 0.1, 20, 38, "zero", "R", False),
+        "predict_with_season_points": (200, 3, 0.1, 20, 38, "zero", "R", False),
+        "predict_with_team_form": (300, 5, 0.05, 20, 39, "zero", "R", True),
+        "predict_with_clean_air": (300, 5, 0.05, 20, 38, "median", "R", False),
+        "predict_from_qualifying_laps": (100, 3, 0.05, 20, 34, "median", "Q", False),
+        "predict_with_position_change": (100, 3, 0.7, 30, 37, "median", "R", True),
+        "predict_monotone": (300, 3, 0.9, 10, 39, "median", "R", True),
+    }
+    assert [" ".join(one.features) for one in RECIPES.values()] == [
+        "quali_s",
+        "quali_s sector1_s sector2_s sector3_s",
+        "quali_s sector1_s sector2_s sector3_s wet_factor rain_prob temp_c",
+        "quali_s sector1_s sector2_s sector3_s wet_factor rain_prob temp_c season_points",
+        "wet_quali_sq team_score rain_prob temp_c sector_total_s season_avg_s",
+        "quali_sq rain_prob temp_c team_score clean_air_s",
+        "quali_s rain_prob temp_c team_score clean_air_s",
+        "quali_s rain_prob temp_c team_score clean_air_s position_change",
+        "quali_s rain_prob temp_c team_score clean_air_s",
+    ]
+    constraints = [(one.signs, one.ties_by_qualifying) for one in RECIPES.values()]
+    monotone = {"quali_s": 1, "team_score": -1, "clean_air_s": -1}, True
+    assert constraints == [(None, False)] * 8 + [monotone]
+
+
+def test_one_race_is_rerun_alone_with_its_own_rain_threshold(spark, on_odd, odd_dir, tmp_path):
+    job, race_id = predictions.predict_with_team_form, sample_data.WET_RACE
+    before = on_odd(job.__name__)
+    folder = str(shutil.copytree(on_odd.folder(job.__name__), tmp_path / "output"))
+    as_dry = to_pandas(job(spark, odd_dir, folder, race_ids=[race_id], rain_threshold=0.76))
+    dry_times = stated("entrant_features", odd_dir).set_index("entry_id").quali_sq.fillna(0)
+    assert set(as_dry.race_id) == {race_id} and set(as_dry.rain_prob) == {0.75}
+    assert as_dry.wet_quali_sq.tolist() == pytest.approx(dry_times[as_dry.entry_id].tolist())
+    assert set(as_dry.wet_quali_sq) != set(before[before.race_id == race_id].wet_quali_sq)
+
+    no_laps = write_tables(tmp_path / "data", **{**odd_tables(), "laps": []})
+    with pytest.raises(NothingToTrainError):
+        job(spark, no_laps, folder, race_ids=[3])
+    after = to_pandas(RaceTable(spark, f"{folder}/ranking").read())
+    assert_same_rows(after[after.race_id == race_id], as_dry, exact=True)
+    untouched = before[~before.race_id.isin([race_id, 3])]
+    assert_same_rows(after[after.race_id != race_id], untouched, exact=True)
+    skipped = to_pandas(RaceTable(spark, f"{folder}/skipped_races").read())
+    assert set(skipped.race_id) == {*TOO_SMALL, 3}
+
+
 @each_recipe
 def test_rows_features_and_labels(recipe, on_odd, odd_dir):
     profile = stated("driver_pace_profile", odd_dir).query("session_type == @recipe.session_type")

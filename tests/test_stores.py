@@ -1,17 +1,21 @@
 """Stored tables lose and double nothing, wherever a write is cut short."""
 
+import os
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from lapcast.errors import DuplicateKeyError
-from lapcast.sources import race_table
+from lapcast.plans.timing import load_lap_store
+from lapcast.sources import files, race_table
 from lapcast.sources.lap_store import LapStore
 from lapcast.sources.race_table import RaceTable
 from lapcast.sources.sheets import SHEETS, import_sheets, merge_sheets
 from lapcast.sources.tables import Tables
-from tests.support.frames import assert_same_rows, to_pandas
+from tests.support.frames import assert_same_rows, stated, to_pandas
+from tests.support.sample_data import deliver, odd_tables, write_tables
 
 
 def notes(spark, by_race: dict):
@@ -34,11 +38,13 @@ def table(spark, tmp_path) -> RaceTable:
     return table
 
 
-def test_replacing_a_race_rewrites_only_its_bucket(spark, table, tmp_path):
-    before = set(tmp_path.rglob("*.parquet"))
+def test_replacing_a_race_writes_only_its_rows_and_leaves_all_files_alone(spark, table, tmp_path):
+    before = {file: file.read_bytes() for file in tmp_path.rglob("*.parquet")}
     table.replace(races(spark, 3), notes(spark, {3: "new"}))
     assert content(table) == [(n, "new" if n == 3 else "old") for n in range(12)]
-    assert len(before) > 1 and len(before ^ set(tmp_path.rglob("*.parquet"))) == 2
+    assert all(file.read_bytes() == stored for file, stored in before.items())
+    added = set((tmp_path / "table").rglob("*.parquet")) - set(before)
+    assert sum(pq.read_metadata(file).num_rows for file in added) == 1
 
 
 def test_races_can_vanish_until_the_table_is_empty(spark, table):
@@ -46,28 +52,52 @@ def test_races_can_vanish_until_the_table_is_empty(spark, table):
     assert (content(table), table.read().columns) == ([], ["race_id", "note"])
 
 
-def test_the_number_of_buckets_may_change(spark, table, monkeypatch):
-    monkeypatch.setattr(race_table, "race_bucket", lambda _: (F.col("race_id") + 50).cast("int"))
-    table.replace(races(spark, 1, 2), notes(spark, {1: "new"}))
-    assert content(table) == [(n, "new" if n == 1 else "old") for n in range(12) if n != 2]
+def test_many_changes_are_merged_and_older_versions_can_go(spark, table, monkeypatch):
+    monkeypatch.setattr(race_table, "MAX_CHANGES", 2)
+    for race_id in (1, 2, 1, 3):
+        table.replace(races(spark, race_id, race_id + 1), notes(spark, {race_id: "new"}))
+    table.replace(notes(spark, {9: "old", 10: "other"}), notes(spark, {20: "new"}))
+    assert len(table.expired()) > 4
+    for folder in table.expired():
+        shutil.rmtree(folder)
+    old = [(n, "old") for n in (0, 5, 6, 7, 8, 10, 11)]
+    assert content(table) == sorted([*old, (1, "new"), (3, "new"), (20, "new")])
 
 
-def test_a_swap_that_lost_its_bucket_is_finished_from_the_journal(
-    spark, table, tmp_path, monkeypatch
-):
-    def lose_the_buckets(_, journal):
-        for row in spark.read.parquet(journal).select("race_bucket").distinct().collect():
-            shutil.rmtree(tmp_path / "table" / f"race_bucket={row.race_bucket}")
+def test_a_write_that_stopped_changes_nothing(spark, table, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(RaceTable, "_apply", lose_the_buckets)
-        table.replace(races(spark, 3, 4), notes(spark, {3: "first", 4: "first"}))
-    assert len(content(table)) < 10
-
-    table.replace(races(spark, 4), notes(spark, {4: "second"}))
-    table.recover()
-    assert content(table) == [(n, {3: "first", 4: "second"}.get(n, "old")) for n in range(12)]
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "commit", stop)
+        with pytest.raises(InterruptedError):
+            table.overwrite(notes(spark, {5: "lost"}))
+        with pytest.raises(InterruptedError):
+            table.replace(races(spark, 3, 4), notes(spark, {3: "lost", 4: "lost"}))
+    assert content(table) == [(n, "old") for n in range(12)]
+
+    table.replace(races(spark, 4), notes(spark, {4: "new"}))
+    assert content(table) == [(n, "new" if n == 4 else "old") for n in range(12)]
+
+
+def test_a_second_load_reads_only_new_files_and_the_seasons_in_them(spark, odd_dir, tmp_path):
+    tables, data, output = odd_tables(), tmp_path / "data", tmp_path / "output"
+    laps = tables.pop("laps")
+    deliver(data, "laps", [lap for lap in laps if lap["race_id"] != 2])
+    load_lap_store(spark, write_tables(data, **tables), str(output))
+
+    # Deliberately corrupted for a while, so that any read of these files would fail.
+    out_of_bounds = [*data.glob("laps.parquet/*"), *output.rglob("season=2023/*/*.parquet")]
+    originals = {file: (file.read_bytes(), file.stat()) for file in out_of_bounds}
+    for file, (stored, status) in originals.items():
+        file.write_bytes(bytes(len(stored)))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    deliver(data, "laps", [lap for lap in laps if lap["race_id"] in (1, 2)])
+    counts = load_lap_store(spark, str(data), str(output))
+    for file, (stored, _) in originals.items():
+        file.write_bytes(stored)
+    assert len(originals) > 1
+    assert_same_rows(to_pandas(counts), stated("load_lap_store", odd_dir))
 
 
 def test_the_lap_store_holds_each_lap_once_after_partial_and_repeated_loads(

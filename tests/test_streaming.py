@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from lapcast.jobs import find_jobs
-from lapcast.streaming import live_table
+from lapcast.sources.files import COMMITTED
+from lapcast.streaming import live_table, live_timing
 from lapcast.streaming.live_table import LiveTable
 from lapcast.streaming.runner import Schedule
 from tests.support.frames import assert_same_rows, query, stated, to_pandas
@@ -57,6 +58,24 @@ def test_each_lap_is_either_clean_or_in_quarantine(spark, on_odd, odd_dir):
     assert sorted(stored.lap_id) == sorted(set(query("FROM laps", odd_dir).lap_id))
 
 
+def test_a_batch_of_laps_reads_only_the_folders_of_its_ids(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_timing, "IDS_PER_RANGE", 500)
+    laps, arguments = odd_tables()["laps"], (spark, str(tmp_path), str(tmp_path / "output"))
+    deliver(tmp_path, "laps", [lap for lap in laps if lap["lap_id"] < 1200])
+    live_timing.stream_clean_laps(*arguments)
+
+    # Deliberately corrupted for a while, so that any read of these files would fail.
+    between = {file: file.read_bytes() for file in tmp_path.rglob("id_range=1/*.parquet")}
+    for file, stored in between.items():
+        file.write_bytes(bytes(len(stored)))
+    deliver(tmp_path, "laps", [lap for lap in laps if not 10 < lap["lap_id"] < 1100])
+    clean = live_timing.stream_clean_laps(*arguments)
+    for file, stored in between.items():
+        file.write_bytes(stored)
+    assert between
+    assert_same_rows(to_pandas(clean), stated("stream_clean_laps", odd_dir))
+
+
 def test_live_scores_are_those_of_the_batch_job(spark, on_odd, odd_dir, tmp_path):
     batch = on_odd("predict_from_laps")
     scores = batch.dropna(subset="predicted_s")[["entry_id", "predicted_s", "position"]]
@@ -115,7 +134,8 @@ def test_a_live_table_needs_nothing_from_before_its_latest_snapshot(spark, tmp_p
     for batch_id in range(6):
         changed = spark.range(batch_id, batch_id + 2)
         table.upsert(changed.selectExpr("id AS race_id", f"{batch_id} AS seen"), batch_id)
-    for expired in range(3):
-        shutil.rmtree(tmp_path / f"batch={expired}")
-    (tmp_path / "batch=5" / "_SUCCESS").unlink()
+    assert table.expired() == [f"{tmp_path}/batch={n}" for n in range(3)]
+    for folder in table.expired():
+        shutil.rmtree(folder)
+    (tmp_path / "batch=5" / COMMITTED).unlink()
     assert sorted(map(tuple, table.read().collect())) == [(n, min(n, 4)) for n in range(6)]
