@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import seconds
 from lapcast.operators import laps
 from lapcast.operators.entrants import RACE_DRIVER
-from lapcast.operators.laps import SESSION, SESSION_DRIVER
+from lapcast.operators.laps import DURATIONS_MS, SESSION, SESSION_DRIVER
 from lapcast.operators.skew import Groups, race_filter
 from lapcast.session import checkpoint, output_folder
 from lapcast.sources.schemas import QUALIFYING
@@ -26,10 +27,11 @@ N_ID_RANGES = 1 << 14
 
 PACE_PROFILE_SCHEMA = """
     race_id bigint, session_type string, driver string, n_laps bigint, mean_lap_s double,
-    sector1_s double, sector2_s double, sector3_s double, sector_total_s double"""
+    sector1_s double, sector2_s double, sector3_s double, sector_total_s double,
+    lap_ms bigint, sector1_ms bigint, sector2_ms bigint, sector3_ms bigint"""
 PACE_WINDOWS_SCHEMA = """
     race_id bigint, session_type string, window_start timestamp, n_laps bigint,
-    mean_lap_s double, best_lap_s double, n_late bigint"""
+    mean_lap_s double, best_lap_s double, n_late bigint, lap_ms bigint"""
 QUALIFYING_ORDER_SCHEMA = """
     race_id bigint, driver string, best_lap_id bigint, quali_s double, position int,
     gap_ms bigint, lap_ms bigint"""
@@ -57,7 +59,7 @@ def stream_clean_laps(
         new = new.sortWithinPartitions("outcome", "id_range", "lap_id")
         new.write.partitionBy("outcome", "id_range").parquet(path, mode="append")
 
-    schedule.run(spark, feed.writeStream.foreachBatch(append_new_laps), folder)
+    schedule.run(feed.writeStream.foreachBatch(append_new_laps), folder)
     stored = read_if_there(spark, path, feed.schema)
     return stored.where("outcome = 'clean'").drop("outcome", "id_range")
 
@@ -65,12 +67,18 @@ def stream_clean_laps(
 def stream_pace_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Keep every driver's mean lap and sector times current. The state is five sums a driver."""
+    """Keep every driver's mean lap and sector times current, from the sums that the table holds."""
     folder = output_folder(spark, output_dir)
     table = LiveTable(spark, f"{folder}/pace_profile", PACE_PROFILE_SCHEMA, SESSION_DRIVER)
-    profile = laps.pace_profile(schedule.read(spark, data_dir, "laps"))
-    schedule.run(spark, profile.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
-    return table.read()
+    sums = [F.sum(name).alias(name) for name in ("n_laps", *DURATIONS_MS)]
+
+    def update_profile(batch: DataFrame, batch_id: int) -> None:
+        totals = _added_up(laps.pace_totals(batch), table.after(batch_id - 1), SESSION_DRIVER, sums)
+        table.upsert(laps.with_pace_means(totals), batch_id)
+
+    feed = schedule.read(spark, data_dir, "laps").select(*SESSION_DRIVER, *DURATIONS_MS)
+    schedule.run(feed.writeStream.foreachBatch(update_profile), folder)
+    return table.read().drop(*DURATIONS_MS)
 
 
 def stream_pace_windows(
@@ -80,20 +88,24 @@ def stream_pace_windows(
     folder = output_folder(spark, output_dir)
     keys = [*SESSION, "window_start"]
     table = LiveTable(spark, f"{folder}/pace_windows", PACE_WINDOWS_SCHEMA, keys)
-    windows = (
-        schedule.read(spark, data_dir, "laps")
-        .where(F.col("ended_at").isNotNull() & F.col("lap_ms").isNotNull())
-        .withColumn("window_start", F.window("ended_at", PACE_WINDOW)["start"])
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_laps"),
-            seconds(F.sum("lap_ms") / F.count("*")).alias("mean_lap_s"),
-            seconds(F.min("lap_ms")).alias("best_lap_s"),
-            F.count_if(laps.is_late(LATE_FOR_WINDOW)).alias("n_late"),
-        )
+    sums = [F.sum(name).alias(name) for name in ("n_laps", "lap_ms", "n_late")]
+    totals = [*sums, F.min("best_lap_s").alias("best_lap_s")]
+
+    def update_windows(batch: DataFrame, batch_id: int) -> None:
+        rows = _added_up(batch.groupBy(keys).agg(*totals), table.after(batch_id - 1), keys, totals)
+        table.upsert(rows.withColumn("mean_lap_s", seconds(rows.lap_ms / rows.n_laps)), batch_id)
+
+    timed = schedule.read(spark, data_dir, "laps").dropna(subset=["ended_at", "lap_ms"])
+    feed = timed.select(
+        *SESSION,
+        F.window("ended_at", PACE_WINDOW)["start"].alias("window_start"),
+        F.lit(1).alias("n_laps"),
+        "lap_ms",
+        laps.is_late(LATE_FOR_WINDOW).cast("int").alias("n_late"),
+        seconds("lap_ms").alias("best_lap_s"),
     )
-    schedule.run(spark, windows.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
-    return table.read()
+    schedule.run(feed.writeStream.foreachBatch(update_windows), folder)
+    return table.read().drop("lap_ms")
 
 
 def stream_qualifying_order(
@@ -118,10 +130,22 @@ def stream_qualifying_order(
         .where(F.col("driver").isNotNull())
         .select(*RACE_DRIVER, "lap_ms", F.col("lap_id").alias("best_lap_id"))
     )
-    schedule.run(spark, attempts.writeStream.foreachBatch(update_order), folder)
+    schedule.run(attempts.writeStream.foreachBatch(update_order), folder)
     return table.read().drop("lap_ms")
 
 
+def _added_up(
+    arrived: DataFrame, stored: DataFrame, keys: Sequence[str], totals: Sequence[Column]
+) -> DataFrame:
+    """A batch's totals, merged with those stored for its races.
+
+    Laps come weeks late, so a streaming aggregation could never drop a key from its state.
+    """
+    arrived = checkpoint(arrived)
+    earlier = race_filter(arrived)(stored).select(arrived.columns)
+    return arrived.union(earlier).groupBy(*keys).agg(*totals)
+
+
 def _possible_copies(path: str, batch: DataFrame) -> DataFrame:
     """The stored ids in the batch's folders, and between its least and its greatest id."""
     extent = batch.agg(F.collect_set("id_range"), F.min("lap_id"), F.max("lap_id"))

@@ -43,7 +43,7 @@ def stream_race_weather(
     races = Tables.from_folder(spark, data_dir).races
     forecasts = schedule.read(spark, data_dir, "forecasts")
     update = partial(_update_weather, table, races)
-    schedule.run(spark, forecasts.writeStream.foreachBatch(update), folder)
+    schedule.run(forecasts.writeStream.foreachBatch(update), folder)
     return table.read().drop("fetched_at")
 
 
@@ -76,7 +76,7 @@ def stream_wet_qualifying(
         for name in ("qualifying", "forecasts")
     )
     both = sheets.unionByName(forecasts, allowMissingColumns=True)
-    schedule.run(spark, both.writeStream.foreachBatch(update_times), folder)
+    schedule.run(both.writeStream.foreachBatch(update_times), folder)
     return times.read().drop("wet_factor")
 
 
@@ -103,7 +103,7 @@ def stream_score_entries(
         order.upsert(ranked_if_scored(field, Groups.measure(field, "race_id")), batch_id)
 
     sheets = schedule.read(spark, data_dir, "qualifying")
-    schedule.run(spark, sheets.writeStream.foreachBatch(update_order), folder)
+    schedule.run(sheets.writeStream.foreachBatch(update_order), folder)
     return order.read()
 
 

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lapcast.sources.tables import read_stream
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class Schedule:
@@ -28,18 +25,11 @@ class Schedule:
         """One input table as a stream."""
         return read_stream(spark, data_dir, table, self.files_per_batch)
 
-    def run(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    def run(self, writer: DataStreamWriter, folder: str) -> None:
         """Run the query, with its offsets and state in ``<folder>/checkpoint``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder}/checkpoint")
-        # State is never expired, so it belongs on disk unless the session has chosen otherwise.
-        chosen = spark.conf.get(_STATE_STORE, None)
-        spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-        try:
-            query = writer.start()
-        finally:
-            if chosen is None:
-                spark.conf.unset(_STATE_STORE)
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:
