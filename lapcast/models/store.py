@@ -13,7 +13,7 @@ from lapcast.models.entrant_models import Prediction
 from lapcast.models.trees import LEAF, find_leaves
 from lapcast.operators.entrants import ENTRY
 from lapcast.operators.features import FEATURES
-from lapcast.operators.skew import join_lookup, race_filter
+from lapcast.operators.skew import join_counted, join_lookup, race_filter
 from lapcast.session import checkpoint, max_model_rows
 from lapcast.sources.race_table import RaceTable, publish
 
@@ -97,7 +97,7 @@ class ModelStore:
         # A large field is scored in slices, each with its own copy of the model.
         n_slices = F.ceil(F.count("*") / max_model_rows(self._spark)).alias("n_slices")
         slices = checkpoint(rows.groupBy(_KEY).agg(n_slices))
-        models = race_filter(slices)(self.models()).join(slices, _KEY)
+        models = join_counted(race_filter(slices)(self.models()), slices, _KEY, "inner")
         if absent := [name for name in _features_used(models) if name not in rows.columns]:
             raise ValueError(f"The saved models also need {absent}.")
 

@@ -13,6 +13,8 @@ from lapcast.sources.tables import Tables
 RACE_DRIVER = ("race_id", "driver")
 ENTRY = ("entry_id", *RACE_DRIVER)
 
+_FIRST_LAPS = 1000
+
 
 def resolve_drivers(qualifying: DataFrame, driver_names: DataFrame) -> DataFrame:
     """Give each entry a driver code: its own, or else that of its exact full name."""
@@ -81,7 +83,10 @@ def pair_with_laps(entries: DataFrame, laps: DataFrame) -> DataFrame:
 
 
 def has_any_lap(entries: DataFrame, laps: DataFrame) -> bool:
-    """Whether ``pair_with_laps`` has a row, found without shuffling the laps."""
-    raced = timed_race_laps(laps).select(*RACE_DRIVER).distinct()
+    """Whether ``pair_with_laps`` has a row. All laps are read only if the first few give none."""
+    raced = timed_race_laps(laps).select(*RACE_DRIVER)
     entered = entries.where(F.col("quali_s").isNotNull()).select(*RACE_DRIVER)
-    return not raced.join(entered.distinct(), list(RACE_DRIVER)).isEmpty()
+    return any(
+        not entered.join(some.distinct(), list(RACE_DRIVER), "left_semi").isEmpty()
+        for some in (raced.limit(_FIRST_LAPS), raced)
+    )

@@ -51,8 +51,10 @@ def weather_by_fetch(forecasts: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def weather_by_race(races: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """The races with the weather of their newest fetch. Older payloads are never parsed."""
-    return _decoded(races.join(newest_fetches(forecasts), "race_id", "left"))
+    """The races with the weather of their newest fetch, chosen before any payload is read."""
+    newest = newest_fetches(forecasts.drop("payload")).select("fetch_id")
+    payloads = forecasts.join(newest, "fetch_id", "left_semi")
+    return _decoded(races.join(payloads, "race_id", "left"))
 
 
 def with_weather(rows: DataFrame, weather: DataFrame, *carried: str) -> DataFrame:
