@@ -29,7 +29,8 @@ class LapStore:
     def load(self, feed: DataFrame, sessions: DataFrame) -> None:
         """Store the feed's new laps, and any set-aside laps whose session is known by now.
 
-        Of the laps stored so far, only those of the seasons and races on offer are read.
+        Of the laps stored so far, only those of the seasons and races on offer are read. A session
+        must therefore keep its season once it has laps in the store.
         """
         set_aside = self._read("quarantine").drop("season").withColumn("set_aside", F.lit(True))
         offered = feed.withColumn("set_aside", F.lit(False)).unionByName(set_aside)

@@ -5,7 +5,6 @@ import shutil
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lapcast.errors import DuplicateKeyError
 from lapcast.plans.timing import load_lap_store
