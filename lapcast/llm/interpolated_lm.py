@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from lapcast.llm import batches
 from lapcast.llm.corpus import doc_id, whole_text
-from lapcast.llm.staging import Workspace, freeing_shuffles, shuffle_partitions
+from lapcast.llm.staging import Workspace, shuffle_partitions
 
 _CHUNKS = (
     "chunk bigint, doc_ids array<bigint>, trains array<boolean>, sizes array<bigint>, "
@@ -39,6 +39,8 @@ _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double"
 )
+# Nearly all counts fit one byte. The others have 255 there, and are listed apart.
+_COUNTS = "small binary, large binary"
 _TOKENS_PER_SHARD = 1 << 20
 _BUCKETS_PER_ORDER = 64
 # Held-out tokens are counted together where each estimate lies the same number of halvings, up to
@@ -113,12 +115,13 @@ def fit_language_model(
 
     n_shards = max(n_tokens // _TOKENS_PER_SHARD, shuffle_partitions(spark))
     by_order = [
-        workspace.keep(f"counts-{n}", _corpus_counts(chunks, n, n_shards, train_tokens))
+        workspace.keep(f"counts-{n}", _corpus_counts(chunks, n, n_shards))
         for n in range(order, 0, -1)
     ]
     totals = _Totals(train_tokens, train_docs, by_order[-1].agg(F.sum("n_seen")).first()[0] or 0)
     counts = reduce(DataFrame.union, by_order).drop("n_seen")
-    return InterpolatedModel(_learn_weights(chunks, counts, totals, order), totals, chunks, counts)
+    learnt = workspace.keep("weights", _bucket_weights(chunks, counts, totals, order)).collect()
+    return InterpolatedModel(_for_every_bucket(dict(learnt), order), totals, chunks, counts)
 
 
 class _Chunk:
@@ -202,9 +205,8 @@ def _cut_into_chunks(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     return docs.mapInArrow(cut, _CHUNKS)
 
 
-def _corpus_counts(chunks: DataFrame, order: int, n_shards: int, train_tokens: int) -> DataFrame:
+def _corpus_counts(chunks: DataFrame, order: int, n_shards: int) -> DataFrame:
     """For each chunk and shard, the training counts of its distinct n-grams in order of hash."""
-    count_type = np.min_scalar_type(train_tokens)
 
     def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (_Chunk(batch[at : at + 1]) for batch in rows for at in range(len(batch))):
@@ -216,31 +218,45 @@ def _corpus_counts(chunks: DataFrame, order: int, n_shards: int, train_tokens: i
                 "chunk": np.full(len(offsets) - 1, chunk.number),
                 "shard": shards[offsets[:-1]],
                 "keys": batches.pack(keys, offsets),
-                "counts": batches.pack(counts.astype(np.uint32), offsets),
+                **_packed_counts(counts, offsets),
             }
             yield pa.record_batch(columns)
 
     def answer(asked: pa.Table) -> pa.Table:
         keys, offsets = batches.unpack(asked["keys"], np.uint64)
         _, which = np.unique(keys, return_inverse=True)
-        sums = np.bincount(which, batches.unpack(asked["counts"], np.uint32)[0]).astype(count_type)
+        sums = np.bincount(which, _unpacked_counts(asked)).astype(np.int64)
         columns = {
             "chunk": asked["chunk"],
             "shard": asked["shard"],
-            "counts": batches.pack(sums[which], offsets),
+            **_packed_counts(sums[which], offsets),
             # Only the shard's first row says how many distinct n-grams training has seen in it.
             "n_seen": np.pad([np.count_nonzero(sums)], (0, len(asked) - 1)),
         }
         return pa.table(columns)
 
     return (
-        chunks.mapInArrow(ask, "chunk bigint, shard bigint, keys binary, counts binary")
+        chunks.mapInArrow(ask, f"chunk bigint, shard bigint, keys binary, {_COUNTS}")
         .groupBy("shard")
-        .applyInArrow(answer, "chunk bigint, shard bigint, counts binary, n_seen bigint")
-        .withColumns({"order": F.lit(order), "count_type": F.lit(count_type.name)})
+        .applyInArrow(answer, f"chunk bigint, shard bigint, {_COUNTS}, n_seen bigint")
+        .withColumn("order", F.lit(order))
     )
 
 
+def _packed_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    large = np.flatnonzero(counts >= 255)
+    return {
+        "small": batches.pack(np.minimum(counts, 255).astype(np.uint8), offsets),
+        "large": batches.pack(counts[large], np.searchsorted(large, offsets)),
+    }
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = batches.unpack(rows["small"])[0].astype(np.int64)
+    counts[counts == 255] = batches.unpack(rows["large"], np.int64)[0]
+    return counts
+
+
 def _per_chunk(
     chunks: DataFrame,
     counts: DataFrame,
@@ -252,17 +268,17 @@ def _per_chunk(
     def with_counts(row: pa.Table, answers: pa.Table) -> pa.Table:
         chunk, by_order = _Chunk(row), []
         for order in range(1, pc.max(answers["order"]).as_py() + 1):
-            packed = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")["counts"]
-            of_distinct, _ = batches.unpack(packed, answers["count_type"][0].as_py())
+            packed = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")
             _, which = np.unique(chunk.ngrams(order), return_inverse=True)
-            by_order.append(of_distinct[which].astype(np.int64))
+            by_order.append(_unpacked_counts(packed)[which])
         return compute(chunk, by_order)
 
     together = chunks.groupBy("chunk").cogroup(counts.groupBy("chunk"))
     return together.applyInArrow(with_counts, schema)
 
 
-def _learn_weights(chunks: DataFrame, counts: DataFrame, totals: _Totals, order: int) -> np.ndarray:
+def _bucket_weights(chunks: DataFrame, counts: DataFrame, totals: _Totals, order: int) -> DataFrame:
+    """The ``weights`` of each ``bucket`` that has held-out tokens."""
     parts = [f"estimate_{k}" for k in range(order + 1)]
 
     def held_out_counts(chunk: _Chunk, counts: list[np.ndarray]) -> pa.Table:
@@ -290,15 +306,13 @@ def _learn_weights(chunks: DataFrame, counts: DataFrame, totals: _Totals, order:
         return pa.table({"bucket": [bucket], "weights": [learnt]})
 
     sums = ", ".join(f"{part} double" for part in parts)
-    learnt = (
+    return (
         _per_chunk(chunks, counts, held_out_counts, f"bucket bigint, cell bigint, n bigint, {sums}")
         .groupBy("bucket", "cell")
         .agg(*[F.sum(name).alias(name) for name in ["n", *parts]])
         .groupBy("bucket")
         .applyInArrow(maximise, "bucket bigint, weights array<double>")
     )
-    with freeing_shuffles(chunks.sparkSession):
-        return _for_every_bucket(dict(learnt.collect()), order)
 
 
 def mixture_weights(estimates: np.ndarray, counts: np.ndarray) -> np.ndarray:

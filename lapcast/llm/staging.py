@@ -37,7 +37,7 @@ class Workspace:
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute the rows once, and return them as read from the new table."""
         path = f"{self._folder.path}/{name}"
-        with freeing_shuffles(self._spark):
+        with _freeing_shuffles(self._spark):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
@@ -47,17 +47,6 @@ class Workspace:
             self._folder.remove(name)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free the shuffle files of each action as it ends, not at some later time."""
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -97,3 +86,14 @@ def with_start(table: DataFrame, order: Sequence[Column | str], size: Column) ->
     rows = table.withColumn("everything", F.lit(True))
     summed = Groups.measure(rows, "everything").with_running_sums(rows, order, start=size)
     return summed.withColumn("start", F.col("start") - size).drop("everything")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files of each write as it ends, not at some later time."""
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
