@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapcast.llm import batches, capture_index
-from lapcast.llm.staging import Workspace, join_salted
+from lapcast.llm.staging import Workspace, join_salted, shuffle_partitions
 from lapcast.llm.task_files import NewFile, new_folder, open_file
 from lapcast.sources.files import full_uri
 
@@ -127,9 +127,11 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
                         records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
+    # Captures are far smaller than their records, so adaptive execution would merge the tasks.
+    n_tasks = shuffle_partitions(captures.sparkSession)
     return (
         captures.select("filename", "offset", "length")
-        .repartition("filename", F.expr(f"offset div {_RUN_BYTES}"))
+        .repartition(n_tasks, "filename", F.expr(f"offset div {_RUN_BYTES}"))
         .sortWithinPartitions("filename", "offset")
         .mapInArrow(read, _RECORD)
     )
