@@ -6,6 +6,7 @@ each file's place in the stream of all tokens.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from itertools import groupby
 from pathlib import Path
@@ -153,6 +154,8 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 class _TextEncoder:
     def __init__(self, definition: str):
+        # Spark runs one task on each core, so the library's own threads would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -165,7 +168,7 @@ class _TextEncoder:
     def _lists_of_ids(self, texts: pa.Array) -> pa.Array:
         ids = []
         # The library's results take a hundred bytes or more per token, so few are held at a time.
-        for run in batches.text_runs(texts, 1 << 16):
+        for run in batches.text_runs(texts, 1 << 12):
             raw = texts[run].cast(pa.binary()).to_pylist()
             some = [text.decode(errors="replace") for text in raw]
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
@@ -196,4 +199,5 @@ class _WordEncoder(_TextEncoder):
         latest = pa.record_batch({"word": words, "ids": ids})
         known = pa.concat_batches([latest, self._known.filter(places.is_null())])
         self._known = known[: len(known) * _REMEMBERED_BYTES // max(known.nbytes, 1)]
+        pa.default_memory_pool().release_unused()
         return ids
