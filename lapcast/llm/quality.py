@@ -108,15 +108,13 @@ def fit_quality_model(
     workspace = Workspace(docs.sparkSession)
     labelled = workspace.keep("sample", labelled.where(n_passages * 10 <= max_passages).distinct())
     sample = with_start(labelled, ["draw", "text"], n_passages)
-    sample = sample.where(F.col("start") + n_passages <= max_passages).toArrow().sort_by("start")
+    sample = sample.where(F.col("start") + n_passages <= max_passages)
+    features, offsets, targets = _training_set(sample)
+    pa.default_memory_pool().release_unused()
     workspace.drop("sample")
 
-    texts = sample["text"].combine_chunks()
-    described = [describe_passages(texts[run])[0] for run in batches.text_runs(texts, _RUN_BYTES)]
-    features = np.concatenate(described or [np.zeros((1, _N_FEATURES), np.float32)])
     # The floor keeps a feature that hardly varies in the sample from swamping the others later.
     centre, spread = features.mean(0), features.std(0) + 0.05
-    offsets, targets = batches.offsets_of(_passage_counts(texts)), sample["target"].to_numpy()
     weights = attention.train((features - centre) / spread, offsets, targets, n_steps, seed)
     return QualityModel(centre, spread, weights)
 
@@ -164,6 +162,15 @@ def describe_passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack(features), offsets
 
 
+def _training_set(sample: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The passages' features, the documents' offsets among them, and the documents' targets."""
+    rows = sample.toArrow().sort_by("start")
+    texts = rows["text"].combine_chunks()
+    described = [describe_passages(texts[run])[0] for run in batches.text_runs(texts, _RUN_BYTES)]
+    features = np.concatenate(described or [np.zeros((1, _N_FEATURES), np.float32)])
+    return features, batches.offsets_of(_passage_counts(texts)), np.array(rows["target"])
+
+
 def _passage_counts(texts: pa.Array) -> np.ndarray:
     return np.maximum(-(-pc.binary_length(texts).to_numpy() // PASSAGE_BYTES), 1)
 
