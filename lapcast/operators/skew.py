@@ -141,6 +141,14 @@ class Groups:
         """Number each group's rows from 1, as the int that rankings publish."""
         return self.with_row_number(rows, order, name).withColumn(name, F.col(name).cast("int"))
 
+    def with_lowest(self, rows: DataFrame, lot: str, ties: Order, n: str, name: str) -> DataFrame:
+        """Mark the rows with the ``n`` lowest lots, where ``n`` is the same throughout a group.
+
+        Lots are evenly spread 64-bit numbers. A row without one gets a null mark.
+        """
+        numbered = self.with_row_number(rows, [F.asc_nulls_last(lot), *ties], name)
+        return numbered.withColumn(name, F.when(F.col(lot).isNotNull(), F.col(name) <= F.col(n)))
+
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
         """Add the column's value one row back, two rows back and so on, under these names."""
         ordered = self._ordered(order)
@@ -194,6 +202,23 @@ class SlicedGroups(Groups):
         number = F.col("_carry.n_rows") + F.col("_row") - F.col("_first_row") + 1
         return sliced.withColumn(name, number).drop(*_SLICE_COLUMNS)
 
+    def with_lowest(self, rows: DataFrame, lot: str, ties: Order, n: str, name: str) -> DataFrame:
+        # Lots are counted by their leading bits, and only the range of the n-th one is sorted.
+        rows = rows.withColumn("_range", F.shiftright(lot, 64 - self.n_slices.bit_length()))
+        counts = rows.dropna(subset=lot).groupBy(*self.keys, n, "_range").count()
+        before = F.sum("count").over(self._ordered(["_range"])) - F.col("count")
+        reached = counts.withColumn("_left", F.col(n) - before).where("_left > 0")
+        last = self._grouped(reached).agg(F.expr("max(_range) _last"), F.expr("min(_left) _left"))
+        rows = self._with_summary(rows, last)
+
+        is_undecided = F.expr("(_range = _last) IS TRUE")
+        edge = checkpoint(rows.where(is_undecided))
+        by_rank = Groups.measure(edge, *self.keys).with_row_number(edge, [lot, *ties], name)
+        by_rank = checkpoint(by_rank.withColumn(name, F.col(name) <= F.col("_left")))
+        is_lower = F.when(F.col(lot).isNotNull(), F.expr("(_range < _last) IS TRUE"))
+        by_range = rows.where(~is_undecided).withColumn(name, is_lower)
+        return by_range.unionByName(by_rank).drop("_range", "_last", "_left")
+
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
         numbered = self.with_row_number(rows, order, "_number").withColumn("_group", self._group())
         rows = numbered
@@ -276,6 +301,9 @@ class MixedGroups(Groups):
     def with_row_number(self, rows: DataFrame, order: Order, name: str) -> DataFrame:
         return self.apply(rows, lambda part, some: some.with_row_number(part, order, name))
 
+    def with_lowest(self, rows: DataFrame, lot: str, ties: Order, n: str, name: str) -> DataFrame:
+        return self.apply(rows, lambda part, some: some.with_lowest(part, lot, ties, n, name))
+
     def with_previous(self, rows: DataFrame, order: Order, column: str, *names: str) -> DataFrame:
         return self.apply(rows, lambda part, some: some.with_previous(part, order, column, *names))
 

@@ -1,4 +1,7 @@
-"""Repeatable holdouts and folds of exact size."""
+"""Repeatable holdouts and folds of exact size.
+
+Which rows go where depends only on the seed and on the ``key`` columns of the group's rows.
+"""
 
 from __future__ import annotations
 
@@ -11,27 +14,6 @@ from lapcast.functions.draws import lottery_number, share_rounded_up
 from lapcast.operators.skew import Groups
 
 
-def with_draw(
-    rows: DataFrame,
-    groups: Groups,
-    seed: Column | int,
-    key: Sequence[str],
-    eligible: Column | bool = True,
-) -> DataFrame:
-    """Shuffle each group's eligible rows: ``n_rows`` counts them and ``draw_no`` numbers them.
-
-    The order depends only on the seed and the rows' ``key`` columns.
-    """
-    eligible = F.lit(eligible)
-
-    def draw(part: DataFrame, its_groups: Groups) -> DataFrame:
-        part = its_groups.with_totals(part, n_rows=F.count("lot"))
-        return its_groups.with_row_number(part, [F.asc_nulls_last("lot"), *key], "draw_no")
-
-    drawn = groups.apply(rows.withColumn("lot", F.when(eligible, lottery_number(seed, *key))), draw)
-    return drawn.withColumn("draw_no", F.when(eligible, F.col("draw_no"))).drop("lot")
-
-
 def with_holdout(
     rows: DataFrame,
     groups: Groups,
@@ -45,12 +27,13 @@ def with_holdout(
     Also adds the counts ``n_rows``, ``n_test`` and ``n_train``. Other rows get a null mark.
     """
     n_test = share_rounded_up(F.col("n_rows"), percent)
-    marks = {
-        "n_test": n_test,
-        "n_train": F.col("n_rows") - n_test,
-        "is_test": F.col("draw_no") <= n_test,
-    }
-    return with_draw(rows, groups, seed, key, eligible).withColumns(marks).drop("draw_no")
+
+    def hold_out(part: DataFrame, its_groups: Groups) -> DataFrame:
+        part = its_groups.with_totals(part, n_rows=F.count("lot"))
+        part = part.withColumns({"n_test": n_test, "n_train": F.col("n_rows") - n_test})
+        return its_groups.with_lowest(part, "lot", key, "n_test", "is_test")
+
+    return groups.apply(_with_lot(rows, seed, key, eligible), hold_out).drop("lot")
 
 
 def with_folds(
@@ -62,5 +45,17 @@ def with_folds(
     eligible: Column | bool = True,
 ) -> DataFrame:
     """Deal each group's ``n_rows`` eligible rows evenly into a ``fold`` from 1 to ``n_folds``."""
-    fold = ((F.col("draw_no") - 1) % n_folds + 1).cast("int")
-    return with_draw(rows, groups, seed, key, eligible).withColumn("fold", fold).drop("draw_no")
+
+    def shuffle(part: DataFrame, its_groups: Groups) -> DataFrame:
+        part = its_groups.with_totals(part, n_rows=F.count("lot"))
+        return its_groups.with_row_number(part, [F.asc_nulls_last("lot"), *key], "draw_no")
+
+    shuffled = groups.apply(_with_lot(rows, seed, key, eligible), shuffle)
+    fold = F.when(F.col("lot").isNotNull(), (F.col("draw_no") - 1) % n_folds + 1)
+    return shuffled.withColumn("fold", fold.cast("int")).drop("lot", "draw_no")
+
+
+def _with_lot(
+    rows: DataFrame, seed: Column | int, key: Sequence[str], eligible: Column | bool
+) -> DataFrame:
+    return rows.withColumn("lot", F.when(F.lit(eligible), lottery_number(seed, *key)))

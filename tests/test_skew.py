@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapcast.jobs import find_jobs
 from lapcast.operators import skew
-from lapcast.operators.skew import Groups, MixedGroups, join_lookup, race_filter
+from lapcast.operators.skew import Groups, MixedGroups, SlicedGroups, join_lookup, race_filter
 from lapcast.session import MAX_GROUP_ROWS
 from tests.support.frames import assert_same_rows, to_pandas
 
@@ -39,6 +39,40 @@ def test_positions_and_running_sums(measured, lopsided):
     assert_same_rows(to_pandas(actual), expected)
 
 
+@pytest.mark.parametrize("n", [0, 7, 60, 1000])
+def test_the_lowest_lots_are_marked_exactly_despite_ties_and_gaps(measured, n):
+    rows, groups, _ = measured
+    lot = F.when(F.col("value").isNotNull(), F.xxhash64(F.col("id") % 50))
+    rows = rows.withColumns({"lot": lot, "n": F.lit(n)})
+    marked = groups.with_lowest(rows, "lot", ["id"], "n", "mark").collect()
+    assert len(marked) == rows.count()
+    assert all(row.mark is None for row in marked if row.lot is None)
+    for key in {row.key for row in marked}:
+        drawn = [row for row in marked if row.key == key and row.lot is not None]
+        marks = [row.mark for row in sorted(drawn, key=lambda row: (row.lot, row.id))]
+        assert marks == [place < n for place in range(len(drawn))]
+
+
+@pytest.mark.parametrize("n_lots, most_sorted", [(4000, 100), (1, 4000)])
+def test_a_draw_sorts_only_the_lots_near_the_last_one_taken(
+    spark, with_settings, monkeypatch, n_lots, most_sorted
+):
+    rows = spark.range(4000).selectExpr("1 AS key", f"xxhash64(id % {n_lots}) AS lot", "800 AS n")
+    sizes = []
+    for kind in (Groups, SlicedGroups):
+
+        def watched(groups, part, *arguments, number=kind.with_row_number):
+            sizes.append((type(groups), part.count()))
+            return number(groups, part, *arguments)
+
+        monkeypatch.setattr(kind, "with_row_number", watched)
+    with with_settings({MAX_GROUP_ROWS: 100}):
+        marked = Groups.measure(rows, "key").with_lowest(rows, "lot", [], "n", "mark")
+    assert dict(marked.groupBy("mark").count().collect()) == {True: 800, False: 3200}
+    assert sum(size for _, size in sizes) <= most_sorted
+    assert all(size <= 100 for kind, size in sizes if kind is Groups)
+
+
 def test_previous_values_cross_slice_boundaries(measured, lopsided):
     rows, groups, order = measured
     ids = lopsided.groupby("key", dropna=False)["id"]
