@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -25,6 +26,9 @@ _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Over TCP, every Python task waits 40 ms or more for delayed acknowledgements, which is most of a
+# boosting pass. A cluster must opt in itself, because its folders may be too long for a socket.
+_LOCAL_DEFAULTS = {"spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower()}
 
 
 def build_session(
@@ -33,7 +37,7 @@ def build_session(
     """Start a session suited to the jobs. They also run on a session made elsewhere."""
     builder = SparkSession.builder.appName("lapcast")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=_LOCAL_DEFAULTS if _is_local(master) else {})
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
@@ -55,7 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_local(context.master):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="lapcast-")
     if context.getCheckpointDir() is None:
@@ -72,3 +76,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _is_local(master: str) -> bool:
+    return master == "local" or master.startswith("local[")
