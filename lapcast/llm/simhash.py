@@ -100,16 +100,7 @@ def find_links(fingerprints: DataFrame, radius: int, tree_size: int = 2048) -> D
     spark = fingerprints.sparkSession
     trees = Workspace(spark).keep("trees", _shard_trees(fingerprints, radius, tree_size))
     within = trees.select("nodes", "slots", F.col("nodes").alias("queries"))
-
-    overflow = trees.where("part > 0")
-    visitors = trees.select("shard", F.struct("part", "ones", "zeros", "nodes").alias("other"))
-    # The bits in which every fingerprint of one part differs from every one of the other.
-    surely_differing = F.expr("bit_count((ones & other.zeros) | (zeros & other.ones))")
-    across = (
-        visitors.join(F.broadcast(overflow) if fits_broadcast(overflow) else overflow, "shard")
-        .where((F.col("other.part") < F.col("part")) & (surely_differing <= radius))
-        .select("nodes", "slots", F.col("other.nodes").alias("queries"))
-    )
+    across = _visits_between_parts(trees, radius).select(within.columns)
 
     def search(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.in_runs(rows, "queries", _RUN_BYTES):
@@ -178,6 +169,28 @@ def _shard_trees(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFr
     return spread.mapInArrow(build, schema)
 
 
+def _visits_between_parts(trees: DataFrame, radius: int) -> DataFrame:
+    """The further trees of crowded shards, with each earlier part that may link as ``queries``."""
+    overflow = trees.where("part > 0")
+    visitors = trees.selectExpr(
+        "shard", "part AS visitor", "struct(ones, zeros) AS other", "nodes AS queries"
+    )
+    # The bits in which every fingerprint of one part differs from every one of the other.
+    surely_differing = F.expr("bit_count((ones & other.zeros) | (zeros & other.ones))")
+    may_link = (F.col("visitor") < F.col("part")) & (surely_differing <= radius)
+    if fits_broadcast(overflow):
+        return visitors.join(F.broadcast(overflow), "shard").where(may_link)
+
+    # A join by shard alone would bring all parts of a crowded shard together in one task.
+    return (
+        overflow.drop("nodes", "slots")
+        .withColumn("visitor", F.explode(F.sequence(F.lit(0), F.col("part") - 1)))
+        .join(visitors, ["shard", "visitor"])
+        .where(may_link)
+        .join(overflow.drop("ones", "zeros"), ["shard", "part"])
+    )
+
+
 def _grouped(
     docs: DataFrame, shingle_words: int, radius: int, tree_size: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -7,10 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from lapcast.llm import bk_trees, queries
+from lapcast.llm import bk_trees, queries, simhash
 from lapcast.llm.components import connected_components
 from lapcast.llm.simhash import drop_near_duplicates, find_links, near_duplicate_groups, shard_masks
+from lapcast.llm.staging import Workspace
 from lapcast.session import MAX_GROUP_ROWS
 from tests.llm.support import (
     NO_BROADCAST,
@@ -88,6 +90,22 @@ def test_links_connect_what_all_pairs_would(spark, with_settings, radius, tree_s
     assert sorted(roots) == sorted((one, root) for one, root in least.items() if one != root)
 
 
+def test_a_shard_too_crowded_to_broadcast_is_searched_by_many_tasks(spark, with_settings):
+    one_shard = spark.range(40).selectExpr(
+        "0L shard", "id part", "0L ones", "0L zeros", "X'' slots", "X'' nodes"
+    )
+    settings = {
+        **NO_BROADCAST,
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with with_settings(settings):
+        visits = simhash._visits_between_parts(Workspace(spark).keep("trees", one_shard), 3)
+        found = tuples(visits.select("visitor", "part", F.spark_partition_id()))
+    assert sorted(visit[:2] for visit in found) == list(combinations(range(40), 2))
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 2
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = random.Random(0).sample(range(60), 60)
     links = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(100, 400)], (7, 7), (900, None)]
