@@ -83,8 +83,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lapcast").setLevel(logging.INFO)
+    spark = build_session(options.pop("master"))
     try:
-        result = job(build_session(), data_dir, **options)
+        result = job(spark, data_dir, **options)
     except (NothingToTrainError, DuplicateKeyError) as error:
         print(f"lapcast: {error}", file=sys.stderr)
         return 1
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.set_defaults(job=job)
         command.add_argument("--input", required=True, help="folder of the input tables")
+        command.add_argument("--master", help="where to run, e.g. 'local[8]'")
         command.add_argument("--save", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="or else print this many rows")
         for parameter in inspect.signature(job).parameters:
