@@ -56,12 +56,13 @@ def drop_near_duplicates(
     That is the row with the smallest id. Null ids come last, and a hash of the text breaks ties.
     """
     _, groups = _grouped(docs, shingle_words, max_distance, tree_size)
-    copy_number = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
+    # Keys are compared as text. A join on structs would not reuse the window's shuffle of the rows.
+    keepers = groups.select(F.col("keeper").cast("string").alias("key")).distinct()
     return (
-        docs.select(F.struct("*").alias("doc"), row_key())
-        .withColumn("copy", copy_number)
+        docs.select(F.struct("*").alias("doc"), row_key().cast("string").alias("key"))
+        .withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy(F.lit(0))))
         .where("copy = 1")
-        .join(groups.select(F.col("keeper").alias("row_key")).distinct(), "row_key", "left_semi")
+        .join(keepers, "key", "left_semi")
         .select("doc.*")
     )
 

@@ -1,6 +1,7 @@
 """SimHash groups against a comparison of all pairs."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -124,6 +125,13 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     )
 
 
+def test_dropping_rows_shuffles_the_texts_once(spark, with_settings, capsys):
+    with with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(documents(spark, [(1, "a b c"), (None, "d")])).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("doc#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
