@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +16,15 @@ from lapcast.models.packing import NODES_TYPE, unpack_nodes
 from lapcast.models.trees import LEAF, find_leaves
 from lapcast.operators.entrants import ENTRY
 from lapcast.operators.features import FEATURES
-from lapcast.operators.skew import join_counted, join_lookup, race_filter
-from lapcast.session import checkpoint, max_model_rows
+from lapcast.operators.skew import join_counted, race_filter
+from lapcast.session import checkpoint, freeing_shuffles, max_model_rows
 from lapcast.sources.race_table import RaceTable
 
+NODES_PER_WAVE = 50_000_000
+
 _KEY = ["model", "race_id"]
+# Every wave scans the store, so their number must not grow with it.
+_MAX_WAVES = 8
 # Rows times trees that are walked at once, which bounds a task's working memory.
 _WALKS_PER_STEP = 250_000
 _MODELS_UNPACKED_AT_ONCE = 64
@@ -108,16 +114,24 @@ class ModelStore:
         # A large field is scored in slices, each with its own copy of the model.
         n_slices = F.ceil(F.count("*") / max_model_rows(self._spark)).alias("n_slices")
         slices = checkpoint(rows.groupBy(_KEY).agg(n_slices))
-        models = join_counted(race_filter(slices)(self.models()), slices, _KEY, "inner")
-        if absent := [name for name in _features_used(models) if name not in rows.columns]:
+        needed = checkpoint(self.models().drop("packed").join(slices, _KEY))
+        if absent := [name for name in _features_used(needed) if name not in rows.columns]:
             raise ValueError(f"The saved models also need {absent}.")
 
-        copies = models.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        own_slice = F.pmod(F.xxhash64(*rows.columns), "n_slices").alias("slice")
-        sliced = join_lookup(rows, slices, _KEY).select(*rows.columns, own_slice)
-        added = {"has_model": F.lit(True), "predicted_s": F.lit(None).cast("double")}
-        together = sliced.groupBy(*_KEY, "slice").cogroup(copies.groupBy(*_KEY, "slice"))
-        return together.applyInArrow(_score_slice, sliced.withColumns(added).schema).drop("slice")
+        names, n_nodes = needed.agg(F.collect_set("model"), F.sum("n_nodes")).first()
+        models = self.models().where(F.col("model").isin(names))
+        large = checkpoint(slices.where(F.col("n_slices") > 1))
+        n_waves = min(math.ceil((n_nodes or 0) / NODES_PER_WAVE), _MAX_WAVES)
+        if n_waves <= 1:
+            return _scored(rows, race_filter(slices)(models), large)
+
+        # Trees far outweigh the rows, so only one wave of them lies in shuffle files at a time.
+        wave, parts = F.pmod(F.xxhash64("race_id"), F.lit(n_waves)), []
+        with freeing_shuffles(self._spark):
+            for number in range(n_waves):
+                some_rows, some_models = rows.where(wave == number), models.where(wave == number)
+                parts.append(checkpoint(_scored(some_rows, some_models, large)))
+        return reduce(DataFrame.unionByName, parts)
 
     def _table(self, name: str) -> RaceTable:
         return RaceTable(self._spark, f"{self._folder}/{name}", bulky=name == "models")
@@ -143,6 +157,18 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*key, lists], [*batch.schema.names[:-1], "nodes"])
 
 
+def _scored(rows: DataFrame, models: DataFrame, large: DataFrame) -> DataFrame:
+    """Bring rows and models together in one shuffle. ``large`` has the fields of several slices."""
+    n_slices = F.coalesce("n_slices", F.lit(1))
+    every_slice = F.explode(F.sequence(F.lit(0), n_slices - 1))
+    copies = join_counted(models, large, _KEY).withColumn("slice", every_slice)
+    own_slice = F.pmod(F.xxhash64(*rows.columns), n_slices).alias("slice")
+    sliced = join_counted(rows, large, _KEY).select(*rows.columns, own_slice)
+    added = {"has_model": F.lit(True), "predicted_s": F.lit(None).cast("double")}
+    together = sliced.groupBy(*_KEY, "slice").cogroup(copies.groupBy(*_KEY, "slice"))
+    return together.applyInArrow(_score_slice, sliced.withColumns(added).schema).drop("slice")
+
+
 def _score_slice(rows: pa.Table, model: pa.Table) -> pa.Table:
     predicted = np.full(len(rows), np.nan)
     if len(rows) and len(model):
