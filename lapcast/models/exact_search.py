@@ -13,13 +13,13 @@ from functools import partial
 import numpy as np
 
 from lapcast.models.points import CLOSED, Block, BlockPoints
-from lapcast.models.trees import TIE_TOLERANCE, Cuts
+from lapcast.models.trees import TIE_TOLERANCE, Cuts, Shortlist
 
 
 class SortedBlocks(BlockPoints):
     """Distinct points in sorted blocks. Cuts are compared by plain squared loss."""
 
-    def cuts(self) -> Iterator[Cuts]:
+    def cuts(self, shortlist: Shortlist) -> Iterator[Cuts]:
         reports = self._block.each(partial(_stretch_sums, units=self._units))
         stretches = sorted(stretch for report in reports for stretch in report)
         totals, around = np.zeros((len(self._model_of_node), 2), np.int64), {}

@@ -1,8 +1,9 @@
 """Fitting models over the whole cluster, with one pass over their points per tree level.
 
 Each feature is binned once at exact quantiles. For each level the executors then sum residuals
-by node, feature and bin, and a tree reduction merges those histograms. Their size is bounded,
-whatever the rows and the depth. MLlib's boosting works alike, but knows no monotone constraints.
+by node, feature and bin, merge those histograms by a shuffle, and report each node's best cuts.
+A histogram's size is bounded, whatever the rows and the depth. MLlib's boosting works alike, but
+knows no monotone constraints.
 
 A search fits so many models at once that a task's share of the points would exceed any one of them.
 The points are then dealt out by model, which gives no task more of them and needs no pass at all.
@@ -11,9 +12,9 @@ The points are then dealt out by model, which gives no task more of them and nee
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing
-from functools import partial
+from functools import partial, reduce
 from operator import add, attrgetter, methodcaller
 from typing import NamedTuple
 
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 
 from lapcast.models.exact_search import SortedBlocks
 from lapcast.models.in_task import FitOptions, Scores, Summary, as_matrix, as_settings, binned_points
-from lapcast.models.points import BinnedPoints, Bins, Block, fixed_point_unit
-from lapcast.models.trees import Nodes, Settings, grow_trees
+from lapcast.models.points import BinnedPoints, Bins, Block, between_bins, fixed_point_unit
+from lapcast.models.trees import Cuts, Nodes, Settings, Shortlist, grow_trees
 from lapcast.operators.skew import Groups
-from lapcast.session import checkpoint
+from lapcast.session import checkpoint, max_model_rows
 
 # Every so many trees the moved points are cached, and less often written to the shared folder.
 TREES_PER_CACHE = 2
@@ -36,6 +37,8 @@ TREES_PER_CHECKPOINT = 20
 
 _POINTS_PER_TASK = 1_000_000
 _MIN_TASKS = 2
+# Every block fills a whole histogram, so it should have more points than that has cells.
+_POINTS_PER_BLOCK = 100_000
 # A step of the tree reduction merges about this many histograms.
 _FAN_IN = 32
 _GROWN_FIELDS = """tree_no bigint, place bigint, model bigint, node_no bigint, feature bigint,
@@ -87,8 +90,12 @@ def fit_on_cluster(rows: DataFrame, always_spread: bool = True) -> LargeModels:
 
     if settings.max_bins.all():
         bins = _quantile_bins(points, Bins.empty(*shape, int(settings.max_bins.max())))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = max(n_tasks, min(math.ceil(n_points.sum() / _POINTS_PER_BLOCK), cores))
         blocks = SpreadBlocks(points.repartition(n_tasks), shape[1], bins)
-        searched = BinnedPoints(blocks, bins, units)
+        # On few points a level's time is all waiting for tasks, which a shuffle would double.
+        is_small = always_spread and n_points.sum() <= max_model_rows(rows.sparkSession)
+        searched = (BinnedPoints if is_small else ShuffledHistograms)(blocks, bins, units)
     elif settings.max_bins.any():
         raise ValueError("Models with and without max_bins can't be fitted together.")
     else:
@@ -102,6 +109,18 @@ def fit_on_cluster(rows: DataFrame, always_spread: bool = True) -> LargeModels:
         return LargeModels(list(grow_trees(searched, settings)), *shape)
 
 
+class ShuffledHistograms(BinnedPoints):
+    """Binned points whose histograms stay on the executors. Only the shortlisted cuts leave."""
+
+    def cuts(self, shortlist: Shortlist) -> Iterator[Cuts]:
+        for nodes in self._lots():
+            lot = slice(nodes.start, nodes.stop)
+            models, n_bins = self._model_of_node[lot], self._bins.low.shape[2]
+            search = partial(_shortlisted, units=self._units[models], lot=lot, shortlist=shortlist)
+            cuts = self._block.search_histogram(search, nodes, n_bins, self._units)
+            yield self._with_values(cuts, models)
+
+
 class SpreadBlocks:
     """Points in blocks all over the cluster, which act as one ``Block``.
 
@@ -138,6 +157,14 @@ class SpreadBlocks:
         depth = math.ceil(math.log(self._blocks.getNumPartitions(), _FAN_IN))
         return parts.treeReduce(add, depth) if depth > 1 else parts.reduce(add)
 
+    def search_histogram(self, search: Callable[[np.ndarray], tuple], *arguments) -> Cuts:
+        """The cuts that the function finds in the merged ``histogram``, on an executor."""
+        parts = self._pass(methodcaller("histogram", *arguments)).mapPartitions(_merged)
+        while (n_parts := parts.getNumPartitions()) > 1:
+            parts = parts.repartition(math.ceil(n_parts / _FAN_IN)).mapPartitions(_merged)
+        (fields,) = parts.map(search).collect()
+        return Cuts(*fields)
+
     def each(self, compute: Callable[[Block], object]) -> list:
         """What the function makes of each block, in the blocks' order."""
         return self._pass(compute).collect()
@@ -201,8 +228,8 @@ def _quantile_bins(points: DataFrame, bins: Bins) -> Bins:
 
 
 def _packed(batches: Iterable[pa.RecordBatch], n_features: int, bins: Bins | None):
-    """Each batch of points as one row, with the raw bytes of a block's arrays."""
-    for batch in batches:
+    """Each block of points as one row, with the raw bytes of its arrays."""
+    for batch in _gathered(batches, _POINTS_PER_BLOCK if bins else 1):
         model, weight, target = (batch[c].to_numpy() for c in ("model_no", "weight", "target"))
         features = as_matrix(batch["features"], n_features)
         arrays = model, bins.numbers(model, features) if bins else features, weight, target
@@ -210,6 +237,27 @@ def _packed(batches: Iterable[pa.RecordBatch], n_features: int, bins: Bins | Non
         yield pa.RecordBatch.from_pylist([row])
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _merged(histograms: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    histograms = iter(histograms)
+    for first in histograms:
+        yield reduce(add, histograms, first)
+
+
+def _shortlisted(histogram: np.ndarray, units: np.ndarray, lot: slice, shortlist: Shortlist):
+    return tuple(shortlist(between_bins(*histogram, units), lot))
+
+
 def _unpacked(row) -> tuple[np.ndarray, ...]:
     model, values, weight, target = map(np.frombuffer, row.arrays, row.types)
     return model, values.reshape(len(model), -1), weight, target

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from lapcast.models.trees import LEAF, Cuts
+from lapcast.models.trees import LEAF, Cuts, Shortlist
 
 CLOSED = -1
 # The nodes of a level are taken in lots whose histogram has at most this many cells.
@@ -43,7 +43,7 @@ class SortedPoints:
         self._order, self._values = self._root_order, self._root_values
         self._sizes = self._model_sizes[models]
 
-    def cuts(self) -> Iterator[Cuts]:
+    def cuts(self, shortlist: Shortlist) -> Iterator[Cuts]:
         last = self._sizes.cumsum() - 1
         pulls = _sums_so_far(self._pull.take(self._order), self._sizes)
         totals = pulls * self._unit.take(self._order[0])
@@ -186,10 +186,9 @@ class BinnedPoints(BlockPoints):
         super().__init__(block, units)
         self._bins, self._of_level, self._of_parents = bins, None, None
 
-    def cuts(self) -> Iterator[Cuts]:
+    def cuts(self, shortlist: Shortlist) -> Iterator[Cuts]:
         nodes, n_bins = range(len(self._model_of_node)), self._bins.low.shape[2]
-        per_lot = max(MAX_HISTOGRAM_CELLS // self._bins.low[0].size, 1)
-        for lot in (nodes[first : first + per_lot] for first in nodes[::per_lot]):
+        for lot in self._lots():
             if lot == nodes and self._of_parents is not None:
                 # A right child holds what its parent holds beyond the left one.
                 left = self._block.histogram(nodes[: len(nodes) // 2], n_bins, self._units)
@@ -197,7 +196,8 @@ class BinnedPoints(BlockPoints):
             else:
                 histogram = self._block.histogram(lot, n_bins, self._units)
             self._of_level = histogram if lot == nodes else None
-            yield self._between_bins(*histogram, self._model_of_node[lot.start : lot.stop])
+            models = self._model_of_node[lot.start : lot.stop]
+            yield self._with_values(between_bins(*histogram, self._units[models]), models)
 
     def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
         splits = feature != LEAF
@@ -207,23 +207,36 @@ class BinnedPoints(BlockPoints):
         first_right = self._bins.numbers(self._model_of_node, just_above).astype(int)
         super().descend(feature, first_right[np.arange(len(feature)), feature] - 1, step)
 
-    def _between_bins(self, pulls: np.ndarray, weights: np.ndarray, models: np.ndarray) -> Cuts:
-        filled = node, slot, number = np.unravel_index(np.flatnonzero(weights > 0), weights.shape)
-        model, width = models[node], np.bincount(node)
-        last_of_slot = np.flatnonzero(np.diff(node, append=-1) | np.diff(slot, append=-1))
-        sizes = np.diff(last_of_slot, prepend=-1)
-        totals = _sums_so_far(pulls[filled][None], sizes) * self._units[model]
-        counts = _sums_so_far(weights[filled][None], sizes).astype(float)
-        return Cuts(
-            total=totals[0, width.cumsum() - 1],
-            count=counts[0, width.cumsum() - 1],
-            width=width,
-            feature=slot[None],
-            below=self._bins.high[None, model, slot, number],
-            above=_following(self._bins.low[None, model, slot, number], last_of_slot),
-            left_total=totals,
-            left_count=counts,
-        )
+    def _lots(self) -> Iterator[range]:
+        nodes = range(len(self._model_of_node))
+        per_lot = max(MAX_HISTOGRAM_CELLS // self._bins.low[0].size, 1)
+        return (nodes[first : first + per_lot] for first in nodes[::per_lot])
+
+    def _with_values(self, cuts: Cuts, models: np.ndarray) -> Cuts:
+        """The same cuts, with the values beside each in place of the numbers of their bins."""
+        model = models.repeat(cuts.width)
+        below = self._bins.high[model, cuts.feature, cuts.below]
+        return cuts._replace(below=below, above=self._bins.low[model, cuts.feature, cuts.above])
+
+
+def between_bins(pulls: np.ndarray, weights: np.ndarray, units: np.ndarray) -> Cuts:
+    """The cuts in a histogram, given each node's unit. ``below`` and ``above`` are bin numbers."""
+    filled = node, slot, number = np.unravel_index(np.flatnonzero(weights > 0), weights.shape)
+    width = np.bincount(node)
+    last_of_slot = np.flatnonzero(np.diff(node, append=-1) | np.diff(slot, append=-1))
+    sizes = np.diff(last_of_slot, prepend=-1)
+    totals = _sums_so_far(pulls[filled][None], sizes) * units[node]
+    counts = _sums_so_far(weights[filled][None], sizes).astype(float)
+    return Cuts(
+        total=totals[0, width.cumsum() - 1],
+        count=counts[0, width.cumsum() - 1],
+        width=width,
+        feature=slot[None],
+        below=number[None],
+        above=_following(number[None], last_of_slot),
+        left_total=totals,
+        left_count=counts,
+    )
 
 
 def fixed_point_unit(bound: np.ndarray) -> np.ndarray:

@@ -11,7 +11,8 @@ covers a whole batch of models, which grow their trees in step, one level at a t
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -66,14 +67,21 @@ class Nodes(NamedTuple):
     right: np.ndarray
 
 
+# Narrows the cuts of a slice of the open nodes, given as one row, to those that decide the splits.
+Shortlist = Callable[[Cuts, slice], Cuts]
+
+
 class Points(Protocol):
     """The training points of a batch of models, with their residuals."""
 
     def open_roots(self, models: np.ndarray) -> None:
         """Start a tree: the points of the i-th of these models form open node i."""
 
-    def cuts(self) -> Iterator[Cuts]:
-        """The residual sums of the open nodes, in order and in lots of bounded size."""
+    def cuts(self, shortlist: Shortlist) -> Iterator[Cuts]:
+        """The residual sums of the open nodes, in order and in lots of bounded size.
+
+        Where cuts are costly to hand over, those on the ``shortlist`` are enough.
+        """
 
     def descend(self, feature: np.ndarray, threshold: np.ndarray, step: np.ndarray) -> None:
         """Take each leaf's step off its points, and open all left and then all right children."""
@@ -137,10 +145,9 @@ def find_leaves(feature, threshold, left, right, roots, rows, values: np.ndarray
 
 def _grow_tree(points: Points, models: np.ndarray, settings: Settings) -> Nodes:
     points.open_roots(models)
-    lots = list(points.cuts())
+    lots = list(points.cuts(partial(_root_contenders, models=models, settings=settings)))
     total, count = (np.concatenate(sums) for sums in zip(*[cuts[:2] for cuts in lots]))
-    value, unbounded = total / (count + settings.penalty[models]), count * np.inf
-    level = _Level(models, np.ones_like(models), count, value, -unbounded, unbounded)
+    level = _roots(models, total, count, settings)
 
     grown: list[Nodes] = []
     while True:
@@ -148,7 +155,9 @@ def _grow_tree(points: Points, models: np.ndarray, settings: Settings) -> Nodes:
         nodes = _as_leaves(level, settings, first_index=sum(len(above.model) for above in grown))
         grown.append(nodes)
         if (settings.max_depth[level.model] > depth).any():
-            splits = _best_splits(points.cuts() if depth else lots, level, settings, depth)
+            if depth:
+                lots = points.cuts(partial(_contenders, level=level, settings=settings))
+            splits = _best_splits(lots, level, settings, depth)
             _branch(nodes, splits)
         points.descend(nodes.feature, nodes.threshold, nodes.step)
         if (nodes.feature == LEAF).all():
@@ -156,6 +165,29 @@ def _grow_tree(points: Points, models: np.ndarray, settings: Settings) -> Nodes:
         level = _children(level, splits, settings)
 
 
+def _roots(models: np.ndarray, total: np.ndarray, count: np.ndarray, settings: Settings) -> _Level:
+    value, unbounded = total / (count + settings.penalty[models]), count * np.inf
+    return _Level(models, np.ones_like(models), count, value, -unbounded, unbounded)
+
+
+def _root_contenders(cuts: Cuts, lot: slice, models: np.ndarray, settings: Settings) -> Cuts:
+    roots = _roots(models[lot], cuts.total, cuts.count, settings)
+    return _contenders(cuts, slice(None), roots, settings)
+
+
+def _contenders(cuts: Cuts, lot: slice, level: _Level, settings: Settings) -> Cuts:
+    """Two cuts a node: the first that ties with the best, and the best, which sets the gain."""
+    node, starts = np.arange(len(cuts.width)).repeat(cuts.width), cuts.width.cumsum() - cuts.width
+    (falls,) = _loss_falls(cuts, node, _Level(*[field[lot] for field in level]), settings)
+    best, places = np.maximum.reduceat(falls, starts).take(node), np.arange(len(node))
+    firsts = [
+        np.minimum.reduceat(np.where(falls < least, len(node), places), starts)
+        for least in (best * (1 - TIE_TOLERANCE), best)
+    ]
+    kept = np.column_stack(firsts).ravel()
+    return Cuts(*cuts[:2], np.full(len(starts), 2), *[field[:, kept] for field in cuts[3:]])
+
+
 def _as_leaves(level: _Level, settings: Settings, first_index: int) -> Nodes:
     n = len(level.model)
     return Nodes(
