@@ -166,3 +166,16 @@ def test_jobs_return_the_same_rows_when_their_largest_groups_are_sliced(
     expected = on_odd(job)
     with with_settings({MAX_GROUP_ROWS: limit}):
         assert_same_rows(to_pandas(find_jobs()[job](spark, odd_dir)), expected)
+
+
+@pytest.mark.parametrize("n_in_large_group", [0, 300])
+def test_more_rows_get_more_tasks_to_drop_their_repeats(
+    spark, with_settings, monkeypatch, n_in_large_group
+):
+    monkeypatch.setattr("lapcast.operators.skew.ROWS_PER_TASK", 500)
+    rows = spark.range(-n_in_large_group, 8000).selectExpr("id", "IF(id < 0, -1, id div 4) AS key")
+    with with_settings({MAX_GROUP_ROWS: 100}):
+        distinct = Groups.measure(rows, "key").apply(rows, lambda part, some: some.distinct(part))
+    by_task = distinct.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in by_task) == 8000 + n_in_large_group
+    assert max(row["count"] for row in by_task) < 1000
