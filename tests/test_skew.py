@@ -10,6 +10,7 @@ from lapcast.operators import skew
 from lapcast.operators.skew import Groups, MixedGroups, SlicedGroups, join_lookup, race_filter
 from lapcast.session import MAX_GROUP_ROWS
 from tests.support.frames import assert_same_rows, to_pandas
+from tests.support.sample_data import write_tables
 
 
 @pytest.fixture(scope="module")
@@ -179,3 +180,22 @@ def test_more_rows_get_more_tasks_to_drop_their_repeats(
     by_task = distinct.groupBy(F.spark_partition_id()).count().collect()
     assert sum(row["count"] for row in by_task) == 8000 + n_in_large_group
     assert max(row["count"] for row in by_task) < 1000
+
+
+@pytest.mark.parametrize(
+    ("job", "laps_in_row"),
+    [
+        ("stint_degradation", "n_laps"),
+        ("stratified_lap_split", "1"),
+    ],
+)
+def test_more_laps_give_a_job_more_tasks_not_larger_ones(
+    job, laps_in_row, spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500, raising=False)
+    lap = {"session_type": "R", "driver": "AAA", "lap_ms": 90_000}
+    laps = [{**lap, "lap_id": n, "race_id": n // 4, "lap_number": n % 4 + 1} for n in range(8000)]
+    rows = find_jobs()[job](spark, write_tables(tmp_path, laps=laps))
+    by_task = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.expr(laps_in_row)))
+    sizes = [n_laps for _, n_laps in by_task.collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1000
