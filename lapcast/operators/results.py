@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lapcast.functions.numbers import square, zero_below
 from lapcast.operators.entrants import ENTRY, RACE_DRIVER, score_teams, with_calendar
-from lapcast.operators.skew import Groups, join_lookup
+from lapcast.operators.skew import Groups, join_lookup, join_shuffled
 from lapcast.operators.statistics import NEGLIGIBLE_CORRELATION
 from lapcast.session import checkpoint
 
@@ -100,7 +100,8 @@ def order_accuracy(
     known = predicted.where(F.col(order_by).isNotNull())
     best = known.groupBy(*RACE_DRIVER, *within).agg(F.min(order_by).alias("best"))
     classified = results.where(F.col("finish_place").isNotNull())
-    drivers = best.join(classified.select(*RACE_DRIVER, "finish_place"), list(RACE_DRIVER))
+    places = classified.select(*RACE_DRIVER, "finish_place")
+    drivers = join_shuffled(best, places, RACE_DRIVER, "inner")
 
     by_race = Groups.measure(classified, "race_id").within(*within)
     drivers = by_race.apply(drivers, _with_both_places)

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from lapcast.jobs import find_jobs
-from lapcast.operators.features import feature_table
+from lapcast.models.lap_models import with_train_laps
+from lapcast.operators.features import FEATURES, feature_table
+from lapcast.operators.results import order_accuracy
 from lapcast.operators.skew import race_filter
 from lapcast.sources.tables import Tables
 
@@ -24,6 +26,11 @@ def scans_of(plan: str, table: str) -> list[str]:
     return re.findall(rf"FileScan .*/{table}\.parquet.*", plan)
 
 
+def broadcast_keys(plan: str) -> set[str]:
+    keys = " ".join(re.findall(r"BroadcastHashJoin \[(.*?)\]", plan))
+    return set(re.findall(r"(\w+)#", keys)) - {"_key_hash"}
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -55,6 +62,27 @@ def test_features_join_only_the_lookups_they_need_and_filter_in_the_scan(spark,
     assert plan.count("FileScan") == 3
 
 
+def test_features_broadcast_no_table_with_more_than_a_row_per_race(spark, odd_dir, plan_of):
+    rows = feature_table(Tables.from_folder(spark, odd_dir), FEATURES)
+    assert rows.collect()
+    assert broadcast_keys(plan_of(rows)) == {"race_id", "fetch_id"}
+
+
+def test_a_backtest_broadcasts_neither_predictions_nor_results(spark, odd_dir, plan_of):
+    tables = Tables.from_folder(spark, odd_dir)
+    rows = order_accuracy(tables.qualifying, "quali_s", tables.race_results)
+    assert rows.collect()
+    assert not broadcast_keys(plan_of(rows))
+
+
+def test_the_lap_counts_of_the_entries_are_not_broadcast(spark, plan_of):
+    entries = spark.range(50).toDF("entry_id")
+    tallies = entries.selectExpr("*", "bigint(NULL) AS test_ms", "2L AS n", "180000L AS sum_ms")
+    rows = with_train_laps(entries, tallies)
+    assert [row.train_mean_s for row in rows.collect()] == [90.0] * 50
+    assert not broadcast_keys(plan_of(rows))
+
+
 def test_a_few_races_are_picked_out_in_the_scan(spark, odd_dir, plan_of):
     tables = Tables.from_folder(spark, odd_dir)
     narrowed = tables.narrowed(race_filter(tables.races.where("race_id < 3")))
