@@ -182,6 +182,15 @@ def test_more_rows_get_more_tasks_to_drop_their_repeats(
     assert max(row["count"] for row in by_task) < 1000
 
 
+def test_a_larger_group_gets_more_tasks_to_drop_its_repeats(spark, with_settings):
+    rows = spark.range(10_000).selectExpr("id % 8000 AS id", "0 AS key")
+    with with_settings({MAX_GROUP_ROWS: 500}):
+        distinct = Groups.measure(rows, "key").apply(rows, lambda part, some: some.distinct(part))
+    by_task = distinct.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in by_task) == 8000
+    assert max(row["count"] for row in by_task) <= 500
+
+
 @pytest.mark.parametrize(
     ("job", "laps_in_row"),
     [
