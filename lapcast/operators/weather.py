@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapcast.functions import forecast
 from lapcast.functions.numbers import square
 from lapcast.operators.entrants import with_calendar
-from lapcast.operators.skew import Groups, join_lookup
+from lapcast.operators.skew import Groups, join_lookup, join_shuffled
 
 
 def explode_slots(forecasts: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def weather_by_race(races: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The races with the weather of their newest fetch, chosen before any payload is read."""
     newest = newest_fetches(forecasts.drop("payload")).select("fetch_id")
     payloads = forecasts.join(newest, "fetch_id", "left_semi")
-    return _decoded(races.join(payloads, "race_id", "left"))
+    return _decoded(join_shuffled(races, payloads, ["race_id"]))
 
 
 def with_weather(rows: DataFrame, weather: DataFrame, *carried: str) -> DataFrame:

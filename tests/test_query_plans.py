@@ -9,6 +9,7 @@ from lapcast.models.lap_models import with_train_laps
 from lapcast.operators.features import FEATURES, feature_table
 from lapcast.operators.results import order_accuracy
 from lapcast.operators.skew import race_filter
+from lapcast.operators.weather import weather_by_race
 from lapcast.sources.tables import Tables
 
 
@@ -83,6 +84,13 @@ def test_the_lap_counts_of_the_entries_are_not_broadcast(spark, plan_of):
     assert not broadcast_keys(plan_of(rows))
 
 
+def test_forecast_payloads_are_not_broadcast(spark, odd_dir, plan_of):
+    tables = Tables.from_folder(spark, odd_dir)
+    rows = weather_by_race(tables.races, tables.forecasts)
+    assert len(rows.collect()) == tables.races.count()
+    assert broadcast_keys(plan_of(rows)) == {"fetch_id"}
+
+
 def test_a_few_races_are_picked_out_in_the_scan(spark, odd_dir, plan_of):
     tables = Tables.from_folder(spark, odd_dir)
     narrowed = tables.narrowed(race_filter(tables.races.where("race_id < 3")))
