@@ -88,9 +88,9 @@ def predict_lap_times(
     fit = fit_and_score(_ready_to_fit(points, recipe), ["race_id"], pack_trees=keep_nodes)
 
     predictions = fit.scored.select(*_POINT, "predicted_s")
-    held_out = join_lookup(tallies.dropna(subset="test_ms"), predictions, _POINT)
+    held_out = join_shuffled(tallies.dropna(subset="test_ms"), predictions, _POINT)
     errors = held_out.groupBy("race_id").agg(held_out_error().alias("mae_s"))
-    scored = join_lookup(join_lookup(rows, predictions, _POINT), errors, ["race_id"])
+    scored = join_lookup(join_shuffled(rows, predictions, _POINT), errors, ["race_id"])
     ranking = ranked(scored, by_race).withColumn("features", pack(["quali_s"]))
     names = {"recipe": F.lit(recipe.name), "feature_names": F.lit(["quali_s"])}
     entrants = rows.withColumn("features", pack(["quali_s"]))

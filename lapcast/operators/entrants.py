@@ -79,7 +79,7 @@ def pair_with_laps(entries: DataFrame, laps: DataFrame) -> DataFrame:
     """One row for each timed entry and each of that driver's timed race laps of last year."""
     timed_entries = entries.where(F.col("quali_s").isNotNull()).select(*ENTRY, "quali_s")
     own_laps = timed_race_laps(laps).select("lap_id", *RACE_DRIVER, "lap_ms")
-    return join_lookup(own_laps, timed_entries, RACE_DRIVER, "inner")
+    return join_shuffled(own_laps, timed_entries, RACE_DRIVER, "inner")
 
 
 def has_any_lap(entries: DataFrame, laps: DataFrame) -> bool:

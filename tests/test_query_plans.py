@@ -5,7 +5,8 @@ import re
 import pytest
 
 from lapcast.jobs import find_jobs
-from lapcast.models.lap_models import with_train_laps
+from lapcast.models.lap_models import predict_lap_times, with_train_laps
+from lapcast.operators.entrants import entries_of, pair_with_laps
 from lapcast.operators.features import FEATURES, feature_table
 from lapcast.operators.results import order_accuracy
 from lapcast.operators.skew import race_filter
@@ -84,6 +85,20 @@ def test_the_lap_counts_of_the_entries_are_not_broadcast(spark, plan_of):
     assert not broadcast_keys(plan_of(rows))
 
 
+def test_the_laps_are_not_broadcast_to_their_entries(spark, odd_dir, plan_of):
+    tables = Tables.from_folder(spark, odd_dir)
+    rows = pair_with_laps(entries_of(tables), tables.laps)
+    assert rows.collect()
+    assert not broadcast_keys(plan_of(rows))
+
+
+def test_the_predictions_of_lap_models_are_not_broadcast(spark, odd_dir, plan_of):
+    tables = Tables.from_folder(spark, odd_dir)
+    rows = predict_lap_times(entries_of(tables), tables.laps).ranking
+    assert rows.collect()
+    assert broadcast_keys(plan_of(rows)) <= {"race_id"}
+
+
 def test_forecast_payloads_are_not_broadcast(spark, odd_dir, plan_of):
     tables = Tables.from_folder(spark, odd_dir)
     rows = weather_by_race(tables.races, tables.forecasts)
