@@ -143,11 +143,8 @@ def _fit_large(
     rows: DataFrame, options: FitOptions, always_spread: bool
 ) -> tuple[DataFrame, DataFrame]:
     fitted, payload = fit_on_cluster(rows, always_spread), rows.drop("model_no")
-    score = partial(fitted.scored, stages=options.stages)
-    scored = rows.mapInArrow(score, _extended(payload, _SCORE_FIELDS))
-    summaries = rows.sparkSession.createDataFrame(
-        fitted.summaries(options), f"model_no bigint, {_SUMMARY_FIELD}"
-    )
+    types = _extended(payload, _SCORE_FIELDS), f"model_no bigint, {_SUMMARY_FIELD}"
+    scored, summaries = fitted.results(rows, options, *types)
     models = rows.dropDuplicates(["model_no"]).join(summaries, "model_no")
     return checkpoint(scored), models.select(*payload.columns, "model.*")
 

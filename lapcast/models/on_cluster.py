@@ -7,6 +7,7 @@ knows no monotone constraints.
 
 A search fits so many models at once that a task's share of the points would exceed any one of them.
 The points are then dealt out by model, which gives no task more of them and needs no pass at all.
+Their trees, which grow in number with the models, stay in a table that only executors read.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lapcast.models.exact_search import SortedBlocks
 from lapcast.models.in_task import (
@@ -48,8 +50,9 @@ _MIN_TASKS = 2
 _POINTS_PER_BLOCK = 100_000
 # A step of the tree reduction merges about this many histograms.
 _FAN_IN = 32
-_GROWN_FIELDS = """tree_no bigint, place bigint, model bigint, node_no bigint, feature bigint,
-    threshold double, step double, count double, gain double, `left` bigint, `right` bigint"""
+_GROWN_FIELDS = """model_no bigint, tree_no bigint, place bigint, model bigint, node_no bigint,
+    feature bigint, threshold double, step double, count double, gain double, `left` bigint,
+    `right` bigint"""
 
 
 class LargeModels(NamedTuple):
@@ -59,6 +62,13 @@ class LargeModels(NamedTuple):
     n_models: int
     n_features: int
 
+    def results(
+        self, rows: DataFrame, options: FitOptions, scored_type: StructType, summary_type: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """The ``scored`` rows and the ``summaries``, as tables of these types."""
+        scored = rows.mapInArrow(partial(self.scored, stages=options.stages), scored_type)
+        return scored, rows.sparkSession.createDataFrame(self.summaries(options), summary_type)
+
     def scored(self, batches: Iterable[pa.RecordBatch], stages: Sequence[int]):
         """The batches with their predictions in place of their ``model_no``."""
         for batch in batches:
@@ -77,7 +87,42 @@ class LargeModels(NamedTuple):
         return pa.table({"model_no": range(self.n_models), "model": summary.to_arrow()})
 
 
-def fit_on_cluster(rows: DataFrame, always_spread: bool = True) -> LargeModels:
+class SpreadModels(NamedTuple):
+    """As ``LargeModels``, with the trees in a table that has one row for each node."""
+
+    nodes: DataFrame
+    n_features: int
+
+    def results(
+        self, rows: DataFrame, options: FitOptions, scored_type: StructType, summary_type: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """Score checkpointed rows in slices, each with its own copy of its model's trees."""
+        as_model = partial(_as_model, n_features=self.n_features)
+
+        def score(some: pa.Table, nodes: pa.Table) -> pa.Table:
+            if not len(some):
+                return pa.table({})
+            some = some.drop_columns("_slice")
+            renumbered = _with_model_no(some, pa.scalar(0)).to_batches()
+            return pa.Table.from_batches(as_model(nodes).scored(renumbered, options.stages))
+
+        def summarise(nodes: pa.Table) -> pa.Table:
+            return _with_model_no(as_model(nodes).summaries(options), nodes["model_no"][0])
+
+        sizes = rows.groupBy("model_no").count().toArrow().sort_by("model_no")["count"].to_pylist()
+        limit = max(max_model_rows(rows.sparkSession), 1)
+        n_slices = F.lit([math.ceil(size / limit) for size in sizes])[F.col("model_no")]
+        # Slicing by a row id cuts even a run of identical rows.
+        own_slice = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_slices)
+        # Keys meet in one task only if they have the same width on both sides.
+        keys = {"model_no": F.col("model_no").cast("bigint"), "_slice": own_slice.cast("int")}
+        copies = self.nodes.withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+        together = rows.withColumns(keys).groupBy(*keys).cogroup(copies.groupBy(*keys))
+        summaries = self.nodes.groupBy("model_no").applyInArrow(summarise, summary_type)
+        return together.applyInArrow(score, scored_type), summaries.hint("merge")
+
+
+def fit_on_cluster(rows: DataFrame, always_spread: bool = True) -> LargeModels | SpreadModels:
     """Fit all the models together. With ``always_spread``, no task gets all points of a model."""
     points = rows.where(F.col("weight") > 0)
     models = points.groupBy("model_no").agg(
@@ -93,7 +138,7 @@ def fit_on_cluster(rows: DataFrame, always_spread: bool = True) -> LargeModels:
     n_points = models["n_points"].to_numpy()
     n_tasks = max(math.ceil(n_points.sum() / _POINTS_PER_TASK), _MIN_TASKS)
     if not always_spread and settings.max_bins.all() and n_points.max() < n_points.sum() / n_tasks:
-        return LargeModels(_grown_side_by_side(points, settings), *shape)
+        return SpreadModels(_grown_side_by_side(points, settings), shape[1])
 
     if settings.max_bins.all():
         bins = _quantile_bins(points, Bins.empty(*shape, int(settings.max_bins.max())))
@@ -185,19 +230,25 @@ class SpreadBlocks:
         return self._blocks.map(partial(_after_moves, moves=list(self._moves), compute=compute))
 
 
-def _grown_side_by_side(points: DataFrame, settings: Settings) -> list[Nodes]:
-    """Grow each model's trees where its points are, and list them tree by tree for all models."""
+def _grown_side_by_side(points: DataFrame, settings: Settings) -> DataFrame:
+    """Grow each model's trees where its points are, and keep their nodes in the shared folder."""
     by_model = points.select("model_no", "features", "weight", "target").repartitionById(
         len(settings.n_trees), F.col("model_no").cast("int")
     )
-    grown = by_model.mapInArrow(partial(_grown, settings=settings), _GROWN_FIELDS).toArrow()
-    grown = grown.sort_by([(name, "ascending") for name in ("tree_no", "model", "place")])
-    tree_no, place, *fields = (column.to_numpy() for column in grown.columns)
-    trees = []
-    for own in np.split(np.arange(len(grown)), np.flatnonzero(np.diff(tree_no)) + 1):
-        nodes, shift = Nodes(*[field[own] for field in fields]), np.arange(len(own)) - place[own]
-        trees.append(nodes._replace(left=nodes.left + shift, right=nodes.right + shift))
-    return trees
+    return checkpoint(by_model.mapInArrow(partial(_grown, settings=settings), _GROWN_FIELDS))
+
+
+def _as_model(nodes: pa.Table, n_features: int) -> LargeModels:
+    """The grown nodes of one model, as a batch that has only that one."""
+    nodes = nodes.sort_by([("tree_no", "ascending"), ("place", "ascending")])
+    later_roots = np.flatnonzero(nodes["place"].to_numpy() == 0)[1:]
+    fields = [np.split(nodes[name].to_numpy(), later_roots) for name in Nodes._fields]
+    return LargeModels([Nodes(*tree) for tree in zip(*fields)], 1, n_features)
+
+
+def _with_model_no(table: pa.Table, model_no: pa.Scalar) -> pa.Table:
+    numbers = pa.repeat(model_no, len(table))
+    return table.set_column(table.schema.get_field_index("model_no"), "model_no", numbers)
 
 
 def _grown(batches: Iterable[pa.RecordBatch], settings: Settings):
@@ -208,8 +259,8 @@ def _grown(batches: Iterable[pa.RecordBatch], settings: Settings):
     training = np.zeros_like(model_no), as_matrix(table["features"]), target, weight.astype(int)
     for tree_no, nodes in enumerate(grow_trees(binned_points(*training, own), own)):
         place = np.arange(len(nodes.model))
-        fields = nodes._replace(model=nodes.model + model_no[0])._asdict()
-        yield pa.record_batch({"tree_no": np.full_like(place, tree_no), "place": place, **fields})
+        tree = {"model_no": nodes.model + model_no[0], "tree_no": np.full_like(place, tree_no)}
+        yield pa.record_batch({**tree, "place": place, **nodes._asdict()})
 
 
 def _quantile_bins(points: DataFrame, bins: Bins) -> Bins:
