@@ -5,7 +5,7 @@ by node, feature and bin, merge those histograms by a shuffle, and report each n
 A histogram's size is bounded, whatever the rows and the depth. MLlib's boosting works alike, but
 knows no monotone constraints.
 
-A search fits so many models at once that a task's share of the points would exceed any one of them.
+A search fits so many models at once that a task's share of the points would hold any one of them.
 The points are then dealt out by model, which gives no task more of them and needs no pass at all.
 Their trees, which grow in number with the models, stay in a table that only executors read.
 """
@@ -137,7 +137,7 @@ def fit_on_cluster(rows: DataFrame, always_spread: bool = True) -> LargeModels |
     units = fixed_point_unit(models["largest_sum"].to_numpy())
     n_points = models["n_points"].to_numpy()
     n_tasks = max(math.ceil(n_points.sum() / _POINTS_PER_TASK), _MIN_TASKS)
-    if not always_spread and settings.max_bins.all() and n_points.max() < n_points.sum() / n_tasks:
+    if not always_spread and settings.max_bins.all() and n_points.max() <= n_points.sum() / n_tasks:
         return SpreadModels(_grown_side_by_side(points, settings), shape[1])
 
     if settings.max_bins.all():
