@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lapcast.operators import features
 from lapcast.operators.entrants import ENTRY
 from lapcast.operators.features import FEATURES
-from lapcast.operators.skew import Groups, join_lookup
+from lapcast.operators.skew import Groups, join_shuffled
 from lapcast.sources.tables import Tables
 
 DEFAULT_MAX_DEPTH = 3
@@ -51,7 +51,8 @@ def configured_rows(tables: Tables, settings: DataFrame, by_race: Groups) -> Dat
     ``raw`` holds the values in the order of ``feature_names``, and ``features`` the filled ones.
     """
     entries = features.describe_entrants(tables, FEATURES)
-    rows = features.with_history(join_lookup(entries, settings, ["race_id"], "inner"), tables.laps)
+    entries = join_shuffled(entries, settings, ["race_id"], "inner")
+    rows = features.with_history(entries, tables.laps)
     rows = rows.where(~F.col("history_only") | F.col("label_s").isNotNull())
 
     by_name = F.map_from_arrays(F.lit(list(FEATURES)), features.pack(FEATURES))

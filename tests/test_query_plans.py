@@ -9,7 +9,8 @@ from lapcast.models.lap_models import predict_lap_times, with_train_laps
 from lapcast.operators.entrants import entries_of, pair_with_laps
 from lapcast.operators.features import FEATURES, feature_table
 from lapcast.operators.results import order_accuracy
-from lapcast.operators.skew import race_filter
+from lapcast.operators.settings import checked_settings, configured_rows
+from lapcast.operators.skew import Groups, race_filter
 from lapcast.operators.weather import weather_by_race
 from lapcast.sources.tables import Tables
 
@@ -121,3 +122,10 @@ def test_traffic_is_found_without_sorting_a_race(spark, odd_dir, plan_of):
 )
 def test_a_payload_is_parsed_once(job, spark, odd_dir, plan_of):
     assert plan_of(find_jobs()[job](spark, odd_dir)).count("from_json(ArrayType") == 1
+
+
+def test_the_feature_lists_of_the_model_settings_are_not_broadcast(spark, odd_dir, plan_of):
+    tables = Tables.from_folder(spark, odd_dir)
+    rows = configured_rows(tables, checked_settings(tables.model_settings), Groups(("race_id",)))
+    without_settings = plan_of(feature_table(tables, FEATURES))
+    assert plan_of(rows).count("BroadcastHashJoin") == without_settings.count("BroadcastHashJoin")
